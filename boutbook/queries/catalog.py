@@ -11,6 +11,25 @@ from boutbook import queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Helpers that the SQL calls like methods. A single statement can't define macros, so each call
+# is replaced by the chain of built-in functions that it stands for, in this order.
+SQL_HELPERS = {
+    ".cleaned()": ".lower().stripped()",
+    ".stripped()": (
+        r".regexp_replace('^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')"
+    ),
+    ".unless_nan()": ".list_value().list_filter(lambda n: NOT isnan(n))[1]",
+    ".as_int()": ".list_value().apply(lambda n: if(n = floor(n), try_cast(n AS INT), NULL))[1]",
+    ".as_jvm_text()": (
+        ".list_value().apply(lambda n: if(abs(n) < 1e7, (n + 0)::VARCHAR,"
+        r" regexp_replace(printf('%.14E', n), '(\.\d+?)0*E\+0?', '\1E')))[1]"
+    ),
+    ".as_uuid()": (
+        ".to_json().sha1()"
+        r".regexp_replace('(.{8}).(.{4})..(.{3})..(.{3}).(.{12}).*', '\1-\2-5\3-8\4-\5')"
+    ),
+}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every subpackage of ``boutbook.queries``."""
@@ -33,4 +52,7 @@ def equivalent_sql(query: Query) -> str | None:
     if not statement.is_file():
         return None
     shared = (resources.files(queries) / "shared.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    sql = f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    for call, functions in SQL_HELPERS.items():
+        sql = sql.replace(call, functions)
+    return sql
