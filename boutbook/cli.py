@@ -16,11 +16,12 @@ from boutbook.sources.files import Folder
 from boutbook.sources.tables import write_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Carry out one command, in a session of its own unless one is given."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("boutbook").setLevel(logging.INFO)
-    arguments.command(build_session(), arguments)
+    arguments.command(spark or build_session(), arguments)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -66,8 +67,9 @@ def link(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a named query over a folder of the standard tables and write its result as Parquet."""
-    write_table(all_queries()[arguments.name](spark, arguments.input), arguments.output)
+    """Run a named query over a folder of the standard tables, into a Parquet table of its name."""
+    result = all_queries()[arguments.name](spark, arguments.input)
+    write_table(result, f"{arguments.output}/{arguments.name}")
 
 
 def _parser() -> argparse.ArgumentParser:

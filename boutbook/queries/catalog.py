@@ -44,15 +44,15 @@ def all_queries() -> dict[str, Query]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """DuckDB SQL for the query's result, from the ``.sql`` file beside it; None without one.
+    """DuckDB SQL for the query's result, from the ``.sql`` file beside it; None without one."""
+    file = resources.files(query.__module__) / f"{query.__name__}.sql"
+    return with_shared_sql(file.read_text("utf-8")) if file.is_file() else None
 
-    The SQL reads the standard tables as views, and may use the definitions in ``shared.sql``.
-    """
-    statement = resources.files(query.__module__) / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+
+def with_shared_sql(statement: str) -> str:
+    """Make a statement that uses ``shared.sql`` and the helpers run on the standard tables."""
     shared = (resources.files(queries) / "shared.sql").read_text("utf-8")
-    sql = f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    sql = f"{shared}SELECT * FROM (\n{statement}\n)"
     for call, functions in SQL_HELPERS.items():
         sql = sql.replace(call, functions)
     return sql

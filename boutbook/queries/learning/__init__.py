@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.learning.name_pairs import same_wrestler_scores
+from boutbook.learning.persons import learn_persons
 from boutbook.learning.result_types import predict_types
 from boutbook.learning.styles import style_clusters
 from boutbook.learning.winners import win_probabilities
+from boutbook.operators.corrections import prepare_sheet
+from boutbook.operators.updates import named_results
 from boutbook.queries.inputs import Inputs
+from boutbook.sources.workbooks import DecodedWorkbooks
 
 FIRST_HELD_OUT_YEAR = 2019
 
@@ -29,3 +33,15 @@ def learn_same_wrestler(spark: SparkSession, data_dir: str) -> DataFrame:
 def wrestler_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrestlers in three groups by how they win: by pin, by a wide margin or by decision."""
     return style_clusters(Inputs(spark, data_dir).cleaned())
+
+
+def learned_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One id per real person, for every way that any of the three sources names a wrestler."""
+    inputs = Inputs(spark, data_dir)
+    uploaded = DecodedWorkbooks(inputs.uploads().select("content")).rows()
+    sources = {
+        "sheet": inputs.corrected(),
+        "workbooks": prepare_sheet(uploaded, inputs.table("corrections")),
+        "updates": named_results(inputs.table("match_updates").distinct()),
+    }
+    return learn_persons(sources)

@@ -2,25 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boutbook.functions.ids import fingerprint
+from boutbook.functions.text import quoted
 from boutbook.scale.joins import lookup
 from boutbook.sources.scratch import materialize_measured
 
 
-def edges_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
-    """Edges ``(a, b)`` that connect all nodes with equal ``keys``.
+def edges_by_shared_keys(
+    members: DataFrame, node: str, keys: Sequence[Sequence[str]], rank: Column | None = None
+) -> DataFrame:
+    """Edges ``(a, b)`` that connect the nodes that agree on any one of the ``keys``.
 
-    Each node is tied to the smallest of its group, so a group of n costs n - 1 edges.
+    A key is a list of columns, and one with a null part links nothing. Each node is tied to the
+    hub of its group, the node of lowest ``rank``, so a group of n costs n - 1 edges. All keys share
+    one shuffle, as fingerprints.
     """
+    groups = (
+        F.when(
+            F.expr(" AND ".join(f"{quoted(part)} IS NOT NULL" for part in key)),
+            fingerprint(key).withField("kind", F.lit(kind)),
+        )
+        for kind, key in enumerate(keys)
+    )
+    memberships = members.select(
+        F.col(node).alias("b"),
+        (F.col(node) if rank is None else rank).alias("rank"),
+        F.inline(F.array(*groups)),
+    ).where("kind IS NOT NULL")
+    group = ("kind", "high", "low")
     hubs = (
-        members.groupBy(*keys)
-        .agg(F.min(node).alias("a"), F.max(node).alias("_largest"))
-        .where("a <> _largest")
-        .drop("_largest")
+        memberships.groupBy(*group)
+        .agg(F.min_by("b", "rank").alias("a"), F.count("*").alias("size"))
+        .where("size > 1")
     )
-    return lookup(members, hubs, keys, "inner").select("a", F.col(node).alias("b")).where("a <> b")
+    # Spark's size estimate overlooks that each member has many keys, so it must not broadcast.
+    return lookup(memberships, hubs.hint("merge"), group, "inner").select("a", "b").where("a <> b")
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 from boutbook.session import build_session
 from tests.support.odd_tables import write_odd_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
+            # On tables this small, compiling code costs far more time than running it saves.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the session's zone, so the tests use an awkward one.
