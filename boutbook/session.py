@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs repeat their stages; let them all share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

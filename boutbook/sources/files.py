@@ -22,6 +22,10 @@ class Folder:
         """The folder's absolute, percent-encoded URL."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's visible entries; none if the folder is absent."""
         if not self._files.exists(self._path):

@@ -13,20 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boutbook.sources.files import Folder
+
 Result = TypeVar("Result")
 
+# Less compressed input than this is not worth a task of its own.
+MIN_TASK_BYTES = 512 * 1024
+
 
 def read_spread(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table whose rows are costly to process.
 
-    A table with fewer splits than the cluster has cores is dealt out over all of them. A larger
+    A table with fewer splits than the cluster has cores is dealt out over more of them. A larger
     one is read as it lies, without a shuffle.
     """
     rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    cores, splits = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits >= cores:
         return rows
-    return rows.repartition(cores, "_metadata.row_index")
+    tasks = min(cores, Folder(spark, path).size() // MIN_TASK_BYTES)
+    return rows.repartition(tasks, "_metadata.row_index") if tasks > splits else rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
             # On tables this small, compiling code costs far more time than running it saves.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.wholeStage": "false",
-            "spark.sql.codegen.cache.maxEntries": "10000",
-            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

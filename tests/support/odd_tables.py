@@ -1,7 +1,8 @@
 """A small, seeded copy of the standard tables in which nearly every row is odd in some way.
 
 All names and cells are made up for the tests. They come from short lists, so that nulls, ties,
-repeats, conflicts and broken links meet each other in every combination.
+repeats, conflicts and broken links meet each other in every combination. Unique numbers are
+negative, so the rows can be added to the standard tables.
 """
 
 import random
@@ -94,7 +95,7 @@ class _Maker(random.Random):
         unsound = [sheet(["year"], 3), sheet(["wt", "year", "year"], 2), sound[0][:500], b""]
         return [
             {"workbook_id": n, "file_name": "x.xlsx", "uploaded_at": self.moment(), "content": data}
-            for n, data in enumerate(self.shuffled([*sound, *unsound, sound[0], b""]), -1)
+            for n, data in enumerate(self.shuffled([*sound, *unsound, sound[0], b""]), -9)
         ]
 
     def corrections(self) -> list[dict]:
@@ -107,12 +108,12 @@ class _Maker(random.Random):
                 "column_name": self.choice([*CORRECTABLE_CELLS, "W_SEED", "wt"]),
                 "value": self.choice(values),
             }
-            for seq in self.sample(range(-50, 900), 400)
+            for seq in self.sample(range(-900, 0), 400)
         ]
 
     def updates(self) -> list[dict]:
         rows = []
-        for update_id in self.sample(range(1000), 150):
+        for update_id in self.sample(range(-1000, 0), 150):
             deleted, entered = self.random() < 0.25, self.moment()
             delay = timedelta(seconds=self.choice([-0.5, 5.7, 3600, 3600.000001, 400_000]))
             rows.append(

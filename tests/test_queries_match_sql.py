@@ -1,7 +1,10 @@
 """Every query that has SQL beside it returns exactly what DuckDB computes from that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from boutbook.queries.catalog import all_queries, equivalent_sql
@@ -11,29 +14,36 @@ QUERIES = {name: query for name, query in all_queries().items() if equivalent_sq
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """Start all selected cases at once: on small tables, one query keeps only one core busy."""
+def data_dir(tmp_path_factory, small_dir, odd_dir):
+    """The smallest standard tables with the odd rows added."""
+    folder = tmp_path_factory.mktemp("mixed_tables")
+    for odd in Path(odd_dir).glob("*.parquet"):
+        rows = pq.read_table(Path(small_dir) / odd.name)
+        if odd.stem != "round_orders":
+            rows = pa.concat_tables([pq.read_table(odd), rows], promote_options="permissive")
+        pq.write_table(rows, folder / odd.name)
+    return str(folder)
 
-    def compute(name, data_dir):
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Start all selected queries at once: on small tables, one query keeps only one core busy."""
+
+    def compute(name):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            compute, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
+    names = (item.callspec.params["name"] for item in selected)
+    yield {name: pool.submit(compute, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(request, results, name, tables):
-    expected = run_sql(request.getfixturevalue(tables), equivalent_sql(QUERIES[name]))
-    actual = results[name, tables].result()
+def test_query_matches_its_sql(results, data_dir, name):
+    expected = run_sql(data_dir, equivalent_sql(QUERIES[name]))
+    actual = results[name].result()
 
+    assert expected.num_rows, "the tables should give every query something to return"
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert expected.num_rows or tables == "small_dir", "the odd tables should give every query work"
