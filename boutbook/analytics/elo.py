@@ -51,8 +51,9 @@ def _write_by_year(rows: DataFrame, path: str) -> DataFrame:
 
 def _seasons(pairs: DataFrame) -> DataFrame:
     career = Window.partitionBy("wrestler_id").orderBy("year")
+    sides = "stack(2, winner, count, loser, 0L) AS (wrestler_id, won)"
     return (
-        pairs.selectExpr("stack(2, winner, count, loser, 0L) AS (wrestler_id, won)", "year", "count")
+        pairs.selectExpr(sides, "year", "count")
         .groupBy("wrestler_id", "year")
         .agg(F.sum("count").alias("bouts"), F.sum("won").alias("wins"))
         .withColumn("next_year", F.lead("year").over(career))

@@ -86,7 +86,8 @@ def _take_step(pairs: DataFrame, fit: _Fit, step: Column) -> _Fit:
         "x + step AS x",
         "step AS step0",
         "-gradient AS change0",
-        *(f"{kind}{i - 1} AS {kind}{i}" for i in range(1, remembered) for kind in ("step", "change")),
+        *(f"step{age - 1} AS step{age}" for age in range(1, remembered)),
+        *(f"change{age - 1} AS change{age}" for age in range(1, remembered)),
     )
     return _evaluate(pairs, moved, remembered)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boutbook.operators.matches import fall_seconds, without_repeats
+from boutbook.operators.matches import fall_seconds, sound_matches, without_repeats
+from boutbook.operators.model import match_sides
 from boutbook.operators.participants import appearances
 from boutbook.scale.joins import lookup
 from boutbook.schemas import BRACKET_KEY, SIDES, TOURNAMENT_KEY
@@ -12,6 +13,11 @@ from boutbook.sources.scratch import materialize
 # The quantile sketch is off by at most one rank in this many.
 QUANTILE_ACCURACY = 1_000
 
+# Team points in college tournaments: for a place, for a win that leads on, and for how it was won.
+PLACE_POINTS = {1: 16.0, 2: 12.0, 3: 10.0, 4: 9.0, 5: 7.0, 6: 6.0, 7: 4.0, 8: 3.0}
+ADVANCEMENT_POINTS = {"championship": 1.0, "consolation": 0.5}
+BONUS_POINTS = {"FALL": 2.0, "FOR": 2.0, "DEF": 2.0, "DQ": 2.0, "TECH": 1.5, "MAJ": 1.0}
+
 
 def _ranked_seed(column: str) -> Column:
     return F.when(F.col(column) >= 1, F.col(column))
@@ -41,6 +47,30 @@ def standings(sheet: DataFrame, round_orders: DataFrame) -> DataFrame:
     )
 
 
+def team_points(sheet: DataFrame, round_orders: DataFrame) -> DataFrame:
+    """Each school's team score in each tournament, from the sound matches of a named sheet."""
+    won = F.col("is_winner")
+    earned = {
+        "place_points": _points(PLACE_POINTS, F.expr("if(is_winner, winner_place, loser_place)")),
+        "advancement_points": F.when(
+            won & F.isnull("winner_place"), _points(ADVANCEMENT_POINTS, F.col("bracket_side"))
+        ),
+        "bonus_points": F.when(won, _points(BONUS_POINTS, F.col("result_type"))),
+    }
+    return (
+        match_sides(sound_matches(sheet))
+        .where("school <> ''")
+        .join(round_orders, "round", "left")
+        .groupBy(*TOURNAMENT_KEY, "school")
+        .agg(*(F.zeroifnull(F.sum(points)).alias(name) for name, points in earned.items()))
+        .withColumn("team_score", F.expr(" + ".join(earned)))
+    )
+
+
+def _points(table: dict, key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+
+
 def placements(sheet: DataFrame, round_orders: DataFrame) -> DataFrame:
     """Each bracket's placers, with their seed and whether another entry claims their place."""
     entry = [*BRACKET_KEY, "name", "school"]

@@ -35,8 +35,8 @@ def clean_text(text: Column | str) -> Column:
 
 
 def name_key(first: Column | str, last: Column | str) -> Column:
-    """``first|last`` with both parts stripped; null if either part is null."""
-    return F.concat(strip(first), F.lit("|"), strip(last))
+    """``first|last``; null if either part is null, but not if one is empty."""
+    return F.concat(first, F.lit("|"), last)
 
 
 def without_punctuation(name: Column | str) -> Column:

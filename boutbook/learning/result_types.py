@@ -40,8 +40,9 @@ def predict_types(sheet: DataFrame, from_year: int) -> DataFrame:
     others = rows.where(~teaches)
     if measured["rows"]:
         classes = {"ml_attr": {"type": "nominal", "vals": RESULT_TYPES}}
-        label = (F.array_position(types, F.col("known_type")) - 1.0).alias("label", metadata=classes)
-        others = _classifier().fit(examples.select("*", label)).transform(others)
+        label = F.array_position(types, F.col("known_type")) - 1.0
+        labelled = examples.select("*", label.alias("label", metadata=classes))
+        others = _classifier().fit(labelled).transform(others)
     else:
         others = others.withColumn("prediction", F.lit(0))
     predicted = types[F.col("prediction").cast("int")]

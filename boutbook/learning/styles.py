@@ -23,16 +23,14 @@ def style_clusters(sheet: DataFrame, clusters: int = 3, min_wins: int = 5) -> Da
     """
     kind = F.col("type")
     wins = F.count("*")
+    shares = ((F.count_if(kind.isin(names)) / wins).alias(style) for style, names in STYLES.items())
     profiles, measured = materialize_measured(
         sheet.select("match_id", F.col("w_wrestler_id").alias("wrestler_id"), kind)
         .dropna()
         .where(kind.isin([name for names in STYLES.values() for name in names]))
         .distinct()
         .groupBy("wrestler_id")
-        .agg(
-            wins.alias("wins"),
-            *((F.count_if(kind.isin(names)) / wins).alias(style) for style, names in STYLES.items()),
-        )
+        .agg(wins.alias("wins"), *shares)
         .where(F.col("wins") >= min_wins),
         rows=F.count("*"),
     )

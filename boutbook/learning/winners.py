@@ -42,7 +42,8 @@ def win_probabilities(sheet: DataFrame, from_year: int) -> DataFrame:
     bout = ("match_id", "year", "wrestler_a", "wrestler_b", "a_won")
     described = materialize(described.select(*bout, *SIDE_FEATURES))
     earlier = F.col("year") < from_year
-    chance = fit_probability(described.where(earlier), list(SIDE_FEATURES), "a_won", intercept=False)
+    examples = described.where(earlier)
+    chance = fit_probability(examples, list(SIDE_FEATURES), "a_won", intercept=False)
     return described.where(~earlier).select(*bout, chance.alias("p_a"))
 
 
@@ -73,7 +74,9 @@ def _neutral_bouts(sheet: DataFrame) -> DataFrame:
 def _past_records(bouts: DataFrame, holder: str) -> DataFrame:
     """For each wrestler or school and year, its record over all earlier years."""
     sides = f"stack(2, {holder}_a, a_won, {holder}_b, NOT a_won) AS (holder, won)"
-    earlier = Window.partitionBy("holder").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    # The window sees one row per year, however many bouts the holder has.
+    years = Window.partitionBy("holder").orderBy("year")
+    earlier = years.rowsBetween(Window.unboundedPreceding, -1)
     wins, losses = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("wins", "losses"))
     prior = PRIOR_BOUTS[holder]
     past = F.struct(

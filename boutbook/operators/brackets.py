@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.scale.graph import follow_chains
-from boutbook.scale.joins import having_key, lookup
+from boutbook.scale.joins import having_key, lacking_key, lookup
 from boutbook.schemas import MODEL, Model
 from boutbook.sources.tables import union_all
 
@@ -67,7 +67,7 @@ def with_slots(result_rows: DataFrame, names: DataFrame) -> DataFrame:
 def gathered_slots() -> Column:
     """Aggregate a match's slots into ``participants``, ordered by their JSON; null if none."""
     slot = F.col("slot")
-    labelled = F.when(slot.isNotNull(), F.struct(F.to_json(slot, KEEP_NULLS).alias("text"), slot))
+    labelled = F.when(slot.isNotNull(), F.struct(as_json("slot").alias("text"), slot))
     ordered = F.sort_array(F.collect_list(labelled)).getField("slot")
     return F.when(F.count(slot) > 0, ordered).alias("participants")
 
@@ -85,17 +85,21 @@ def match_cards(model: Model) -> DataFrame:
     return union_all(played, matches).groupBy(*matches.columns).agg(gathered_slots(), winners)
 
 
+def as_json(column: str) -> Column:
+    """A struct or array column as compact JSON text that keeps null fields."""
+    return F.to_json(column, KEEP_NULLS).alias(column)
+
+
 def document() -> Column:
-    """The JSON for a row's ``match_id``, ``round``, ``next_match_id`` and ``participants``."""
-    fields = F.struct(
+    """The document of a row's ``match_id``, ``round``, ``next_match_id`` and ``participants``."""
+    return F.struct(
         F.col("match_id").alias("id"),
         F.col("round").alias("name"),
         F.col("next_match_id").alias("nextMatchId"),
         F.lit(None).cast("timestamp").alias("startTime"),
         F.lit("DONE").alias("state"),
         "participants",
-    )
-    return F.to_json(fields, KEEP_NULLS).alias("document")
+    ).alias("document")
 
 
 def documents(model: Model) -> DataFrame:
@@ -103,14 +107,8 @@ def documents(model: Model) -> DataFrame:
     per_winner = match_cards(model).withColumn(
         "next_match_id", F.explode_outer("winners.next_match_id")
     )
-    return per_winner.select(
-        "tournament_id",
-        "match_id",
-        "bracket_order",
-        "next_match_id",
-        F.zeroifnull(F.array_size("participants")).alias("participant_count"),
-        document(),
-    )
+    listing = ("tournament_id", "match_id", "bracket_order", "next_match_id")
+    return per_winner.select(*listing, document())
 
 
 def winner_edges(model: Model) -> DataFrame:
@@ -119,7 +117,7 @@ def winner_edges(model: Model) -> DataFrame:
     winners = results(model).where("is_winner")
     edges = winners.selectExpr("match_id", "participant_id AS winner_id", "next_match_id")
     # Two joins in place of one outer join, whose inner side Spark could not split on a hot match.
-    undecided = lookup(matches, winners.select("match_id").distinct(), ["match_id"], "left_anti")
+    undecided = lacking_key(matches, winners, ["match_id"])
     return union_all(undecided, lookup(edges, matches, ["match_id"], "inner"))
 
 

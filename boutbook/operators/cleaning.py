@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.functions.numbers import decimal_text, without_nan
-from boutbook.functions.text import clean_text, name_key, normalize_header, quoted
+from boutbook.functions.text import clean_text, name_key, normalize_header, quoted, strip
 from boutbook.schemas import KEPT_COLUMNS, SIDES
 
 log = logging.getLogger(__name__)
@@ -63,10 +63,15 @@ def clean_sheet(sheet: DataFrame, also_keep: Collection[str] = ()) -> DataFrame:
 
 
 def with_name_keys(sheet: DataFrame) -> DataFrame:
-    """Set ``w_name`` and ``l_name`` to each side's ``first|last``."""
-    return sheet.withColumns(
-        {f"{side}_name": name_key(f"{side}_first", f"{side}_last") for side in SIDES}
-    )
+    """Set ``w_name`` and ``l_name`` to each side's ``first|last``, with both parts stripped."""
+    keys = {side: name_key(strip(f"{side}_first"), strip(f"{side}_last")) for side in SIDES}
+    return sheet.withColumns({f"{side}_name": key for side, key in keys.items()})
+
+
+def clean_and_name(sheet: DataFrame, also_keep: Collection[str] = ()) -> DataFrame:
+    """:func:`clean_sheet` and then :func:`with_name_keys`, without stripping the names twice."""
+    keys = {f"{side}_name": name_key(f"{side}_first", f"{side}_last") for side in SIDES}
+    return clean_sheet(sheet, also_keep).withColumns(keys)
 
 
 def ids_as_text(sheet: DataFrame) -> DataFrame:

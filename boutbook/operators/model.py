@@ -11,7 +11,6 @@ from boutbook.functions.ids import stable_uuid
 from boutbook.functions.numbers import whole_int
 from boutbook.operators.matches import fall_seconds
 from boutbook.operators.participants import appearances, participant_id
-from boutbook.scale.joins import lookup
 from boutbook.scale.ordering import in_sequence
 from boutbook.schemas import BRACKET_KEY, MODEL, PARTICIPANT_KEY, SIDES, TOURNAMENT_KEY, Model
 

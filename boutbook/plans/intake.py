@@ -32,8 +32,8 @@ def ingest_workbooks(
 def vet_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Report on every upload, and copy those that are not ``ok`` to the table ``quarantine``."""
     inspected = materialize(inspect_uploads(uploads))
-    unfit = inspected.where("status <> 'ok'").select("workbook_id", "file_name", "status", "content")
-    write_table(unfit, f"{output_dir}/quarantine")
+    files = inspected.select("workbook_id", "file_name", "status", "content")
+    write_table(files.where("status <> 'ok'"), f"{output_dir}/quarantine")
     return intake_report(inspected)
 
 

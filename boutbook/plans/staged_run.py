@@ -4,7 +4,6 @@ Each step reads the snapshot before it, so a resumed run does exactly what an un
 does. A step is recorded only after its snapshot is complete, and an error stops the run.
 """
 
-import json
 import logging
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
@@ -18,7 +17,7 @@ from boutbook.operators.participants import link_observed, observed_participants
 from boutbook.plans.intake import ingest_workbooks, report_unusable_corrections
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import read_csv, write_csv
-from boutbook.sources.files import Folder
+from boutbook.sources.files import Journal
 from boutbook.sources.tables import counting, read_spread, write_table
 
 log = logging.getLogger(__name__)
@@ -58,27 +57,22 @@ class RunRecord:
 
 
 class RunJournal:
-    """The records of the run in an output folder. Entries are only added; the newest counts."""
+    """The record of the run in an output folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._entries = Folder(spark, f"{output_dir}/run_state")
+        self._journal = Journal(spark, f"{output_dir}/run_state")
 
     def current(self) -> RunRecord | None:
         """The run's record; None if no run was started since the last reset."""
-        names = self._entries.names()
-        entry = json.loads(self._entries.read_text(names[-1])) if names else None
+        entry = self._journal.latest()
         return entry and RunRecord(**entry | {"settings": RunSettings(**entry["settings"])})
 
     def save(self, record: RunRecord) -> None:
-        self._add(asdict(record))
+        self._journal.append(asdict(record))
 
     def reset(self) -> None:
         """Forget the run, so that the next one starts over and replaces its snapshots."""
-        self._add(None)
-
-    def _add(self, entry: dict | None) -> None:
-        name = f"{len(self._entries.names()):06d}.json"
-        self._entries.add_text(name, json.dumps(entry, indent=2))
+        self._journal.append(None)
 
 
 class StagedRun:

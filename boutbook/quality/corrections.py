@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutbook.functions.numbers import decimal_text
 from boutbook.operators.cleaning import with_name_keys
 from boutbook.operators.corrections import (
+    CORRECTABLE_CELLS,
     NUMBER_CELLS,
     TEXT_CELLS,
     correct_cells,
     correction_fault,
 )
+from boutbook.operators.matches import sound_matches
 from boutbook.operators.participants import appearances
-from boutbook.scale.joins import having_key, lookup
+from boutbook.scale.joins import having_key, lacking_key, lookup
+from boutbook.scale.ordering import in_sequence
 from boutbook.schemas import BRACKET_KEY, PARTICIPANT_KEY, VARIANT_KEY
+from boutbook.sources.scratch import materialize
 
 
 def audit(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -140,6 +145,31 @@ def seed_and_id_suggestions(sheet: DataFrame) -> DataFrame:
     )
 
 
+def draft_corrections(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The suggestions for a corrected sheet, as rows to append to its ``corrections``.
+
+    A correction reaches every row with its match id, so ids on conflicting rows get none. Neither
+    does a cell that was already corrected by hand, and no known value is ever cleared.
+    """
+    sheet = materialize(sheet)
+    cell = ["match_id", "column_name"]
+    numbers = seed_and_id_suggestions(sheet).where("value IS NOT NULL")
+    suggested = (
+        name_suggestions(sheet)
+        .select(*cell, "value")
+        .union(numbers.select(*cell, decimal_text(F.col("value"))))
+    )
+    untouched = lacking_key(suggested, corrections.where(correction_fault().isNull()), cell)
+    drafts = materialize(having_key(untouched, sound_matches(sheet), ["match_id"]))
+
+    last_seq = corrections.agg(F.max("seq")).first()[0] or 0
+    cell_number = F.array_position(F.lit(list(CORRECTABLE_CELLS)), F.col("column_name"))
+    seq = last_seq + (F.col("position") - 1) * len(CORRECTABLE_CELLS) + cell_number
+    return in_sequence(drafts, ["column_name"], ["match_id"]).select(
+        seq.alias("seq"), F.expr("'usual' || substr(column_name, 2) AS rule_name"), *cell, "value"
+    )
+
+
 def _against_majority(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The rows whose ``values`` differ from the ``usual`` ones, those on over half their group.
 

@@ -7,6 +7,7 @@ from boutbook.functions.ids import fingerprint
 from boutbook.functions.numbers import clock_seconds, without_nan
 from boutbook.functions.text import clean_text, quoted
 from boutbook.operators.cleaning import normalize_sheet
+from boutbook.operators.participants import appearances
 from boutbook.scale.joins import lookup
 from boutbook.schemas import BRACKET_KEY, INT, SIDES, TEXT, record
 from boutbook.sources.scratch import materialize
@@ -31,7 +32,7 @@ ROW_RULES = {
     "missing_name": _missing("w_first", "w_last", "l_first", "l_last"),
     "missing_school": _missing("w_school", "l_school"),
     "unknown_round": "_listed IS NULL",
-    "self_match": " AND ".join(f"w_{part} = l_{part} AND w_{part} <> ''" for part in WRESTLER_PARTS),
+    "self_match": " AND ".join(f"w_{part} = nullif(l_{part}, '')" for part in WRESTLER_PARTS),
     "bad_number": _any("{0} < 0 OR {0} <> rint({0})", "w_score", "l_score", "w_seed", "l_seed"),
     "bad_clock": "coalesce(min, sec) IS NOT NULL AND _clock IS NULL",
     "score_order": "type IN ('dec', 'maj', 'tech') AND w_score <= l_score",
@@ -81,6 +82,33 @@ def repeated_matches(sheet: DataFrame) -> DataFrame:
     )
 
 
+def impossible_runs(sheet: DataFrame, round_orders: DataFrame) -> DataFrame:
+    """The entries whose way through their bracket can't have happened, with what rules it out.
+
+    That points at swapped sides, a wrong round, or two people under one name.
+    """
+    entry = (*BRACKET_KEY, "name", "school")
+    rounds = round_orders.selectExpr(
+        "round", "if(bracket_side = 'championship', round_order, NULL) AS title_round"
+    )
+    by_round = (
+        appearances(sheet.join(rounds, "round"))
+        .dropna(subset=["match_id", *BRACKET_KEY, "name"])
+        .groupBy(*entry, "round", "title_round")
+        .agg(F.expr("min(match_id) < max(match_id) AS twice"), F.expr("any(NOT is_winner) AS lost"))
+    )
+    return (
+        by_round.groupBy(*entry)
+        .agg(
+            F.count_if("twice").alias("rounds_wrestled_twice"),
+            F.expr("(min(title_round) FILTER (WHERE lost) < max(title_round)) IS TRUE").alias(
+                "advanced_after_losing"
+            ),
+        )
+        .where("rounds_wrestled_twice > 0 OR advanced_after_losing")
+    )
+
+
 def column_profile(raw_sheet: DataFrame) -> DataFrame:
     """Per column: missing and blank cells, exact distinct counts, and what cleaning changes.
 

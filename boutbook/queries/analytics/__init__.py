@@ -34,6 +34,12 @@ def school_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tournaments.standings(inputs.normalized(), inputs.table("round_orders"))
 
 
+def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's place, advancement and bonus points in each tournament."""
+    inputs = Inputs(spark, data_dir)
+    return tournaments.team_points(inputs.named(), inputs.table("round_orders"))
+
+
 def bracket_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bracket's champion and placers, and how far they finished from their seed."""
     inputs = Inputs(spark, data_dir)

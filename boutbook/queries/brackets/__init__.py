@@ -1,7 +1,6 @@
 """The app's model as bracket documents and flat listings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boutbook.operators import brackets
 from boutbook.plans import publishing
@@ -14,13 +13,13 @@ def bracket_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match as the JSON that the bracket view shows, published in bracket order."""
     model = Inputs(spark, data_dir).app_model()
     published = publishing.publish_documents(model, new_folder(spark, "documents"))
-    return published.select("match_id", "bracket_order", "document")
+    return published.select("match_id", "bracket_order", brackets.as_json("document"))
 
 
 def bracket_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in bracket order, nulls last, with nothing written."""
-    rendered = brackets.documents(Inputs(spark, data_dir).app_model())
-    return publishing.in_display_order(rendered).select("match_id", "bracket_order", "document")
+    ordered = publishing.in_display_order(brackets.documents(Inputs(spark, data_dir).app_model()))
+    return ordered.select("match_id", "bracket_order", brackets.as_json("document"))
 
 
 def tournament_bracket_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def tournament_bracket_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "year",
         "match_id",
         "next_match_id",
-        "participant_count",
+        "zeroifnull(array_size(document.participants)) AS participant_count",
     )
 
 
@@ -75,15 +74,14 @@ def participant_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result of a known participant as the JSON object that its document holds."""
     model = Inputs(spark, data_dir).app_model()
     slots = brackets.with_slots(brackets.results(model), brackets.display_names(model))
-    as_json = F.to_json("slot", brackets.KEEP_NULLS)
-    return slots.where("slot IS NOT NULL").select("match_id", as_json.alias("participant"))
+    shown = brackets.as_json("slot").alias("participant")
+    return slots.where("slot IS NOT NULL").select("match_id", shown)
 
 
 def participants_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's participants as a JSON array; null if it has none."""
     cards = brackets.match_cards(Inputs(spark, data_dir).app_model())
-    as_json = F.to_json("participants", brackets.KEEP_NULLS)
-    return cards.select("match_id", as_json.alias("participants"))
+    return cards.select("match_id", brackets.as_json("participants"))
 
 
 def bracket_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutbook.operators.cleaning import clean_sheet, normalize_sheet, with_name_keys
+from boutbook.operators.cleaning import clean_and_name, clean_sheet, normalize_sheet
 from boutbook.operators.corrections import prepare_sheet
 from boutbook.schemas import MODEL, Model
 from boutbook.sources.tables import read_spread
@@ -45,7 +45,7 @@ class Inputs:
 
     def named(self) -> DataFrame:
         """The cleaned sheet with name keys, before any correction."""
-        return with_name_keys(self.cleaned())
+        return clean_and_name(self.raw())
 
     def corrected(self) -> DataFrame:
         """The cleaned sheet after the corrections, with name keys."""

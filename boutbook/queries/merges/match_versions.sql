@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT *, (row_number() OVER by_time)::INT AS version, lead(entered_at) OVER by_time AS valid_to,
+    SELECT *, (row_number() OVER by_time)::INT AS version,
+        lead(entered_at) OVER by_time AS valid_to,
         coalesce(
             NOT lag(deleted) OVER by_time,
             EXISTS (SELECT 1 FROM raw_matches r WHERE r.match_id = u.match_id)

@@ -26,6 +26,12 @@ def duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.repeated_matches(Inputs(spark, data_dir).cleaned())
 
 
+def impossible_bracket_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrestlers who fought twice in one round, or stayed in the title race after losing in it."""
+    inputs = Inputs(spark, data_dir)
+    return sheet.impossible_runs(inputs.named(), inputs.table("round_orders"))
+
+
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's gaps and distinct values, and how much cleaning changes it."""
     return sheet.column_profile(Inputs(spark, data_dir).raw())
@@ -73,6 +79,12 @@ def suggest_seed_and_id_corrections(spark: SparkSession, data_dir: str) -> DataF
     return corrections.seed_and_id_suggestions(Inputs(spark, data_dir).named())
 
 
+def drafted_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixes that are still missing after the hand corrections, ready to append to them."""
+    inputs = Inputs(spark, data_dir)
+    return corrections.draft_corrections(inputs.corrected(), inputs.table("corrections"))
+
+
 def name_variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in one school, weight and year that are probably one wrestler."""
     return spellings.variant_pairs(Inputs(spark, data_dir).cleaned())

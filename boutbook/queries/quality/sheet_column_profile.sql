@@ -8,7 +8,8 @@ WITH texts AS (
 numbers AS (
     SELECT column_name, cell.unless_nan() AS cell
     FROM raw_matches UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
-        match_id, year, w_wrestler_id, l_wrestler_id, w_score, l_score, min, sec, w_seed, l_seed, mat
+        match_id, year, w_wrestler_id, l_wrestler_id, w_score, l_score, min, sec,
+        w_seed, l_seed, mat
     ))
 )
 SELECT column_name, count(*) - count(cell) AS missing, count(*) FILTER (clean = '') AS blank,

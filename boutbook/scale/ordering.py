@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boutbook.scale.joins import lookup
+from boutbook.session import shuffle_partitions
 from boutbook.sources.scratch import materialize
 
 # A group of at most this many rows is never worth splitting.
@@ -23,13 +24,12 @@ SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is both large and heavier than an average shuffle partition."""
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     share = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
     sizes = rows.sample(fraction=share, seed=0).groupBy(*keys).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(limit * share, total / partitions)
+    return largest is not None and largest > max(limit * share, total / shuffle_partitions(spark))
 
 
 def in_sequence(

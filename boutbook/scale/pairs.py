@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.scale.joins import lookup
+from boutbook.session import shuffle_partitions
 from boutbook.sources.scratch import materialize
 
 # The most records of one signature that meet each other under one join key, on average.
@@ -13,6 +14,11 @@ TILE_SETTING = "spark.boutbook.pairTileRows"
 DEFAULT_TILE_ROWS = 500
 
 
+def tile_rows(spark: SparkSession) -> int:
+    """The session's tile size."""
+    return int(spark.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def pairs_sharing(records: DataFrame, signature: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Pair the records that have equal, non-null ``signature`` columns.
 
@@ -20,11 +26,9 @@ def pairs_sharing(records: DataFrame, signature: Sequence[str], order: Sequence[
     Signatures held by one record, usually most, are dropped before the join. A popular signature
     is cut into tiles that different tasks join, so no pair is lost and no task takes it whole.
     """
-    settings = records.sparkSession.conf
-    tile_rows = int(settings.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    spark = records.sparkSession
     sizes = records.groupBy(*signature).count().where("count > 1")
-    tiles = sizes.select(*signature, F.ceil(F.col("count") / tile_rows).alias("_tiles"))
+    tiles = sizes.select(*signature, F.ceil(F.col("count") / tile_rows(spark)).alias("_tiles"))
     shared = materialize(lookup(records, tiles, signature, "inner"))
     details = [name for name in records.columns if name not in signature]
     join_keys = [*signature, "_tile_a", "_tile_b"]
@@ -37,7 +41,7 @@ def pairs_sharing(records: DataFrame, signature: Sequence[str], order: Sequence[
             F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias(f"_tile_{other}"),
         )
         # The join's work follows its output, so Spark must not merge partitions by input size.
-        return tiled.repartition(partitions, *join_keys)
+        return tiled.repartition(shuffle_partitions(spark), *join_keys)
 
     a, b = (F.struct(*(F.col(f"{name}_{own}").alias(name) for name in order)) for own in "ab")
     joined = side("a", "b").join(side("b", "a").hint("merge"), join_keys)

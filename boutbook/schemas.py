@@ -11,6 +11,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 TIMESTAMP = T.TimestampType()
+BINARY = T.BinaryType()
 
 
 def record(**columns: T.DataType) -> T.StructType:

@@ -23,3 +23,8 @@ def build_session(
     """Return a session; without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("boutbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boutbook.schemas import LONG, record
 from boutbook.sources.files import Folder
 from boutbook.sources.tables import write_table
 
@@ -13,6 +14,10 @@ class BatchLog:
         self._spark = spark
         self._folder = folder
 
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return Folder(self._spark, self._folder).exists()
+
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch's rows and return them as stored."""
         return write_table(rows, f"{self._folder}/batch={batch}")
@@ -23,9 +28,9 @@ class BatchLog:
 
     def write_unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
         """Store and return those of the rows, one per ``key``, whose key no earlier batch has."""
-        stored = Folder(self._spark, self._folder).names()
-        if any(int(name.removeprefix("batch=")) < batch for name in stored):
-            log = self._spark.read.schema(rows.schema).parquet(self._folder)
+        if self.exists():
+            schema = record(**{key: rows.schema[key].dataType}, batch=LONG)
+            log = self._spark.read.schema(schema).parquet(self._folder)
             # Narrowing the log to this batch's keys first spares it a shuffle.
             seen = log.where(log["batch"] < batch).join(rows.select(key), key, "left_semi")
             rows = rows.join(seen.select(key), key, "left_anti")

@@ -1,12 +1,14 @@
-"""Small control files, on whichever file system Spark is set up to use."""
+"""Folders and small control files, on whichever file system Spark is set up to use."""
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's file system, such as HDFS, an object store or a local disk."""
+    """A path on the cluster's file system, such as HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
@@ -15,23 +17,23 @@ class Folder:
         self._files = self._path.getFileSystem(settings)
 
     def absolute(self) -> str:
-        """The folder's absolute path, with the scheme of its file system."""
+        """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
     def url(self) -> str:
-        """The folder's absolute, percent-encoded URL."""
+        """The absolute path as a percent-encoded URL."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's visible entries; none if the folder is absent."""
-        if not self._files.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern; 0 if the folder is absent."""
+        return len(self._files.globStatus(self._path_type(self._path, pattern)) or ())
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
@@ -43,16 +45,14 @@ class Folder:
     def add_text(self, name: str, text: str) -> None:
         """Add a new file that readers see either whole or not at all."""
         target = self._path_type(self._path, name)
-        if self._files.exists(target):
-            raise FileExistsError(target.toString())
         draft = self._path_type(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, target):
-            raise OSError(f"could not publish {target.toString()}")
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(target.toString())
 
     def new_temporary_folder(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
@@ -60,3 +60,19 @@ class Folder:
         self._files.mkdirs(made)
         self._files.deleteOnExit(made)
         return made.toString()
+
+
+class Journal:
+    """A JSON value that changes atomically: each state is a numbered file, and the last counts."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> Any:
+        """The current value; None before the first."""
+        entries = self._folder.count("*.json")
+        return json.loads(self._folder.read_text(f"{entries:08d}.json")) if entries else None
+
+    def append(self, value: Any) -> None:
+        name = f"{self._folder.count('*.json') + 1:08d}.json"
+        self._folder.add_text(name, json.dumps(value, indent=2))

@@ -1,6 +1,5 @@
 """Upserts into plain Parquet, for clusters without a table format that has MERGE."""
 
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boutbook.scale.joins import lookup
-from boutbook.sources.files import Folder
+from boutbook.sources.files import Journal
 from boutbook.sources.tables import counting
 
 # The oldest part is rewritten only once the later ones hold this share of its rows.
@@ -21,19 +20,16 @@ class _Part(NamedTuple):
 
     first: int
     last: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.first:08d}-{self.last:08d}"
+    rows: int
 
 
 class KeyedTable:
     """A table in which each numbered version replaces all rows of the keys that it holds.
 
-    A version writes only its own rows and counts once its commit file exists. So an upsert costs
+    A version writes only its own rows and counts once the journal lists it. So an upsert costs
     the size of the change, a crash leaves the table as it was, and repeating a version does
-    nothing. Every ``max_parts`` versions the changes are merged, which keeps reads cheap. There is
-    one writer at a time. Merged parts are left in place for readers that still use them.
+    nothing. Beyond ``max_parts`` the changes are merged, which keeps reads cheap. There is one
+    writer at a time. Merged parts are left in place for readers that still use them.
     """
 
     def __init__(
@@ -43,59 +39,55 @@ class KeyedTable:
         self._folder = folder
         self._keys = keys
         self._max_parts = max_parts
-        self._commits = Folder(spark, f"{folder}/commits")
+        self._journal = Journal(spark, f"{folder}/journal")
 
     def version(self) -> int | None:
         """The latest committed version; None before the first."""
-        parts = self._live_parts()
+        parts, _ = self._committed()
         return parts[-1].last if parts else None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._live_parts()
+        parts, schema = self._committed()
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self._folder}")
-        return self._net_rows(parts).drop("_version")
+        return self._net_rows(parts, schema).drop("_version")
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as ``version``, unless the table has already reached that version."""
-        parts = self._live_parts()
+    def upsert(self, version: int, rows: DataFrame) -> bool:
+        """Commit ``rows`` as ``version``; tell False if the table had reached it already."""
+        parts, _ = self._committed()
         if parts and parts[-1].last >= version:
-            return
-        parts.append(_Part(version, version))
-        self._commit(parts[-1], rows.withColumn("_version", F.lit(version).cast("long")))
+            return False
+        rows = rows.withColumn("_version", F.lit(version).cast("long"))
+        parts.append(self._write(version, version, rows))
         if len(parts) > self._max_parts:
-            oldest, *later = (self._details(part)["rows"] for part in parts)
-            merged = parts if sum(later) >= REWRITE_SHARE * oldest else parts[1:]
-            self._commit(_Part(merged[0].first, version), self._net_rows(merged))
-
-    def _live_parts(self) -> list[_Part]:
-        """The committed parts that no merged part covers, oldest first."""
-        parts = (_Part(*map(int, name.split("-"))) for name in self._commits.names())
-        live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
-
-    def _net_rows(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._details(parts[-1])["schema"]))
-        rows = reader.parquet(*map(self._path, parts))
+            changed = sum(part.rows for part in parts[1:])
+            start = 0 if changed >= REWRITE_SHARE * parts[0].rows else 1
+            merged = self._net_rows(parts[start:], rows.schema)
+            parts[start:] = [self._write(parts[start].first, version, merged)]
+        self._journal.append({"parts": parts, "schema": rows.schema.jsonValue()})
+        return True
+
+    def _committed(self) -> tuple[list[_Part], StructType]:
+        entry = self._journal.latest()
+        if entry is None:
+            return [], StructType()
+        return [_Part(*part) for part in entry["parts"]], StructType.fromJson(entry["schema"])
+
+    def _net_rows(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+        paths = [self._path(part.first, part.last) for part in parts]
+        rows = self._spark.read.schema(schema).parquet(*paths)
         if len(parts) == 1:
             return rows
-        changes = reader.parquet(*map(self._path, parts[1:]))
+        changes = self._spark.read.schema(schema).parquet(*paths[1:])
         latest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
         current = "_latest IS NULL OR _latest = _version"
         return lookup(rows, latest, self._keys).where(current).drop("_latest")
 
-    def _commit(self, part: _Part, rows: DataFrame) -> None:
+    def _write(self, first: int, last: int, rows: DataFrame) -> _Part:
         rows, written = counting(rows)
-        rows.write.mode("overwrite").parquet(self._path(part))
-        details = {"rows": written(), "schema": rows.schema.jsonValue()}
-        self._commits.add_text(part.name, json.dumps(details))
-
-    def _details(self, part: _Part) -> dict:
-        return json.loads(self._commits.read_text(part.name))
+        rows.write.mode("overwrite").parquet(self._path(first, last))
+        return _Part(first, last, written())
 
-    def _path(self, part: _Part) -> str:
-        return f"{self._folder}/parts/{part.name}"
+    def _path(self, first: int, last: int) -> str:
+        return f"{self._folder}/parts/{first:08d}-{last:08d}"

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boutbook.operators.brackets import display_names, document, entities, gathered_slots, with_slots
+from boutbook.operators.brackets import (
+    as_json,
+    display_names,
+    document,
+    entities,
+    gathered_slots,
+    with_slots,
+)
 from boutbook.scale.joins import having_key, lookup
 from boutbook.schemas import MODEL, Model
 from boutbook.sources.keyed_table import KeyedTable
@@ -46,6 +53,7 @@ class BracketFeed(StreamJob):
                 gathered_slots(),
                 F.collect_list(F.struct(RESULT_COLUMNS)).alias("results"),
             )
-            .select("match_id", document(), "results")
+            .withColumn("document", document())
+            .select("match_id", as_json("document"), "results")
         )
         self._documents.upsert(version_of(batch_id), rendered)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boutbook.operators.cleaning import clean_sheet, with_name_keys
+from boutbook.operators.cleaning import clean_and_name, clean_sheet, with_name_keys
 from boutbook.operators.corrections import (
     PATCH_COLUMNS,
     match_patches,
@@ -14,9 +14,10 @@ from boutbook.operators.corrections import (
 )
 from boutbook.operators.participants import link_keyed
 from boutbook.scale.joins import lookup
+from boutbook.schemas import BINARY, TEXT, record
 from boutbook.sources.batch_log import BatchLog
 from boutbook.sources.keyed_table import KeyedTable
-from boutbook.sources.tables import cached, union_all
+from boutbook.sources.tables import cached, local_table, union_all
 from boutbook.sources.workbooks import DecodedWorkbooks, empty_files, save_uploads, stream_files
 from boutbook.streaming.job import StreamJob, version_of
 
@@ -43,7 +44,10 @@ class WorkbookIntake(StreamJob):
         return arrivals.writeStream.foreachBatch(self._load)
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        if self._rows.exists():
+            return self._rows.read()
+        no_files = local_table(self.spark, [], record(content_sha256=TEXT, content=BINARY))
+        return self._cleaned_rows(DecodedWorkbooks(no_files))
 
     def rejected(self) -> DataFrame:
         """The files that gave no rows, with the reason in ``status``."""
@@ -57,7 +61,11 @@ class WorkbookIntake(StreamJob):
         workbooks = DecodedWorkbooks(files.join(unseen, "path"))
         with cached(workbooks.records):
             self._rejected.write(batch_id, workbooks.rejected())
-            self._rows.write(batch_id, clean_sheet(workbooks.rows(), ["content_sha256", "sheet_row"]))
+            self._rows.write(batch_id, self._cleaned_rows(workbooks))
+
+    @staticmethod
+    def _cleaned_rows(workbooks: DecodedWorkbooks) -> DataFrame:
+        return clean_sheet(workbooks.rows(), also_keep=["content_sha256", "sheet_row"])
 
 
 class MatchLinker(StreamJob):
@@ -93,7 +101,7 @@ class SheetPatcher(StreamJob):
     def load(self, raw_sheet: DataFrame) -> None:
         """Store the sheet to be patched. This does nothing once one is stored."""
         unpatched = F.lit(None).cast("struct<seq: bigint, value: string>")
-        sheet = with_name_keys(clean_sheet(raw_sheet))
+        sheet = clean_and_name(raw_sheet)
         self._sheet.upsert(0, sheet.withColumns(dict.fromkeys(PATCH_COLUMNS, unpatched)))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -108,7 +116,8 @@ class SheetPatcher(StreamJob):
 
     def _patch(self, corrections: DataFrame, batch_id: int) -> None:
         self._unusable.write(batch_id, unusable_corrections(corrections))
-        arrived = match_patches(corrections).select("match_id", F.struct(*PATCH_COLUMNS).alias("new"))
+        new_patches = F.struct(*PATCH_COLUMNS).alias("new")
+        arrived = match_patches(corrections).select("match_id", new_patches)
         latest = {patch: F.expr(f"greatest({patch}, new.{patch})") for patch in PATCH_COLUMNS}
         touched = lookup(self._sheet.read(), arrived, ["match_id"], "inner")
         patched = write_patches(touched.withColumns(latest).drop("new"))

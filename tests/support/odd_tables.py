@@ -26,10 +26,12 @@ LAST = [
     *("St. Johnstone-Smith", "st johnstone-smith", "ST JOHNSTONE-SMYTH", "st johnstone-smiths"),
     *("Lee", "le\N{WRESTLERS}", "b|lee", "lee\N{ZERO WIDTH SPACE}", "", None),
 ]
-SCHOOLS = ["North State"] * 12 + ["north stat", "north state u", "South\n", "École", 'a,"b"\r\n\\', " ", None]
+SCHOOLS = ["North State"] * 12
+SCHOOLS += ["north stat", "north state u", "South\n", "École", 'a,"b"\r\n\\', " ", None]
 SEEDS = [1.0, 1.0, 2.0, 3.0, 0.0, 2.5, -1.0, 3e9, NAN, None, None]
 SCORES = [0.0, 2.0, 7.0, 15.0, 1.5, -1.0, 3e9, NAN, None]
 CLOCK = [0.0, 0.0, 2.0, 59.0, 60.0, 1.5, -1.0, NAN, None]
+APP_ROWS = {"person": 30, "role": 36, "school": 10, "tournament": 8, "participant": 60, "match": 70}
 
 
 def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
@@ -49,8 +51,6 @@ def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
 
 
 class _Maker(random.Random):
-    APP_ROWS = {"person": 30, "role": 36, "school": 10, "tournament": 8, "participant": 60, "match": 70}
-
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self.roster = [self.stranger() for _ in range(30)]
@@ -99,11 +99,12 @@ class _Maker(random.Random):
         ]
 
     def corrections(self) -> list[dict]:
-        values = [None, "", "1", "2.0", "-0.5", "1e3", " 3", "4\n", "2,5", " Lee ", "bo", "North State"]
+        values = [None, "", "1", "2.0", "-0.5", "1e3", " 3", "4\n", "2,5"]
+        values += [" Lee ", "bo", "North State"]
         return [
             {
                 "seq": seq,
-                "rule_name": self.choice(["surname", "seed", "nickname", "missing_id", "shared_id"]),
+                "rule_name": self.choice(["surname", "seed", "nickname"]),
                 "match_id": self.choice([7, self.randrange(40), self.randrange(1500)]),
                 "column_name": self.choice([*CORRECTABLE_CELLS, "W_SEED", "wt"]),
                 "value": self.choice(values),
@@ -127,7 +128,7 @@ class _Maker(random.Random):
         if name == "participant_match":
             rows = [self.app_row(name) for _ in range(170)]
         else:
-            keys = (f"{name}-{n}" for n in range(self.APP_ROWS[name]))
+            keys = (f"{name}-{n}" for n in range(APP_ROWS[name]))
             rows = [self.app_row(name) | {f"{name}_id": key} for key in keys]
         return self.shuffled(rows + self.sample(rows, len(rows) // 6))
 
@@ -142,12 +143,14 @@ class _Maker(random.Random):
             "round": ["QF", "Final", None],
             "is_winner": [True, True, False, False, None],
             "result_type": ["FALL", "fall", "DEC", "", None],
-            **dict.fromkeys(["seed", "round_order", "bracket_order", "score", "fall_time"], [1, 2, 10, None]),
         }
+        for number in ("seed", "round_order", "bracket_order", "score", "fall_time"):
+            pools[number] = [1, 2, 10, None]
         for link in MODEL[name].foreign_keys:
-            known = f"{link.parent}-{self.randrange(self.APP_ROWS[link.parent])}"
+            known = f"{link.parent}-{self.randrange(APP_ROWS[link.parent])}"
             pools[link.column] = [known] * 12 + ["unknown", None]
-        return {column: self.choice(pools.get(column, [None])) for column in MODEL[name].schema.names}
+        columns = MODEL[name].schema.names
+        return {column: self.choice(pools.get(column, [None])) for column in columns}
 
     def moment(self) -> datetime:
         return START + timedelta(minutes=30 * self.randrange(12))

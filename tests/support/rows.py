@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
-from boutbook.operators.cleaning import clean_sheet, with_name_keys
+from boutbook.operators.cleaning import clean_and_name
 from boutbook.schemas import BOOLEAN, CORRECTIONS, INT, LONG, MODEL, SHEET, TEXT, TIMESTAMP, record
 from boutbook.sources.tables import local_table
 
@@ -52,7 +52,7 @@ def raw_sheet(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def named_sheet(spark: SparkSession, *rows: dict) -> DataFrame:
-    return with_name_keys(clean_sheet(raw_sheet(spark, *rows)))
+    return clean_and_name(raw_sheet(spark, *rows))
 
 
 def feed(spark: SparkSession, *rows: dict) -> DataFrame:

@@ -19,10 +19,11 @@ def workbook(*tabs: list[list], shared: tuple[str, ...] = ()) -> bytes:
     listed = "".join(f'<sheet name="t{n}" sheetId="{n}" r:id="tab{n}"/>' for n in numbers)
     links = [_link(f"tab{n}", "worksheet", f"worksheets/sheet{n}.xml") for n in numbers]
     links.append(_link("strings", "sharedStrings", "/xl/sharedStrings.xml"))
+    book = f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>'
     parts = {
         "_rels/.rels": _links([_link("book", "officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": _links(links),
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": book,
         "xl/sharedStrings.xml": f"<sst {MAIN}>{''.join(f'<si>{s}</si>' for s in shared)}</sst>",
         **{f"xl/worksheets/sheet{n}.xml": _sheet(rows) for n, rows in zip(numbers, tabs)},
     }

@@ -20,7 +20,7 @@ def test_columns_keep_their_order_and_absent_ones_are_not_added(spark, caplog):
     sheet = one_row(spark, "Notes.1", " W First ", "WEIGHT", "Wt", "l_name_key", "a`b")
     with caplog.at_level(logging.INFO, "boutbook"):
         cleaned = cleaning.clean_sheet(sheet)
-    assert cleaned.first().asDict() == {"w_first": "cell 1", "weight": "cell 3", "l_name_key": "cell 4"}
+    assert tuples(cleaned) == [("cell 1", "cell 3", "cell 4")]
     assert cleaned.columns == ["w_first", "weight", "l_name_key"]
     assert "Dropped columns: notes.1, wt, a`b" in caplog.text
 
@@ -52,7 +52,8 @@ def test_the_highest_usable_seq_wins_verbatim_on_every_row_of_its_match(spark):
         (5, 2, "W_LAST", "x"),
         (6, 77, "w_last", "x"),
     )
-    assert tuples(prepare_sheet(sheet, fixes), "match_id", "w_seed", "l_seed", "w_last", "w_name") == [
+    fixed = prepare_sheet(sheet, fixes)
+    assert tuples(fixed, "match_id", "w_seed", "l_seed", "w_last", "w_name") == [
         (1, 0.0, None, " St. John ", "ann|St. John"),
         (1, 0.0, None, " St. John ", "ann|St. John"),
         (2, None, None, "lee", "ann|lee"),
@@ -62,7 +63,12 @@ def test_the_highest_usable_seq_wins_verbatim_on_every_row_of_its_match(spark):
 
 def test_unusable_corrections_are_reported(spark, tmp_path, caplog):
     fixes = corrections(
-        spark, (1, 1, "wt", "125"), (2, 1, "l_seed", "2,5"), (3, 1, "l_seed", None), (4, 1, "l_last", "")
+        spark, (1, 1, "wt", "125"), (2, 1, "l_seed", "2,5"), (3, 1, "l_seed", None), (
+            4,
+            1,
+            "l_last",
+            "",
+        )
     )
     report = report_unusable_corrections(fixes, str(tmp_path))
     assert tuples(report, "seq", "fault") == [(1, "bad_column"), (2, "bad_value")]
@@ -74,7 +80,8 @@ def test_archive_corrections_apply_in_order_and_yield_to_a_file(spark, tmp_path)
     own.write_text("seq,rule_name,match_id,column_name,value\n-5,seed,24395,w_seed,\n")
     sheet = raw_sheet(spark, *map(bout, (33, 10470, 19904, 24395)))
     fixed = prepare_sheet(sheet, read_corrections(spark, str(own), with_archive=True))
-    assert tuples(fixed, "match_id", "w_wrestler_id", "l_wrestler_id", "w_seed", "l_seed", "l_name") == [
+    cells = ("w_wrestler_id", "l_wrestler_id", "w_seed", "l_seed", "l_name")
+    assert tuples(fixed, "match_id", *cells) == [
         (33, 49064.0, 1.5, None, None, "bo|kim"),
         (10470, 40911.0, 104486.0, None, None, "bo|kim"),
         (19904, None, 101375.0, None, None, "bo|st. john"),

@@ -11,7 +11,8 @@ SCHEMA = record(front=TEXT, place=LONG, number=DOUBLE, back=TEXT)
 # Cells made up for the test, each of which some CSV dialect would change.
 TEXTS = [
     *("a\rb", "a\r\nb", "\n", "x\r", " ", "\t", " a,b ", '"', '""', 'q"x,', "\\", 'a\\"', "#x"),
-    *("NA", "null", "\\N", "a\x00b", "\N{ZERO WIDTH NO-BREAK SPACE}é\N{WRESTLERS}", "long " * 9_000),
+    *("NA", "null", "\\N", "a\x00b", "\N{ZERO WIDTH NO-BREAK SPACE}é\N{WRESTLERS}"),
+    "long " * 9_000,
 ]
 NUMBERS = [0.1 + 0.2, 40_000_000.5, -1e-300, 2.0**70]
 
@@ -32,7 +33,9 @@ def test_any_text_and_number_survives_and_other_tools_can_read_it(spark, tmp_pat
 
     assert tuples(write_csv(table, str(tmp_path))) == tuples(table)
     parsed = [(front, int(place), float(n), back) for front, place, n, back in records(tmp_path)]
-    assert sorted(parsed) == sorted((front or "", *middle, back or "") for front, *middle, back in rows)
+    assert sorted(parsed) == sorted(
+        (front or "", *middle, back or "") for front, *middle, back in rows
+    )
 
 
 def test_plain_export_writes_all_missing_cells_alike_and_replaces_earlier_output(spark, tmp_path):
@@ -40,10 +43,13 @@ def test_plain_export_writes_all_missing_cells_alike_and_replaces_earlier_output
     table = local_table(spark, [("", None, float("nan"), None)], SCHEMA)
 
     assert tuples(write_csv(table, str(tmp_path), keep_empty_text=False)) == [(None,) * 4]
-    assert [part.read_text() for part in tmp_path.glob("*.csv")] == ["front,place,number,back\n,,,\n"]
+    (part,) = tmp_path.glob("*.csv")
+    assert part.read_text() == "front,place,number,back\n,,,\n"
 
 
-@pytest.mark.parametrize("content", ["back,place,number,front\na,1,1,b\n", "front,place,number,back\na,x,1,b\n"])
+@pytest.mark.parametrize(
+    "content", ["back,place,number,front\na,1,1,b\n", "front,place,number,back\na,x,1,b\n"]
+)
 def test_a_wrong_header_or_cell_fails_the_read(spark, tmp_path, content):
     (tmp_path / "part.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -37,7 +37,15 @@ def test_the_written_model_holds_the_sheet_and_quarantines_the_rest(spark, sheet
 
     assert by_table(report, "row_count") == dict(zip(MODEL, zip([4, 4, 4, 2, 5, 3, 5])))
     assert all(model[name].schema == table.schema for name, table in MODEL.items())
-    shown = ("tournament_name", "round", "w_last", "l_school", "l_score", "result_type", "fall_time")
+    shown = (
+        "tournament_name",
+        "round",
+        "w_last",
+        "l_school",
+        "l_score",
+        "result_type",
+        "fall_time",
+    )
     assert tuples(flatten_model(model), *shown) == [
         ("w d1", "final", "lee", "west", None, "FALL", 125),
         ("w d1", "sf", "lee", "south", 2, "DEC", None),

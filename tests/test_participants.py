@@ -36,7 +36,9 @@ def test_conflicting_variants_multiply_their_matches(sheet):
 
 def test_the_keyed_link_keeps_rows_and_agrees_with_its_participants(sheet, tmp_path):
     written = write_keyed_link(sheet, str(tmp_path))
-    carried = participants.appearances(written["matches"]).select("name", "school", "participant_id")
+    carried = participants.appearances(written["matches"]).select(
+        "name", "school", "participant_id"
+    )
 
     assert (written["matches"].count(), written["participants"].count()) == (5, 6)
     assert_same_rows(carried.distinct(), written["participants"].select(carried.columns))
@@ -59,7 +61,8 @@ def test_checks_find_the_conflicts_and_the_shared_id(sheet):
 
 def test_a_gap_is_filled_from_the_participants_only_id(sheet):
     filled = participants.fill_wrestler_ids(sheet)
-    assert tuples(filled.where("match_id = 3"), "l_wrestler_id", "l_wrestler_id_filled") == [(None, 20)]
+    gap = filled.where("match_id = 3")
+    assert tuples(gap, "l_wrestler_id", "l_wrestler_id_filled") == [(None, 20)]
     assert_same_rows(participants.fill_wrestler_ids(filled), filled)
 
 
@@ -75,7 +78,8 @@ def test_a_person_spans_a_chain_of_seasons_transfers_and_spellings(spark):
         season(2002, "Ann Lee North"),
         season(2003, "Dee Fox North", 7.0),
     )
-    persons = resolve_participants(sheet).select("person_name", "first_year", "participants").distinct()
+    resolved = resolve_participants(sheet)
+    persons = resolved.select("person_name", "first_year", "participants").distinct()
     # By code point, "annie|lee" is the smaller of the long career's two names.
     assert tuples(persons) == [("annie|lee", 1990, 12), ("ann|lee", 2002, 1), ("dee|fox", 2003, 1)]
 

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from boutbook.operators.brackets import documents
+from boutbook.operators.brackets import as_json, documents
 from boutbook.plans.publishing import publish_by_tournament, publish_documents, publish_sheet
 from boutbook.scale.ordering import HOT_GROUP_SETTING
 from tests.support.compare import tuples
@@ -11,7 +11,9 @@ from tests.support.rows import app_model, bout, named_sheet, round_orders
 
 
 def published(folder, field):
-    lines = (line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines())
+    lines = (
+        line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines()
+    )
     return [json.loads(line)[field] for line in lines]
 
 
@@ -28,7 +30,7 @@ def test_a_document_has_exactly_the_shape_that_the_app_reads(spark):
             ("m", "unknown", False, 0),
         ],
     )
-    assert [text for (text,) in tuples(documents(model), "document")] == [
+    assert [text for (text,) in tuples(documents(model).select(as_json("document")))] == [
         '{"id":"m","name":"QF","nextMatchId":"unplayed","startTime":null,"state":"DONE",'
         '"participants":['
         '{"id":"a","name":null,"isWinner":null,"resultText":"LOST 2","status":"PLAYED"},'
@@ -54,7 +56,9 @@ def test_documents_are_written_in_bracket_order_with_nulls_last(listing, tmp_pat
     assert published(tmp_path, "name") == [*map(str, range(200)), "last"]
 
 
-def test_each_tournament_has_its_own_ordered_folder_and_a_rerun_replaces_all(spark, listing, tmp_path):
+def test_each_tournament_has_its_own_ordered_folder_and_a_rerun_replaces_all(
+    spark, listing, tmp_path
+):
     publish_by_tournament(app_model(spark, match=[("old", "QF", 1, 1, "gone")]), str(tmp_path))
     publish_by_tournament(listing, str(tmp_path))
 

@@ -27,7 +27,9 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, configure, how):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS load")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "hash(id) AS load"
+    )
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
@@ -64,7 +66,9 @@ def test_sliced_windows_equal_plain_ones_and_no_slice_holds_a_hot_group(spark, s
         return ordering.in_sequence(skewed, ["key"], ["stage", "serial"], **neighbours)
 
     plain = sequenced()
-    configure({ordering.HOT_GROUP_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {ordering.HOT_GROUP_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
     sliced = sequenced()
 
     assert sliced.dtypes == plain.dtypes
@@ -75,7 +79,8 @@ def test_sliced_windows_equal_plain_ones_and_no_slice_holds_a_hot_group(spark, s
 
 def test_a_popular_signature_is_tiled_without_losing_a_pair(spark, configure):
     configure({pairs.TILE_SETTING: "10"})
-    rows = [("hot", n) for n in range(80)] + [("cold", 1), ("cold", 2), ("lone", 3), (None, 4), (None, 5)]
+    rows = [("hot", n) for n in range(80)]
+    rows += [("cold", 1), ("cold", 2), ("lone", 3), (None, 4), (None, 5)]
     found = pairs.pairs_sharing(local_table(spark, rows, record(key=TEXT, n=INT)), ["key"], ["n"])
 
     expected = [("cold", 1, 2), *(("hot", a, b) for a, b in combinations(range(80), 2))]
@@ -84,7 +89,8 @@ def test_a_popular_signature_is_tiled_without_losing_a_pair(spark, configure):
 
 
 def test_shared_keys_cost_one_edge_per_member(spark):
-    rows = [(n, "hot", None) for n in range(50)] + [(60, None, "x"), (61, "x", None), (62, None, "x")]
+    rows = [(n, "hot", None) for n in range(50)]
+    rows += [(60, None, "x"), (61, "x", None), (62, None, "x")]
     members = local_table(spark, rows, record(node=LONG, left=TEXT, right=TEXT))
     edges = graph.edges_by_shared_keys(members, "node", [["left"], ["right"]])
     assert tuples(edges) == [*((0, n) for n in range(1, 50)), (60, 62)]
@@ -94,7 +100,9 @@ def test_components_cover_long_chains_stars_cycles_and_loners(spark):
     groups = [range(0, 200), range(200, 300), range(300, 303), range(303, 304), range(304, 305)]
     edges = [(n, n + 1) for n in range(199)] + [(n, 250) for n in range(200, 300)]
     edges += [(300, 301), (301, 302), (302, 300), (301, 300), (303, 303)]
-    labelled = graph.with_component(spark.range(305), "id", local_table(spark, edges, record(a=LONG, b=LONG)))
+    labelled = graph.with_component(
+        spark.range(305), "id", local_table(spark, edges, record(a=LONG, b=LONG))
+    )
 
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("members"))
     assert sorted(row.members for row in found.collect()) == [list(group) for group in groups]

@@ -32,8 +32,12 @@ def files(folder: str) -> dict[Path, int]:
 
 
 @pytest.mark.parametrize("snapshot_format", ["csv", "parquet"])
-def test_a_run_restarted_after_every_step_equals_a_direct_one(spark, settings, tmp_path, snapshot_format):
-    direct = link_sheet(spark, settings.input_path, settings.corrections_path, str(tmp_path / "direct"))
+def test_a_run_restarted_after_every_step_equals_a_direct_one(
+    spark, settings, tmp_path, snapshot_format
+):
+    direct = link_sheet(
+        spark, settings.input_path, settings.corrections_path, str(tmp_path / "direct")
+    )
     StagedRun(spark, replace(settings, snapshot_format=snapshot_format)).advance(STEPS[0])
     raw_sheet(spark, bout(99)).write.mode("overwrite").parquet(settings.input_path)
 
@@ -54,7 +58,9 @@ def test_a_run_restarted_after_every_step_equals_a_direct_one(spark, settings, t
 def test_a_step_that_fails_while_writing_is_not_recorded(spark, settings, monkeypatch):
     with monkeypatch.context() as broken:
         crash = F.raise_error(F.lit("lost disk")).cast("string")
-        broken.setattr(staged_run, "with_name_keys", lambda sheet: sheet.withColumn("w_name", crash))
+        broken.setattr(
+            staged_run, "with_name_keys", lambda sheet: sheet.withColumn("w_name", crash)
+        )
         with pytest.raises(Exception, match="lost disk"):
             StagedRun(spark, settings).advance()
 

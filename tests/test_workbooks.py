@@ -40,12 +40,13 @@ def test_every_kind_of_cell_becomes_text():
         True: None,
     }
     shared = ("<t> a&amp;b </t>", "<r><t>rich </t></r><r><t>text</t></r><rPh><t>guide</t></rPh>")
-    assert first_sheet(workbook([list(cells)], shared=shared)) == {1: dict(enumerate(cells.values(), 1))}
+    ((_, row),) = first_sheet(workbook([list(cells)], shared=shared))
+    assert row == dict(enumerate(cells.values(), 1))
 
 
 def test_only_filled_rows_of_the_first_tab_are_read():
     first = [["a"], [], ["", RawCell('s="1">')], [None] * 27 + ["far"]]
-    assert first_sheet(workbook(first, [["other tab"]])) == {1: {1: "a"}, 4: {28: "far"}}
+    assert dict(first_sheet(workbook(first, [["other tab"]]))) == {1: {1: "a"}, 4: {28: "far"}}
 
 
 def test_cells_are_typed_by_the_sheets_schema(spark):
@@ -121,7 +122,8 @@ def scrape(content: bytes) -> dict[int, dict[str, str]] | None:
     for column, number, kind, xml in re.findall(cell, parts[f"xl/worksheets/sheet{tab}.xml"], re.S):
         text = re.sub("<.*?>", "", shared[int(xml[3:-4])] if kind == "s" else xml)
         if text:
-            rows.setdefault(int(number), {})[column] = "NA" if kind in ("b", "e") else html.unescape(text)
+            row = rows.setdefault(int(number), {})
+            row[column] = "NA" if kind in ("b", "e") else html.unescape(text)
     return rows
 
 
@@ -152,8 +154,14 @@ def test_the_standard_uploads_decode_as_a_naive_reader_has_them(spark, large_dir
         letters = {text.strip().lower().replace(" ", "_"): column for column, text in top.items()}
         if "wt" in letters and len(letters) == len(top):
             for place, row in cells.items():
-                rows[number, place] = tuple(typed(row.get(letters.get(f.name)), f.dataType) for f in SHEET)
+                rows[number, place] = tuple(
+                    typed(row.get(letters.get(f.name)), f.dataType) for f in SHEET
+                )
 
     assert {row[:2]: row[2:] for row in read_workbooks(spark, large_dir).collect()} == rows
-    assert tuples(normalize_headers(spark, large_dir), "workbook_id", "raw_header") == sorted(headers)
-    assert tuples(workbook_intake_report(spark, large_dir), "workbook_id", "data_rows") == sorted(sizes)
+    assert tuples(normalize_headers(spark, large_dir), "workbook_id", "raw_header") == sorted(
+        headers
+    )
+    assert tuples(workbook_intake_report(spark, large_dir), "workbook_id", "data_rows") == sorted(
+        sizes
+    )
