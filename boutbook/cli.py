@@ -34,6 +34,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         input_format=arguments.input_format,
         snapshot_format=arguments.snapshot_format,
         with_archive_corrections=arguments.archive_corrections,
+        extra_columns=arguments.extra_columns,
     )
     StagedRun(spark, settings).advance(arguments.through)
     status(spark, arguments)
@@ -93,5 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="first apply the standing corrections for the historical championship workbook",
     )
+    commands[run].add_argument(
+        "--extra-columns", help="more workbook columns to read, such as 'w_name_key string'"
+    )
     commands[query].add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser

@@ -8,37 +8,38 @@ from pyspark.sql import functions as F
 from boutbook.functions.ids import fingerprint, row_hash
 from boutbook.functions.numbers import clock_seconds
 from boutbook.functions.text import quoted
-from boutbook.scale.joins import having_key
+from boutbook.scale.joins import lookup
 
 
-def sound_matches(sheet: DataFrame) -> DataFrame:
-    """One row for each non-null match id whose rows are all equal."""
-    return _by_match_id(sheet).where("_agreed").select(*map(quoted, sheet.columns))
-
-
-def unsound_rows(sheet: DataFrame) -> DataFrame:
-    """The rows that :func:`sound_matches` leaves out, whole, each with its ``reason``."""
-    unnumbered = sheet.where("match_id IS NULL")
-    disputed = _by_match_id(sheet).where("NOT _agreed")
-    conflicting = having_key(sheet.where("match_id IS NOT NULL"), disputed, ["match_id"])
-    return unnumbered.withColumn("reason", F.lit("null_match_id")).unionByName(
-        conflicting.withColumn("reason", F.lit("conflicting_match_id"))
-    )
-
-
-def _by_match_id(sheet: DataFrame) -> DataFrame:
+def collapse_matches(sheet: DataFrame) -> DataFrame:
+    """One row for each non-null match id, with ``agreed``: whether all its rows are equal."""
     cells = [name for name in sheet.columns if name != "match_id"]
     return (
         sheet.where("match_id IS NOT NULL")
         .withColumn("_content", row_hash(cells))
         .groupBy("match_id")
         .agg(
-            F.expr("min(_content) = max(_content) AS _agreed"),
             *(F.expr(f"first({name}) AS {name}") for name in map(quoted, cells)),
+            F.expr("min(_content) = max(_content) AS agreed"),
         )
     )
 
 
+def sound_matches(sheet: DataFrame) -> DataFrame:
+    """One row for each non-null match id whose rows are all equal."""
+    return collapse_matches(sheet).where("agreed").drop("agreed")
+
+
+def unsound_rows(sheet: DataFrame, collapsed: DataFrame) -> DataFrame:
+    """The rows that belong to no sound match, whole, each with its ``reason``."""
+    unnumbered = sheet.where("match_id IS NULL")
+    disputed = collapsed.where("NOT agreed").select("match_id")
+    conflicting = lookup(sheet.where("match_id IS NOT NULL"), disputed, ["match_id"], "left_semi")
+    return unnumbered.withColumn("reason", F.lit("null_match_id")).unionByName(
+        conflicting.withColumn("reason", F.lit("conflicting_match_id"))
+    )
+
+
 def without_repeats(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count rows that are equal in every column once, and return only ``columns`` of them.
 

@@ -15,6 +15,7 @@ from boutbook.operators.cleaning import conform_columns, normalize_sheet, with_n
 from boutbook.operators.corrections import correct_cells
 from boutbook.operators.participants import link_observed, observed_participants
 from boutbook.plans.intake import ingest_workbooks, report_unusable_corrections
+from boutbook.schemas import SHEET
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import read_csv, write_csv
 from boutbook.sources.files import Journal
@@ -37,7 +38,11 @@ PARTICIPANTS = "participant_id_df"
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What a run reads and where it writes."""
+    """What a run reads and where it writes.
+
+    Workbooks are read against the sheet's schema plus ``extra_columns``, which is given as in
+    ``"w_name_key string, mat int"``.
+    """
 
     input_path: str
     output_dir: str
@@ -45,6 +50,7 @@ class RunSettings:
     input_format: Literal["xlsx", "parquet"] = "xlsx"
     snapshot_format: Literal["csv", "parquet"] = "csv"
     with_archive_corrections: bool = False
+    extra_columns: str | None = None
 
 
 @dataclass(frozen=True)
@@ -133,10 +139,12 @@ class StagedRun:
         return transforms[step](sheet)
 
     def _read_input(self) -> DataFrame:
-        source, output_dir = self._settings.input_path, self._settings.output_dir
-        if self._settings.input_format == "parquet":
-            return read_spread(self._spark, source)
-        rows = ingest_workbooks(self._spark, source, f"{output_dir}/workbooks")
+        settings = self._settings
+        if settings.input_format == "parquet":
+            return read_spread(self._spark, settings.input_path)
+        extra = StructType.fromDDL(settings.extra_columns) if settings.extra_columns else []
+        schema, folder = StructType([*SHEET, *extra]), f"{settings.output_dir}/workbooks"
+        rows = ingest_workbooks(self._spark, settings.input_path, folder, schema)
         return rows.drop("path", "sheet_row")
 
     def _correct(self, sheet: DataFrame) -> DataFrame:

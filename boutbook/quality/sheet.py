@@ -1,17 +1,15 @@
-"""Checks on the rows and columns of the results sheet."""
+"""Checks on the rows of the results sheet."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.functions.ids import fingerprint
-from boutbook.functions.numbers import clock_seconds, without_nan
-from boutbook.functions.text import clean_text, quoted
+from boutbook.functions.numbers import clock_seconds
 from boutbook.operators.cleaning import normalize_sheet
 from boutbook.operators.participants import appearances
 from boutbook.scale.joins import lookup
-from boutbook.schemas import BRACKET_KEY, INT, SIDES, TEXT, record
+from boutbook.schemas import BRACKET_KEY, SIDES
 from boutbook.sources.scratch import materialize
-from boutbook.sources.tables import local_table
 
 WRESTLER_PARTS = ("first", "last", "school")
 # Two rows that agree in these columns describe one bout.
@@ -107,52 +105,3 @@ def impossible_runs(sheet: DataFrame, round_orders: DataFrame) -> DataFrame:
         )
         .where("rounds_wrestled_twice > 0 OR advanced_after_losing")
     )
-
-
-def column_profile(raw_sheet: DataFrame) -> DataFrame:
-    """Per column: missing and blank cells, exact distinct counts, and what cleaning changes.
-
-    All columns share one scan. Equal cells are counted first, so each text is cleaned only once.
-    """
-    slots = {"string": "text", "double": "real", "float": "real", "int": "whole", "bigint": "whole"}
-    kinds = {"text": "string", "real": "double", "whole": "bigint", "other": "string"}
-    cells = [
-        ", ".join(
-            f"{cast}({quoted(name) if slots.get(kind, 'other') == slot else 'NULL'})"
-            for slot, cast in kinds.items()
-        )
-        for name, kind in raw_sheet.dtypes
-    ]
-    stacked = ", ".join(f"{place}, {cell}" for place, cell in enumerate(cells))
-    raw_values = (
-        without_nan(raw_sheet)
-        .selectExpr(f"stack({len(cells)}, {stacked}) AS (place, {', '.join(kinds)})")
-        .groupBy("place", *kinds)
-        .count()
-    )
-    clean_values = (
-        raw_values.withColumn("cleaned", clean_text("text"))
-        .groupBy("place", "cleaned", "real", "whole", "other")
-        .agg(
-            F.sum("count").alias("cells"),
-            F.expr("sum(count) FILTER (WHERE cleaned <> text) AS changed"),
-            F.count("*").alias("spellings"),
-            F.max(F.length("text")).alias("max_length"),
-        )
-        .withColumn("filled", F.expr(_any("{0} IS NOT NULL", "cleaned", "real", "whole", "other")))
-    )
-    counts = {
-        "missing": "sum(cells) FILTER (WHERE NOT filled)",
-        "blank": "sum(cells) FILTER (WHERE cleaned = '')",
-        "changed": "sum(changed)",
-        "distinct_raw": "sum(spellings) FILTER (WHERE filled)",
-        "distinct_clean": "count_if(filled)",
-    }
-    profile = clean_values.groupBy("place").agg(
-        *(F.expr(count).alias(name) for name, count in counts.items()),
-        F.max("max_length").alias("max_length"),
-    )
-    names = local_table(
-        raw_sheet.sparkSession, enumerate(raw_sheet.columns), record(place=INT, column_name=TEXT)
-    )
-    return names.join(profile, "place", "left").fillna(0, list(counts)).drop("place")

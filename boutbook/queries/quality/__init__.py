@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.plans.intake import split_valid_rows, vet_uploads
-from boutbook.quality import brackets, corrections, keys, participants, sheet, spellings
+from boutbook.quality import brackets, corrections, keys, participants, profile, sheet, spellings
 from boutbook.queries.inputs import Inputs, with_app_names
 from boutbook.sources.scratch import new_folder
 
@@ -34,7 +34,7 @@ def impossible_bracket_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's gaps and distinct values, and how much cleaning changes it."""
-    return sheet.column_profile(Inputs(spark, data_dir).raw())
+    return profile.column_profile(Inputs(spark, data_dir).raw())
 
 
 def participant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ any executor, and lets later steps prune columns and choose joins by measured si
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 from typing import Any
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.sources.files import Folder
-from boutbook.sources.tables import write_table
+from boutbook.sources.tables import write_table, write_tables
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,6 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, temporary_path(rows.sparkSession))
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`materialize` several independent tables at once."""
+    return write_tables(tables, temporary_path(next(iter(tables.values())).sparkSession))
+
+
 def materialize_measured(
     rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boutbook.learning.persons import learn_persons
 from boutbook.learning.result_types import RESULT_TYPES, predict_types
-from boutbook.learning.styles import STYLES
+from boutbook.learning.styles import STYLES, style_clusters
 from boutbook.learning.winners import win_probabilities
 from boutbook.queries import learning
 from boutbook.queries.inputs import Inputs
@@ -99,6 +99,18 @@ def test_three_styles_explain_most_of_how_wrestlers_differ(spark, medium_dir):
     assert set(wrestlers.cluster_id) == {0, 1, 2}
 
 
+def test_styles_count_only_distinct_typed_wins_and_equal_shares_cluster_together(spark):
+    careers = {1.0: "FALL", 2.0: " fall", 3.0: "Tech", 4.0: "DEC", 5.0: "DQ", float("nan"): "DEC"}
+    wins = [
+        bout(match_id, w_wrestler_id=wrestler, type=kind)
+        for wrestler, kind in careers.items()
+        for match_id in (1, 2, 3, 4, 5, 5, None)
+    ]
+    found = style_clusters(named_sheet(spark, *wins, bout(1, w_wrestler_id=6.0)))
+    clustered = tuples(found, "wrestler_id", "wins", "cluster_id")
+    assert clustered == [(1.0, 5, 0), (2.0, 5, 0), (3.0, 5, 1), (4.0, 5, 2)]
+
+
 # Careers made up for the test, by person: name and school, year, division and wrestler id.
 PLANTED = {
     "nickname, misspelling, missing id, then a transfer under a new id": [

@@ -101,13 +101,15 @@ def test_the_command_line_runs_resumes_reports_and_resets(spark, tmp_path, capsy
         return capsys.readouterr().out
 
     source = tmp_path / "results.xlsx"
-    source.write_bytes(workbook([list(bout(1)), list(bout(19422).values())]))
+    row = bout(19422, w_name_key="Key", l_name_key="unread")
+    source.write_bytes(workbook([list(row), list(row.values())]))
+    options = ["--archive-corrections", "--extra-columns", "w_name_key string"]
 
-    started = command("run", "-i", str(source), "--archive-corrections", "--through", "prep")
+    started = command("run", "-i", str(source), *options, "--through", "prep")
     assert json.loads(started)["last_completed_step"] == "prep"
     assert command("resume") == command("status")
-    participants = StagedRun.from_record(spark, str(tmp_path / "out")).snapshot(PARTICIPANTS)
-    assert tuples(participants, "name") == [("ann|lee",), ("joey|kim",)]
+    linked = StagedRun.from_record(spark, str(tmp_path / "out")).snapshot(STEPS[-1])
+    assert tuples(linked, "w_name", "l_name", "w_name_key") == [("ann|lee", "joey|kim", "key")]
     command("reset")
     assert command("status").startswith("No run")
 
