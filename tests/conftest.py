@@ -6,28 +6,34 @@ import pytest
 from boutbook.session import build_session
 from tests.support.odd_tables import write_odd_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g"
+# On tables this small, compiling code and writing checksum files take longer than the work itself.
+LOW_OVERHEAD = {
+    "spark.default.parallelism": "2",
+    "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xms2g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
-            # On tables this small, compiling code costs far more time than running it saves.
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.codegen.wholeStage": "false",
-            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # No result may depend on the session's zone, so the tests use an awkward one.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # No result may depend on the session's zone, so the tests use an awkward one.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session("local[*]", settings | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
