@@ -21,10 +21,11 @@ def stable_uuid(entity: str, columns: Sequence[str]) -> Column:
     The key is hashed as a JSON array, which keeps nulls, empty text and separators apart.
     """
     parts = ", ".join(f"string({quoted(name)})" for name in columns)
-    uuid = f"left(sha1(to_json(array('{entity}', {parts}))), 36)"
+    # The marks overwrite digits, so the hash is used once; as bytes, it needs no character scan.
+    uuid = f"substr(binary(sha1(to_json(array('{entity}', {parts})))), 1, 36)"
     for place, mark in UUID_MARKS.items():
-        uuid = f"overlay({uuid} PLACING '{mark}' FROM {place})"
-    return F.expr(uuid)
+        uuid = f"overlay({uuid} PLACING binary('{mark}') FROM {place})"
+    return F.expr(f"string({uuid})")
 
 
 def row_hash(columns: Sequence[str], salt: int = 0) -> Column:

@@ -24,14 +24,20 @@ def normalize_header(header: str) -> str:
     return header.strip(WHITE_SPACE).lower().replace(" ", "_")
 
 
-def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """Remove outer Unicode white space from a column, given as it is written in SQL.
+
+    Trimming by a set of characters is slow, so it is skipped for the many cells that begin and end
+    in a visible ASCII character.
+    """
+    last_byte = f"substr(binary({column}), -1)"
+    plain = f"{column} >= '!' AND {column} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"if({plain}, {column}, btrim({column}, '{WHITE_SPACE}'))")
 
 
-def clean_text(text: Column | str) -> Column:
-    """Lower-case and strip. White space alone becomes empty text; null stays null."""
-    return strip(F.lower(text))
+def clean_text(column: str) -> Column:
+    """Lower-case and :func:`strip`. White space alone becomes empty text; null stays null."""
+    return F.lower(strip(column))
 
 
 def name_key(first: Column | str, last: Column | str) -> Column:

@@ -66,10 +66,11 @@ def with_slots(result_rows: DataFrame, names: DataFrame) -> DataFrame:
 
 def gathered_slots() -> Column:
     """Aggregate a match's slots into ``participants``, ordered by their JSON; null if none."""
-    slot = F.col("slot")
-    labelled = F.when(slot.isNotNull(), F.struct(as_json("slot").alias("text"), slot))
-    ordered = F.sort_array(F.collect_list(labelled)).getField("slot")
-    return F.when(F.count(slot) > 0, ordered).alias("participants")
+    labelled = F.transform(
+        F.collect_list("slot"),
+        lambda slot: F.struct(F.to_json(slot, KEEP_NULLS).alias("text"), slot.alias("slot")),
+    )
+    return F.when(F.count("slot") > 0, F.sort_array(labelled)["slot"]).alias("participants")
 
 
 def match_cards(model: Model) -> DataFrame:

@@ -9,7 +9,9 @@ from tests.support.odd_tables import write_odd_tables
 # On tables this small, compiling code and writing checksum files take longer than the work itself.
 LOW_OVERHEAD = {
     "spark.default.parallelism": "2",
-    "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xms2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+    ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
