@@ -40,3 +40,9 @@ def row_hash(columns: Sequence[str], salt: int = 0) -> Column:
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 128-bit hash that can stand in for the columns in a shuffle of a whole table."""
     return F.struct(row_hash(columns, 1).alias("high"), row_hash(columns, 2).alias("low"))
+
+
+def complete_fingerprint(columns: Sequence[str]) -> Column:
+    """The :func:`fingerprint` of the columns; null if any of them is null."""
+    complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+    return F.when(F.expr(complete), fingerprint(columns))

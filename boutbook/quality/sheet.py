@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.functions.ids import fingerprint
+from boutbook.functions.ids import complete_fingerprint, fingerprint
 from boutbook.functions.numbers import clock_seconds
 from boutbook.operators.cleaning import normalize_sheet
 from boutbook.operators.participants import appearances
@@ -16,22 +16,22 @@ WRESTLER_PARTS = ("first", "last", "school")
 BOUT_KEY = (*BRACKET_KEY, "round", *(f"{side}_{part}" for side in SIDES for part in WRESTLER_PARTS))
 
 
-def _any(condition: str, *columns: str) -> str:
-    return " OR ".join(condition.format(name) for name in columns)
+def _any(condition: str, *cells: str) -> str:
+    return f"exists(array({', '.join(cells)}), cell -> {condition})"
 
 
-def _missing(*columns: str) -> str:
-    return _any("coalesce(string({0}), '') = ''", *columns)
+def _missing(*cells: str) -> str:
+    return _any("cell IS NULL OR cell = ''", *cells)
 
 
 # What keeps a cleaned row out of the model, in the order in which problems are listed.
 ROW_RULES = {
-    "missing_key": _missing("match_id", "sex", "div", "year", "wt"),
+    "missing_key": _missing("string(match_id)", "sex", "div", "string(year)", "wt"),
     "missing_name": _missing("w_first", "w_last", "l_first", "l_last"),
     "missing_school": _missing("w_school", "l_school"),
     "unknown_round": "_listed IS NULL",
     "self_match": " AND ".join(f"w_{part} = nullif(l_{part}, '')" for part in WRESTLER_PARTS),
-    "bad_number": _any("{0} < 0 OR {0} <> rint({0})", "w_score", "l_score", "w_seed", "l_seed"),
+    "bad_number": _any("cell < 0 OR cell <> rint(cell)", "w_score", "l_score", "w_seed", "l_seed"),
     "bad_clock": "coalesce(min, sec) IS NOT NULL AND _clock IS NULL",
     "score_order": "type IN ('dec', 'maj', 'tech') AND w_score <= l_score",
 }
@@ -51,13 +51,12 @@ def with_problems(raw_sheet: DataFrame, round_orders: DataFrame) -> DataFrame:
 
 def repeated_matches(sheet: DataFrame) -> DataFrame:
     """The match ids that are on several rows, or whose bout is also under a smaller id."""
-    complete = ~F.expr(_any("{0} IS NULL", *BOUT_KEY))
     versions = materialize(
         sheet.where("match_id IS NOT NULL")
         .groupBy(
             "match_id",
             fingerprint(sheet.columns).alias("content"),
-            F.when(complete, fingerprint(BOUT_KEY)).alias("bout"),
+            complete_fingerprint(BOUT_KEY).alias("bout"),
         )
         .count()
         .drop("content")

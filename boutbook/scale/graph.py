@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.functions.ids import fingerprint
-from boutbook.functions.text import quoted
+from boutbook.functions.ids import complete_fingerprint
 from boutbook.scale.joins import lookup
 from boutbook.sources.scratch import materialize_measured
 
@@ -20,18 +19,13 @@ def edges_by_shared_keys(
     hub of its group, the node of lowest ``rank``, so a group of n costs n - 1 edges. All keys share
     one shuffle, as fingerprints.
     """
-    groups = (
-        F.when(
-            F.expr(" AND ".join(f"{quoted(part)} IS NOT NULL" for part in key)),
-            fingerprint(key).withField("kind", F.lit(kind)),
-        )
-        for kind, key in enumerate(keys)
-    )
+    groups = F.array(*map(complete_fingerprint, keys))
+    labelled = F.transform(groups, lambda found, kind: found.withField("kind", kind))
     memberships = members.select(
         F.col(node).alias("b"),
         (F.col(node) if rank is None else rank).alias("rank"),
-        F.inline(F.array(*groups)),
-    ).where("kind IS NOT NULL")
+        F.inline(F.array_compact(labelled)),
+    )
     group = ("kind", "high", "low")
     hubs = (
         memberships.groupBy(*group)

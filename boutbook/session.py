@@ -14,6 +14,8 @@ SETTINGS = {
     # Iterative and streaming jobs repeat their stages; let them all share the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a very wide sheet runs faster in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

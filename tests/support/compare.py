@@ -50,8 +50,8 @@ def select(data_dir: str, statement: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "simple") -> str:
     """A DataFrame's physical plan; after an action on it, the plan that ran."""
     with redirect_stdout(io.StringIO()) as shown:
-        rows.explain()
+        rows.explain(mode)
     return shown.getvalue()

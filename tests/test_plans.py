@@ -5,6 +5,7 @@ import re
 import pytest
 
 from boutbook.operators.participants import link_keyed
+from boutbook.quality.sheet import with_problems
 from boutbook.queries import analytics, brackets, model, participants, quality, sheet
 from boutbook.queries.inputs import Inputs
 from tests.support.compare import plan_of
@@ -75,3 +76,19 @@ def test_the_record_book_is_cut_before_its_shuffle(spark, odd_dir):
     assert re.search(
         "WindowGroupLimit .* Partial", plan_of(analytics.fastest_falls(spark, odd_dir))
     )
+
+
+def test_the_widest_projections_stay_short_enough_for_the_jvm_to_compile(spark, odd_dir, configure):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "10m",
+            "spark.sql.codegen.factoryMode": "FALLBACK",
+            "spark.sql.codegen.wholeStage": "true",
+        }
+    )
+    inputs = Inputs(spark, odd_dir)
+    checked = with_problems(inputs.raw(), inputs.table("round_orders"))
+    for rows in (link_keyed(inputs.corrected()), checked.where("problems <> ''")):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
