@@ -2,17 +2,17 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boutbook.functions.numbers import without_nan
+from boutbook.functions.text import quoted
 
-# Spark's own defaults would trim cells, escape quotes with a backslash and alter line breaks.
+# Spark's own defaults would trim cells and escape quotes with a backslash.
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -24,13 +24,25 @@ def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = True) -> Da
     Null and NaN are empty fields. Empty text is a quoted empty field, which other tools read as
     empty too and :func:`read_csv` tells from null; without ``keep_empty_text`` it becomes null.
     """
-    writer = without_nan(rows).write.mode("overwrite").options(**DIALECT)
+    doubles = {name: _number_field(name) for name, kind in rows.dtypes if kind == "double"}
+    fields = without_nan(rows).withColumns(doubles)
+    writer = fields.write.mode("overwrite").options(lineSep="\n", **DIALECT)
     writer.option("emptyValue", '""' if keep_empty_text else "").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def _number_field(column: str) -> Column:
+    """Write whole numbers in full, where the JVM would turn a long id into ``4.0000001E7``."""
+    number = quoted(column)
+    whole = f"try_cast({number} AS bigint)"
+    return F.expr(f"if({whole} = {number}, string({whole}) || '.0', string({number}))")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV against its schema, failing on a wrong header or a malformed record."""
+    """Read CSV against its schema, failing on a wrong header or a malformed record.
+
+    Each file's records end as its header does, so files saved on Windows load too.
+    """
     return spark.read.options(**DIALECT).csv(
         path,
         schema,

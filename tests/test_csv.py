@@ -14,7 +14,7 @@ TEXTS = [
     *("NA", "null", "\\N", "a\x00b", "\N{ZERO WIDTH NO-BREAK SPACE}é\N{WRESTLERS}"),
     "long " * 9_000,
 ]
-NUMBERS = [0.1 + 0.2, 40_000_000.5, -1e-300, 2.0**70]
+NUMBERS = [0.1 + 0.2, 40_000_000.5, -1e-300, 2.0**70, 2.0**63, -7.0]
 
 
 def records(folder):
@@ -28,7 +28,7 @@ def records(folder):
 
 
 def test_any_text_and_number_survives_and_other_tools_can_read_it(spark, tmp_path):
-    rows = [(text, 2**62 + n, NUMBERS[n % 4], text) for n, text in enumerate([*TEXTS, "", None])]
+    rows = [(text, 2**62 + n, NUMBERS[n % 6], text) for n, text in enumerate([*TEXTS, "", None])]
     table = local_table(spark, rows, SCHEMA)
 
     assert tuples(write_csv(table, str(tmp_path))) == tuples(table)
@@ -47,6 +47,20 @@ def test_plain_export_writes_all_missing_cells_alike_and_replaces_earlier_output
     assert part.read_text() == "front,place,number,back\n,,,\n"
 
 
+def test_a_long_id_is_written_without_an_exponent(spark, tmp_path):
+    write_csv(local_table(spark, [("a", 1, 40_000_001.0, "b")], SCHEMA), str(tmp_path))
+    assert records(tmp_path) == [["a", "1", "40000001.0", "b"]]
+
+
+def test_a_file_saved_by_a_spreadsheet_is_read(spark, tmp_path):
+    content = "front,place,number,back\r\na,1,2.5,b\r\nc,2,,\r\n"
+    (tmp_path / "saved.csv").write_bytes(content.encode("utf-8-sig"))
+    assert tuples(read_csv(spark, str(tmp_path), SCHEMA)) == [
+        ("a", 1, 2.5, "b"),
+        ("c", 2, None, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "content", ["back,place,number,front\na,1,1,b\n", "front,place,number,back\na,x,1,b\n"]
 )
