@@ -13,6 +13,7 @@ from boutbook.plans.staged_run import STEPS, RunJournal, RunSettings, StagedRun
 from boutbook.queries.catalog import all_queries
 from boutbook.session import build_session
 from boutbook.sources.files import Folder
+from boutbook.sources.scratch import OUTPUT_SETTING
 from boutbook.sources.tables import write_table
 
 
@@ -69,7 +70,11 @@ def link(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query over a folder of the standard tables, into a Parquet table of its name."""
-    result = all_queries()[arguments.name](spark, arguments.input)
+    spark.conf.set(OUTPUT_SETTING, arguments.output)
+    try:
+        result = all_queries()[arguments.name](spark, arguments.input)
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
     write_table(result, f"{arguments.output}/{arguments.name}")
 
 

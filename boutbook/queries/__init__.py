@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the standard tables.
 
 Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write do so
-in a new folder under ``spark.checkpoint.dir``; to choose the place, call the job in
-``boutbook.plans`` or ``boutbook.streaming`` that the query is made of.
+in a new folder under ``spark.boutbook.outputDir``, or else under ``spark.checkpoint.dir``. To keep
+updating one place, call the job in ``boutbook.plans`` or ``boutbook.streaming`` behind the query.
 """

@@ -1,6 +1,7 @@
 """Graph walks in a logarithmic number of passes, each made of aggregates and equi-joins."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
             edges = moved.drop(end).withColumnRenamed("component", end)
         edges, size = _store_edges(edges)
 
-    labelled = nodes.withColumn("component", F.col(node))
-    later = None
-    for merge in reversed([labelled, *merges]):
-        later = merge if later is None else _relabel(merge, later)
-    return later
+    return reduce(_relabel, [*reversed(merges), nodes.withColumn("component", F.col(node))])
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -74,7 +71,8 @@ def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({salt}, lower)) AS component"))
 
 
-def _relabel(rows: DataFrame, later: DataFrame) -> DataFrame:
+def _relabel(later: DataFrame, rows: DataFrame) -> DataFrame:
+    """Move each row's component on to where the ``later`` passes took it."""
     onward = lookup(rows, later.withColumnRenamed("component", "_later"), {"component": "node"})
     return onward.withColumn("component", F.coalesce("_later", "component")).drop("_later")
 

@@ -4,6 +4,7 @@ Intermediate results are written there as Parquet. That cuts their lineage, surv
 any executor, and lets later steps prune columns and choose joins by measured size.
 """
 
+import logging
 import re
 import tempfile
 import uuid
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from boutbook.sources.files import Folder
 from boutbook.sources.tables import write_table, write_tables
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.boutbook.outputDir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,8 +37,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses. What is written there stays."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path for outputs that stay, in the session's output folder or the shared one."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or shared_root(spark)
+    folder = f"{root}/{label}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def temporary_path(spark: SparkSession) -> str:
