@@ -93,24 +93,23 @@ class StagedRun:
         if recorded is None:
             recorded = RunRecord(settings)
             self._journal.save(recorded)
-        elif recorded.settings != settings:
+        elif replace(recorded.settings, output_dir=settings.output_dir) != settings:
             raise ValueError(f"{settings.output_dir} holds a run with other settings; reset it")
-        self.record = recorded
+        self.record = replace(recorded, settings=settings)
 
     @classmethod
     def from_record(cls, spark: SparkSession, output_dir: str) -> "StagedRun":
-        """Take up the run that an output folder records."""
+        """Take up the run that an output folder records, also if the folder was moved."""
         recorded = RunJournal(spark, output_dir).current()
         if recorded is None:
             raise FileNotFoundError(f"{output_dir} records no run")
-        return cls(spark, recorded.settings)
+        return cls(spark, replace(recorded.settings, output_dir=output_dir))
 
     def advance(self, through: str = STEPS[-1]) -> DataFrame:
         """Run the unfinished steps up to ``through``, and return that step's snapshot."""
         last = self.record.last_completed_step
         for step in STEPS[STEPS.index(last) + 1 if last else 0 : STEPS.index(through) + 1]:
-            outputs = dict(self.record.outputs)
-            self._save(step, self._compute(step, outputs), outputs)
+            outputs = self.record.outputs | self._run(step)
             finished = replace(self.record, last_completed_step=step, outputs=outputs)
             self._journal.save(finished)
             self.record = finished
@@ -118,25 +117,24 @@ class StagedRun:
 
     def snapshot(self, name: str) -> DataFrame:
         """Read back a finished step's output, or ``PARTICIPANTS``."""
-        schema = StructType.fromJson(self.record.outputs[name]["schema"])
-        if self._settings.snapshot_format == "csv":
-            return read_csv(self._spark, self._path(name), schema)
-        return self._spark.read.schema(schema).parquet(self._path(name))
+        return self._read(name, self.record.outputs[name])
 
-    def _compute(self, step: str, outputs: dict[str, dict]) -> DataFrame:
+    def _run(self, step: str) -> dict[str, dict]:
+        """Write a step's outputs and describe them for the record."""
         if step == STEPS[0]:
-            return self._read_input()
+            return {step: self._save(step, self._read_input())}
         sheet = self.snapshot(self.record.last_completed_step)
         if step == STEPS[-1]:
-            participants = self._save(PARTICIPANTS, observed_participants(sheet), outputs)
-            return link_observed(sheet, participants)
+            participants = self._save(PARTICIPANTS, observed_participants(sheet))
+            linked = link_observed(sheet, self._read(PARTICIPANTS, participants))
+            return {PARTICIPANTS: participants, step: self._save(step, linked)}
         transforms = {
             "prep": normalize_sheet,
             "drop_cols": conform_columns,
             "manual_edits": self._correct,
             "create_name": with_name_keys,
         }
-        return transforms[step](sheet)
+        return {step: self._save(step, transforms[step](sheet))}
 
     def _read_input(self) -> DataFrame:
         settings = self._settings
@@ -155,13 +153,18 @@ class StagedRun:
         report_unusable_corrections(corrections, settings.output_dir)
         return correct_cells(sheet, corrections)
 
-    def _save(self, name: str, rows: DataFrame, outputs: dict[str, dict]) -> DataFrame:
+    def _save(self, name: str, rows: DataFrame) -> dict:
         write = write_csv if self._settings.snapshot_format == "csv" else write_table
         rows, written = counting(rows)
-        saved = write(rows, self._path(name))
-        outputs[name] = {"rows": written(), "schema": saved.schema.jsonValue()}
+        schema = write(rows, self._path(name)).schema
         log.info("Saved %d rows to %s", written(), self._path(name))
-        return saved
+        return {"rows": written(), "schema": schema.jsonValue()}
+
+    def _read(self, name: str, output: dict) -> DataFrame:
+        schema = StructType.fromJson(output["schema"])
+        if self._settings.snapshot_format == "csv":
+            return read_csv(self._spark, self._path(name), schema)
+        return self._spark.read.schema(schema).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self._settings.output_dir}/{name}_results"

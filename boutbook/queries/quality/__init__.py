@@ -6,6 +6,7 @@ from boutbook.plans.intake import split_valid_rows, vet_uploads
 from boutbook.quality import brackets, corrections, keys, participants, profile, sheet, spellings
 from boutbook.queries.inputs import Inputs, with_app_names
 from boutbook.sources.scratch import new_folder
+from boutbook.sources.tables import write_table
 
 
 def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,13 @@ def school_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.school_spellings(Inputs(spark, data_dir).cleaned())
 
 
+def standardize_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sheet with rare school spellings replaced; the map is written for checking."""
+    cleaned = Inputs(spark, data_dir).cleaned()
+    spelling_map = write_table(spellings.school_spellings(cleaned), new_folder(spark, "spellings"))
+    return spellings.with_common_spellings(cleaned, spelling_map)
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated primary keys in the app's tables."""
     return with_app_names(keys.primary_key_violations(Inputs(spark, data_dir).app_model()))

@@ -1,14 +1 @@
-WITH grams AS (
-    SELECT school, n, gram, count(*) OVER (PARTITION BY school) AS size
-    FROM (
-        SELECT DISTINCT school, n,
-            unnest([school[i:i + 2] FOR i IN range(1, length(school) - 1)]) AS gram
-        FROM (SELECT school, count(*) AS n FROM sides GROUP BY school)
-    )
-)
-SELECT a.school AS spelling, a.n AS appearances, b.school AS canonical,
-    b.n AS canonical_appearances, count(*) / (a.size + b.size - count(*)) AS similarity
-FROM grams a JOIN grams b USING (gram)
-WHERE b.n >= 10 * a.n
-GROUP BY a.school, a.n, a.size, b.school, b.n, b.size HAVING similarity >= 0.5
-QUALIFY row_number() OVER (PARTITION BY a.school ORDER BY similarity DESC, b.n DESC, b.school) = 1
+SELECT * FROM spelling_map

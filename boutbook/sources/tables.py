@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -54,6 +55,18 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return side_by_side(spark, writes)
 
 
+def require_apart(inputs: Iterable[DataFrame], output_dir: str) -> None:
+    """Refuse an output folder that holds an input: Spark would delete it before reading it."""
+    for table in inputs:
+        folder = _plain_url(Folder(table.sparkSession, output_dir).url())
+        if any(_plain_url(file).startswith(f"{folder}/") for file in table.inputFiles()):
+            raise ValueError(f"{output_dir} holds one of the job's inputs; write to another folder")
+
+
+def _plain_url(url: str) -> str:
+    return unquote(url).replace(":///", ":/")
+
+
 def side_by_side(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

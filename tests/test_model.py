@@ -4,6 +4,7 @@ from boutbook.operators.brackets import flatten_model
 from boutbook.plans import model_load
 from boutbook.quality.keys import BrokenKeysError, key_report, require_sound_keys
 from boutbook.schemas import MODEL
+from boutbook.sources.tables import write_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import app_model, bout, named_sheet, round_orders
 
@@ -130,6 +131,14 @@ def test_merging_schools_again_changes_no_id(spark, sheet, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "b" / "school")), merged)
 
 
+def test_a_merge_refuses_to_overwrite_its_own_input(spark, sheet, tmp_path):
+    folder = tmp_path / "the app"
+    stored = write_table(app_model(spark, school=[("s1", "North")])["school"], f"{folder}/school")
+    with pytest.raises(ValueError, match="another folder"):
+        model_load.upsert_schools(sheet, stored, str(folder))
+    assert stored.count() == 1
+
+
 def test_duplicate_persons_merge_along_a_chain_and_lose_no_role(spark, tmp_path):
     names = {"a": "Ann", "b": " ann", "c": "ANN", "d": "Ann", "e": ""}
     schools = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3"), ("e", "1")]

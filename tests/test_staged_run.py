@@ -1,4 +1,5 @@
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -81,6 +82,15 @@ def test_other_settings_need_a_reset_and_then_replace_the_snapshots(spark, setti
     assert tuples(StagedRun(spark, other).advance("prep"), "match_id") == [(99,)]
 
 
+def test_a_copied_run_goes_on_in_its_new_folder(spark, settings, tmp_path):
+    StagedRun(spark, settings).advance(STEPS[0])
+    original = files(settings.output_dir)
+    copy = shutil.copytree(settings.output_dir, tmp_path / "copy")
+
+    assert StagedRun.from_record(spark, str(copy)).advance("prep").count() == 3
+    assert files(settings.output_dir) == original
+
+
 def test_a_sheet_without_weights_fails_before_anything_is_written(spark, tmp_path):
     raw_sheet(spark, bout(1)).drop("wt").write.parquet(str(tmp_path / "sheet"))
     with pytest.raises(SheetLayoutError):
