@@ -80,9 +80,12 @@ class KeyedTable:
         if len(parts) == 1:
             return rows
         changes = self._spark.read.schema(schema).parquet(*paths[1:])
-        latest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
-        current = "_latest IS NULL OR _latest = _version"
-        return lookup(rows, latest, self._keys).where(current).drop("_latest")
+        # Were this join partitioned on the bare keys, a caller's next join on them would share its
+        # stage, and Spark could split a hot key in neither.
+        key = F.struct(*self._keys).alias("_key")
+        latest = changes.groupBy(key).agg(F.max("_version").alias("_latest"))
+        dated = lookup(rows.select("*", key), latest, ["_key"])
+        return dated.where("_latest IS NULL OR _latest = _version").drop("_key", "_latest")
 
     def _write(self, first: int, last: int, rows: DataFrame) -> _Part:
         rows, written = counting(rows)
