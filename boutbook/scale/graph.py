@@ -1,14 +1,13 @@
 """Graph walks in a logarithmic number of passes, each made of aggregates and equi-joins."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.functions.ids import complete_fingerprint
 from boutbook.scale.joins import lookup
-from boutbook.sources.scratch import materialize_measured
+from boutbook.sources.scratch import materialize, materialize_measured
 
 
 def edges_by_shared_keys(
@@ -38,43 +37,32 @@ def edges_by_shared_keys(
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``: one node that stands for all those that ``edges`` (a, b) connect.
+    """Add ``component``: the smallest node of all those that ``edges`` (a, b) connect.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into its neighbour of lowest hash, which removes a fixed share of the nodes on average
-    whatever the graph's shape. The passes are then unwound from the smallest graph back.
+    Each pass does the large-star and the small-star step of Kiveris et al. (2014), which keep the
+    components and never add edges, until every edge leads straight to a component's smallest node.
+    Edges that already form such stars take a single pass.
     """
-    merges = []
-    edges, size = _store_edges(edges)
-    while size:
-        merge = _lowest_neighbours(edges, salt=len(merges))
-        merges.append(merge)
-        for end in ("a", "b"):
-            moved = lookup(edges, merge, {end: "node"}, "inner")
-            edges = moved.drop(end).withColumnRenamed("component", end)
-        edges, size = _store_edges(edges)
-
-    return reduce(_relabel, [*reversed(merges), nodes.withColumn("component", F.col(node))])
-
-
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measured = materialize_measured(proper, edges=F.count("*"))
-    return stored, measured["edges"]
-
-
-def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b) AS lower",
-    )
-    return ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({salt}, lower)) AS component"))
+    stars = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS hub")
+    stars, moved = materialize(stars.distinct()), True
+    while moved:
+        hopped = lookup(stars, _lowest_hubs(stars), {"hub": "node"}).selectExpr(
+            "node", "coalesce(lowest, hub) AS hub", "lowest IS NOT NULL AS moved"
+        )
+        merged = lookup(hopped, _lowest_hubs(hopped), ["node"]).selectExpr(
+            "if(hub = lowest, node, hub) AS node", "lowest AS hub", "moved OR hub > lowest AS moved"
+        )
+        stars, measured = materialize_measured(
+            merged.groupBy("node", "hub").agg(F.max("moved").alias("moved")),
+            moved=F.count_if("moved"),
+        )
+        moved = measured["moved"]
+    labelled = lookup(nodes, stars.selectExpr("node", "hub AS component"), {node: "node"})
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _relabel(later: DataFrame, rows: DataFrame) -> DataFrame:
-    """Move each row's component on to where the ``later`` passes took it."""
-    onward = lookup(rows, later.withColumnRenamed("component", "_later"), {"component": "node"})
-    return onward.withColumn("component", F.coalesce("_later", "component")).drop("_later")
+def _lowest_hubs(stars: DataFrame) -> DataFrame:
+    return stars.groupBy("node").agg(F.min("hub").alias("lowest"))
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
