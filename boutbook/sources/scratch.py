@@ -6,7 +6,6 @@ any executor, and lets later steps prune columns and choose joins by measured si
 
 import logging
 import re
-import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import cache
@@ -25,15 +24,17 @@ OUTPUT_SETTING = "spark.boutbook.outputDir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a one-machine session may leave it unset."""
+    """The session's checkpoint folder, which a cluster must name.
+
+    A session that runs in one process may leave it unset, and then works in Hadoop's own folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="boutbook-"))
-    return context.getCheckpointDir()
+    return f"{context._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/boutbook"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
