@@ -139,6 +139,7 @@ def _descend(
     """Stochastic gradient descent on the log loss, a passage at a time, at a falling rate."""
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
+    seen = np.zeros(len(embeddings), bool)
     weights = random.normal(size=(DIMENSIONS, len(languages))).astype(np.float32)
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for example, rate in zip(order, np.linspace(1, 0, len(order), False, dtype=np.float32)):
@@ -150,7 +151,8 @@ def _descend(
         errors[labels[example]] -= 1
         embeddings[buckets] = rows - np.outer(shares, rate * (weights @ errors))
         weights -= np.outer(mean, rate * errors)
-    return LanguageModel(tuple(languages), embeddings, weights, embeddings.any(axis=1))
+        seen[buckets] = True
+    return LanguageModel(tuple(languages), embeddings, weights, seen)
 
 
 def _calibrated(
