@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from boutbook.plans.linking import link_sheet
 from boutbook.plans.staged_run import STEPS, RunJournal, RunSettings, StagedRun
 from boutbook.queries.catalog import all_queries
-from boutbook.session import build_session
+from boutbook.session import build_session, overridden
 from boutbook.sources.files import Folder
 from boutbook.sources.scratch import OUTPUT_SETTING
 from boutbook.sources.tables import write_table
@@ -70,11 +70,8 @@ def link(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query over a folder of the standard tables, into a Parquet table of its name."""
-    spark.conf.set(OUTPUT_SETTING, arguments.output)
-    try:
+    with overridden(spark, {OUTPUT_SETTING: arguments.output}):
         result = all_queries()[arguments.name](spark, arguments.input)
-    finally:
-        spark.conf.unset(OUTPUT_SETTING)
     write_table(result, f"{arguments.output}/{arguments.name}")
 
 
@@ -100,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         help="first apply the standing corrections for the historical championship workbook",
     )
     commands[run].add_argument(
-        "--extra-columns", help="more workbook columns to read, such as 'w_name_key string'"
+        "--extra-columns", help="more workbook columns to read, such as 'mat int'"
     )
     commands[query].add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser

@@ -27,9 +27,9 @@ def normalize_column_names(sheet: DataFrame) -> DataFrame:
     return sheet.toDF(*names)
 
 
-def normalize_values(sheet: DataFrame) -> DataFrame:
-    """Lower-case and strip every text column, and turn NaN into null."""
-    texts = [name for name, kind in sheet.dtypes if kind == "string"]
+def normalize_values(sheet: DataFrame, verbatim: Collection[str] = ()) -> DataFrame:
+    """Lower-case and strip every text column but the ``verbatim`` ones, and turn NaN into null."""
+    texts = [name for name, kind in sheet.dtypes if kind == "string" and name not in verbatim]
     return without_nan(sheet).withColumns({name: clean_text(quoted(name)) for name in texts})
 
 
@@ -58,8 +58,11 @@ def conform_columns(sheet: DataFrame, also_keep: Collection[str] = ()) -> DataFr
 
 
 def clean_sheet(sheet: DataFrame, also_keep: Collection[str] = ()) -> DataFrame:
-    """Normalise a raw sheet and conform its columns. This is one projection, with no shuffle."""
-    return conform_columns(normalize_sheet(sheet), also_keep)
+    """Normalise a raw sheet and conform its columns; text in ``also_keep`` stays as it is.
+
+    This is one projection, with no shuffle.
+    """
+    return conform_columns(normalize_values(normalize_column_names(sheet), also_keep), also_keep)
 
 
 def with_name_keys(sheet: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boutbook.operators.cleaning import clean_sheet
 from boutbook.operators.corrections import unusable_corrections
 from boutbook.quality.sheet import with_problems
 from boutbook.quality.workbooks import inspect_uploads, intake_report
-from boutbook.schemas import SHEET
+from boutbook.scale.joins import lookup
+from boutbook.schemas import OPTIONAL, SHEET
+from boutbook.sources.csv import write_csv
 from boutbook.sources.scratch import materialize
 from boutbook.sources.tables import cached, counting, union_all, write_table, write_tables
 from boutbook.sources.workbooks import DecodedWorkbooks, empty_files, read_files
@@ -21,12 +25,57 @@ def ingest_workbooks(
 ) -> DataFrame:
     """Decode a workbook, or a folder of them, into the table ``rows`` and return it.
 
-    Files that give no rows go to the table ``rejected`` with the reason, and stop nothing.
+    Files that give no rows go to the table ``rejected`` with the reason, and stop nothing. The
+    table ``headers`` has the layout of each of the others.
     """
-    workbooks = DecodedWorkbooks(read_files(spark, input_path), schema)
-    rejected = union_all(workbooks.rejected(), empty_files(spark, input_path))
+    return _decode(spark, input_path, output_dir, schema)["rows"]
+
+
+def ingest_with_optional_columns(
+    spark: SparkSession, input_path: str, output_dir: str, schema: StructType = SHEET
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`ingest_workbooks`, also with each optional column that some loaded file has.
+
+    Returns the rows and the files' ``headers``.
+    """
+    optional = StructType([field for field in OPTIONAL if field.name not in schema.names])
+    tables = _decode(spark, input_path, output_dir, StructType([*schema, *optional]))
+    headers = tables["headers"].select(F.explode("headers").alias("name"))
+    found = headers.where(F.col("name").isin(optional.names)).distinct().collect()
+    absent = set(optional.names) - {row.name for row in found}
+    return tables["rows"].drop(*absent), tables["headers"]
+
+
+def _decode(
+    spark: SparkSession, input_path: str, output_dir: str, schema: StructType
+) -> dict[str, DataFrame]:
+    files = read_files(spark, input_path)
+    workbooks = DecodedWorkbooks(files, schema)
+    tables = {
+        "rows": workbooks.rows(),
+        "headers": workbooks.loaded_headers(),
+        "rejected": union_all(workbooks.rejected(), empty_files(files)),
+    }
     with cached(workbooks.records):
-        return write_tables({"rows": workbooks.rows(), "rejected": rejected}, output_dir)["rows"]
+        return write_tables(tables, output_dir)
+
+
+def export_cleaned_workbooks(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Write the cleaned rows of workbooks of any layout as the CSV folder ``cleaned``.
+
+    Returns them with all optional columns, and with ``optional_columns``: those that the row's own
+    file has. The table ``dropped_columns`` lists each header left out, with its number of files.
+    """
+    rows, layouts = ingest_with_optional_columns(spark, input_path, output_dir)
+    unused = F.array_except("headers", F.lit([*SHEET.names, *OPTIONAL.names, ""]))
+    dropped = layouts.select(F.explode(unused).alias("header")).groupBy("header").count()
+    write_table(dropped.toDF("header", "files"), f"{output_dir}/dropped_columns")
+
+    cleaned = write_csv(clean_sheet(rows, ["path", "sheet_row"]), f"{output_dir}/cleaned")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in OPTIONAL if f.name not in rows.columns}
+    own = F.array_join(F.array_intersect("headers", F.lit(OPTIONAL.names)), ",")
+    listed = layouts.select("path", own.alias("optional_columns"))
+    return lookup(cleaned.withColumns(absent), listed, ["path"])
 
 
 def vet_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from boutbook.functions.time import utc_date
 from boutbook.operators.participants import appearances, participant_id
 from boutbook.operators.updates import named_results
-from boutbook.scale.joins import having_key
 from boutbook.schemas import PARTICIPANT_KEY
-from boutbook.sources.batch_log import BatchLog
+from boutbook.sources.batch_log import FirstSightings
 from boutbook.sources.keyed_table import KeyedTable
 
 
@@ -21,7 +20,7 @@ class ParticipantRegistry:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, f"{folder}/participants", ["participant_id"])
-        self._counted = BatchLog(spark, f"{folder}/counted_updates")
+        self._counted = FirstSightings(spark, f"{folder}/counted_updates", "update_id")
 
     def load(self, sheet: DataFrame) -> None:
         """Start from a named sheet. This does nothing once the registry holds a version."""
@@ -33,15 +32,17 @@ class ParticipantRegistry:
         The new updates are logged under the coming version. If the job stops before that version
         is committed, the next merge takes the same number and so replaces that log entry.
         """
-        stored = self._table.read()
+        if self._table.version() is None:
+            raise FileNotFoundError("the registry has not been loaded")
         version = self._table.version() + 1
         sides = ("w_name", "w_school", "l_name", "l_school", "weight", "year")
         arrived = named_results(updates).select(
             "update_id", utc_date("received_at").alias("received_on"), *sides
         )
-        fresh = self._counted.write_unseen(version, arrived.distinct(), "update_id")
+        fresh = self._counted.write_unseen(version, arrived.distinct())
         sightings = _sightings(fresh, "received_on", in_sheet=False)
-        known = having_key(stored, sightings, PARTICIPANT_KEY).drop("participant_id")
+        ids = sightings.select(participant_id().alias("participant_id"))
+        known = self._table.read(ids).drop("participant_id")
         self._table.upsert(version, _registered(sightings.unionByName(known)))
 
     def read(self) -> DataFrame:

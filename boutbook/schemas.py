@@ -55,17 +55,14 @@ SHEET = record(
     notes=TEXT,
 )
 
+# Columns that only some files have, and that are kept wherever one does.
+OPTIONAL = record(
+    w_name_key=TEXT, l_name_key=TEXT, w_wrestler_id_filled=DOUBLE, l_wrestler_id_filled=DOUBLE
+)
+
 # The columns that survive cleaning: the sheet's own with weight for wt, and those that an
 # earlier pass over the sheet may have added.
-KEPT_COLUMNS = frozenset(SHEET.names) - {"wt"} | {
-    "weight",
-    "w_name",
-    "l_name",
-    "w_name_key",
-    "l_name_key",
-    "w_wrestler_id_filled",
-    "l_wrestler_id_filled",
-}
+KEPT_COLUMNS = frozenset(SHEET.names) - {"wt"} | {"weight", "w_name", "l_name", *OPTIONAL.names}
 
 CORRECTIONS = record(seq=LONG, rule_name=TEXT, match_id=LONG, column_name=TEXT, value=TEXT)
 

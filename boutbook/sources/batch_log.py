@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutbook.schemas import LONG, record
+from boutbook.scale.joins import lacking_key
 from boutbook.sources.files import Folder
+from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.tables import write_table
 
 
@@ -20,18 +21,32 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch's rows and return them as stored."""
-        return write_table(rows, f"{self._folder}/batch={batch}")
+        return write_table(rows, self._path(batch))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._spark.read.parquet(self._folder).drop("batch")
 
-    def write_unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
-        """Store and return those of the rows, one per ``key``, whose key no earlier batch has."""
-        if self.exists():
-            schema = record(**{key: rows.schema[key].dataType}, batch=LONG)
-            log = self._spark.read.schema(schema).parquet(self._folder)
-            # Narrowing the log to this batch's keys first spares it a shuffle.
-            seen = log.where(log["batch"] < batch).join(rows.select(key), key, "left_semi")
-            rows = rows.join(seen.select(key), key, "left_anti")
+    def _path(self, batch: int) -> str:
+        return f"{self._folder}/batch={batch}"
+
+
+class FirstSightings(BatchLog):
+    """A log that takes each ``key`` once. Keys are looked up in an index beside it, not in it."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str) -> None:
+        super().__init__(spark, folder)
+        self._key = key
+        self._index = KeyedTable(spark, f"{folder}_index", [key])
+
+    def write_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store and return those of the rows, one per key, whose key no earlier batch has."""
+        # A batch may be replaced until a later one starts, so only then is it indexed.
+        indexed = self._index.version()
+        for earlier in range(0 if indexed is None else indexed + 1, batch):
+            if Folder(self._spark, self._path(earlier)).exists():
+                reader = self._spark.read.schema(rows.select(self._key).schema)
+                self._index.upsert(earlier, reader.parquet(self._path(earlier)))
+        if self._index.version() is not None:
+            rows = lacking_key(rows, self._index.read(rows), [self._key])
         return self.write(batch, rows)

@@ -35,6 +35,15 @@ class Folder:
         """How many entries match a glob pattern; 0 if the folder is absent."""
         return len(self._files.globStatus(self._path_type(self._path, pattern)) or ())
 
+    def names(self) -> list[str]:
+        """The names of a small folder's entries, in order; none if the folder is absent."""
+        entries = self._files.globStatus(self._path_type(self._path, "*")) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def remove(self) -> None:
+        """Remove a folder that this application wrote."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
         try:

@@ -1,18 +1,23 @@
 """Upserts into plain Parquet, for clusters without a table format that has MERGE."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boutbook.scale.joins import lookup
-from boutbook.sources.files import Journal
-from boutbook.sources.tables import counting
+from boutbook.functions.ids import row_hash
+from boutbook.scale.joins import having_key, lookup
+from boutbook.sources.files import Folder, Journal
+from boutbook.sources.tables import counting, local_table, write_table
 
 # The oldest part is rewritten only once the later ones hold this share of its rows.
 REWRITE_SHARE = 0.25
+# A part of n rows has about sqrt(n / this) buckets, so that files and their size grow alike.
+BUCKET_SETTING = "spark.boutbook.bucketedRows"
+DEFAULT_BUCKETED_ROWS = 2_000
 
 
 class _Part(NamedTuple):
@@ -21,37 +26,43 @@ class _Part(NamedTuple):
     first: int
     last: int
     rows: int
+    buckets: int = 1
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:08d}-{self.last:08d}" + "-bucketed" * (self.buckets > 1)
 
 
 class KeyedTable:
     """A table in which each numbered version replaces all rows of the keys that it holds.
 
-    A version writes only its own rows and counts once the journal lists it. So an upsert costs
-    the size of the change, a crash leaves the table as it was, and repeating a version does
-    nothing. Beyond ``max_parts`` the changes are merged, which keeps reads cheap. There is one
-    writer at a time. Merged parts are left in place for readers that still use them.
+    A version writes only its own rows and counts once the journal lists it. So a crash leaves the
+    table as it was, and repeating a version does nothing. Large parts are laid out by a hash of the
+    key, so a delivery reads only the buckets of its own keys. Beyond ``max_parts`` the changes are
+    merged. There is one writer at a time.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], max_parts: int = 16
     ) -> None:
         self._spark = spark
-        self._folder = folder
+        self._root = f"{folder}/parts"
         self._keys = keys
         self._max_parts = max_parts
         self._journal = Journal(spark, f"{folder}/journal")
+        self._written: set[str] = set()
 
     def version(self) -> int | None:
         """The latest committed version; None before the first."""
         parts, _ = self._committed()
         return parts[-1].last if parts else None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key occurs in ``keys``."""
         parts, schema = self._committed()
         if not parts:
-            raise FileNotFoundError(f"nothing has been stored in {self._folder}")
-        return self._net_rows(parts, schema).drop("_version")
+            raise FileNotFoundError(f"nothing has been stored in {self._root}")
+        return self._net_rows(parts, schema, keys).drop("_version")
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
         """Commit ``rows`` as ``version``; tell False if the table had reached it already."""
@@ -59,6 +70,9 @@ class KeyedTable:
         if parts and parts[-1].last >= version:
             return False
         rows = rows.withColumn("_version", F.lit(version).cast("long"))
+        if len(parts) >= self._max_parts:
+            # What the merge before this one replaced has by now outlived its readers.
+            self.expire()
         parts.append(self._write(version, version, rows))
         if len(parts) > self._max_parts:
             changed = sum(part.rows for part in parts[1:])
@@ -68,29 +82,79 @@ class KeyedTable:
         self._journal.append({"parts": parts, "schema": rows.schema.jsonValue()})
         return True
 
+    def retired(self) -> list[str]:
+        """The folders of the parts that the table no longer reads, which can be removed."""
+        used = {part.name for part in self._committed()[0]}
+        stored = Folder(self._spark, self._root).names()
+        return [f"{self._root}/{name}" for name in stored if name not in used]
+
+    def expire(self) -> None:
+        """Remove those :meth:`retired` parts that this object wrote; others are not its own."""
+        for path in self._written.intersection(self.retired()):
+            self._remove(path)
+
     def _committed(self) -> tuple[list[_Part], StructType]:
         entry = self._journal.latest()
         if entry is None:
             return [], StructType()
         return [_Part(*part) for part in entry["parts"]], StructType.fromJson(entry["schema"])
 
-    def _net_rows(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        paths = [self._path(part.first, part.last) for part in parts]
-        rows = self._spark.read.schema(schema).parquet(*paths)
+    def _net_rows(
+        self, parts: Sequence[_Part], schema: StructType, keys: DataFrame | None = None
+    ) -> DataFrame:
+        wanted, finest = None, max(part.buckets for part in parts)
+        if keys is not None:
+            keys = keys.select(*(F.col(key).cast(schema[key].dataType) for key in self._keys))
+            if finest > 1:
+                wanted = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()]
+
+        def scan(folders: Sequence[list[str]]) -> DataFrame:
+            if not (paths := [path for part in folders for path in part]):
+                return local_table(self._spark, [], schema)
+            found = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            return found if keys is None else having_key(found, keys, self._keys)
+
+        folders = [self._folders(part, wanted) for part in parts]
         if len(parts) == 1:
-            return rows
-        changes = self._spark.read.schema(schema).parquet(*paths[1:])
+            return scan(folders)
         # Were this join partitioned on the bare keys, a caller's next join on them would share its
         # stage, and Spark could split a hot key in neither.
         key = F.struct(*self._keys).alias("_key")
-        latest = changes.groupBy(key).agg(F.max("_version").alias("_latest"))
-        dated = lookup(rows.select("*", key), latest, ["_key"])
+        latest = scan(folders[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
+        dated = lookup(scan(folders).select("*", key), latest, ["_key"])
         return dated.where("_latest IS NULL OR _latest = _version").drop("_key", "_latest")
 
+    def _folders(self, part: _Part, wanted: Collection[int] | None) -> list[str]:
+        """Where a part has the ``wanted`` buckets. Counts are powers of two, so buckets nest."""
+        if wanted is None or part.buckets == 1:
+            return [self._path(part)]
+        names = sorted({f"key_bucket={bucket % part.buckets}" for bucket in wanted})
+        folder = Folder(self._spark, self._path(part))
+        return [f"{self._path(part)}/{name}" for name in names if folder.count(name)]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(row_hash(self._keys), F.lit(buckets))
+
     def _write(self, first: int, last: int, rows: DataFrame) -> _Part:
+        """Write the rows as they come, and if they turn out to be many, once more by bucket."""
         rows, written = counting(rows)
-        rows.write.mode("overwrite").parquet(self._path(first, last))
-        return _Part(first, last, written())
-
-    def _path(self, first: int, last: int) -> str:
-        return f"{self._folder}/parts/{first:08d}-{last:08d}"
+        plain = self._path(_Part(first, last, 0))
+        stored = write_table(rows, plain)
+        self._written.add(plain)
+        least = int(self._spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKETED_ROWS)))
+        buckets = 1 << math.isqrt(written() // least).bit_length()
+        part = _Part(first, last, written(), buckets if buckets > 4 else 1)
+        if part.buckets > 1:
+            dealt = stored.withColumn("key_bucket", self._bucket(buckets))
+            writer = dealt.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
+            writer.parquet(self._path(part), mode="overwrite")
+            self._written.add(self._path(part))
+            self._remove(plain)
+        return part
+
+    def _remove(self, path: str) -> None:
+        self._written.remove(path)
+        Folder(self._spark, path).remove()
+
+    def _path(self, part: _Part) -> str:
+        return f"{self._root}/{part.name}"

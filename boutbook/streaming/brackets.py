@@ -15,7 +15,7 @@ from boutbook.operators.brackets import (
 from boutbook.scale.joins import having_key, lookup
 from boutbook.schemas import MODEL, Model
 from boutbook.sources.keyed_table import KeyedTable
-from boutbook.sources.tables import write_tables
+from boutbook.sources.scratch import temporary_path
 from boutbook.streaming.job import StreamJob, version_of
 
 RESULT_COLUMNS = MODEL["participant_match"].schema.names
@@ -24,36 +24,41 @@ RESULT_COLUMNS = MODEL["participant_match"].schema.names
 class BracketFeed(StreamJob):
     """Renders a match's document again whenever one of its results arrives.
 
-    A document is stored with the results behind it, so a match's sides can arrive apart. Matches
+    The results of known matches are stored as rows, so a match's sides can arrive apart. Matches
     and display names are resolved from ``model`` once, when the job is set up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Model) -> None:
         super().__init__(spark, folder)
-        static = {"matches": entities(model, "match", "round"), "names": display_names(model)}
-        self._static = write_tables(static, folder)
+        self._results = KeyedTable(spark, f"{folder}/results", ["match_id"])
         self._documents = KeyedTable(spark, f"{folder}/documents", ["match_id"])
+        self._matches = KeyedTable(spark, temporary_path(spark), ["match_id"])
+        self._matches.upsert(0, entities(model, "match", "round"))
+        self._names = KeyedTable(spark, temporary_path(spark), ["participant_id"])
+        self._names.upsert(0, display_names(model))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.select(RESULT_COLUMNS).writeStream.foreachBatch(self._render)
 
     def read(self) -> DataFrame:
-        return self._documents.read().select("match_id", "document")
+        return self._documents.read()
 
-    def _render(self, results: DataFrame, batch_id: int) -> None:
-        if self._documents.version() is not None:
-            stored = having_key(self._documents.read(), results, ["match_id"])
-            results = stored.select(F.inline("results")).union(results)
-        played = lookup(results.distinct(), self._static["matches"], ["match_id"], "inner")
+    def _render(self, arrived: DataFrame, batch_id: int) -> None:
+        matches = self._matches.read(arrived)
+        results = having_key(arrived, matches, ["match_id"])
+        if self._results.version() is not None:
+            results = results.union(self._results.read(arrived))
+        self._results.upsert(version_of(batch_id), results.distinct())
+
+        results = self._results.read(arrived)
         rendered = (
-            with_slots(played, having_key(self._static["names"], results, ["participant_id"]))
+            with_slots(lookup(results, matches, ["match_id"], "inner"), self._names.read(results))
             .groupBy("match_id", "round")
             .agg(
                 F.expr("min(next_match_id) FILTER (WHERE is_winner) AS next_match_id"),
                 gathered_slots(),
-                F.collect_list(F.struct(RESULT_COLUMNS)).alias("results"),
             )
             .withColumn("document", document())
-            .select("match_id", as_json("document"), "results")
+            .select("match_id", as_json("document"))
         )
         self._documents.upsert(version_of(batch_id), rendered)

@@ -15,10 +15,16 @@ from boutbook.operators.corrections import (
 from boutbook.operators.participants import link_keyed
 from boutbook.scale.joins import lookup
 from boutbook.schemas import BINARY, TEXT, record
-from boutbook.sources.batch_log import BatchLog
+from boutbook.sources.batch_log import BatchLog, FirstSightings
 from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.tables import cached, local_table, union_all
-from boutbook.sources.workbooks import DecodedWorkbooks, empty_files, save_uploads, stream_files
+from boutbook.sources.workbooks import (
+    DecodedWorkbooks,
+    empty_files,
+    read_files,
+    save_uploads,
+    stream_files,
+)
 from boutbook.streaming.job import StreamJob, version_of
 
 
@@ -28,7 +34,8 @@ class WorkbookIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, inbox: str) -> None:
         super().__init__(spark, folder)
         self._inbox = inbox
-        self._contents = BatchLog(spark, f"{folder}/contents")
+        self._contents = FirstSightings(spark, f"{folder}/contents", "content_sha256")
+        self._empty = FirstSightings(spark, f"{folder}/empty_files", "path")
         self._rows = BatchLog(spark, f"{folder}/rows")
         self._rejected = BatchLog(spark, f"{folder}/rejected")
 
@@ -51,16 +58,17 @@ class WorkbookIntake(StreamJob):
 
     def rejected(self) -> DataFrame:
         """The files that gave no rows, with the reason in ``status``."""
-        return union_all(self._rejected.read(), empty_files(self.spark, self._inbox))
+        return self._rejected.read()
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         # Copies are told apart by digest and path alone, so no content is shuffled to find them.
         digests = files.groupBy(F.sha2("content", 256).alias("content_sha256"))
         first_copies = digests.agg(F.min("path").alias("path"))
-        unseen = self._contents.write_unseen(batch_id, first_copies, "content_sha256")
+        unseen = self._contents.write_unseen(batch_id, first_copies)
+        empty = self._empty.write_unseen(batch_id, empty_files(read_files(self.spark, self._inbox)))
         workbooks = DecodedWorkbooks(files.join(unseen, "path"))
         with cached(workbooks.records):
-            self._rejected.write(batch_id, workbooks.rejected())
+            self._rejected.write(batch_id, union_all(workbooks.rejected(), empty))
             self._rows.write(batch_id, self._cleaned_rows(workbooks))
 
     @staticmethod
@@ -119,6 +127,6 @@ class SheetPatcher(StreamJob):
         new_patches = F.struct(*PATCH_COLUMNS).alias("new")
         arrived = match_patches(corrections).select("match_id", new_patches)
         latest = {patch: F.expr(f"greatest({patch}, new.{patch})") for patch in PATCH_COLUMNS}
-        touched = lookup(self._sheet.read(), arrived, ["match_id"], "inner")
+        touched = lookup(self._sheet.read(corrections), arrived, ["match_id"], "inner")
         patched = write_patches(touched.withColumns(latest).drop("new"))
         self._sheet.upsert(version_of(batch_id), with_name_keys(patched))
