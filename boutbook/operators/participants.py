@@ -9,6 +9,7 @@ from boutbook.functions.ids import stable_uuid
 from boutbook.functions.text import quoted
 from boutbook.scale.joins import lookup
 from boutbook.schemas import PARTICIPANT_KEY, SIDES, VARIANT_KEY
+from boutbook.sources.scratch import materialize
 
 
 def appearances(sheet: DataFrame) -> DataFrame:
@@ -82,6 +83,23 @@ def link_observed(sheet: DataFrame, participants: DataFrame) -> DataFrame:
     return link_side(link_side(sheet, participants, "w"), participants, "l")
 
 
+def link_variants(sheet: DataFrame, participants: DataFrame) -> DataFrame:
+    """The rows of :func:`link_observed`, where ``participants`` are the sheet's own, as stored.
+
+    A side's own variant, and so its id, follows from its row. Only the few keys that have further
+    variants are joined, which usually spares the wide sheet its two shuffles.
+    """
+    several = participants.groupBy(*PARTICIPANT_KEY).count().where("count > 1")
+    contested = materialize(lookup(participants, several, PARTICIPANT_KEY, "left_semi"))
+    linked = link_observed(sheet, contested)
+    for side in SIDES:
+        # Adding zero turns -0.0 into 0.0, as grouping did for the participants.
+        numbers = {f"_{part}": F.col(f"{side}_{part}") + 0 for part in ("seed", "wrestler_id")}
+        column, own = f"{side}_participant_id", stable_uuid("variant", [*side_key(side), *numbers])
+        linked = linked.withColumns(numbers).withColumn(column, F.coalesce(column, own))
+    return linked.drop(*numbers)
+
+
 def link_keyed(sheet: DataFrame) -> DataFrame:
     """Add both sides' ids of :func:`keyed_participants`, with no join and no new rows."""
     return sheet.withColumns(

@@ -9,12 +9,13 @@ from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.participants import (
     keyed_participants,
     link_keyed,
-    link_observed,
+    link_variants,
     observed_participants,
 )
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import write_csv
-from boutbook.sources.tables import counting, read_spread, write_tables
+from boutbook.sources.scratch import materialize
+from boutbook.sources.tables import counting, read_spread, side_by_side, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,9 @@ class LinkedSheet(NamedTuple):
     participant_count: int
 
 
-def export_participants(sheet: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write a named sheet's observed participants as CSV; return them and their number."""
-    participants, written = counting(observed_participants(sheet))
+def export_participants(participants: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write participants as CSV; return them and their number."""
+    participants, written = counting(participants)
     exported = write_csv(participants, path)
     log.info("Wrote %d participants to %s", written(), path)
     return exported, written()
@@ -40,13 +41,18 @@ def link_sheet(
 ) -> LinkedSheet:
     """Clean, correct and link a Parquet sheet into the CSV folders ``matches``, ``participants``.
 
-    The matches are linked to the participants as written, so the two outputs agree. A sheet
-    without ``wt`` or with colliding headers fails before anything is written.
+    The sheet is prepared once for both. One without ``wt`` or with colliding headers fails before
+    anything is written.
     """
     sheet = prepare_sheet(read_spread(spark, sheet_path), read_corrections(spark, corrections_path))
-    participants, count = export_participants(sheet, f"{output_dir}/participants")
-    matches = write_csv(link_observed(sheet, participants), f"{output_dir}/matches")
-    return LinkedSheet(matches, participants, count)
+    sheet = materialize(sheet)
+    observed = materialize(observed_participants(sheet))
+    writes = {
+        "matches": lambda: write_csv(link_variants(sheet, observed), f"{output_dir}/matches"),
+        "participants": lambda: export_participants(observed, f"{output_dir}/participants"),
+    }
+    written = side_by_side(spark, writes)
+    return LinkedSheet(written["matches"], *written["participants"])
 
 
 def write_keyed_link(sheet: DataFrame, output_dir: str) -> dict[str, DataFrame]:

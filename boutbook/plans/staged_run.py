@@ -1,11 +1,13 @@
 """The six steps from raw results to linked matches, with a snapshot after each.
 
-Each step reads the snapshot before it, so a resumed run does exactly what an uninterrupted one
-does. A step is recorded only after its snapshot is complete, and an error stops the run.
+A step is recorded only after its snapshot is complete, and an error stops the run. A resumed run
+starts from the last snapshot. CSV with line breaks in its cells can't be split, so it is parsed
+only then; within a run, each step is fed from Parquet.
 """
 
 import logging
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,18 @@ from pyspark.sql.types import StructType
 
 from boutbook.operators.cleaning import conform_columns, normalize_sheet, with_name_keys
 from boutbook.operators.corrections import correct_cells
-from boutbook.operators.participants import link_observed, observed_participants
-from boutbook.plans.intake import ingest_workbooks, report_unusable_corrections
+from boutbook.operators.participants import link_variants, observed_participants
+from boutbook.plans.intake import (
+    ingest_with_optional_columns,
+    ingest_workbooks,
+    report_unusable_corrections,
+)
 from boutbook.schemas import SHEET
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import read_csv, write_csv
 from boutbook.sources.files import Journal
-from boutbook.sources.tables import counting, read_spread, write_table
+from boutbook.sources.scratch import materialize
+from boutbook.sources.tables import counting, read_spread, side_by_side, write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +48,7 @@ class RunSettings:
     """What a run reads and where it writes.
 
     Workbooks are read against the sheet's schema plus ``extra_columns``, which is given as in
-    ``"w_name_key string, mat int"``.
+    ``"mat int, source_ref string"``, and the optional columns that any of them has.
     """
 
     input_path: str
@@ -51,6 +58,7 @@ class RunSettings:
     snapshot_format: Literal["csv", "parquet"] = "csv"
     with_archive_corrections: bool = False
     extra_columns: str | None = None
+    with_optional_columns: bool = True
 
 
 @dataclass(frozen=True)
@@ -96,6 +104,7 @@ class StagedRun:
         elif replace(recorded.settings, output_dir=settings.output_dir) != settings:
             raise ValueError(f"{settings.output_dir} holds a run with other settings; reset it")
         self.record = replace(recorded, settings=settings)
+        self._sheet: DataFrame | None = None
 
     @classmethod
     def from_record(cls, spark: SparkSession, output_dir: str) -> "StagedRun":
@@ -109,32 +118,34 @@ class StagedRun:
         """Run the unfinished steps up to ``through``, and return that step's snapshot."""
         last = self.record.last_completed_step
         for step in STEPS[STEPS.index(last) + 1 if last else 0 : STEPS.index(through) + 1]:
-            outputs = self.record.outputs | self._run(step)
+            tables = self._run(step)
+            saves = {name: partial(self._save, name, rows) for name, rows in tables.items()}
+            outputs = self.record.outputs | side_by_side(self._spark, saves)
             finished = replace(self.record, last_completed_step=step, outputs=outputs)
             self._journal.save(finished)
             self.record = finished
+            self._sheet = tables[step] if self._settings.snapshot_format == "csv" else None
         return self.snapshot(through)
 
     def snapshot(self, name: str) -> DataFrame:
         """Read back a finished step's output, or ``PARTICIPANTS``."""
         return self._read(name, self.record.outputs[name])
 
-    def _run(self, step: str) -> dict[str, dict]:
-        """Write a step's outputs and describe them for the record."""
+    def _run(self, step: str) -> dict[str, DataFrame]:
+        """A step's outputs by name."""
         if step == STEPS[0]:
-            return {step: self._save(step, self._read_input())}
-        sheet = self.snapshot(self.record.last_completed_step)
+            return {step: self._read_input()}
+        sheet = self._sheet or self.snapshot(self.record.last_completed_step)
         if step == STEPS[-1]:
-            participants = self._save(PARTICIPANTS, observed_participants(sheet))
-            linked = link_observed(sheet, self._read(PARTICIPANTS, participants))
-            return {PARTICIPANTS: participants, step: self._save(step, linked)}
+            participants = materialize(observed_participants(sheet))
+            return {PARTICIPANTS: participants, step: link_variants(sheet, participants)}
         transforms = {
             "prep": normalize_sheet,
             "drop_cols": conform_columns,
             "manual_edits": self._correct,
             "create_name": with_name_keys,
         }
-        return {step: self._save(step, transforms[step](sheet))}
+        return {step: transforms[step](sheet)}
 
     def _read_input(self) -> DataFrame:
         settings = self._settings
@@ -142,7 +153,10 @@ class StagedRun:
             return read_spread(self._spark, settings.input_path)
         extra = StructType.fromDDL(settings.extra_columns) if settings.extra_columns else []
         schema, folder = StructType([*SHEET, *extra]), f"{settings.output_dir}/workbooks"
-        rows = ingest_workbooks(self._spark, settings.input_path, folder, schema)
+        if settings.with_optional_columns:
+            rows, _ = ingest_with_optional_columns(self._spark, settings.input_path, folder, schema)
+        else:
+            rows = ingest_workbooks(self._spark, settings.input_path, folder, schema)
         return rows.drop("path", "sheet_row")
 
     def _correct(self, sheet: DataFrame) -> DataFrame:
@@ -151,7 +165,9 @@ class StagedRun:
             self._spark, settings.corrections_path, with_archive=settings.with_archive_corrections
         )
         report_unusable_corrections(corrections, settings.output_dir)
-        return correct_cells(sheet, corrections)
+        corrected = correct_cells(sheet, corrections)
+        # The steps before are projections of the input; this join is stored so that it runs once.
+        return materialize(corrected) if settings.snapshot_format == "csv" else corrected
 
     def _save(self, name: str, rows: DataFrame) -> dict:
         write = write_csv if self._settings.snapshot_format == "csv" else write_table

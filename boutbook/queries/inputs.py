@@ -27,14 +27,18 @@ class Inputs:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def uploads(self) -> DataFrame:
-        """The uploaded workbook files."""
-        return read_spread(self.spark, self.path("workbooks"))
+    def uploads(self, table: str = "workbooks") -> DataFrame:
+        """The uploaded workbook files, or those of another table like theirs."""
+        return read_spread(self.spark, self.path(table))
 
     def raw(self) -> DataFrame:
         """The sheet as it was kept."""
         return read_spread(self.spark, self.path("raw_matches"))
 
+    def supplemented(self) -> DataFrame:
+        """The sheet as it was kept, with the rows of its supplement."""
+        return self.raw().unionByName(self.table("sheet_supplement"))
+
     def normalized(self) -> DataFrame:
         """The sheet with its values normalised and all of its columns."""
         return normalize_sheet(self.raw())

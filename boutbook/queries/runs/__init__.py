@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.functions.text import quoted
+from boutbook.operators.participants import observed_participants
 from boutbook.plans.linking import export_participants, link_sheet
 from boutbook.plans.staged_run import PARTICIPANTS, STEPS, RunSettings, StagedRun
 from boutbook.queries.inputs import Inputs
@@ -17,7 +18,12 @@ def run_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = new_folder(spark, "workbook_run")
     save_uploads(inputs.uploads(), f"{folder}/inbox")
-    settings = RunSettings(f"{folder}/inbox", f"{folder}/output", inputs.path("corrections"))
+    settings = RunSettings(
+        input_path=f"{folder}/inbox",
+        output_dir=f"{folder}/output",
+        corrections_path=inputs.path("corrections"),
+        with_optional_columns=False,
+    )
     return StagedRun(spark, settings).advance()
 
 
@@ -52,8 +58,8 @@ def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every participant as observed in the corrected sheet, written as CSV."""
-    sheet = Inputs(spark, data_dir).corrected()
-    participants, _ = export_participants(sheet, new_folder(spark, "participants"))
+    observed = observed_participants(Inputs(spark, data_dir).corrected())
+    participants, _ = export_participants(observed, new_folder(spark, "participants"))
     return participants
 
 

@@ -1,4 +1,9 @@
-"""Reading, cleaning and correcting the results sheet."""
+"""Reading, cleaning and correcting the results sheet.
+
+The ``fix_*`` queries apply the archive's standing list too. Its match ids are those of the
+historical championship workbook, so on any other sheet it hits unrelated matches: pass
+``with_archive=False`` there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +11,14 @@ from pyspark.sql import functions as F
 from boutbook.functions.numbers import without_nan
 from boutbook.operators import cleaning
 from boutbook.operators.corrections import correct_cells
-from boutbook.plans.intake import ingest_workbooks, report_unusable_corrections
+from boutbook.plans.intake import (
+    export_cleaned_workbooks,
+    ingest_workbooks,
+    report_unusable_corrections,
+)
 from boutbook.quality.workbooks import header_layout
 from boutbook.queries.inputs import Inputs
-from boutbook.schemas import SHEET
+from boutbook.schemas import OPTIONAL, SHEET
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import write_csv
 from boutbook.sources.scratch import new_folder
@@ -24,6 +33,22 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(saved_upload_id(), "sheet_row", *SHEET.names)
 
 
+def keep_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows of the uploads and the hosts' files, with the optional columns they have."""
+    folder = new_folder(spark, "cleaned_workbooks")
+    for table in ("workbooks", "host_workbooks"):
+        save_uploads(Inputs(spark, data_dir).uploads(table), f"{folder}/inbox/{table}")
+    return export_cleaned_workbooks(spark, f"{folder}/inbox/*", folder).select(
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("source_table"),
+        saved_upload_id(),
+        "sheet_row",
+        *(name for name in SHEET.names if name != "wt"),
+        "weight",
+        *OPTIONAL.names,
+        "optional_columns",
+    )
+
+
 def convert_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sheet, exported as plain CSV for other tools and loaded again."""
     sheet = Inputs(spark, data_dir).raw()
@@ -78,38 +103,38 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.corrected()
 
 
-def fix_surname(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sheet with only its misspelt surnames corrected."""
-    return _with_rule(spark, data_dir, "surname")
+def fix_surname(spark: SparkSession, data_dir: str, with_archive: bool = True) -> DataFrame:
+    """Only the misspelt surnames corrected; by default also by the archive's list."""
+    return _with_rule(spark, data_dir, "surname", with_archive)
 
 
-def fix_missing_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sheet with only its missing wrestler ids supplied."""
-    return _with_rule(spark, data_dir, "missing_id")
+def fix_missing_id(spark: SparkSession, data_dir: str, with_archive: bool = True) -> DataFrame:
+    """Only the missing wrestler ids supplied; by default also by the archive's list."""
+    return _with_rule(spark, data_dir, "missing_id", with_archive)
 
 
-def fix_nickname(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sheet with only its nicknames corrected."""
-    return _with_rule(spark, data_dir, "nickname")
+def fix_nickname(spark: SparkSession, data_dir: str, with_archive: bool = True) -> DataFrame:
+    """Only the nicknames corrected; by default also by the archive's list."""
+    return _with_rule(spark, data_dir, "nickname", with_archive)
 
 
-def fix_short_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sheet with only those first names shortened that are short elsewhere."""
-    return _with_rule(spark, data_dir, "short_name")
+def fix_short_name(spark: SparkSession, data_dir: str, with_archive: bool = True) -> DataFrame:
+    """Only first names shortened to their usual form; by default also by the archive's list."""
+    return _with_rule(spark, data_dir, "short_name", with_archive)
 
 
-def fix_shared_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sheet with only the ids corrected that two wrestlers shared."""
-    return _with_rule(spark, data_dir, "shared_id")
+def fix_shared_ids(spark: SparkSession, data_dir: str, with_archive: bool = True) -> DataFrame:
+    """Only the ids that two wrestlers shared corrected; by default also by the archive's list."""
+    return _with_rule(spark, data_dir, "shared_id", with_archive)
 
 
-def fix_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sheet with only its wrong seeds corrected."""
-    return _with_rule(spark, data_dir, "seed")
+def fix_seeds(spark: SparkSession, data_dir: str, with_archive: bool = True) -> DataFrame:
+    """Only the wrong seeds corrected; by default also by the archive's list."""
+    return _with_rule(spark, data_dir, "seed", with_archive)
 
 
-def _with_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    """Apply one kind of correction: the archive's standing ones, then those of the table."""
+def _with_rule(spark: SparkSession, data_dir: str, rule: str, with_archive: bool) -> DataFrame:
+    """The cleaned sheet with one kind of correction: the archive's, then those of the table."""
     inputs = Inputs(spark, data_dir)
-    corrections = read_corrections(spark, inputs.path("corrections"), with_archive=True)
+    corrections = read_corrections(spark, inputs.path("corrections"), with_archive=with_archive)
     return correct_cells(inputs.cleaned(), corrections.where(F.col("rule_name") == rule))

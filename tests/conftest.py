@@ -5,6 +5,7 @@ import pytest
 
 from boutbook.session import build_session
 from tests.support.odd_tables import write_odd_tables
+from tests.support.rows import write_standard_tables
 
 # On tables this small, compiling code and writing checksum files take longer than the work itself.
 LOW_OVERHEAD = {
@@ -62,6 +63,17 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a query on the given sheet rows and tables; all other tables are empty."""
+
+    def run(query, *sheet, **tables):
+        write_standard_tables(tmp_path, raw_matches=sheet, **tables)
+        return query(spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -78,3 +90,9 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def compiled(configure):
+    """Generate code for one test, as production does."""
+    configure({"spark.sql.codegen.factoryMode": "FALLBACK", "spark.sql.codegen.wholeStage": "true"})

@@ -44,6 +44,7 @@ def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
         "match_updates": (UPDATES, maker.updates()),
         "round_orders": (ROUND_ORDERS, [dict(zip(ROUND_ORDERS.names, row)) for row in ROUNDS]),
         **{f"app_{name}": (MODEL[name].schema, maker.app_table(name)) for name in MODEL},
+        "sheet_supplement": (RAW_SHEET, maker.raw_matches()),
     }
     for name, (schema, rows) in tables.items():
         table = pa.Table.from_pylist([] if empty else rows, to_arrow_schema(schema))

@@ -1,8 +1,12 @@
 """Small tables from hand-written rows. The wrestlers and schools in the tests are made up."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from boutbook.operators.cleaning import clean_and_name
@@ -76,3 +80,17 @@ def round_orders(spark: SparkSession) -> DataFrame:
 def app_model(spark: SparkSession, **rows: list[tuple]) -> dict[str, DataFrame]:
     """The seven tables from tuples; tables and trailing columns that are left out are empty."""
     return {name: local_table(spark, rows.get(name, []), MODEL[name].schema) for name in MODEL}
+
+
+def write_standard_tables(folder: Path, **given) -> None:
+    """Write every standard table from dicts or tuples. By default only the round list has rows."""
+    schemas = {
+        **dict.fromkeys(("raw_matches", "sheet_supplement"), RAW_SHEET),
+        **dict.fromkeys(("workbooks", "host_workbooks"), UPLOADS),
+        **{"corrections": CORRECTIONS, "match_updates": UPDATES, "round_orders": ROUND_ORDERS},
+        **{f"app_{name}": MODEL[name].schema for name in MODEL},
+    }
+    for name, rows in (dict.fromkeys(schemas, ()) | {"round_orders": ROUNDS} | given).items():
+        schema = to_arrow_schema(schemas[name])
+        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")

@@ -111,15 +111,16 @@ def test_the_command_line_runs_resumes_reports_and_resets(spark, tmp_path, capsy
         return capsys.readouterr().out
 
     source = tmp_path / "results.xlsx"
-    row = bout(19422, w_name_key="Key", l_name_key="unread")
+    row = bout(19422, w_name_key="Key", l_wrestler_id_filled=7.5, mat=3)
     source.write_bytes(workbook([list(row), list(row.values())]))
-    options = ["--archive-corrections", "--extra-columns", "w_name_key string"]
+    options = ["--archive-corrections", "--extra-columns", "mat int"]
 
     started = command("run", "-i", str(source), *options, "--through", "prep")
     assert json.loads(started)["last_completed_step"] == "prep"
     assert command("resume") == command("status")
     linked = StagedRun.from_record(spark, str(tmp_path / "out")).snapshot(STEPS[-1])
     assert tuples(linked, "w_name", "l_name", "w_name_key") == [("ann|lee", "joey|kim", "key")]
+    assert tuples(linked, "l_wrestler_id_filled") == [(7.5,)] and "l_name_key" not in linked.columns
     command("reset")
     assert command("status").startswith("No run")
 
