@@ -11,33 +11,47 @@ from boutbook.functions.text import quoted
 from boutbook.scale.joins import lookup
 
 
-def collapse_matches(sheet: DataFrame) -> DataFrame:
-    """One row for each non-null match id, with ``agreed``: whether all its rows are equal."""
+def with_content_hash(sheet: DataFrame) -> DataFrame:
+    """Add ``_content``, which stands for all of a row's cells when rows of one id are compared."""
     cells = [name for name in sheet.columns if name != "match_id"]
+    return sheet.withColumn("_content", row_hash(cells))
+
+
+def sound_matches(sheet: DataFrame) -> DataFrame:
+    """One row for each non-null match id whose rows are all equal, from a single scan."""
+    cells = (quoted(name) for name in sheet.columns if name != "match_id")
     return (
-        sheet.where("match_id IS NOT NULL")
-        .withColumn("_content", row_hash(cells))
+        with_content_hash(sheet.where("match_id IS NOT NULL"))
         .groupBy("match_id")
-        .agg(
-            *(F.expr(f"first({name}) AS {name}") for name in map(quoted, cells)),
-            F.expr("min(_content) = max(_content) AS agreed"),
-        )
+        .agg(*(F.expr(f"first({name}) AS {name}") for name in cells), _agreed())
+        .where("agreed")
+        .drop("agreed")
     )
 
 
-def sound_matches(sheet: DataFrame) -> DataFrame:
-    """One row for each non-null match id whose rows are all equal."""
-    return collapse_matches(sheet).where("agreed").drop("agreed")
+def repeated_ids(hashed: DataFrame) -> DataFrame:
+    """The match ids that are on several rows, with ``agreed``: whether those rows are all equal."""
+    ids = hashed.where("match_id IS NOT NULL").groupBy("match_id")
+    return ids.agg(F.count("*").alias("rows"), _agreed()).where("rows > 1").drop("rows")
+
 
+def without_repeated(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The :func:`sound_matches` of a stored sheet. Only its :func:`repeated_ids` are collapsed."""
+    numbered = hashed.where("match_id IS NOT NULL").drop("_content")
+    copies = lookup(numbered, repeated.where("agreed"), ["match_id"], "left_semi")
+    return lookup(numbered, repeated, ["match_id"], "left_anti").union(copies.distinct())
 
-def unsound_rows(sheet: DataFrame, collapsed: DataFrame) -> DataFrame:
+
+def unsound_rows(sheet: DataFrame, repeated: DataFrame) -> DataFrame:
     """The rows that belong to no sound match, whole, each with its ``reason``."""
-    unnumbered = sheet.where("match_id IS NULL")
-    disputed = collapsed.where("NOT agreed").select("match_id")
-    conflicting = lookup(sheet.where("match_id IS NOT NULL"), disputed, ["match_id"], "left_semi")
-    return unnumbered.withColumn("reason", F.lit("null_match_id")).unionByName(
-        conflicting.withColumn("reason", F.lit("conflicting_match_id"))
-    )
+    judged = lookup(sheet, repeated.where("NOT agreed"), ["match_id"])
+    reason = F.expr("if(match_id IS NULL, 'null_match_id', 'conflicting_match_id')")
+    unsound = judged.where("match_id IS NULL OR NOT agreed")
+    return unsound.drop("agreed").withColumn("reason", reason)
+
+
+def _agreed() -> Column:
+    return F.expr("min(_content) = max(_content) AS agreed")
 
 
 def without_repeats(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:

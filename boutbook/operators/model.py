@@ -11,7 +11,7 @@ from boutbook.functions.ids import stable_uuid
 from boutbook.functions.numbers import whole_int
 from boutbook.operators.matches import fall_seconds
 from boutbook.operators.participants import appearances, participant_id
-from boutbook.scale.ordering import in_sequence
+from boutbook.scale.ordering import has_hot_group, in_sequence
 from boutbook.schemas import BRACKET_KEY, MODEL, PARTICIPANT_KEY, SIDES, TOURNAMENT_KEY, Model
 
 # A person is a wrestler id or, where none is known, a name and a school.
@@ -21,6 +21,10 @@ MATCH_COLUMNS = (
     *("match_id", *BRACKET_KEY, "round", "type", "min", "sec"),
     *(f"{side}_{part}" for side in SIDES for part in ("name", "school", "score")),
 )
+# And what it needs to know about the wrestlers of any row.
+ENTRY_COLUMNS = tuple(
+    f"{side}_{part}" for side in SIDES for part in ("first", "last", "seed", "wrestler_id")
+)
 
 
 def school_id(name: str) -> Column:
@@ -89,11 +93,14 @@ def persons(entries: DataFrame) -> DataFrame:
 
 def schools(sheet: DataFrame) -> DataFrame:
     """One row per school on either side. The sheet has no locations."""
+    return _schools_of(appearances(sheet).withColumn("appearances", F.lit(1)))
+
+
+def _schools_of(entries: DataFrame) -> DataFrame:
     return (
-        appearances(sheet)
-        .where("school IS NOT NULL")
+        entries.where("school IS NOT NULL")
         .groupBy(F.col("school").alias("name"))
-        .agg(F.count("*").alias("appearances"))
+        .agg(F.sum("appearances").alias("appearances"))
         .withColumns({"location": F.lit(None).cast("string"), "school_id": school_id("name")})
     )
 
@@ -111,14 +118,19 @@ def _with_round_order(rows: DataFrame, round_orders: DataFrame) -> DataFrame:
     return rows.join(round_orders.select("round", "round_order"), "round", "left")
 
 
-def listed_matches(sheet: DataFrame, matches: DataFrame, round_orders: DataFrame) -> DataFrame:
+def has_huge_tournament(sheet: DataFrame) -> bool:
+    """Whether the windows over tournaments, and over the entries in them, must be ``sliced``."""
+    return has_hot_group(sheet, TOURNAMENT_KEY)
+
+
+def listed_matches(matches: DataFrame, round_orders: DataFrame, sliced: bool) -> DataFrame:
     """Give a sheet's sound ``matches`` their ids and their place in the tournament's listing.
 
     The listing goes by weight, round and match id; rounds that are not listed come last.
     """
     ranked = _with_round_order(matches.select("match_id", *BRACKET_KEY, "round"), round_orders)
     order = ("weight", "round_order", "match_id")
-    return in_sequence(ranked, TOURNAMENT_KEY, order, census=sheet).select(
+    return in_sequence(ranked, TOURNAMENT_KEY, order, sliced=sliced).select(
         F.col("match_id").alias("source_match_id"),
         *TOURNAMENT_KEY,
         "round",
@@ -155,7 +167,7 @@ def match_sides(matches: DataFrame) -> DataFrame:
     )
 
 
-def chained_sides(sheet: DataFrame, matches: DataFrame, round_orders: DataFrame) -> DataFrame:
+def chained_sides(matches: DataFrame, round_orders: DataFrame, sliced: bool) -> DataFrame:
     """The :func:`match_sides` of a sheet's sound ``matches``, chained within each tournament.
 
     Adds the participant's ``bout_number`` and ``next_source_match_id``, null after the last.
@@ -165,7 +177,7 @@ def chained_sides(sheet: DataFrame, matches: DataFrame, round_orders: DataFrame)
         (*BRACKET_KEY, "name", "school"),
         ("round_order", "source_match_id"),
         following=["source_match_id"],
-        census=appearances(sheet),
+        sliced=sliced,
     )
     return chained.withColumn("bout_number", F.col("position").cast("int")).drop("position")
 
@@ -178,18 +190,18 @@ def with_result_key(sides: DataFrame) -> DataFrame:
 
 
 def derive_model(
-    sheet: DataFrame, entries: DataFrame, matches: DataFrame, round_orders: DataFrame
+    sheet: DataFrame, entries: DataFrame, matches: DataFrame, round_orders: DataFrame, sliced: bool
 ) -> Model:
     """The seven tables, from a sheet, its :func:`participants` and its sound matches."""
     people = persons(entries)
-    sides = chained_sides(sheet, matches, round_orders)
+    sides = chained_sides(matches, round_orders, sliced)
     tables = {
         "person": people,
         "role": people,
-        "school": schools(sheet),
+        "school": _schools_of(entries),
         "tournament": tournaments(sheet),
         "participant": entries,
-        "match": listed_matches(sheet, matches, round_orders),
+        "match": listed_matches(matches, round_orders, sliced),
         "participant_match": with_result_key(sides).withColumn(
             "next_match_id", match_id("next_source_match_id")
         ),

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.functions.time import iso_duration
 from boutbook.operators import model
+from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.matches import fall_seconds, sound_matches
-from boutbook.plans.model_load import build_model
+from boutbook.operators.updates import updated_sheet
+from boutbook.plans.model_load import build_model, build_model_of_persons
+from boutbook.plans.model_store import ModelStore
 from boutbook.queries.inputs import Inputs
 from boutbook.schemas import MODEL
 from boutbook.sources.scratch import new_folder
@@ -17,6 +20,21 @@ def build_relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model(inputs.corrected(), inputs.table("round_orders"), new_folder(spark, "model"))
 
 
+def build_resolved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven tables with one person per wrestler; each participant with that person."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "resolved_model")
+    return build_model_of_persons(inputs.corrected(), inputs.table("round_orders"), folder)
+
+
+def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sheet's model and bring it up to date with the feed; per table, what changed."""
+    inputs, store = Inputs(spark, data_dir), ModelStore(spark, new_folder(spark, "model_store"))
+    orders = inputs.table("round_orders")
+    store.refresh(inputs.corrected(), orders)
+    current = updated_sheet(inputs.raw(), inputs.table("match_updates"))
+    return store.refresh(prepare_sheet(current, inputs.table("corrections")), orders)
+
+
 def model_person_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """One person and role per wrestler id, or per name and school where no id is known."""
     return model.persons(model.participants(Inputs(spark, data_dir).named()))
@@ -52,8 +70,8 @@ def model_participant(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches, with their round's order and their place in the tournament's listing."""
     inputs = Inputs(spark, data_dir)
-    sheet = inputs.cleaned()
-    return model.listed_matches(sheet, sound_matches(sheet), inputs.table("round_orders"))
+    sheet, orders = inputs.cleaned(), inputs.table("round_orders")
+    return model.listed_matches(sound_matches(sheet), orders, model.has_huge_tournament(sheet))
 
 
 def model_participant_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +101,8 @@ def fall_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's next match in its tournament, which turns flat results into a bracket."""
     inputs = Inputs(spark, data_dir)
-    sheet = inputs.named()
-    sides = model.chained_sides(sheet, sound_matches(sheet), inputs.table("round_orders"))
+    sheet, orders = inputs.named(), inputs.table("round_orders")
+    sides = model.chained_sides(sound_matches(sheet), orders, model.has_huge_tournament(sheet))
     return sides.selectExpr(
         "source_match_id AS match_id",
         "is_winner",

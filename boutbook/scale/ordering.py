@@ -41,6 +41,7 @@ def in_sequence(
     following: Sequence[str] = (),
     running: Sequence[str] = (),
     census: DataFrame | None = None,
+    sliced: bool | None = None,
 ) -> DataFrame:
     """Put each group of ``keys`` in ``order`` (ascending, nulls last) and add window columns.
 
@@ -49,12 +50,13 @@ def in_sequence(
     its value on the row after, and its sum so far (``c`` must then never be null).
 
     ``census`` is sampled for hot groups in place of ``rows``. Pass a table that is cheaper to
-    compute and has at least as many rows in every group.
+    compute and has at least as many rows in every group. Or pass ``sliced``, the answer of an
+    earlier :func:`has_hot_group` on these groups or coarser ones.
     """
     sequence = _Sequence(keys, order, previous, following, running)
-    if has_hot_group(rows if census is None else census, keys):
-        return _in_slices(rows, sequence)
-    return rows.withColumns(sequence.columns())
+    if sliced is None:
+        sliced = has_hot_group(rows if census is None else census, keys)
+    return _in_slices(rows, sequence) if sliced else rows.withColumns(sequence.columns())
 
 
 @dataclass(frozen=True)

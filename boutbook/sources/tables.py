@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import TypeVar
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -58,13 +57,20 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def require_apart(inputs: Iterable[DataFrame], output_dir: str) -> None:
     """Refuse an output folder that holds an input: Spark would delete it before reading it."""
     for table in inputs:
-        folder = _plain_url(Folder(table.sparkSession, output_dir).url())
-        if any(_plain_url(file).startswith(f"{folder}/") for file in table.inputFiles()):
+        folder = Folder(table.sparkSession, output_dir).absolute()
+        if any(f"{root}/".startswith(f"{folder}/") for root in _root_paths(table)):
             raise ValueError(f"{output_dir} holds one of the job's inputs; write to another folder")
 
 
-def _plain_url(url: str) -> str:
-    return unquote(url).replace(":///", ":/")
+def _root_paths(table: DataFrame) -> Iterator[str]:
+    """The paths that a table's file scans were given, however many files lie below them."""
+    jvm = table.sparkSession._jvm
+    sources = jvm.org.apache.spark.sql.execution.datasources
+    as_list = jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for leaf in as_list(table._jdf.queryExecution().analyzed().collectLeaves()):
+        if sources.LogicalRelation._java_lang_class.isInstance(leaf):
+            if sources.HadoopFsRelation._java_lang_class.isInstance(leaf.relation()):
+                yield from map(str, as_list(leaf.relation().location().rootPaths()))
 
 
 def side_by_side(
