@@ -1,5 +1,7 @@
 """Text expressions."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,15 @@ def without_punctuation(name: Column | str) -> Column:
     return F.translate(name, NAME_PUNCTUATION, "")
 
 
+def without_accents(text: Column) -> Column:
+    """Drop the accents of Latin, Greek and Cyrillic letters, whether they are composed or not."""
+    letters = map(chr, (*range(0xC0, 0x500), *range(0x1E00, 0x1F00)))
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    accented = "".join(char for char, base in bases.items() if base != char and base.isalpha())
+    plain = F.translate(text, accented, "".join(map(bases.get, accented)))
+    return F.regexp_replace(plain, r"[\u0300-\u036F]", "")
+
+
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three code points in the text; empty if the text is shorter."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

@@ -120,12 +120,31 @@ PLANTED = {
         ("Christopher Quil North", 2001, "d1", None),
         ("Christopher Quill South", 2002, "d1", 2.0),
     ],
-    "a namesake of another time": [("Christopher Quill East", 2020, "d2", 3.0)],
+    "a busier namesake of another time": [("Christopher Quill East", 2020, "d1", 3.0)] * 9,
+    "an accent that a short name lacks": [
+        ("Rávemund Oak North", 2000, "d1", 5.0),
+        ("Rave Oak North", 2000, "d1", None),
+    ],
+    "a name that starts like a teammate's": [("Martin Quill North", 2000, "d1", None)],
+    "one of two who share a short name": [("Alexander Pine North", 2000, "d1", 9.0)],
+    "the other one of them": [("Alexis Pine North", 2000, "d1", 10.0)],
+    "that short name, which could be either": [("Alex Pine North", 2000, "d1", None)],
+    "one of two namesakes in a season": [
+        ("Lou Marsh North", 2000, "d1", 7.0),
+        ("Lou Marsh North", 2001, "d1", 7.0),
+    ],
+    "the other one at another school and weight": [("Lou Marsh South", 2000, "d1", 8.0, "197")],
+    "a brother under the id of the first": [("Norbert Quill East", 2001, "d1", 1.0)],
     "a stranger under the first one's id": [("Dee Fox West", 2000, "d1", 1.0)],
     "a teammate with the same surname": [("Martha Quill North", 2000, "d1", 4.0)],
 }
 
 
+def walkover(who, year, div, number, weight="125"):
+    alone = {"l_first": None, "l_last": None}
+    return bout(1, who, year=year, div=div, wt=weight, w_wrestler_id=number, **alone)
+
+
 def test_persons_are_recovered_where_ids_are_hidden_changed_or_shared(spark, medium_dir):
     sheet = Inputs(spark, medium_dir).named()
     # In every fourth year the ids are hidden, and serve only to score the result.
@@ -134,13 +153,7 @@ def test_persons_are_recovered_where_ids_are_hidden_changed_or_shared(spark, med
         for side in "wl"
     }
     planted = {
-        person: named_sheet(
-            spark,
-            *(
-                bout(1, who, year=year, div=div, w_wrestler_id=number, l_first=None, l_last=None)
-                for who, year, div, number in career
-            ),
-        )
+        person: named_sheet(spark, *(walkover(*season) for season in career))
         for person, career in PLANTED.items()
     }
     records = learn_persons({"sheet": sheet.withColumns(hidden), **planted}).toPandas()
@@ -153,14 +166,17 @@ def test_persons_are_recovered_where_ids_are_hidden_changed_or_shared(spark, med
         WHERE year % 4 = 0 AND wrestler_id IN (SELECT wrestler_id FROM sides WHERE year % 4 <> 0)
         GROUP BY ALL"""
     true_ids = {row[:-1]: row[-1] for row in select(medium_dir, sql)}
-    known_ids = records.groupby("person_id").wrestler_id.agg(set)
+    known_ids = records.groupby("person_id").wrestler_id.agg(lambda ids: set(ids.dropna()))
     keys = records[["div", "year", "weight", "school", "first", "last"]].itertuples(index=False)
-    found = [
-        true_ids[key] in known_ids[who]
+    guesses = [
+        (true_ids[key], known_ids[who])
         for key, who in zip(keys, records.person_id)
         if key in true_ids
     ]
-    assert len(found) > 2000 and np.mean(found) > 0.97
+    recall = np.mean([truth in ids for truth, ids in guesses])
+    # A person who holds several ids earns only the true one's share, so merged namesakes cost.
+    precision = np.mean([(truth in ids) / len(ids) for truth, ids in guesses if ids])
+    assert len(guesses) > 2000 and recall > 0.97 and precision > 0.95
     own_name = (records["first"] == records.person_first) | (records["last"] == records.person_last)
     assert own_name.mean() > 0.995
 
