@@ -36,10 +36,11 @@ def same_wrestler_scores(sheet: DataFrame, from_year: int) -> DataFrame:
         .withColumns(features)
     )
     teaches = (F.col("year") < from_year) & F.col("same_id").isNotNull()
-    chance = fit_probability(pairs.where(teaches), list(features), "same_id")
-    return pairs.where(~teaches).select(
-        "div", "year", "first_a", "last_a", "first_b", "last_b", "same_id", chance.alias("p_same")
-    )
+    # The join runs once. An example is stored as its clues alone, which takes a few bits.
+    shown = F.when(~teaches, F.struct("div", "year", "first_a", "last_a", "first_b", "last_b"))
+    pairs = materialize(pairs.select(shown.alias("pair"), "same_id", *features))
+    chance = fit_probability(pairs.where("pair IS NULL"), list(features), "same_id")
+    return pairs.where("pair IS NOT NULL").select("pair.*", "same_id", chance.alias("p_same"))
 
 
 def _records(sheet: DataFrame) -> DataFrame:
