@@ -101,8 +101,27 @@ def impact(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def name_suggestions(sheet: DataFrame) -> DataFrame:
     """Propose a wrestler id's usual name where an appearance differs from it in just one part."""
+    return _renamings(_stray_names(sheet))
+
+
+def _stray_names(sheet: DataFrame) -> DataFrame:
     named = appearances(sheet).dropna(subset=["wrestler_id", "first", "last"])
-    strays = _against_majority(named, ["wrestler_id"], ["first", "last"])
+    return _against_majority(named, ["wrestler_id"], ["first", "last"])
+
+
+def _certain_renamings(sheet: DataFrame) -> DataFrame:
+    """The name suggestions that can't be about a second wrestler who was given the same id.
+
+    The usual name must be entered for the same school in the same bracket, but not in the same
+    round of it, in which one wrestler has only one bout.
+    """
+    entry = (*BRACKET_KEY, "school", "wrestler_id", "usual")
+    entered = appearances(sheet).withColumn("usual", F.struct("first", "last"))
+    beside = having_key(_stray_names(sheet), entered, entry)
+    return _renamings(lacking_key(beside, entered, (*entry, "round")))
+
+
+def _renamings(strays: DataFrame) -> DataFrame:
     return (
         strays.where("match_id IS NOT NULL AND (first = usual.first OR last = usual.last)")
         .selectExpr(
@@ -149,13 +168,16 @@ def draft_corrections(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
     """The suggestions for a corrected sheet, as rows to append to its ``corrections``.
 
     A correction reaches every row with its match id, so ids on conflicting rows get none. Neither
-    does a cell that was already corrected by hand, and no known value is ever cleared.
+    does a cell that was already corrected by hand, and no known value is ever cleared. A name is
+    inferred from a side's wrestler id, so a side whose id is itself in doubt gets no name.
     """
     sheet = materialize(sheet)
     cell = ["match_id", "column_name"]
-    numbers = seed_and_id_suggestions(sheet).where("value IS NOT NULL")
+    numbers = materialize(seed_and_id_suggestions(sheet).where("value IS NOT NULL"))
+    own_id = F.expr("left(column_name, 2) || 'wrestler_id'")
+    names = _certain_renamings(sheet).withColumn("own_id", own_id)
     suggested = (
-        name_suggestions(sheet)
+        lacking_key(names, numbers, {"match_id": "match_id", "own_id": "column_name"})
         .select(*cell, "value")
         .union(numbers.select(*cell, decimal_text(F.col("value"))))
     )
