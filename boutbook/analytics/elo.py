@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from boutbook.operators.matches import distinct_bouts
 from boutbook.scale.joins import lookup
 from boutbook.schemas import DOUBLE, INT, LONG, record
+from boutbook.sources.files import Folder
 from boutbook.sources.scratch import temporary_path
-from boutbook.sources.tables import local_table, write_table
+from boutbook.sources.tables import local_table
 
 SEASON = record(
     wrestler_id=DOUBLE,
@@ -16,32 +17,31 @@ SEASON = record(
     wins=LONG,
     rating_before=DOUBLE,
     rating_after=DOUBLE,
-    next_year=INT,
 )
 
 
 def season_ratings(sheet: DataFrame, initial: float = 1500.0, k_factor: float = 32.0) -> DataFrame:
     """Each wrestler id's rating before and after every year in which they have a bout.
 
-    A year needs the ratings that the years before it left, so there is one pass per year. A pass
-    reads only that year's bouts and the ratings of wrestlers who have a season still to come.
+    A year needs the ratings that the years before it left, so there is one pass per year. Ratings
+    are stored under their wrestler's next season, so a pass reads only its own bouts and ratings.
     """
     spark = sheet.sparkSession
     folder = temporary_path(spark)
     bouts = distinct_bouts(sheet, "year").groupBy("winner", "loser", "year").count()
     pairs = _write_by_year(bouts, f"{folder}/pairs")
     seasons = _write_by_year(_seasons(pairs), f"{folder}/seasons")
-    years = sorted(row.year for row in seasons.select("year").distinct().collect())
 
-    rated = local_table(spark, [], SEASON)
-    if not years:
-        return rated.drop("next_year")
-    for year in years:
-        this_year = f"year = {year}"
-        after = _rate(rated, pairs.where(this_year), seasons.where(this_year), initial, k_factor)
-        rated = write_table(after, f"{folder}/ratings/through={year}")
-    every_pass = spark.read.schema(SEASON).parquet(f"{folder}/ratings")
-    return every_pass.where("bouts IS NOT NULL").drop("next_year", "through")
+    def stored_ratings(due: int | str) -> DataFrame:
+        if not Folder(spark, f"{folder}/ratings").count(f"*/next_year={due}"):
+            return local_table(spark, [], SEASON)
+        return spark.read.schema(SEASON).parquet(f"{folder}/ratings/*/next_year={due}")
+
+    for year in sorted(row.year for row in seasons.select("year").distinct().collect()):
+        own_pairs, own_seasons = (rows.where(f"year = {year}") for rows in (pairs, seasons))
+        rated = _rate(stored_ratings(year), own_pairs, own_seasons, initial, k_factor)
+        rated.write.partitionBy("next_year").parquet(f"{folder}/ratings/{year}")
+    return stored_ratings("*")
 
 
 def _write_by_year(rows: DataFrame, path: str) -> DataFrame:
@@ -63,26 +63,23 @@ def _seasons(pairs: DataFrame) -> DataFrame:
 def _rate(
     rated: DataFrame, pairs: DataFrame, seasons: DataFrame, initial: float, k_factor: float
 ) -> DataFrame:
-    """This year's rated seasons, and with null ``bouts`` the ratings that wait for a later one."""
-    waiting = rated.where("bouts IS NULL OR next_year IS NOT NULL").selectExpr(
-        "wrestler_id",
-        "coalesce(next_year, year) AS year",
-        "coalesce(rating_after, rating_before) AS rating",
-    )
+    """One year's seasons, rated from the ``rated`` seasons that come right before them."""
+    waiting = rated.selectExpr("wrestler_id", "rating_after AS rating")
     for side in ("winner", "loser"):
         known = waiting.withColumnRenamed("rating", f"{side}_rating")
-        pairs = lookup(pairs, known, {side: "wrestler_id", "year": "year"})
+        pairs = lookup(pairs, known, {side: "wrestler_id"})
     gap = f"coalesce(loser_rating, {initial}D) - coalesce(winner_rating, {initial}D)"
     share = f"count / (1 + pow(10, ({gap}) / 400)) AS share"
     expected = pairs.selectExpr("*", share).selectExpr(
-        "stack(2, winner, share, loser, count - share) AS (wrestler_id, expected)", "year"
+        "stack(2, winner, share, loser, count - share) AS (wrestler_id, expected)"
     )
     before = f"coalesce(max(rating), {initial}D)"
     return (
         seasons.unionByName(waiting, allowMissingColumns=True)
         .unionByName(expected, allowMissingColumns=True)
-        .groupBy("wrestler_id", "year")
+        .groupBy("wrestler_id")
         .agg(
+            F.expr("max(year) AS year"),
             F.expr("max(bouts) AS bouts"),
             F.expr("max(wins) AS wins"),
             F.expr(f"{before} AS rating_before"),

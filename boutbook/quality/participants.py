@@ -7,6 +7,7 @@ from boutbook.functions.ids import row_hash
 from boutbook.operators.participants import appearances, side_key, variants
 from boutbook.scale.joins import lookup
 from boutbook.schemas import BRACKET_KEY, PARTICIPANT_KEY, SIDES, VARIANT_KEY
+from boutbook.sources.scratch import materialize
 
 # 2**14 registers give a sketch of 8 KB with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -20,15 +21,18 @@ def variant_counts(sheet: DataFrame) -> DataFrame:
 def conflicts(sheet: DataFrame) -> DataFrame:
     """The participants seen with more than one seed or wrestler id, a null counting as one."""
     by_variant = appearances(sheet).groupBy(*VARIANT_KEY).agg(F.min("match_id").alias("match_id"))
+    by_variant = materialize(by_variant)
+    # Distinct counts are costly, so they are taken only of the few keys that have a conflict.
+    several = by_variant.groupBy(*PARTICIPANT_KEY).count().where("count > 1")
     return (
-        by_variant.groupBy(*PARTICIPANT_KEY)
+        lookup(by_variant, several, PARTICIPANT_KEY, "left_semi")
+        .groupBy(*PARTICIPANT_KEY)
         .agg(
             F.count("*").alias("variants"),
             _values_with_null("seed").alias("seed_values"),
             _values_with_null("wrestler_id").alias("id_values"),
             F.min("match_id").alias("first_match_id"),
         )
-        .where("variants > 1")
     )
 
 

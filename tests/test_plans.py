@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from boutbook.operators.participants import link_keyed
+from boutbook.operators.participants import link_keyed, link_variants, observed_participants
+from boutbook.plans.model_load import stage_model
 from boutbook.quality.sheet import with_problems
 from boutbook.queries import analytics, brackets, model, participants, quality, sheet
 from boutbook.queries.inputs import Inputs
+from boutbook.sources.scratch import materialize
 from tests.support.compare import plan_of
 
 
@@ -59,6 +61,29 @@ def test_the_keyed_link_needs_no_shuffle(spark, odd_dir):
     assert "Exchange" not in plan_of(link_keyed(Inputs(spark, odd_dir).named()))
 
 
+def test_the_link_by_variant_leaves_the_sheet_in_place_if_conflicts_are_few(
+    spark, medium_dir, configure
+):
+    rows = Inputs(spark, medium_dir).named()
+    observed = materialize(observed_participants(rows))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert "hashpartitioning" not in plan_of(link_variants(rows, observed))
+
+
+def test_the_model_comes_from_narrow_tables_without_sorted_aggregates(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    tables, _ = stage_model(inputs.named(), inputs.table("round_orders"), str(tmp_path))
+    assert tables["school"].inputFiles() == tables["participant"].inputFiles()
+    assert "notes" not in spark.read.parquet(*tables["tournament"].inputFiles()).columns
+    for name in ("match", "participant_match"):
+        assert not re.findall("SortAggregate|raw_matches", plan_of(tables[name]))
+
+
+def test_distinct_values_are_counted_only_for_conflicting_participants(spark, odd_dir):
+    plan = plan_of(quality.participant_conflicts(spark, odd_dir))
+    assert plan.index("Expand") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize(
     "query, columns",
     [
