@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.functions.numbers import without_nan
+from boutbook.operators.cleaning import clean_sheet
+from boutbook.operators.registered import registered_persons
 from boutbook.operators.updates import match_history
 from boutbook.plans import model_load
 from boutbook.plans.match_store import MatchStore
@@ -66,6 +68,12 @@ def merge_sheet_into_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_app_names(report)
 
 
+def find_registered_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wrestler of the sheet and its supplement, with the person whom the app already has."""
+    inputs = Inputs(spark, data_dir)
+    return registered_persons(clean_sheet(inputs.supplemented()), inputs.app_model())
+
+
 def merge_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered person with the one that they and their roles are merged into."""
     model = Inputs(spark, data_dir).app_model()

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boutbook.operators.brackets import flatten_model
 from boutbook.plans.intake import split_valid_rows, vet_uploads
 from boutbook.quality import brackets, corrections, keys, participants, profile, sheet, spellings
+from boutbook.quality.reconciliation import bouts_of_app, bouts_of_sheet, reconcile
 from boutbook.queries.inputs import Inputs, with_app_names
 from boutbook.sources.scratch import new_folder
 from boutbook.sources.tables import write_table
+from boutbook.sources.workbooks import DecodedWorkbooks
 
 
 def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,18 @@ def standardize_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.with_common_spellings(cleaned, spelling_map)
 
 
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bouts that the sheet, the workbooks and the app share, and what they dispute."""
+    inputs = Inputs(spark, data_dir)
+    files = inputs.uploads().unionByName(inputs.uploads("host_workbooks")).select("content")
+    sources = {
+        "app": bouts_of_app(flatten_model(inputs.app_model())),
+        "sheet": bouts_of_sheet(inputs.supplemented()),
+        "workbooks": bouts_of_sheet(DecodedWorkbooks(files).rows()),
+    }
+    return reconcile(sources)
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated primary keys in the app's tables."""
     return with_app_names(keys.primary_key_violations(Inputs(spark, data_dir).app_model()))
