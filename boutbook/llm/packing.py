@@ -6,6 +6,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boutbook.llm.batches import bounds_of, per_text, ranges
-from boutbook.llm.vocabulary import broadcast_definition, independent_chunks, load_tokenizer
+from boutbook.llm.vocabulary import (
+    broadcast_definition,
+    drops_white_space,
+    independent_chunks,
+    load_tokenizer,
+)
 from boutbook.schemas import BINARY, LONG, record
 from boutbook.sources.scratch import materialize_measured
 
@@ -24,7 +30,7 @@ SEQUENCE_LENGTH = 2048
 ID_TYPE = np.dtype("<u4")
 # A task remembers the ids of the words that it has seen until they add up to this many.
 MEMO_IDS = 4_000_000
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 500
 
 
 def cut_pieces(
@@ -58,6 +64,7 @@ class _Cutter:
     def __init__(self, definition: str, end_id: int, capacity: int) -> None:
         self._tokenizer = load_tokenizer(definition)
         self._cut = independent_chunks(self._tokenizer)
+        self._joinable = drops_white_space(self._tokenizer)
         self._end_id, self._capacity = end_id, capacity
         self._forget()
 
@@ -83,19 +90,29 @@ class _Cutter:
         """Each word's place among the known ones, after adding those that are missing."""
         if len(self._ids) + len(self._known) > MEMO_IDS:
             self._forget()
-        entries = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        letters_only = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._joinable
+        new = np.flatnonzero(entries < 0)
+        new = new[np.argsort(letters_only[new], kind="stable")]
+        entries[new] = len(self._known) + np.arange(len(new))
+        calls = np.split(new, range(WORDS_PER_CALL, len(new), WORDS_PER_CALL))
+        encoded = (self._encode(words.take(some), letters_only[some].all()) for some in calls)
+        self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded))
+        self._known = pa.concat_arrays([self._known, words.take(new)])
         return entries
 
+    def _encode(self, words: pa.Array, as_text: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and how many each has. One text is faster, unless it splits further."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        encoded = encode(" ".join(listed)) if as_text else encode(listed, is_pretokenized=True)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        if as_text and (len(lengths) > len(words) or not lengths.all()):
+            return self._encode(words, as_text=False)
+        return np.array(encoded.ids, ID_TYPE), lengths
+
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
     """Put each length into the first bin that has room; give the bins and the offsets in them.

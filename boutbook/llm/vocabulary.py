@@ -3,19 +3,24 @@
 import os
 import string
 from collections.abc import Callable
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from boutbook.llm.batches import Words, split_words
+from boutbook.llm.batches import Words, bounds_of, ranges, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 MAX_FILE_BYTES = 64 * 2**20
+# A plain word is made of these letters, perhaps followed by these marks.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+CLOSING_MARKS = ".,;:!?"
 
 
 def broadcast_definition(spark: SparkSession, path: str | None) -> Broadcast:
@@ -34,16 +39,42 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether white space only separates words for the tokenizer."""
+    apart = _ids(tokenizer, "a", "b", ".", ".")
+    return all(_ids(tokenizer, f"{g}a{g}b{g}{g}.{g}.{g}") == apart for g in string.whitespace)
+
+
 def independent_chunks(tokenizer: Tokenizer) -> Callable[[pa.Array], Words]:
     """A way to cut texts into chunks that tokenize alone as they do in place.
 
-    These are words if the tokenizer drops white space, and else the whole texts.
+    The more the tokenizer ignores, the fewer distinct chunks there are to work on: whole texts,
+    words as written, or words in lower case and without their closing marks.
     """
+    if not drops_white_space(tokenizer):
+        return lambda texts: Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+    folds = all(
+        _ids(tokenizer, letter + mark) == _ids(tokenizer, letter.lower(), mark)
+        for letter, mark in zip(LATIN_LETTERS, cycle(CLOSING_MARKS))
+    )
+    specials = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if folds and all(special.strip(LATIN_LETTERS + CLOSING_MARKS) for special in specials):
+        return _folded_words
+    return split_words
+
+
+def _ids(tokenizer: Tokenizer, *texts: str) -> list[int]:
+    return [one for text in texts for one in tokenizer.encode(text, add_special_tokens=False).ids]
 
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    apart = ids("a") + ids("b") + ids(".") + ids(".")
-    if all(ids(f"{gap}a{gap}b{gap}{gap}.{gap}.{gap}") == apart for gap in string.whitespace):
-        return split_words
-    return lambda texts: Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+def _folded_words(texts: pa.Array) -> Words:
+    """Only plain words are folded: in others, normalisation or a special string may need case."""
+    written = split_words(texts)
+    stems = pc.ascii_rtrim(written.vocabulary, CLOSING_MARKS)
+    marks = pc.utf8_ltrim(written.vocabulary, LATIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(marks, CLOSING_MARKS), "")
+    folded = pc.binary_join_element_wise(pc.utf8_lower(stems), marks, pa.scalar(" ", texts.type))
+    parts = split_words(pc.if_else(is_plain, folded, written.vocabulary))
+    counts = np.diff(parts.bounds)
+    codes = parts.codes[ranges(parts.bounds[written.codes], counts[written.codes])]
+    return Words(parts.vocabulary, codes, bounds_of(written.totals(counts)))
