@@ -103,7 +103,10 @@ class _Scorer:
     def _add(self, term: str, counts_as: str | None) -> None:
         if folded := " ".join(self._folding.words(term)):
             pattern = f" {folded}" if term.endswith("*") else f" {folded} "
-            self._automaton.add_word(pattern, (counts_as, len(pattern), len(folded)))
+            # A "1" is folded to "i", but may have stood for an "l".
+            for spelling in {pattern, pattern.replace("l", "i")}:
+                if spelling == pattern or spelling not in self._automaton:
+                    self._automaton.add_word(spelling, (counts_as, len(pattern), len(folded)))
 
     def __call__(self, texts: pa.Array) -> list:
         sizes, hits = [], []

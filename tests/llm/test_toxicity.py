@@ -10,7 +10,7 @@ from boutbook.sources.tables import local_table
 from tests.llm.support import LABELS, corpus, documents, in_id_order, prose, with_clashing_columns
 from tests.support.compare import tuples
 
-LEXICON = Lexicon({"idiot*": 5.0, "trash": 5.0, "shut up": 2.0})
+LEXICON = Lexicon({"idiot*": 5.0, "trash": 5.0, "shut up": 2.0, "loser": 1.0})
 
 
 @pytest.mark.parametrize(
@@ -18,7 +18,7 @@ LEXICON = Lexicon({"idiot*": 5.0, "trash": 5.0, "shut up": 2.0})
     [
         ("You 1D10T!", "you idiot"),
         ("іdіоt ＴＲＡＳＨ", "idiot trash"),
-        ("tr@$h, i​di­ot", "trash idiot"),
+        ("tr@$h, i\u200bdi\xadot", "trash idiot"),
         ("idiot$$$ pays $5 in 2024", "idiot pays in"),
         ("año idio7", "año idiot"),
     ],
@@ -31,6 +31,7 @@ def test_words_stems_and_phrases_hit_unless_an_exception_holds_them(spark):
     hits = {
         "trash trash, 1diots!": {"trash": 2, "idiot*": 1},
         "trashy nonidiot": {},
+        "105er": {"loser": 1},
         "Shut\n up": {"shut up": 1},
         "the trash can is idiot-proof": {},
         "trash bags for you, trash": {"trash": 1},
