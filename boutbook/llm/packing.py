@@ -5,7 +5,7 @@
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boutbook.functions.text import quoted
 from boutbook.llm.batches import bounds_of, per_text, ranges
+from boutbook.llm.rows import text_or_empty
 from boutbook.llm.vocabulary import (
     broadcast_definition,
     drops_white_space,
@@ -23,9 +25,11 @@ from boutbook.llm.vocabulary import (
     load_tokenizer,
 )
 from boutbook.schemas import BINARY, LONG, record
-from boutbook.sources.scratch import materialize_measured
 
 SEQUENCE_LENGTH = 2048
+GROUP_PIECES = 4096
+# A rough figure, used only to choose the number of groups before anything is tokenized.
+BYTES_PER_TOKEN = 3
 # Token ids are stored end to end as unsigned little-endian 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 # A task remembers the ids of the words that it has seen until they add up to this many.
@@ -120,6 +124,8 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     The bins are the leaves of a tournament tree whose every node holds the most room below it, so
     finding and updating a bin take logarithmic time.
     """
+    if not all(0 < length <= capacity for length in lengths):
+        raise ValueError(f"every piece must have a length of 1 to {capacity}")
     leaves = 1 << len(lengths).bit_length()
     room = [capacity] * (2 * leaves)
     bins, offsets = [], []
@@ -135,38 +141,49 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+def groups_for(docs: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
+    """How many groups give each about ``GROUP_PIECES`` of the documents' pieces."""
+    pieces = 1 + F.floor(F.octet_length(text_or_empty()) / (BYTES_PER_TOKEN * capacity))
+    return math.ceil((docs.agg(F.sum(pieces)).first()[0] or 1) / GROUP_PIECES)
+
+
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int = 4096, seed: int = 0
+    pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH, seed: int = 0
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` by first-fit decreasing; other columns travel along.
 
-    The pieces are dealt by a seeded hash into groups of about ``group_pieces``, which are packed
-    independently. Equal lengths go in order of ``doc_id`` and ``start``. Sequence ids are unique
-    but not consecutive. The same input files and seed give the same packing.
+    The pieces are dealt into ``groups`` by a seeded hash of all their columns, and each group is
+    packed on its own, equal lengths in the order of that hash. So the packing depends on the pieces
+    and the seed alone. Sequence ids are unique but not consecutive. A group that is far too large,
+    such as one with very many repeats of a row, is packed a part at a time.
     """
-    # The row number keeps null or repeated ids from gathering in one group. Storing the draw makes
-    # it the same for every attempt of a later task.
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", F.monotonically_increasing_id())
-    stored, found = materialize_measured(
-        pieces.drop("sequence_id", "offset").withColumn("sequence_id", draw),
-        pieces=F.count("*"),
-        fitting=F.count_if(F.col("length").between(1, capacity)),
-    )
-    if found["fitting"] < found["pieces"]:
-        raise ValueError(f"every piece must have a length of 1 to {capacity}")
-    groups = max(1, math.ceil(found["pieces"] / group_pieces))
-
-    def pack_group(group: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        group = group.sort_by(order)
-        bins, offsets = first_fit(group["length"].to_pylist(), capacity)
-        sequences = np.array(bins) * groups + group["sequence_id"].to_numpy()
-        placed = group.drop_columns("sequence_id").append_column("sequence_id", pa.array(sequences))
-        return placed.append_column("offset", pa.array(offsets))
-
-    dealt = stored.withColumn("sequence_id", F.pmod("sequence_id", F.lit(groups)))
-    result = T.StructType([*dealt.schema, *record(offset=LONG)])
-    return dealt.groupBy("sequence_id").applyInArrow(pack_group, result)
+    pieces = pieces.drop("sequence_id", "offset")
+    draw = F.xxhash64(F.lit(seed), *map(quoted, pieces.columns))
+    # Until they are packed, the two new columns hold each piece's group and its draw.
+    dealt = pieces.withColumns({"sequence_id": F.pmod(draw, F.lit(groups)), "offset": draw})
+
+    def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for part in _parts(batches, 2 * GROUP_PIECES):
+            part = part.sort_by([("length", "descending"), ("offset", "ascending")])
+            bins, offsets = first_fit(part["length"].to_pylist(), capacity)
+            sequences = (np.array(bins) + used) * groups + part["sequence_id"].to_numpy()
+            used += max(bins) + 1
+            columns = [*part.columns[:-2], sequences, offsets]
+            yield from pa.table(columns, part.column_names).to_batches()
+
+    return dealt.groupBy("sequence_id").applyInArrow(pack_group, dealt.schema.toNullable())
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def build_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

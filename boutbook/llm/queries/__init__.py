@@ -15,7 +15,7 @@ from boutbook.llm.exact_dedup import mark_exact_copies
 from boutbook.llm.language import identify_language, train_language_model
 from boutbook.llm.lexicon_training import train_lexicon
 from boutbook.llm.near_dedup import mark_near_copies
-from boutbook.llm.packing import SEQUENCE_LENGTH, cut_pieces, pack_pieces
+from boutbook.llm.packing import SEQUENCE_LENGTH, cut_pieces, groups_for, pack_pieces
 from boutbook.llm.pii_examples import labelled_sentences
 from boutbook.llm.rows import text_or_empty
 from boutbook.llm.sharding import assign_shards, shard_names, write_shards
@@ -101,13 +101,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
-    return packing_plan(_documents(spark, data_dir))
+    return packed(_documents(spark, data_dir), with_ids=False)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum that travels in place of its ids."""
-    pieces = cut_pieces(docs, END_ID).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+def packed(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """The packed pieces of ``docs``, each with a checksum of its ids and, if asked, the ids."""
+    pieces = cut_pieces(docs, END_ID).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), groups_for(docs))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

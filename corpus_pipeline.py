@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boutbook.llm.decontamination import drop_contaminated
 from boutbook.llm.exact_dedup import drop_exact_copies
 from boutbook.llm.near_dedup import drop_near_copies
-from boutbook.llm.queries import TOXIC_SCORE, learned_lexicon, packing_plan
+from boutbook.llm.queries import TOXIC_SCORE, learned_lexicon, packed
 from boutbook.llm.toxicity import drop_toxic
 from boutbook.queries.inputs import Inputs
 from boutbook.sources.scratch import new_folder
@@ -37,8 +37,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces, and give each its place in a training sequence."""
-    return packing_plan(docs)
+    """Cut the documents into pieces of token ids, each with its place in a training sequence."""
+    return packed(docs, with_ids=True)
 
 
 STAGES = [
