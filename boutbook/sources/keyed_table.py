@@ -126,9 +126,9 @@ class KeyedTable:
 
     def _folders(self, part: _Part, wanted: Collection[int] | None) -> list[str]:
         """Where a part has the ``wanted`` buckets. Counts are powers of two, so buckets nest."""
-        if wanted is None or part.buckets == 1:
+        names = sorted({f"key_bucket={bucket % part.buckets}" for bucket in wanted or ()})
+        if wanted is None or len(names) == part.buckets:
             return [self._path(part)]
-        names = sorted({f"key_bucket={bucket % part.buckets}" for bucket in wanted})
         folder = Folder(self._spark, self._path(part))
         return [f"{self._path(part)}/{name}" for name in names if folder.count(name)]
 

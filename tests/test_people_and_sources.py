@@ -1,5 +1,8 @@
 """Jobs that tie the sheet to real people, to other sources and to an earlier load."""
 
+from collections import defaultdict
+from importlib import resources
+from itertools import combinations
 from math import nan
 
 import pytest
@@ -7,11 +10,14 @@ import pytest
 from boutbook.plans.model_load import build_model
 from boutbook.plans.model_store import ModelStore
 from boutbook.quality.keys import key_report
-from boutbook.queries import merges, model, quality
+from boutbook.queries import brackets, merges, model, quality
+from boutbook.queries.catalog import equivalent_sql, with_shared_sql
+from boutbook.queries.inputs import Inputs
 from boutbook.schemas import MODEL
 from boutbook.sources.files import Journal
 from boutbook.sources.scratch import OUTPUT_SETTING
-from tests.support.compare import assert_same_rows, tuples
+from boutbook.sources.workbooks import DecodedWorkbooks
+from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.faults import crashing
 from tests.support.rows import MIDNIGHT, bout, named_sheet, round_orders, update
 from tests.support.workbooks import workbook
@@ -102,6 +108,64 @@ def test_only_rows_of_different_sources_dispute_a_fact(ask):
     ]
 
 
+def stated_facts(row: dict) -> tuple[tuple, dict] | None:
+    """A row's bout, and what it says about each fact and wrestler; None if it names no bout."""
+    row = {name: v.lower().strip() if isinstance(v, str) else v for name, v in row.items()}
+    row = {name: value for name, value in row.items() if value == value and value not in ("", None)}
+    if row.get("type") == "fall" and row.get("min") in range(60) and row.get("sec") in range(60):
+        row["fall_time"] = 60 * row["min"] + row["sec"]
+    try:
+        names = {side: row[f"{side}_first"] + "|" + row[f"{side}_last"] for side in "wl"}
+        event = row.get("tournament_name") or row["sex"] + " " + row["div"]
+        key = (event, row["year"], row.get("wt") or row["weight_class"], row["round"])
+    except KeyError:
+        return None
+    facts = {("winner", ""): names["w"], ("type", ""): row.get("type", row.get("result_type"))}
+    facts["fall_time", ""] = row.get("fall_time")
+    for fact in ("score", "school", "seed"):
+        facts |= {(fact, name): row.get(f"{side}_{fact}") for side, name in names.items()}
+    return ((*key, *sorted(names.values())), facts) if names["w"] != names["l"] else None
+
+
+def test_the_standard_sources_reconcile_as_when_compared_pair_by_pair(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    files = inputs.uploads().union(inputs.uploads("host_workbooks")).select("content")
+    sources = {
+        "app": brackets.model_to_sheet(spark, medium_dir),
+        "sheet": inputs.supplemented(),
+        "workbooks": DecodedWorkbooks(files).rows(),
+    }
+    bouts = defaultdict(list)
+    for source, rows in sources.items():
+        for key, facts in filter(None, map(stated_facts, rows.toArrow().to_pylist())):
+            bouts[key].append((source, facts))
+    expected = []
+    for key, records in bouts.items():
+        pairs = [(a, b) for (one, a), (other, b) in combinations(records, 2) if one != other]
+        differ = (f[0] for f in records[0][1] for a, b in pairs if len({a[f], b[f]} - {None}) > 1)
+        if pairs:
+            expected.append((*key, ",".join(dict(records)), ",".join(dict.fromkeys(differ))))
+
+    assert len({row[-1] for row in expected}) > 5
+    assert tuples(quality.reconcile_sources(spark, medium_dir)) == sorted(expected)
+
+
+def test_a_refresh_of_odd_rows_is_the_difference_of_two_models(spark, odd_dir):
+    def model_rows(**replaced):
+        sql = with_shared_sql(resources.read_text(model, "model_rows_by_identity.sql"))
+        tables = defaultdict(dict)
+        for row in run_sql(odd_dir, sql, **replaced).to_pylist():
+            tables[row["table_name"]][row["identity"]] = row["content"]
+        return tables
+
+    merged = f"SELECT *, 1 AS mat, '' AS source_ref FROM ({equivalent_sql(merges.upsert_matches)})"
+    before, after = model_rows(), model_rows(raw_matches=run_sql(odd_dir, merged))
+    for name, *counts in tuples(model.refresh_model(spark, odd_dir)):
+        old, new = before[name], after[name]
+        updated = sum(old[key] != new[key] for key in old.keys() & new)
+        assert counts == [len(old), len(new.keys() - old), updated, len(old.keys() - new), len(new)]
+
+
 def test_a_refresh_counts_net_changes_and_keeps_stored_names(ask):
     ids = {"w_wrestler_id": 1, "l_wrestler_id": 2}
     found = ask(
