@@ -25,10 +25,9 @@ def ingest_workbooks(
 ) -> DataFrame:
     """Decode a workbook, or a folder of them, into the table ``rows`` and return it.
 
-    Files that give no rows go to the table ``rejected`` with the reason, and stop nothing. The
-    table ``headers`` has the layout of each of the others.
+    Files that give no rows go to the table ``rejected`` with the reason, and stop nothing.
     """
-    return _decode(spark, input_path, output_dir, schema)["rows"]
+    return _decode(spark, input_path, output_dir, schema, with_headers=False)["rows"]
 
 
 def ingest_with_optional_columns(
@@ -36,10 +35,11 @@ def ingest_with_optional_columns(
 ) -> tuple[DataFrame, DataFrame]:
     """Like :func:`ingest_workbooks`, also with each optional column that some loaded file has.
 
-    Returns the rows and the files' ``headers``.
+    Returns the rows and the table ``headers``, which has the layout of each loaded file.
     """
     optional = StructType([field for field in OPTIONAL if field.name not in schema.names])
-    tables = _decode(spark, input_path, output_dir, StructType([*schema, *optional]))
+    widened = StructType([*schema, *optional])
+    tables = _decode(spark, input_path, output_dir, widened, with_headers=True)
     headers = tables["headers"].select(F.explode("headers").alias("name"))
     found = headers.where(F.col("name").isin(optional.names)).distinct().collect()
     absent = set(optional.names) - {row.name for row in found}
@@ -47,15 +47,16 @@ def ingest_with_optional_columns(
 
 
 def _decode(
-    spark: SparkSession, input_path: str, output_dir: str, schema: StructType
+    spark: SparkSession, input_path: str, output_dir: str, schema: StructType, with_headers: bool
 ) -> dict[str, DataFrame]:
     files = read_files(spark, input_path)
     workbooks = DecodedWorkbooks(files, schema)
     tables = {
         "rows": workbooks.rows(),
-        "headers": workbooks.loaded_headers(),
         "rejected": union_all(workbooks.rejected(), empty_files(files)),
     }
+    if with_headers:
+        tables["headers"] = workbooks.loaded_headers()
     with cached(workbooks.records):
         return write_tables(tables, output_dir)
 

@@ -2,14 +2,16 @@
 
 A step is recorded only after its snapshot is complete, and an error stops the run. A resumed run
 starts from the last snapshot. CSV with line breaks in its cells can't be split, so it is parsed
-only then; within a run, each step is fed from Parquet.
+only then. Within a run each step is fed from Parquet, and starts while earlier ones are saved.
 """
 
 import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -104,7 +106,6 @@ class StagedRun:
         elif replace(recorded.settings, output_dir=settings.output_dir) != settings:
             raise ValueError(f"{settings.output_dir} holds a run with other settings; reset it")
         self.record = replace(recorded, settings=settings)
-        self._sheet: DataFrame | None = None
 
     @classmethod
     def from_record(cls, spark: SparkSession, output_dir: str) -> "StagedRun":
@@ -117,25 +118,39 @@ class StagedRun:
     def advance(self, through: str = STEPS[-1]) -> DataFrame:
         """Run the unfinished steps up to ``through``, and return that step's snapshot."""
         last = self.record.last_completed_step
-        for step in STEPS[STEPS.index(last) + 1 if last else 0 : STEPS.index(through) + 1]:
-            tables = self._run(step)
-            saves = {name: partial(self._save, name, rows) for name, rows in tables.items()}
-            outputs = self.record.outputs | side_by_side(self._spark, saves)
-            finished = replace(self.record, last_completed_step=step, outputs=outputs)
-            self._journal.save(finished)
-            self.record = finished
-            self._sheet = tables[step] if self._settings.snapshot_format == "csv" else None
+        steps = STEPS[STEPS.index(last) + 1 if last else 0 : STEPS.index(through) + 1]
+        if steps:
+            sheet, finishing = self._resume_from(last) if last else self._read_input(), None
+            finish = inheritable_thread_target(self._spark)(self._finish)
+            with ThreadPoolExecutor(len(steps)) as pool:
+                for step in steps:
+                    tables = self._run(step, sheet)
+                    sheet, finishing = tables[step], pool.submit(finish, step, tables, finishing)
+            finishing.result()
         return self.snapshot(through)
 
     def snapshot(self, name: str) -> DataFrame:
         """Read back a finished step's output, or ``PARTICIPANTS``."""
         return self._read(name, self.record.outputs[name])
 
-    def _run(self, step: str) -> dict[str, DataFrame]:
+    def _resume_from(self, step: str) -> DataFrame:
+        sheet = self.snapshot(step)
+        return materialize(sheet) if self._settings.snapshot_format == "csv" else sheet
+
+    def _finish(self, step: str, tables: dict[str, DataFrame], earlier: Future | None) -> None:
+        """Write a step's outputs, and record the step once the one before it is recorded."""
+        saves = {name: partial(self._save, name, rows) for name, rows in tables.items()}
+        saved = side_by_side(self._spark, saves)
+        if earlier:
+            earlier.result()
+        record = replace(self.record, last_completed_step=step, outputs=self.record.outputs | saved)
+        self._journal.save(record)
+        self.record = record
+
+    def _run(self, step: str, sheet: DataFrame) -> dict[str, DataFrame]:
         """A step's outputs by name."""
         if step == STEPS[0]:
-            return {step: self._read_input()}
-        sheet = self._sheet or self.snapshot(self.record.last_completed_step)
+            return {step: sheet}
         if step == STEPS[-1]:
             participants = materialize(observed_participants(sheet))
             return {PARTICIPANTS: participants, step: link_variants(sheet, participants)}
@@ -165,9 +180,8 @@ class StagedRun:
             self._spark, settings.corrections_path, with_archive=settings.with_archive_corrections
         )
         report_unusable_corrections(corrections, settings.output_dir)
-        corrected = correct_cells(sheet, corrections)
         # The steps before are projections of the input; this join is stored so that it runs once.
-        return materialize(corrected) if settings.snapshot_format == "csv" else corrected
+        return materialize(correct_cells(sheet, corrections))
 
     def _save(self, name: str, rows: DataFrame) -> dict:
         write = write_csv if self._settings.snapshot_format == "csv" else write_table
