@@ -77,9 +77,8 @@ def _bouts(rows: DataFrame) -> DataFrame:
         for part in ("name", "score", "school", "seed")
         for wrestler, order in (("a", "<"), ("b", ">"))
     )
-    return (
-        rows.withColumns(names)
-        .where("w_name <> l_name")
-        .selectExpr(*BOUT_KEY[:4], *per_wrestler, "w_name < l_name AS a_won", "type", "fall_time")
-        .dropna(subset=list(BOUT_KEY))
-    )
+    facts = (*BOUT_KEY[:4], *per_wrestler, "w_name < l_name AS a_won", "type", "fall_time")
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in BOUT_KEY)
+    # As a filter, this test would be pushed below the cleaning and repeat it for every use.
+    bout = f"inline(if({complete} AND name_a <> name_b, array(struct(*)), NULL))"
+    return rows.withColumns(names).selectExpr(*facts).selectExpr(bout)
