@@ -1,6 +1,7 @@
 """Run NumPy code over a text column, a few megabytes of whole texts at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 # Takes texts, none of them null, and gives one column of values for each field of the result.
 Kernel = Callable[[pa.Array], Sequence]
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def per_text(make_kernel: Callable[[], Kernel], result: StructType) -> Column:
@@ -25,17 +26,36 @@ def per_text(make_kernel: Callable[[], Kernel], result: StructType) -> Column:
     """
     fields = list(to_arrow_schema(result))
 
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = make_kernel()
+    def results(kernel: Kernel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in _slices(batch.fill_null("")):
                 columns = zip(kernel(texts), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _memory_handed_back():
+            yield from results(make_kernel(), batches)
+
     return F.arrow_udf(over_texts, result)(F.col("text").cast("string"))
 
 
+@contextmanager
+def _memory_handed_back() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's freed memory, and return it to the system at the end.
+
+    A Python worker outlives its task, and would otherwise keep the peak of each allocator.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))

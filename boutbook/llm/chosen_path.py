@@ -131,18 +131,18 @@ def _branch(
 def _compare_leaves(
     batches: Iterator[pa.RecordBatch], min_agreement: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare all sketches within each leaf; give the groups that the close pairs connect."""
+    """The groups that close sketches connect in each leaf. Every pair still apart is tried."""
     for leaves in _whole_nodes(batches):
         nodes, members = leaves["node"].to_numpy(), leaves["member"].to_numpy()
         tokens = token_matrix(leaves["sketch"])
-        rows, gap, pairs = np.arange(len(nodes)), 0, []
+        rows, gap, first = np.arange(len(nodes)), 0, np.arange(len(nodes))
         while len(rows):
             gap += 1
             rows = rows[rows + gap < len(nodes)]
             rows = rows[nodes[rows] == nodes[rows + gap]]
-            close = rows[(tokens[rows] == tokens[rows + gap]).sum(1, np.uint8) >= min_agreement]
-            pairs.append(np.stack([close, close + gap]))
-        first = first_connected(len(nodes), *np.concatenate(pairs, axis=1))
+            apart = rows[first[rows] != first[rows + gap]]
+            close = apart[(tokens[apart] == tokens[apart + gap]).sum(1, np.uint8) >= min_agreement]
+            first = first_connected(len(nodes), first[close], first[close + gap])[first]
         grouped = np.bincount(first)[first] > 1
         yield pa.record_batch({"anchor": members[first][grouped], "member": members[grouped]})
 
