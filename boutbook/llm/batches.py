@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,13 +17,19 @@ from pyspark.sql.types import StructType
 Kernel = Callable[[pa.Array], Sequence]
 
 SLICE_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def per_text(make_kernel: Callable[[], Kernel], result: StructType) -> Column:
     """A struct computed from each row's ``text``. Each task makes its kernel once.
 
     Only the text goes to Python. A task's memory follows the slice size and its longest text.
+    Spark's default batch holds tens of megabytes of text several times over outside the heap, so a
+    session that has not chosen a batch size is given one of about a slice.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, SLICE_BYTES * 15 // 16)
     fields = list(to_arrow_schema(result))
 
     def results(kernel: Kernel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
