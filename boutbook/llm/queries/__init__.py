@@ -31,7 +31,7 @@ END_ID = 1
 
 
 def held_out() -> Column:
-    """Whether a document is in the third that no model learns from, so that it can judge them."""
+    """Whether a document is in the third that no model learns from, kept for scoring them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
