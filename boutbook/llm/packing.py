@@ -6,7 +6,6 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from boutbook.functions.text import quoted
 from boutbook.llm.batches import bounds_of, per_text, ranges
 from boutbook.llm.rows import text_or_empty
 from boutbook.llm.vocabulary import (
+    SMALL_LETTERS,
     broadcast_definition,
-    drops_white_space,
+    for_small_letters,
     independent_chunks,
     load_tokenizer,
 )
@@ -68,7 +68,7 @@ class _Cutter:
     def __init__(self, definition: str, end_id: int, capacity: int) -> None:
         self._tokenizer = load_tokenizer(definition)
         self._cut = independent_chunks(self._tokenizer)
-        self._joinable = drops_white_space(self._tokenizer)
+        self._faster = for_small_letters(self._tokenizer)
         self._end_id, self._capacity = end_id, capacity
         self._forget()
 
@@ -97,25 +97,27 @@ class _Cutter:
         places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        letters_only = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._joinable
+        plain = pc.equal(pc.utf8_ltrim(words, SMALL_LETTERS), "").to_numpy(zero_copy_only=False)
         new = np.flatnonzero(entries < 0)
-        new = new[np.argsort(letters_only[new], kind="stable")]
+        new = new[np.argsort(plain[new], kind="stable")]
         entries[new] = len(self._known) + np.arange(len(new))
         calls = np.split(new, range(WORDS_PER_CALL, len(new), WORDS_PER_CALL))
-        encoded = (self._encode(words.take(some), letters_only[some].all()) for some in calls)
+        encoded = (self._encode(words.take(some), plain[some].all()) for some in calls)
         self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded))
         self._known = pa.concat_arrays([self._known, words.take(new)])
         return entries
 
-    def _encode(self, words: pa.Array, as_text: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The words' ids, and how many each has. One text is faster, unless it splits further."""
+    def _encode(self, words: pa.Array, plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and how many each has. Plain ones go as one text, if they stay whole."""
         listed = words.to_numpy(zero_copy_only=False).tolist()
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        encoded = encode(" ".join(listed)) if as_text else encode(listed, is_pretokenized=True)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        if as_text := plain and self._faster is not None:
+            found = self._faster.encode(" ".join(listed))
+        else:
+            found = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         if as_text and (len(lengths) > len(words) or not lengths.all()):
-            return self._encode(words, as_text=False)
-        return np.array(encoded.ids, ID_TYPE), lengths
+            return self._encode(words, plain=False)
+        return np.array(found.ids, ID_TYPE), lengths
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:

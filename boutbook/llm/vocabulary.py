@@ -20,6 +20,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 MAX_FILE_BYTES = 64 * 2**20
 # A plain word is made of these letters, perhaps followed by these marks.
 LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+SMALL_LETTERS = "".join(filter(str.islower, LATIN_LETTERS))
 CLOSING_MARKS = ".,;:!?"
 
 
@@ -39,19 +40,30 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether white space only separates words for the tokenizer."""
     apart = _ids(tokenizer, "a", "b", ".", ".")
     return all(_ids(tokenizer, f"{g}a{g}b{g}{g}.{g}.{g}") == apart for g in string.whitespace)
 
 
+def for_small_letters(tokenizer: Tokenizer) -> Tokenizer | None:
+    """A faster tokenizer for spaced words of ``SMALL_LETTERS``, if those need no normalising."""
+    specials = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not _drops_white_space(tokenizer) or not all(s.strip(LATIN_LETTERS + " ") for s in specials):
+        return None
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = tokenizer.pre_tokenizer
+    probe = " ".join([SMALL_LETTERS, *SMALL_LETTERS])
+    return bare if _ids(bare, probe) == _ids(tokenizer, probe) else None
+
+
 def independent_chunks(tokenizer: Tokenizer) -> Callable[[pa.Array], Words]:
     """A way to cut texts into chunks that tokenize alone as they do in place.
 
     The more the tokenizer ignores, the fewer distinct chunks there are to work on: whole texts,
     words as written, or words in lower case and without their closing marks.
     """
-    if not drops_white_space(tokenizer):
+    if not _drops_white_space(tokenizer):
         return lambda texts: Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
     folds = all(
         _ids(tokenizer, letter + mark) == _ids(tokenizer, letter.lower(), mark)
