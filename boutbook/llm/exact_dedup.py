@@ -1,7 +1,9 @@
 """Find documents with equal content through a sharded cuckoo-filter index of live digests.
 
 A text's content is what is left when all ASCII white space is deleted, and is stored as its SHA-256
-digest. Null, empty and blank texts therefore have one content. No text is shuffled to compare it.
+digest. Null, empty and blank texts therefore have one content. A hit in a filter is verified twice:
+against the digests in its bucket, and then against the contents behind that digest. Only the
+contents of copies are shuffled for this, each once for every task that reads it.
 """
 
 import math
@@ -17,12 +19,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from boutbook.llm.cuckoo import CuckooFilter, Entry, Shard
-from boutbook.llm.rows import document_key, keep_marked, text_or_empty
+from boutbook.llm.rows import document_key, join_keys, keep_marked, text_or_empty
 from boutbook.scale.joins import flag_key, having_key, lookup
 from boutbook.schemas import BINARY, LONG, record
 from boutbook.session import shuffle_partitions
 from boutbook.sources.files import Journal
-from boutbook.sources.scratch import materialize, materialize_numbered
+from boutbook.sources.scratch import materialize, materialize_measured, materialize_numbered
 from boutbook.sources.tables import local_table, union_all
 
 ENTRY = record(digest=BINARY, copies=LONG, chars=LONG, doc_id=LONG, text_hash=LONG, row=LONG)
@@ -118,11 +120,18 @@ def _hits(rows: pa.Table) -> pa.Table:
     return pa.table({"digest": pa.array(hits, pa.binary())})
 
 
+def _content() -> Column:
+    return F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D]+", "")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(_content(), 256))
+
+
 def content_digests(docs: DataFrame) -> DataFrame:
     """A stored table with one narrow row per document, in the form that the index takes."""
-    content = F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D]+", "")
     digests = docs.select(
-        F.unhex(F.sha2(content, 256)).alias("digest"),
+        _digest().alias("digest"),
         F.lit(1).cast("long").alias("copies"),
         F.length(text_or_empty()).cast("long").alias("chars"),
         *document_key(),
@@ -130,23 +139,40 @@ def content_digests(docs: DataFrame) -> DataFrame:
     return materialize_numbered(digests, "row")
 
 
-def mark_exact_copies(docs: DataFrame) -> DataFrame:
+def mark_exact_copies(docs: DataFrame, verify: bool = True) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, digest``.
 
     Of equal contents exactly one row is kept: the longest text, then the smallest ``doc_id``, with
     null last. Repeated rows count as copies. Columns other than ``doc_id`` and ``text`` are unread.
+    Different contents under one digest raise an error, unless ``verify`` is off to save a scan.
     """
-    return _marks(docs).drop("text_hash", "same_key")
+    return _marks(docs, verify).drop("text_hash", "same_key")
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, verify: bool = True) -> DataFrame:
     """The rows that :func:`mark_exact_copies` keeps, with all of their columns."""
-    return keep_marked(docs, _marks(docs))
+    return keep_marked(docs, _marks(docs, verify))
+
+
+def _verify_contents(docs: DataFrame, digests: DataFrame, index: DigestIndex) -> None:
+    """Bucket by digest the contents that the index took for copies; a bucket must hold just one."""
+    hits = having_key(digests, index.entries().where("copies > 1"), ["digest"])
+    hits, size = materialize_measured(
+        hits.select("doc_id", "text_hash", "digest").distinct(), rows=F.count("*")
+    )
+    if not size["rows"]:
+        return
+    copies = join_keys(docs.select("doc_id", "text"), hits, size["rows"], "inner")
+    buckets = copies.select("digest", _content()).distinct().groupBy("digest").count()
+    if clash := buckets.where("count > 1").first():
+        raise ValueError(f"different contents have the digest {clash.digest.hex()}")
 
 
-def _marks(docs: DataFrame) -> DataFrame:
+def _marks(docs: DataFrame, verify: bool) -> DataFrame:
     digests = content_digests(docs)
     index = DigestIndex.empty(docs.sparkSession, digests.count()).insert(digests)
+    if verify:
+        _verify_contents(docs, digests, index)
     keepers = index.entries().selectExpr("digest", "struct(doc_id, text_hash, row, copies) keeper")
     return lookup(digests, keepers, ["digest"]).selectExpr(
         "doc_id",

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from boutbook.llm import exact_dedup
 from boutbook.llm.cuckoo import CuckooFilter, Entry, Shard
@@ -74,6 +75,13 @@ def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
     assert marks.where("kept <> (doc_id = keep_id)").count() == 0
 
 
+def test_different_contents_under_one_digest_are_never_taken_for_copies(spark, monkeypatch):
+    # A digest of the first letter alone makes up the collision that SHA-256 doesn't offer.
+    monkeypatch.setattr(exact_dedup, "_digest", lambda: F.expr("unhex(sha2(left(text, 1), 256))"))
+    with pytest.raises(ValueError, match=sha256(b"c").hexdigest()):
+        mark_exact_copies(corpus(spark, ["ab", "a b", "cd", "ce"]))
+
+
 def test_a_saved_index_takes_insertions_and_deletions(spark, tmp_path):
     def digests(*texts):
         return content_digests(corpus(spark, texts))
