@@ -25,9 +25,12 @@ from boutbook.llm.vocabulary import (
     load_tokenizer,
 )
 from boutbook.schemas import BINARY, LONG, record
+from boutbook.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 4096
+# With their ids, this many groups of full-length pieces are half a gigabyte.
+GROUPS_PER_TASK = 16
 # A rough figure, used only to choose the number of groups before anything is tokenized.
 BYTES_PER_TOKEN = 3
 # Token ids are stored end to end as unsigned little-endian 32-bit numbers.
@@ -157,12 +160,16 @@ def pack_pieces(
     The pieces are dealt into ``groups`` by a seeded hash of all their columns, and each group is
     packed on its own, equal lengths in the order of that hash. So the packing depends on the pieces
     and the seed alone. Sequence ids are unique but not consecutive. A group that is far too large,
-    such as one with very many repeats of a row, is packed a part at a time.
+    such as one with very many repeats of a row, is packed a part at a time. Pieces that carry
+    ``ids`` get more tasks than the session's shuffles have, if their groups need them.
     """
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), *map(quoted, pieces.columns))
     # Until they are packed, the two new columns hold each piece's group and its draw.
     dealt = pieces.withColumns({"sequence_id": F.pmod(draw, F.lit(groups)), "offset": draw})
+    tasks = math.ceil(groups / GROUPS_PER_TASK)
+    if "ids" in pieces.columns and tasks > shuffle_partitions(pieces.sparkSession):
+        dealt = dealt.repartition(tasks, "sequence_id")
 
     def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
