@@ -7,8 +7,8 @@ from boutbook.llm import queries
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.sources.scratch import OUTPUT_SETTING
 from boutbook.sources.tables import local_table
-from tests.llm.support import ITEMS, LABELS, corpus, edited, prose, with_clashing_columns
-from tests.support.compare import assert_same_rows, run_sql
+from tests.llm.support import ITEMS, LABELS, documents, edited, prose, with_clashing_columns
+from tests.support.compare import assert_same_rows, run_sql, tuples
 
 
 @pytest.mark.parametrize(
@@ -18,8 +18,8 @@ def test_a_query_equals_its_sql(spark, medium_dir, query):
     assert_same_rows(query(spark, medium_dir), run_sql(medium_dir, equivalent_sql(query)))
 
 
-def write_inputs(spark, folder, texts, labels, items):
-    docs = with_clashing_columns(corpus(spark, texts))
+def write_inputs(spark, folder, rows, labels, items):
+    docs = with_clashing_columns(documents(spark, *rows))
     docs.write.parquet(f"{folder}/documents.parquet")
     local_table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     local_table(spark, items, ITEMS).write.parquet(f"{folder}/benchmark.parquet")
@@ -32,7 +32,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, config
     item = prose(500, 20)
     texts += [texts[0], edited(texts[1], 1, 0), f"{prose(501, 80)} {item}", None]
     labels = [(number, int(number >= 60)) for number in range(78)]
-    docs = write_inputs(spark, tmp_path, texts, labels, [(1, item)])
+    docs = write_inputs(spark, tmp_path, enumerate(texts), labels, [(1, item)])
     configure({OUTPUT_SETTING: f"{tmp_path}/out"})
     packed = corpus_pipeline.run(spark, str(tmp_path))
 
@@ -45,6 +45,19 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, config
     assert {row.doc_id for row in packed.collect()} == left
 
 
+def test_nulls_repeats_and_a_very_long_text_pass_through_all_stages(spark, tmp_path):
+    text, item = prose(1, 80), prose(2, 20)
+    rows = [(1, text), (1, text), (None, text), (None, prose(3, 80)), (2, None), (3, ""), (4, item)]
+    rows.append((5, prose(4, 50_000)))
+    labels = [(None, 1), (1, None), (5, 0), (5, 0)]
+    write_inputs(spark, tmp_path, rows, labels, [(None, item), (7, None), (7, None)])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+
+    totals = tuples(packed.groupBy("doc_id", "doc_tokens").sum("length"))
+    assert [doc_id for doc_id, _, _ in totals] == [1, 2, 5, None]
+    assert all(tokens == placed for _, tokens, placed in totals)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
