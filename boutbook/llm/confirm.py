@@ -2,19 +2,22 @@
 
 A neighbourhood is cut into blocks, and a task compares one or two of them. First every block meets
 block 0, the pivots. Members that link to the pivots' largest class form the core and need not meet
-each other, so a huge group of near copies costs linear time. The others then meet every block.
-Tasks return a spanning forest, never the pairs.
+each other, so a huge group of near copies costs linear time. So do the many pages of one template,
+whose own shingles prove that they can't be linked. The members that remain meet every block. Tasks
+return a spanning forest, never the pairs.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.llm.chosen_path import first_connected
-from boutbook.scale.joins import lookup
+from boutbook.scale.joins import having_key, lookup
 from boutbook.schemas import BOOLEAN, LONG, record
-from boutbook.sources.scratch import materialize_measured
+from boutbook.sources.scratch import materialize, materialize_measured
 
 # A block holds about this many shingles or this many sets, whichever comes first.
 BLOCK_SHINGLES = 1_000_000
@@ -58,12 +61,14 @@ def confirmed_links(
         compare(with_pivots), outside=F.expr("count_if(unsettled AND NOT core)")
     )
     if found["outside"]:
+        rim, inside = blocks_for(~F.col("core")).alias("rim"), blocks_for(F.col("core"))
         rest = compared.where("unsettled")
-        sizes = rest.groupBy("hood").agg(
-            blocks_for(~F.col("core")).alias("rim"), blocks_for(F.col("core")).alias("inside")
-        )
+        # A rim of one block meets the others in linear time as it is.
+        wide = having_key(rest, rest.groupBy("hood").agg(rim).where("rim > 1"), ["hood"])
+        rest = linkable(rest, own_shingles(wide, sets), min_percent)
+        sizes = rest.groupBy("hood").agg(rim, inside.alias("inside")).where("rim > 0")
         block = F.when(F.col("core"), F.col("rim") + _draw("inside")).otherwise(_draw("rim"))
-        dealt = lookup(rest, sizes, ["hood"]).withColumn("block", block)
+        dealt = lookup(rest, sizes, ["hood"], "inner").withColumn("block", block)
         met = dealt.selectExpr("*", "explode(sequence(0L, if(core, rim, rim + inside) - 1)) other")
         with_rim = met.where("other <> block OR rim + inside = 1").selectExpr(
             *own,
@@ -76,6 +81,37 @@ def confirmed_links(
     return compared.where("member <> root").selectExpr("root AS a", "member AS b")
 
 
+def own_shingles(hoods: DataFrame, sets: DataFrame) -> DataFrame:
+    """``hood, member, own``: how many shingles, if any, a member alone has in its hood."""
+    filled = lookup(hoods.select("hood", "member"), sets.hint("merge"), ["member"], "inner")
+    holders = (
+        filled.mapInArrow(_one_row_per_shingle, record(hood=LONG, member=LONG, shingle=LONG))
+        .groupBy("hood", "shingle")
+        .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
+    )
+    return holders.where("holders = 1").groupBy("hood", "member").agg(F.count("*").alias("own"))
+
+
+def _one_row_per_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        sets = [np.frombuffer(shingles, np.int64) for shingles in batch["shingles"].to_pylist()]
+        rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        holders = batch.select(["hood", "member"]).take(rows)
+        yield holders.append_column("shingle", pa.array(np.concatenate(sets)))
+
+
+def linkable(hoods: DataFrame, owned: DataFrame, min_percent: int) -> DataFrame:
+    """The members that their :func:`own_shingles` don't keep from linking within their hood.
+
+    Own shingles are in a pair's union but not in its intersection, and every partner has at least
+    as many as the member with the fewest. That bounds the similarity, so no link is lost.
+    """
+    counted = materialize(lookup(hoods, owned, ["hood", "member"]).fillna(0, ["own"]))
+    fewest = counted.groupBy("hood").agg(F.min("own").alias("fewest"))
+    within_reach = f"100 * (n_shingles - own) >= {min_percent} * (n_shingles + fewest)"
+    return lookup(counted, fewest, ["hood"]).where(within_reach).drop("own", "fewest")
+
+
 def _draw(blocks: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(blocks), "member"), blocks)
 
