@@ -43,12 +43,14 @@ def audit(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
     cells = [f"'{name}', {name}, double(NULL)" for name in TEXT_CELLS]
     cells += [f"'{name}', string(NULL), {name}" for name in NUMBER_CELLS]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"
-    holding = (
+    holding = materialize(
         touched.selectExpr("match_id", stacked)
         .groupBy(*cell, "text", "number")
         .agg(F.count("*").alias("rows_holding"))
     )
-    matched = touched.groupBy("match_id").agg(F.count("*").alias("rows_matched"))
+    # Every row holds some value in each cell, so the counts of any one cell add up to the rows.
+    any_cell = holding.where(F.col("column_name") == TEXT_CELLS[0])
+    matched = any_cell.groupBy("match_id").agg(F.sum("rows_holding").alias("rows_matched"))
 
     facts = lookup(lookup(typed, matched, ["match_id"]), winners, cell)
     facts = lookup(facts, holding, [*cell, "text", "number"])
