@@ -103,13 +103,17 @@ def _one_row_per_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def linkable(hoods: DataFrame, owned: DataFrame, min_percent: int) -> DataFrame:
     """The members that their :func:`own_shingles` don't keep from linking within their hood.
 
-    Own shingles are in a pair's union but not in its intersection, and every partner has at least
-    as many as the member with the fewest. That bounds the similarity, so no link is lost.
+    Own shingles are in a pair's union but not in its intersection. No partner has fewer of them, or
+    a smaller set, than the least in the hood. That bounds the similarity, so no link is lost.
     """
     counted = materialize(lookup(hoods, owned, ["hood", "member"]).fillna(0, ["own"]))
-    fewest = counted.groupBy("hood").agg(F.min("own").alias("fewest"))
-    within_reach = f"100 * (n_shingles - own) >= {min_percent} * (n_shingles + fewest)"
-    return lookup(counted, fewest, ["hood"]).where(within_reach).drop("own", "fewest")
+    least = counted.groupBy("hood").agg(
+        F.min("own").alias("fewest"), F.min("n_shingles").alias("smallest")
+    )
+    most_common = F.col("n_shingles") - F.col("own")
+    least_union = F.expr("greatest(n_shingles + fewest, smallest + own)")
+    within_reach = 100 * most_common >= min_percent * least_union
+    return lookup(counted, least, ["hood"]).where(within_reach).select(*hoods.columns)
 
 
 def _draw(blocks: str) -> Column:

@@ -90,13 +90,16 @@ def test_pages_of_one_template_are_ruled_out_but_for_those_that_can_link(spark):
     pages = [f"{template} {prose(number, 30)}" for number in range(1, 121)]
     # These two share 120 of their 160 shingles, which is exactly the threshold.
     pages += [f"{template} {prose(number, 20)}" for number in (200, 201)]
+    # This near copy leaves the first page no shingle of its own.
+    pages.append(f"{pages[0]} more")
     sets = corpus(spark, pages).select("doc_id", shingle_set(5)).toDF("member", "shingles")
     sets = materialize(sets)
     hoods = sets.selectExpr("0L AS hood", "member", "length(shingles) DIV 8 AS n_shingles")
 
     left = confirm.linkable(hoods, confirm.own_shingles(hoods, sets), 75)
-    assert tuples(left, "member") == [(120,), (121,)]
-    assert tuples(confirm.confirmed_links(hoods, sets, 75, block_sets=4).distinct()) == [(120, 121)]
+    assert tuples(left, "member") == [(0,), (120,), (121,), (122,)]
+    links = confirm.confirmed_links(hoods, sets, 75, block_sets=4)
+    assert tuples(links.distinct()) == [(0, 122), (120, 121)]
 
 
 def test_one_row_of_repeated_and_unnumbered_ones_stays(spark):
