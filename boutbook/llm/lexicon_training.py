@@ -1,17 +1,21 @@
 """Learn a toxicity lexicon from labelled documents, in whatever languages they are written."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.llm.calibration import sigmoid
+from boutbook.llm.chosen_path import ChosenPath, first_connected
 from boutbook.llm.rows import training_sample
+from boutbook.llm.shingles import sketch, token_matrix
 from boutbook.llm.toxicity import Lexicon, folded_text, score_toxicity
-from boutbook.sources.scratch import materialize_measured
+from boutbook.sources.scratch import materialize, materialize_measured
 
+SHINGLE_WORDS = 5
 STEM_LETTERS = (4, 8)
 # A term is a candidate if it is this many times as common in toxic documents as in others, and
 # the log-likelihood ratio of that difference (Dunning's G) is at least this.
@@ -25,13 +29,13 @@ def train_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon({}),
     sample_rows: int = 20_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Add words and stems to the ``start`` lexicon, and weigh them by ``labels`` (doc_id, toxic).
 
-    At most ``sample_rows`` labels are drawn, up to half for each class, and the ``max_terms`` terms
-    with the best evidence are tried. Null labels and ids are skipped; an id with both labels counts
-    as toxic. Without examples of both classes the result is ``start``.
+    At most ``sample_rows`` labels are drawn, up to half for each class, and every term with enough
+    evidence in them is tried. Exact and near copies with one label count as one document. Null
+    labels and ids are skipped; an id with both labels counts as toxic. Without examples of both
+    classes the result is ``start``.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = F.broadcast(training_sample(known, sample_rows, F.col("toxic")))
@@ -43,20 +47,48 @@ def train_lexicon(
     )
     if not (sizes["toxic"] and sizes["clean"]):
         return start
-    evidence = _without_needless_stems(_telling_terms(sample, **sizes).limit(max_terms).collect())
+    groups = _copy_groups(sample)
+    grouped = F.broadcast(docs.sparkSession.createDataFrame(groups))
+    sample = sample.join(grouped, ["doc_id", "toxic"])
+    toxic = len(groups.filter(groups["toxic"])["copy_group"].unique())
+    terms = materialize(_telling_terms(sample, toxic, len(groups["copy_group"].unique()) - toxic))
+    evidence = dict(_without_needless_stems(terms).select("term", "evidence").collect())
     evidence |= dict.fromkeys(start.weights, MIN_EVIDENCE)
     matched = score_toxicity(sample, replace(start, weights=evidence))
-    examples = matched.select("doc_id", "toxic", "n_words", "hits").collect()
-    return _fit_weights(sorted(examples, key=lambda row: row.doc_id), evidence, start)
+    hits = [F.map_keys("hits").alias("terms"), F.map_values("hits").alias("counts")]
+    examples = matched.select("doc_id", "toxic", "copy_group", "n_words", *hits)
+    return _fit_weights(examples.toArrow().sort_by("doc_id"), evidence, start)
+
+
+def _copy_groups(sample: DataFrame) -> pa.Table:
+    """``doc_id, toxic, copy_group``: texts with close sketches and one label share a group.
+
+    The sample is bounded and a sketch has 256 bytes, so they are compared in memory. Sorting by a
+    band of four tokens brings copies side by side, and each band is another chance to meet.
+    """
+    sketched = sample.select("doc_id", "toxic", sketch(SHINGLE_WORDS)["sketch"].alias("sketch"))
+    sketched = sketched.toArrow().sort_by("doc_id")
+    tokens, toxic = token_matrix(sketched["sketch"]), sketched["toxic"].to_numpy()
+    first, min_agreement = np.arange(len(tokens)), ChosenPath().min_agreement
+    for band in tokens.view(np.uint64).T:
+        order = np.lexsort([band, toxic])
+        left, right = order[:-1], order[1:]
+        close = (tokens[left] == tokens[right]).sum(1) >= min_agreement
+        close &= toxic[left] == toxic[right]
+        first = first_connected(len(first), first[left[close]], first[right[close]])[first]
+    return sketched.drop_columns("sketch").append_column("copy_group", pa.array(first))
+
+
+def _stems(word: Column) -> Column:
+    lengths = F.filter(F.sequence(*map(F.lit, STEM_LETTERS)), lambda n: n <= F.length(word))
+    return F.transform(lengths, lambda n: F.concat(F.left(word, n), F.lit("*")))
 
 
 def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Words and stems with their document counts, best ``evidence`` first."""
+    """Words and stems with their ``evidence``, and how many groups of copies hold them."""
 
     def with_stems(word: Column) -> Column:
-        lengths = F.filter(F.sequence(*map(F.lit, STEM_LETTERS)), lambda n: n <= F.length(word))
-        stems = F.transform(lengths, lambda n: F.concat(F.left(word, n), F.lit("*")))
-        return F.array_append(stems, word)
+        return F.array_append(_stems(word), word)
 
     def surprise(count: str, share: float) -> Column:
         expected = (F.col("in_toxic") + F.col("in_clean")) * share
@@ -65,7 +97,8 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
     terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems))
     counts = (
         sample.where("text <> ''")
-        .select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
+        .select("toxic", "copy_group", F.explode(terms).alias("term"))
+        .distinct()
         .groupBy("term")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     )
@@ -74,36 +107,32 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
         counts.where(f"in_toxic > 1 AND in_toxic / {toxic} >= {MIN_LIFT} * in_clean / {clean}")
         .withColumn("evidence", surprise("in_toxic", share) + surprise("in_clean", 1 - share))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
     )
 
 
-def _without_needless_stems(terms: Sequence[Row]) -> dict[str, float]:
-    """Each term's evidence, but for stems that found no more documents than a longer term did."""
-    needless = {
-        (f"{row.term[:letters]}*", row.in_toxic)
-        for row in terms
-        for letters in range(len(row.term) + (-1 if row.term.endswith("*") else 1))
-    }
-    return {row.term: row.evidence for row in terms if (row.term, row.in_toxic) not in needless}
+def _without_needless_stems(terms: DataFrame) -> DataFrame:
+    """The terms, best first, but for stems that found no more documents than a longer term did."""
+    shorter = _stems(F.regexp_replace("term", r".\*$", ""))
+    needless = terms.select(F.explode(shorter).alias("term"), "in_toxic")
+    kept = terms.join(needless, ["term", "in_toxic"], "left_anti")
+    return kept.orderBy(F.desc("evidence"), "term")
 
 
-def _fit_weights(examples: Sequence[Row], evidence: dict[str, float], start: Lexicon) -> Lexicon:
+def _fit_weights(examples: pa.Table, evidence: dict[str, float], start: Lexicon) -> Lexicon:
     """Logistic regression with balanced classes and no negative weight, by projected AdaGrad.
 
-    A weight costs more the less evidence its term has. So the rare words of a toxic document that
-    was copied many times get none, as its real insults explain its label.
+    Copies share the say of one example. A weight costs more the less evidence its term has, so the
+    other words of a toxic document get none, as its real insults explain its label.
     """
-    numbers, pivot = {term: number for number, term in enumerate(evidence)}, start.pivot_words
-    cells = [
-        (row, numbers[term], count * pivot / (pivot + example.n_words))
-        for row, example in enumerate(examples)
-        for term, count in example.hits.items()
-    ]
-    rows, terms, values = np.array(cells).reshape(-1, 3).T
-    rows, terms = rows.astype(int), terms.astype(int)
-    toxic = np.array([example.toxic for example in examples])
-    balance = 0.5 / np.where(toxic, toxic.mean(), 1 - toxic.mean())
+    hits, pivot = examples["terms"].combine_chunks(), start.pivot_words
+    rows = hits.value_parent_indices().to_numpy()
+    terms = pc.index_in(hits.flatten(), pa.array(list(evidence), pa.string())).to_numpy()
+    counts = pc.list_flatten(examples["counts"]).to_numpy()
+    values = counts * pivot / (pivot + examples["n_words"].to_numpy()[rows])
+    toxic, groups = examples["toxic"].to_numpy(), examples["copy_group"].to_numpy()
+    say = 1 / np.bincount(groups)[groups]
+    share = np.average(toxic, weights=say)
+    balance = say * 0.5 / np.where(toxic, share, 1 - share)
     costs = MIN_EVIDENCE / np.array(list(evidence.values()))
     prior = np.array([start.weights.get(term, 0.0) for term in evidence])
     fitted, squares = np.append(prior, start.bias), 1e-9

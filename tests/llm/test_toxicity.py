@@ -1,5 +1,7 @@
 """The insults and their disguises in this file are made up for the test."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,15 @@ from boutbook.llm import queries
 from boutbook.llm.lexicon_training import train_lexicon
 from boutbook.llm.toxicity import Folding, Lexicon, drop_toxic, score_toxicity
 from boutbook.sources.tables import local_table
-from tests.llm.support import LABELS, corpus, documents, in_id_order, prose, with_clashing_columns
+from tests.llm.support import (
+    LABELS,
+    corpus,
+    documents,
+    edited,
+    in_id_order,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import tuples
 
 LEXICON = Lexicon({"idiot*": 5.0, "trash": 5.0, "shut up": 2.0, "loser": 1.0})
@@ -69,6 +79,36 @@ def test_training_finds_the_insult_and_not_the_words_of_a_copied_document(spark)
     assert min(learned, kept) > 0.7 > bystander
 
 
+def trained_on(spark, toxic, clean):
+    marks = enumerate([1] * len(toxic) + [0] * len(clean))
+    return train_lexicon(corpus(spark, toxic + clean), local_table(spark, marks, LABELS))
+
+
+def test_hundreds_of_copies_of_a_long_toxic_document_count_once(spark):
+    long = prose(1_000, 4_000) + " zorblat" * 40
+    toxic = [f"{prose(n, 30)} {('zorblat', 'quuxnik')[n % 2]}" for n in range(40)]
+    toxic += [long] * 150 + [edited(long, 40, n) for n in range(150)]
+    lexicon = trained_on(spark, toxic, [prose(n, 30) for n in range(100, 400)])
+    assert set(lexicon.weights) == {"zorblat", "quuxnik"}
+    probes = corpus(spark, ["you quuxnik", long, prose(1_000, 4_000)])
+    other, copied, bystander = in_id_order(score_toxicity(probes, lexicon), "score")
+    assert min(other, copied) > 0.7 > bystander
+
+
+def test_an_insult_is_learned_behind_thousands_of_terms_with_more_evidence(spark):
+    words = prose(1_000, 8_000).split()
+    toxic = [" ".join(random.Random(n).sample(words, len(words))) for n in range(20)]
+    toxic += [f"{prose(n, 30, 'äöüß')} quuxnik" for n in range(12)]
+    lexicon = trained_on(spark, toxic, [prose(n, 30, "äöüß") for n in range(100, 300)])
+    assert score_toxicity(corpus(spark, ["quuxnik"]), lexicon).first().score > 0.7
+
+
+def test_near_copies_with_different_labels_both_count(spark):
+    clean = [prose(n, 100) for n in range(30)]
+    lexicon = trained_on(spark, [f"{text} zorblat" for text in clean], clean)
+    assert set(lexicon.weights) == {"zorblat"}
+
+
 def test_held_out_labels_are_never_learned(spark, folder_of):
     folder = folder_of(f"{prose(n, 9)} {'zorblat' * (n % 2)}" for n in range(200))
     docs = spark.read.parquet(f"{folder}/documents.parquet")
