@@ -7,13 +7,13 @@ level, while other pairs part exponentially fast. Nodes that are small are compa
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.llm.batches import ranges, scramble
@@ -31,8 +31,8 @@ class ChosenPath:
     """The join's settings.
 
     ``recall`` is the chance of finding a pair that lies exactly on the threshold and is first in a
-    small node at ``depth``. Most pairs get there at depth 3 and are missed far less often. One
-    that a widely shared passage keeps in large nodes for longer is missed somewhat more often.
+    small node at ``depth``. Most pairs get there at depth 3 and are missed far less often. If a
+    widely shared passage keeps nodes large for longer, trees are added for the depth they reach.
     """
 
     min_percent: int = 75
@@ -47,21 +47,32 @@ class ChosenPath:
 
     @property
     def trees(self) -> int:
-        """How many independent trees reach the recall, leaving 1% of the misses to the sketches."""
+        """How many trees reach the recall, leaving 1% of the misses to the sketches.
+
+        All trees draw on one sketch, so they are independent only once the number of tokens that a
+        pair shares is given. The chance that all miss it is averaged over that number.
+        """
         fewest, extra = divmod(100 / self.min_percent, 1)
-        together = 1.0
+        shared = np.arange(max(self.min_agreement, 1), SKETCH_TOKENS + 1)
+        together = np.ones(len(shared))
         for _ in range(self.depth):
-            parted = 1 - together * self.min_percent / 100
+            parted = 1 - together * shared / SKETCH_TOKENS
             together = 1 - parted**fewest * (1 - extra + extra * parted)
-        return math.ceil(math.log(0.99 * (1 - self.recall), 1 - together))
+        trees, missed = 0, np.array(self._agreement_chances())[shared]
+        while not trees or missed.sum() > 0.99 * (1 - self.recall):
+            trees, missed = trees + 1, missed * (1 - together)
+        return trees
 
     @property
     def min_agreement(self) -> int:
         """How many tokens a pair on the threshold shares in all but that 1% of the misses."""
-        same, size = self.min_percent / 100, SKETCH_TOKENS
-        chances = (math.comb(size, n) * same**n * (1 - same) ** (size - n) for n in range(size))
+        chances = self._agreement_chances()
         return sum(below <= 0.01 * (1 - self.recall) for below in accumulate(chances))
 
+    def _agreement_chances(self) -> list[float]:
+        same, size = self.min_percent / 100, SKETCH_TOKENS
+        return [math.comb(size, n) * same**n * (1 - same) ** (size - n) for n in range(size + 1)]
+
 
 def neighbourhoods(sets: DataFrame, size: int, join: ChosenPath) -> DataFrame:
     """Rows ``(hood, member)`` in which, at the join's recall, any similar sets share a ``hood``.
@@ -83,10 +94,28 @@ def _groups(sketches: DataFrame, size: int, join: ChosenPath) -> DataFrame:
     is_leaf = F.col("size") <= join.leaf_size
     is_crowd = ~is_leaf & (2 * F.col("size") > F.col("parent_size"))
     is_open = ~is_leaf & ~is_crowd
+    passes, trees = [], range(join.trees)
+    while trees:
+        grown = _grow(sketches, size, join, trees, is_open)
+        passes += grown
+        trees = range(trees.stop, replace(join, depth=LEVELS_PER_PASS * len(grown)).trees)
+
+    placed = union_all(*passes)
+    leaves = placed.where(is_leaf).select("node", "member", "sketch").repartition("node")
+    compared = leaves.sortWithinPartitions("node", "member").mapInArrow(
+        partial(_compare_leaves, min_agreement=join.min_agreement), record(anchor=LONG, member=LONG)
+    )
+    return compared.union(placed.where(is_crowd).select("anchor", "member"))
+
+
+def _grow(
+    sketches: DataFrame, size: int, join: ChosenPath, trees: range, is_open: Column
+) -> list[DataFrame]:
+    """The members' nodes in the numbered ``trees`` after each pass, until none is open."""
     frontier = sketches.withColumns({"node": F.lit(join.seed), "size": F.lit(size).cast("long")})
     passes, child = [], record(node=LONG, member=LONG, parent_size=LONG)
     while True:
-        branch = partial(_branch, join=join, trees=1 if passes else join.trees)
+        branch = partial(_branch, join=join, trees=range(1) if passes else trees)
         children = frontier.select("member", "sketch", "node", "size").mapInArrow(branch, child)
         nodes = children.groupBy("node").agg(F.expr("count(*) size"), F.expr("min(member) anchor"))
         # Most members are alone in their node, and are dropped before they are given a sketch.
@@ -97,27 +126,20 @@ def _groups(sketches: DataFrame, size: int, join: ChosenPath) -> DataFrame:
         )
         passes.append(placed)
         if not found["open"]:
-            break
+            return passes
         frontier = placed.where(is_open)
         sketches = frontier.select("member", "sketch").distinct()
 
-    placed = union_all(*passes)
-    leaves = placed.where(is_leaf).select("node", "member", "sketch").repartition("node")
-    compared = leaves.sortWithinPartitions("node", "member").mapInArrow(
-        partial(_compare_leaves, min_agreement=join.min_agreement), record(anchor=LONG, member=LONG)
-    )
-    return compared.union(placed.where(is_crowd).select("anchor", "member"))
-
 
 def _branch(
-    batches: Iterator[pa.RecordBatch], join: ChosenPath, trees: int
+    batches: Iterator[pa.RecordBatch], join: ChosenPath, trees: range
 ) -> Iterator[pa.RecordBatch]:
     """Take members down several levels. A node's choices follow from the hash of its path."""
     fewest, extra = divmod(100 / join.min_percent, 1)
     for batch in batches:
         tokens = token_matrix(batch["sketch"])
-        rows, tree = np.divmod(np.arange(len(batch) * trees), trees)
-        nodes = scramble(batch["node"].to_numpy())[rows] + tree.astype(np.uint64)
+        rows, tree = np.divmod(np.arange(len(batch) * len(trees)), len(trees))
+        nodes = scramble(batch["node"].to_numpy())[rows] + (trees.start + tree).astype(np.uint64)
         for _ in range(LEVELS_PER_PASS):
             draws = scramble(nodes)
             branches = int(fewest) + (draws < extra * 2.0**64)
