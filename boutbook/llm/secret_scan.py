@@ -1,7 +1,8 @@
 """Find credentials in texts, with Spark's own functions alone.
 
-Fixed rules catch the known forms. Any other long token is scored by two character Markov chains,
-one of random strings and one of ordinary identifiers, and is a secret if the first is far likelier.
+Fixed rules catch the known forms. Any other token of 12 characters or more, as long as the shortest
+value that the rules take, is scored by two character Markov chains, one of random strings and one
+of ordinary identifiers, and is a secret if the first is far likelier.
 """
 
 import math
@@ -24,7 +25,7 @@ ASSIGNMENT = (
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_KEY = "[0-9a-f]{16,}"
 MIN_ASSIGNED_CHARS = 12
-TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+TOKEN = f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_ASSIGNED_CHARS},}}+={{0,2}}"
 UUID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$"
 
 # A chain's states are these characters, numbered from 1, and 0 for the start and anything else.
