@@ -5,26 +5,28 @@ lower-cased. The patterns are each item's windows of consecutive words; an item
 a window, but has a word, is one pattern.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boutbook.llm.batches import Words, per_text, ranges, split_words
 from boutbook.llm.rows import free_name, text_or_empty, with_fields
 from boutbook.llm.wu_manber import compile_patterns, find_all
-from boutbook.schemas import LONG, TEXT, record
-from boutbook.sources.scratch import materialize
-from boutbook.sources.tables import union_all
+from boutbook.schemas import BINARY, LONG, TEXT, record
+from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.tables import local_table, union_all
 
 FOUND = record(n_words=LONG, hit_words=T.ArrayType(LONG), item_ids=T.ArrayType(TEXT))
 PART_CHARS = 8_000_000
+BLOCK_ITEMS = 2**16
 # Maps each byte of UTF-8 to itself in lower case, or to a space if it separates words.
 WORD_BYTES = np.frombuffer(
     bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower(),
@@ -46,11 +48,12 @@ def find_contamination(
     has hits and they are at least ``min_percent`` of its words. A null text has no words. An item
     without an id still hits words, but isn't listed. Other columns and repeated rows pass through.
 
-    The benchmark (``item_id, text``) is broadcast in parts that end at ``part_chars`` characters.
-    One part needs no shuffle. Each further part costs a scan, and their hits are joined in.
+    The benchmark (``item_id, text``) is cut into parts of ``part_chars`` characters, plus the rest
+    of the last item. A task compiles each part, and its finished tables are broadcast. With one
+    part no document is shuffled. Each further part costs a scan, and their hits are joined in.
     """
     spark, parts = docs.sparkSession, _parts(benchmark, part_chars)
-    found = with_fields(docs, _search(spark, next(parts, []), window), FOUND.names)
+    found = with_fields(docs, _search(spark, next(parts), window), FOUND.names)
     if later := [_stored_hits(docs, _search(spark, part, window)) for part in parts]:
         found = _with_later_hits(found, union_all(*later))
     hits = F.size("hit_words").cast("long")
@@ -65,22 +68,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     return judged.where("NOT contaminated").select("document.*")
 
 
-def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[list[Row]]:
+def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[DataFrame]:
+    """The items, laid end to end, by the stretch in which they start. There is always a part."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    part, size = [], 0
-    for item in items.where("text <> ''").toLocalIterator():
-        part.append(item)
-        size += len(item.text) + len(item.item_id or "")
-        if size >= part_chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
-def _search(spark: SparkSession, items: Sequence[Row], window: int) -> Column:
-    # A plain broadcast would pickle the class by name, which executors may not have.
-    search = spark.sparkContext.broadcast(cloudpickle.dumps(_WindowSearch(items, window)))
+    items = items.where("text <> ''").withColumn("row", F.monotonically_increasing_id())
+    chars = F.length("text") + F.coalesce(F.length("item_id"), F.lit(0))
+    items, total = materialize_measured(items, chars=F.sum(chars))
+    if (total["chars"] or 0) <= part_chars:
+        yield items
+        return
+    items = items.withColumn("block", F.expr(f"row DIV {BLOCK_ITEMS}"))
+    blocks, sizes = zip(*sorted(items.groupBy("block").agg(F.sum(chars)).collect()))
+    starts = zip(blocks, accumulate(sizes, initial=0))
+    starts = local_table(items.sparkSession, starts, record(block=LONG, start=LONG))
+    start = F.col("start") + F.sum(chars).over(Window.partitionBy("block").orderBy("row")) - chars
+    placed = items.join(F.broadcast(starts), "block")
+    placed = materialize(placed.withColumn("part", F.floor(start / part_chars)))
+    for (part,) in sorted(placed.select("part").distinct().collect()):
+        yield placed.where(F.col("part") == part)
+
+
+def _search(spark: SparkSession, items: DataFrame, window: int) -> Column:
+    def compile_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            compiled = _WindowSearch(*batch["items"].flatten().flatten(), window)
+            # A plain pickle would give the class by name, which executors may not have.
+            yield pa.record_batch({"tables": [cloudpickle.dumps(compiled)]})
+
+    together = items.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    [(tables,)] = together.mapInArrow(compile_part, record(tables=BINARY)).collect()
+    search = spark.sparkContext.broadcast(tables)
     return per_text(lambda: cloudpickle.loads(search.value), FOUND)
 
 
@@ -117,9 +134,8 @@ def _words(texts: pa.Array) -> Words:
 class _WindowSearch:
     """Some items' distinct windows as search tables, one for each length, and who holds them."""
 
-    def __init__(self, items: Sequence[Row], window: int) -> None:
-        self._vocabulary, codes, bounds = _words(pa.array([row.text for row in items], pa.string()))
-        ids = pa.array([row.item_id for row in items], pa.string())
+    def __init__(self, ids: pa.Array, texts: pa.Array, window: int) -> None:
+        self._vocabulary, codes, bounds = _words(texts)
         self._item_ids = ids.drop_null().unique().sort()
         numbers = pc.index_in(ids, self._item_ids).fill_null(-1).to_numpy()
         sizes = np.diff(bounds)
