@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of a session and a folder.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet`` (doc_id, toxic) and
-``benchmark.parquet`` (item_id, text). Results carry digests in place of long values.
+The folder holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet`` (doc_id, quality,
+toxic) and ``benchmark.parquet`` (item_id, text). Results carry digests in place of long values.
 """
 
 from collections.abc import Sequence
@@ -12,22 +12,34 @@ from pyspark.sql import functions as F
 from boutbook.llm import pii, secret_scan
 from boutbook.llm.decontamination import find_contamination
 from boutbook.llm.exact_dedup import mark_exact_copies
+from boutbook.llm.filter_audit import audit_filter_orders
 from boutbook.llm.language import identify_language, train_language_model
 from boutbook.llm.lexicon_training import train_lexicon
+from boutbook.llm.line_dedup import remove_repeated_lines
 from boutbook.llm.near_dedup import mark_near_copies
 from boutbook.llm.packing import SEQUENCE_LENGTH, cut_pieces, groups_for, pack_pieces
 from boutbook.llm.pii_examples import labelled_sentences
 from boutbook.llm.rows import text_or_empty
 from boutbook.llm.sharding import assign_shards, shard_names, write_shards
 from boutbook.llm.spans import sort_by
+from boutbook.llm.text_facts import text_facts
 from boutbook.llm.token_counts import count_tokens
 from boutbook.llm.toxicity import Lexicon, score_toxicity
 from boutbook.queries.inputs import Inputs
+from boutbook.scale.joins import lookup
 from boutbook.sources.scratch import new_folder
 
 SHARDS = 256
 TOXIC_SCORE = 0.7
 END_ID = 1
+# When a text fails each quality filter: it is short, repetitive, shouting, marked up or a copy.
+QUALITY_FAILURES = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_code_points",
+    "D": "has_markup",
+    "E": "is_copy",
+}
 
 
 def held_out() -> Column:
@@ -125,6 +137,27 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", _n_bytes(), "n_tokens", over_limit)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each quality filter removes at each step of all 120 orders of the five.
+
+    A document is good or toxic if any of its labels says so; one without an id has no label.
+    """
+    labels = Inputs(spark, data_dir).table("labels").where("doc_id IS NOT NULL").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    return audit_filter_orders(
+        lookup(text_facts(_documents(spark, data_dir), ["lang"]), labels, ["doc_id"]),
+        {name: F.expr(fails) for name, fails in QUALITY_FAILURES.items()},
+        part=F.col("lang"),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses as repeated in five or more, and a digest of the rest."""
+    cleaned = remove_repeated_lines(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("documents")
 

@@ -1,5 +1,7 @@
 """The corpus queries against their SQL, and the pipeline from end to end."""
 
+from importlib.resources import files
+
 import pytest
 
 import corpus_pipeline
@@ -11,10 +13,9 @@ from tests.llm.support import ITEMS, LABELS, documents, edited, prose, with_clas
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
 
-@pytest.mark.parametrize(
-    "query", [queries.exact_duplicates, queries.near_duplicates, queries.contamination]
-)
-def test_a_query_equals_its_sql(spark, medium_dir, query):
+@pytest.mark.parametrize("name", sorted(sql.stem for sql in files(queries).glob("*.sql")))
+def test_a_query_equals_its_sql(spark, medium_dir, name):
+    query = getattr(queries, name)
     assert_same_rows(query(spark, medium_dir), run_sql(medium_dir, equivalent_sql(query)))
 
 
