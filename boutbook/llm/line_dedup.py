@@ -77,7 +77,8 @@ def remove_lines(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> Data
     documents that change, so a very large corpus is best cleaned a batch at a time.
     """
     going = lookup(lines, repeated, HASH, "inner").where("NOT doc_id <=> keeper")
-    losses = materialize(going.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("of")))
+    numbers = F.collect_set("line").alias("lines")
+    losses = materialize(going.groupBy("doc_id", "text_hash").agg(numbers))
     bits, loss, split = (free_name(docs, name) for name in ("_bits", "_loss", "_lines"))
 
     doc_id, text_hash = document_key()
@@ -92,7 +93,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame, repeated: DataFrame) -> Data
     # A hash join streams the texts past the line numbers; a merge join would sort and spill them.
     losses = losses.select(F.struct("*").alias(loss)).hint("shuffle_hash")
     changed = tested.where(may_change).join(losses, same, "left").withColumn(split, _lines())
-    dropped = F.coalesce(F.col(loss)["of"], F.array())
+    dropped = F.coalesce(F.col(loss)["lines"], F.array())
     staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
     text = F.array_join(F.transform(staying, lambda line: F.get(split, line)), "\n")
     changed = _with_results(changed, text, F.size(split), F.size(dropped)).drop(loss, split)

@@ -154,8 +154,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as repeated in five or more, and a digest of the rest."""
-    cleaned = remove_repeated_lines(_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    kept = remove_repeated_lines(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
