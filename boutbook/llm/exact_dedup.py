@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from boutbook.llm.cuckoo import CuckooFilter, Entry, Shard
-from boutbook.llm.rows import document_key, join_keys, keep_marked, text_or_empty
+from boutbook.llm.rows import document_key, text_or_empty
+from boutbook.llm.stored_rows import StoredRows
 from boutbook.scale.joins import flag_key, having_key, lookup
 from boutbook.schemas import BINARY, LONG, record
 from boutbook.session import shuffle_partitions
 from boutbook.sources.files import Journal
-from boutbook.sources.scratch import materialize, materialize_measured, materialize_numbered
+from boutbook.sources.scratch import materialize, materialize_numbered
 from boutbook.sources.tables import local_table, union_all
 
 ENTRY = record(digest=BINARY, copies=LONG, chars=LONG, doc_id=LONG, text_hash=LONG, row=LONG)
@@ -130,11 +131,13 @@ def _digest() -> Column:
 
 def content_digests(docs: DataFrame) -> DataFrame:
     """A stored table with one narrow row per document, in the form that the index takes."""
-    digests = docs.select(
+    stored = StoredRows.of(docs.select("doc_id", "text"))
+    digests = stored.rows.select(
         _digest().alias("digest"),
         F.lit(1).cast("long").alias("copies"),
         F.length(text_or_empty()).cast("long").alias("chars"),
         *document_key(),
+        stored.place,
     )
     return materialize_numbered(digests, "row")
 
@@ -143,34 +146,31 @@ def mark_exact_copies(docs: DataFrame, verify: bool = True) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, digest``.
 
     Of equal contents exactly one row is kept: the longest text, then the smallest ``doc_id``, with
-    null last. Repeated rows count as copies. Columns other than ``doc_id`` and ``text`` are unread.
+    null last. Repeated rows count as copies, a null text is empty, and any text counts whole. An
+    empty table gives no row. Columns other than ``doc_id`` and ``text`` are unread.
     Different contents under one digest raise an error, unless ``verify`` is off to save a scan.
     """
-    return _marks(docs, verify).drop("text_hash", "same_key")
+    return _marks(StoredRows.of(docs.select("doc_id", "text")), verify).drop("place")
 
 
 def drop_exact_copies(docs: DataFrame, verify: bool = True) -> DataFrame:
     """The rows that :func:`mark_exact_copies` keeps, with all of their columns."""
-    return keep_marked(docs, _marks(docs, verify))
+    stored = StoredRows.of(docs)
+    return stored.without(_marks(stored, verify).where("NOT kept"))
 
 
-def _verify_contents(docs: DataFrame, digests: DataFrame, index: DigestIndex) -> None:
+def _verify_contents(docs: StoredRows, digests: DataFrame, index: DigestIndex) -> None:
     """Bucket by digest the contents that the index took for copies; a bucket must hold just one."""
     hits = having_key(digests, index.entries().where("copies > 1"), ["digest"])
-    hits, size = materialize_measured(
-        hits.select("doc_id", "text_hash", "digest").distinct(), rows=F.count("*")
-    )
-    if not size["rows"]:
-        return
-    copies = join_keys(docs.select("doc_id", "text"), hits, size["rows"], "inner")
+    copies = docs.texts_of(hits, "digest")
     buckets = copies.select("digest", _content()).distinct().groupBy("digest").count()
     if clash := buckets.where("count > 1").first():
         raise ValueError(f"different contents have the digest {clash.digest.hex()}")
 
 
-def _marks(docs: DataFrame, verify: bool) -> DataFrame:
-    digests = content_digests(docs)
-    index = DigestIndex.empty(docs.sparkSession, digests.count()).insert(digests)
+def _marks(docs: StoredRows, verify: bool) -> DataFrame:
+    digests = content_digests(docs.rows)
+    index = DigestIndex.empty(digests.sparkSession, digests.count()).insert(digests)
     if verify:
         _verify_contents(docs, digests, index)
     keepers = index.entries().selectExpr("digest", "struct(doc_id, text_hash, row, copies) keeper")
@@ -180,6 +180,5 @@ def _marks(docs: DataFrame, verify: bool) -> DataFrame:
         "keeper.copies AS group_size",
         "row = keeper.row AS kept",
         "digest",
-        "text_hash",
-        "doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash AS same_key",
+        "place",
     )

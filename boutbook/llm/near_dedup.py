@@ -2,6 +2,7 @@
 
 Documents with equal sets are first reduced to one. Chosen-path trees over MinHash sketches propose
 neighbourhoods, links in those are confirmed on full sets, and the links' components are the groups.
+No text is shuffled, and of the sets only those of candidates.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from boutbook.llm.chosen_path import ChosenPath, neighbourhoods
 from boutbook.llm.confirm import BLOCK_SETS, confirmed_links
-from boutbook.llm.rows import document_key, join_keys, keep_marked
+from boutbook.llm.rows import document_key
 from boutbook.llm.shingles import shingle_set, sketch
+from boutbook.llm.stored_rows import StoredRows
 from boutbook.scale.graph import with_component
 from boutbook.scale.joins import lookup
 from boutbook.sources.scratch import materialize, materialize_measured, materialize_numbered
@@ -23,32 +25,34 @@ def mark_near_copies(
 
     ``component_id`` is the smallest ``doc_id`` that links reach, with null last, and exactly one
     row of a component is kept. A text that is null or has no words is linked with nothing. Other
-    repeated rows are copies; rows that share only an id are not. No other column is read.
+    repeated rows are copies; rows that share only an id are not. Any text counts whole, an empty
+    table gives no row, and no other column is read.
     """
-    return _marks(docs, words, join, block_sets).drop("text_hash", "same_key")
+    stored = StoredRows.of(docs.select("doc_id", "text"))
+    return _marks(stored, words, join, block_sets).drop("place")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, join: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows that :func:`mark_near_copies` keeps, with all of their columns."""
-    return keep_marked(docs, _marks(docs, words, join, BLOCK_SETS))
+    stored = StoredRows.of(docs)
+    return stored.without(_marks(stored, words, join, BLOCK_SETS).where("NOT kept"))
 
 
-def _marks(docs: DataFrame, words: int, join: ChosenPath, block_sets: int) -> DataFrame:
-    docs = docs.select("doc_id", "text")
-    sketched = docs.select(*document_key(), sketch(words).alias("set"))
-    sketched = materialize_numbered(sketched.select("doc_id", "text_hash", "set.*"), "row")
-    sketched = sketched.selectExpr("*", "struct(doc_id IS NULL, doc_id, text_hash, row) AS own")
+def _marks(docs: StoredRows, words: int, join: ChosenPath, block_sets: int) -> DataFrame:
+    sketched = docs.rows.select(*document_key(), docs.place, sketch(words).alias("set"))
+    sketched = materialize_numbered(sketched.select("doc_id", "text_hash", "place", "set.*"), "row")
+    own = F.expr("struct(doc_id IS NULL, doc_id, text_hash, row, place)")
+    sketched = sketched.withColumn("own", own)
     distinct = sketched.where("n_shingles > 0").groupBy("set_key", "n_shingles", "sketch")
     sets, size = materialize_measured(
         distinct.agg(F.min("own").alias("own")).withColumn("member", F.col("own.row")),
         rows=F.count("*"),
     )
     hoods = lookup(neighbourhoods(sets, size["rows"], join), sets.drop("sketch"), ["member"])
-    hoods, size = materialize_measured(hoods, rows=F.count("*"))
+    hoods = materialize(hoods)
 
     # Only candidates are shingled again, so the full sets of the corpus are never stored or moved.
-    wanted = hoods.select("own.doc_id", "own.text_hash", "member").distinct()
-    full = join_keys(docs, wanted, size["rows"], "inner").select("member", "text").distinct()
+    full = docs.texts_of(hoods.select("own.place", "member").distinct(), "member")
     full = materialize(full.select("member", shingle_set(words).alias("shingles")))
     links = confirmed_links(hoods.drop("own", "set_key"), full, join.min_percent, block_sets)
 
@@ -61,6 +65,5 @@ def _marks(docs: DataFrame, words: int, join: ChosenPath, block_sets: int) -> Da
         "n_shingles",
         "keeper.doc_id AS component_id",
         "row = keeper.row AS kept",
-        "text_hash",
-        "doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash AS same_key",
+        "place",
     )

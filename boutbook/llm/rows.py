@@ -5,13 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.sources.scratch import materialize_measured
-
-# Up to this many document keys, of 16 bytes each, are sent to the texts. More are shuffled.
-BROADCAST_KEYS_SETTING = "spark.boutbook.broadcastDocumentKeys"
-DEFAULT_BROADCAST_KEYS = 1_000_000
-MAX_CLASSES = 1_000
-
 
 def free_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that the rows don't have in any case of letters."""
@@ -35,47 +28,23 @@ def text_or_empty() -> Column:
 
 def document_key() -> list[Column]:
     """``doc_id`` and ``text_hash``, which tell documents apart even if ids repeat or are null."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), _text_hash().alias("text_hash")]
-
-
-def _text_hash() -> Column:
-    return F.xxhash64(text_or_empty())
-
-
-def join_keys(docs: DataFrame, keys: DataFrame, size: int, how: str) -> DataFrame:
-    """Join documents to a table of at most ``size`` rows on their :func:`document_key`."""
-    bound = int(docs.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    doc_id, text_hash = free_name(docs, "_doc_id"), free_name(docs, "_text_hash")
-    keys = keys.withColumnsRenamed({"doc_id": doc_id, "text_hash": text_hash})
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (_text_hash() == F.col(text_hash))
-    # A hash join streams the texts past the keys; a merge join would sort and spill them.
-    joined = docs.join(keys.hint("broadcast" if size <= bound else "shuffle_hash"), same, how)
-    return joined.drop(doc_id, text_hash)
-
+    text_hash = F.xxhash64(text_or_empty())
+    return [F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")]
 
-def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The documents that a deduplication keeps, with all of their columns.
 
-    ``marks`` has each row's key, ``kept``, and ``same_key``: whether the row that stays has this
-    key too. Only the keys of rows that go are joined to the texts.
-    """
-    leaving = marks.where("NOT kept").select("doc_id", "text_hash", "same_key").distinct()
-    leaving, size = materialize_measured(leaving, all=F.count("*"), repeated=F.count_if("same_key"))
-    kept = join_keys(docs, leaving.drop("same_key"), size["all"], "left_anti")
-    if not size["repeated"]:
-        return kept
-    repeated = leaving.where("same_key").drop("same_key")
-    key = free_name(docs, "_key")
-    repeats = join_keys(docs, repeated, size["repeated"], "left_semi").withColumn(key, _text_hash())
-    return kept.union(repeats.dropDuplicates(["doc_id", key]).drop(key))
+def pick(options: Column | Sequence[str], *salt: Column | str) -> Column:
+    """One of the options, by a hash of the row's ``id`` and the ``salt``."""
+    if not isinstance(options, Column):
+        options = F.split(F.lit("\0".join(options)), "\0")
+    return options[F.pmod(F.xxhash64("id", *map(F.lit, salt)), F.size(options))]
 
 
 def training_sample(rows: DataFrame, bound: int, label: Column | None = None) -> DataFrame:
     """At most ``bound`` rows, drawn by a hash of ``doc_id``; each label gets an equal share."""
     label = F.lit("") if label is None else label.cast("string")
-    sizes = rows.where(label.isNotNull()).groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the rows have more than {MAX_CLASSES} different labels")
+    sizes = rows.where(label.isNotNull()).groupBy(label).count().limit(bound + 1).collect()
+    if len(sizes) > bound:
+        raise ValueError(f"a sample of {bound} rows is too small to hold every label")
     if not sizes:
         return rows.limit(0)
     shares = {name: bound / len(sizes) / size for name, size in sizes}

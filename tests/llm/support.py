@@ -16,7 +16,7 @@ LABELS = record(doc_id=LONG, toxic=INT)
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own columns, inside and out.
 CLASHING = (
-    *("_result", "_doc_id", "_text_hash", "_key", "_slot", "_later", "text_hash", "row", "digest"),
+    *("_result", "_goes", "_metadata", "place", "_slot", "_found", "text_hash", "row", "digest"),
     *("member", "set", "one", "content", "document", "toxic", "count", "Kept", "a.b", "start"),
     *("spans", "score", "shard", "slot", "n_words", "n_tokens", "contaminated", "length", "offset"),
 )

@@ -1,3 +1,5 @@
+import re
+from collections import defaultdict
 from hashlib import sha256
 
 import pyarrow as pa
@@ -6,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from boutbook.llm import exact_dedup
+from boutbook.llm import exact_dedup, stored_rows
 from boutbook.llm.cuckoo import CuckooFilter, Entry, Shard
 from boutbook.llm.exact_dedup import (
     DigestIndex,
@@ -14,8 +16,14 @@ from boutbook.llm.exact_dedup import (
     drop_exact_copies,
     mark_exact_copies,
 )
-from boutbook.llm.rows import BROADCAST_KEYS_SETTING
-from tests.llm.support import CLASHING, corpus, documents, in_id_order, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    corpus,
+    documents,
+    in_id_order,
+    shuffled_texts,
+    with_clashing_columns,
+)
 from tests.support.compare import tuples
 
 
@@ -66,6 +74,19 @@ def test_a_task_passes_on_one_row_for_any_number_of_copies():
     assert combined["copies"].to_pylist() == [1_000]
 
 
+def test_the_marks_equal_brute_force(spark):
+    texts = [None, "", *shuffled_texts(["a", "B", "é", " ", "\n", "\x0b", "\xa0"], 3_000, 7)]
+    groups = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id))
+    expected = [
+        (row[1], min(rows)[1], len(rows), row == min(rows), sha256(content.encode()).digest())
+        for content, rows in groups.items()
+        for row in rows
+    ]
+    assert tuples(mark_exact_copies(corpus(spark, texts))) == sorted(expected)
+
+
 def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
     long = "x" * 10**6
     texts = ["ab", "a b", "a\x0bb", "a\xa0b", "AB", None, "", " \r\n", long + "1", long + "2"]
@@ -94,9 +115,9 @@ def test_a_saved_index_takes_insertions_and_deletions(spark, tmp_path):
     assert tuples(index.entries().groupBy("copies").count()) == [(1, 501), (2, 1)]
 
 
-@pytest.mark.parametrize("broadcast_keys", ["0", "1000"])
-def test_one_row_of_repeated_and_unnumbered_ones_stays(spark, configure, broadcast_keys):
-    configure({BROADCAST_KEYS_SETTING: broadcast_keys})
+@pytest.mark.parametrize("tasks_read_marks", [True, False])
+def test_one_row_of_repeated_and_unnumbered_ones_stays(spark, monkeypatch, tasks_read_marks):
+    monkeypatch.setattr(stored_rows, "arrow_reaches", lambda folder: tasks_read_marks)
     rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "c"), (None, "c")]
     kept = drop_exact_copies(with_clashing_columns(documents(spark, *rows, (3, None), (4, ""))))
     assert tuples(kept) == [(*row, *CLASHING) for row in [(1, "a"), (1, "b"), (3, None), rows[-1]]]
