@@ -1,31 +1,34 @@
 """Confirm similarity on full sets within neighbourhoods of any size, in tiles of bounded size.
 
 A neighbourhood is cut into blocks, and a task compares one or two of them. First every block meets
-block 0, the pivots. Members that link to the pivots' largest class form the core and need not meet
-each other, so a huge group of near copies costs linear time. So do the many pages of one template,
-whose own shingles prove that they can't be linked. The members that remain meet every block. Tasks
-return a spanning forest, never the pairs.
+block 0, the pivots. Members that link to the same class of pivots are a family and need not meet
+each other. The rest, the rim, draws new pivots for as long as that thins it out. Exact bounds then
+rule out what they can between the families and within the rim, and only what they leave is
+compared. So any number of large families, and the many pages of one template, cost linear time.
+Tasks return a spanning forest, never the pairs.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.llm.chosen_path import first_connected
+from boutbook.llm.link_bounds import SIDE_PAIR, linkable, linkable_with_families, own_shingles
+from boutbook.llm.tiles import COMPARED, compare_tile
+from boutbook.scale.graph import with_component
 from boutbook.scale.joins import having_key, lookup
-from boutbook.schemas import BOOLEAN, LONG, record
 from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.tables import union_all
 
 # A block holds about this many shingles or this many sets, whichever comes first.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 500
-SHINGLES_PER_PRODUCT = 4096
-COMPARED = record(
-    hood=LONG, member=LONG, n_shingles=LONG, root=LONG, core=BOOLEAN, unsettled=BOOLEAN
-)
+# New pivots are drawn only if at most this share of a hood's members was left in its rim.
+RIM_SHARE = 0.75
+# The side of the members that belong to no family. A family's side is its name.
+RIM = -1
+MEMBER = ("hood", "member", "n_shingles")
 
 
 def confirmed_links(
@@ -35,118 +38,130 @@ def confirmed_links(
 
     ``hoods`` has ``hood, member, n_shingles``, and ``sets`` each ``member``'s ``shingles``.
     """
-    load = F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // block_sets))
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / BLOCK_SHINGLES)
-
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return _spanning_forest(tile, min_percent)
-
-    def compare(tiled: DataFrame) -> DataFrame:
-        filled = lookup(tiled, sets.hint("merge"), ["member"], "inner")
-        return filled.groupBy("hood", "low", "high").applyInArrow(compare_tile, COMPARED)
-
-    own = ("hood", "member", "n_shingles")
-    sizes = hoods.groupBy("hood").agg(blocks_for(F.lit(True)).alias("blocks"))
-    dealt = lookup(hoods, sizes, ["hood"]).withColumn("block", _draw("blocks"))
-    with_pivots = dealt.selectExpr(
-        *own,
-        "block = 0 AS is_pivot",
-        "block > 0 AND blocks > 2 AS unsettled",
-        "0L AS low",
-        "explode(if(block = 0, sequence(1L, greatest(blocks - 1, 1L)), array(block))) AS high",
+    tiling = _Tiling(sets, min_percent, block_sets)
+    met, all_settled = tiling.meet_pivots(hoods)
+    if all_settled:
+        return _links(met)
+
+    side = F.coalesce("family", F.lit(RIM))
+    sides = met.where("unsettled").groupBy(*MEMBER).agg(
+        F.max("draw").alias("draw"), F.max(side).alias("side"), F.max("fringe").alias("fringe")
     )
-    compared, found = materialize_measured(
-        compare(with_pivots), outside=F.expr("count_if(unsettled AND NOT core)")
+    mixed = met.where("unsettled").groupBy("hood").agg(F.min(side), F.max(side))
+    mixed = mixed.toDF("hood", "lowest", "highest").where(f"lowest < highest OR lowest = {RIM}")
+    sides, found = materialize_measured(
+        having_key(sides, mixed, ["hood"]),
+        rim=F.count_if(F.col("side") == RIM),
+        in_families=F.count("fringe"),
     )
-    if found["outside"]:
-        rim, inside = blocks_for(~F.col("core")).alias("rim"), blocks_for(F.col("core"))
-        rest = compared.where("unsettled")
-        # A rim of one block meets the others in linear time as it is.
-        wide = having_key(rest, rest.groupBy("hood").agg(rim).where("rim > 1"), ["hood"])
-        rest = linkable(rest, own_shingles(wide, sets), min_percent)
-        sizes = rest.groupBy("hood").agg(rim, inside.alias("inside")).where("rim > 0")
-        block = F.when(F.col("core"), F.col("rim") + _draw("inside")).otherwise(_draw("rim"))
-        dealt = lookup(rest, sizes, ["hood"], "inner").withColumn("block", block)
-        met = dealt.selectExpr("*", "explode(sequence(0L, if(core, rim, rim + inside) - 1)) other")
-        with_rim = met.where("other <> block OR rim + inside = 1").selectExpr(
-            *own,
-            "false AS is_pivot",
-            "false AS unsettled",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
-        )
-        compared = compared.union(compare(with_rim))
+    tiles = []
+    if found["rim"]:
+        tiles.append(tiling.within_rims(sides.where(F.col("side") == RIM).select(*MEMBER)))
+    if found["in_families"]:
+        tiles.append(tiling.towards_families(sides, having_key(met, sides, ["hood"])))
+    if not tiles:
+        return _links(met)
+    tiled = union_all(*tiles).selectExpr("*", "false AS is_pivot", "false AS unsettled")
+    return _links(union_all(met, tiling.compare(tiled)))
+
+
+def _links(compared: DataFrame) -> DataFrame:
     return compared.where("member <> root").selectExpr("root AS a", "member AS b")
 
 
-def own_shingles(hoods: DataFrame, sets: DataFrame) -> DataFrame:
-    """``hood, member, own``: how many shingles, if any, a member alone has in its hood."""
-    filled = lookup(hoods.select("hood", "member"), sets.hint("merge"), ["member"], "inner")
-    holders = (
-        filled.mapInArrow(_one_row_per_shingle, record(hood=LONG, member=LONG, shingle=LONG))
-        .groupBy("hood", "shingle")
-        .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
-    )
-    return holders.where("holders = 1").groupBy("hood", "member").agg(F.count("*").alias("own"))
+@dataclass(frozen=True)
+class _Tiling:
+    """Deals members into tiles, each named by a ``hood``, a ``pair`` of sides and two blocks."""
+
+    sets: DataFrame
+    min_percent: int
+    block_sets: int
+
+    def compare(self, tiled: DataFrame) -> DataFrame:
+        min_percent = self.min_percent
+
+        def compare_one(tile: pa.Table) -> pa.Table:
+            return compare_tile(tile, min_percent)
+
+        filled = lookup(tiled, self.sets.hint("merge"), ["member"], "inner")
+        return filled.groupBy("hood", "pair", "low", "high").applyInArrow(compare_one, COMPARED)
+
+    def meet_pivots(self, members: DataFrame) -> tuple[DataFrame, bool]:
+        """What each ``draw`` of pivots found, and whether every hood fitted a single tile."""
+        draws = []
+        while True:
+            met = self.compare(self._with_pivots(members, len(draws)))
+            met, found = materialize_measured(
+                met.withColumn("draw", F.lit(len(draws))),
+                unsettled=F.count_if("unsettled"),
+                rim=F.expr("count_if(unsettled AND family IS NULL)"),
+            )
+            draws.append(met)
+            if not found["rim"]:
+                return union_all(*draws), not found["unsettled"]
+            unsettled, in_rim = met.where("unsettled"), F.col("family").isNull()
+            thinned = (self._blocks(in_rim) > 2) & (F.avg(in_rim.cast("int")) <= RIM_SHARE)
+            again = unsettled.groupBy("hood").agg(thinned.alias("thinned")).where("thinned")
+            members = having_key(unsettled.where(in_rim).select(*MEMBER), again, ["hood"])
+            members, left = materialize_measured(members, rows=F.count("*"))
+            if not left["rows"]:
+                return union_all(*draws), False
+
+    def _with_pivots(self, members: DataFrame, draw: int) -> DataFrame:
+        """The first pivots meet their whole hood. Later ones have yet to meet earlier families."""
+        sizes = members.groupBy("hood").agg(self._blocks(F.lit(True)).alias("blocks"))
+        dealt = lookup(members, sizes, ["hood"]).withColumn("block", _block("blocks", draw))
+        tiles = "explode(if(block = 0, sequence(1L, greatest(blocks - 1, 1L)), array(block)))"
+        return dealt.withColumn("high", F.expr(tiles)).selectExpr(
+            *MEMBER,
+            "0L AS pair",
+            "0L AS low",
+            "high",
+            "block = 0 AS is_pivot",
+            f"blocks > 2 AND (block > 0 OR {draw} > 0 AND high = 1) AS unsettled",
+        )
 
+    def within_rims(self, rims: DataFrame) -> DataFrame:
+        """Tiles in which any two members of a rim meet, unless their own shingles part them."""
+        blocks = self._blocks(F.lit(True)).alias("blocks")
+        wide = having_key(rims, rims.groupBy("hood").agg(blocks).where("blocks > 2"), ["hood"])
+        rims = linkable(rims, own_shingles(wide, self.sets), self.min_percent)
+        dealt = lookup(rims, rims.groupBy("hood").agg(blocks), ["hood"])
+        met = dealt.withColumn("block", _block("blocks", 0))
+        met = met.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
+        return met.where("other <> block OR blocks = 1").selectExpr(
+            *MEMBER, "0L AS pair", "least(block, other) AS low", "greatest(block, other) AS high"
+        )
 
-def _one_row_per_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        sets = [np.frombuffer(shingles, np.int64) for shingles in batch["shingles"].to_pylist()]
-        rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-        holders = batch.select(["hood", "member"]).take(rows)
-        yield holders.append_column("shingle", pa.array(np.concatenate(sets)))
+    def towards_families(self, sides: DataFrame, met: DataFrame) -> DataFrame:
+        """Tiles in which each family meets the rim and the later families, as far as it must.
+
+        A member was measured against the cores of its own draw and of all earlier ones.
+        """
+        members = materialize(with_component(sides, "member", _links(met)))
+        overlaps = met.selectExpr("hood", "member", "draw AS met_in", "inline(`overlaps`)")
+        overlaps = lookup(overlaps, members.drop("fringe"), ["hood", "member"], "inner")
+        overlaps = overlaps.where(f"side = {RIM} OR draw > met_in OR side > core")
+        near = linkable_with_families(members, overlaps, self.sets, self.min_percent)
+        sizes = near.groupBy(*SIDE_PAIR).agg(
+            self._blocks(F.col("inside")).alias("inner_blocks"),
+            self._blocks(~F.col("inside")).alias("outer_blocks"),
+        )
+        dealt = lookup(near, sizes, SIDE_PAIR)
+        dealt = dealt.withColumn("block", _block("if(inside, inner_blocks, outer_blocks)", 0))
+        others = F.expr("explode(sequence(0L, if(inside, outer_blocks, inner_blocks) - 1))")
+        return dealt.withColumn("other", others).selectExpr(
+            *MEMBER,
+            "xxhash64(side, core) AS pair",
+            "if(inside, other, block) AS low",
+            "if(inside, block, other) AS high",
+        )
 
+    def _blocks(self, chosen: Column) -> Column:
+        """How many blocks the chosen members of a group fill."""
+        load = F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // self.block_sets))
+        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / BLOCK_SHINGLES)
 
-def linkable(hoods: DataFrame, owned: DataFrame, min_percent: int) -> DataFrame:
-    """The members that their :func:`own_shingles` don't keep from linking within their hood.
 
-    Own shingles are in a pair's union but not in its intersection. No partner has fewer of them, or
-    a smaller set, than the least in the hood. That bounds the similarity, so no link is lost.
-    """
-    counted = materialize(lookup(hoods, owned, ["hood", "member"]).fillna(0, ["own"]))
-    least = counted.groupBy("hood").agg(
-        F.min("own").alias("fewest"), F.min("n_shingles").alias("smallest")
-    )
-    most_common = F.col("n_shingles") - F.col("own")
-    least_union = F.expr("greatest(n_shingles + fewest, smallest + own)")
-    within_reach = 100 * most_common >= min_percent * least_union
-    return lookup(counted, least, ["hood"]).where(within_reach).select(*hoods.columns)
-
-
-def _draw(blocks: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(blocks), "member"), blocks)
-
-
-def _spanning_forest(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Each member's ``root``, the smallest that the tile's links reach, and if it is ``core``."""
-    tile = tile.sort_by("member")
-    sizes, members = tile["n_shingles"].to_numpy(), tile["member"].to_numpy()
-    common = _intersections(np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64), sizes)
-    linked = 100 * common >= min_percent * (sizes + sizes[:, None] - common)
-    first = first_connected(len(tile), *linked.nonzero())
-    core = np.zeros(len(tile), bool)
-    if len(pivots := np.flatnonzero(tile["is_pivot"].to_numpy())):
-        # Chosen from the pivots' own links alone, this is the same class in each of their tiles.
-        classes = first_connected(len(pivots), *linked[np.ix_(pivots, pivots)].nonzero())
-        core = first == first[pivots[np.bincount(classes).argmax()]]
-    columns = [tile["hood"], members, sizes, members[first], core, tile["unsettled"]]
-    return pa.table(columns, COMPARED.names)
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The shingles that each two sets share: the product of their incidence matrix with itself."""
-    order = np.argsort(shingles)
-    repeats = np.diff(shingles[order]) == 0
-    follows, leads = np.append(False, repeats), np.append(repeats, False)
-    rows = np.repeat(np.arange(len(sizes)), sizes)[order][follows | leads]
-    columns = np.cumsum(leads & ~follows)[follows | leads] - 1
-    common = np.zeros((len(sizes), len(sizes)))
-    for start in range(0, columns.max(initial=-1) + 1, SHINGLES_PER_PRODUCT):
-        part = slice(*columns.searchsorted([start, start + SHINGLES_PER_PRODUCT]))
-        incidence = np.zeros((len(sizes), columns[part][-1] - start + 1), np.float32)
-        incidence[rows[part], columns[part] - start] = 1
-        common += incidence @ incidence.T
-    return common
+def _block(blocks: str, draw: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(draw), "member"), F.expr(blocks))

@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boutbook.llm import chosen_path, confirm
+from boutbook.llm import chosen_path, confirm, link_bounds
 from boutbook.llm.chosen_path import ChosenPath, neighbourhoods
 from boutbook.llm.near_dedup import drop_near_copies, mark_near_copies
 from boutbook.llm.shingles import shingle_set, sketch
+from boutbook.llm.tiles import compare_tile
+from boutbook.scale.graph import with_component
 from boutbook.sources.scratch import materialize
 from tests.llm.support import (
     ASCII_LOWER,
@@ -41,6 +43,32 @@ def sketches(spark, texts):
     return materialize(rows.select("member", "set.*"))
 
 
+def families(count, size):
+    """Near copies of some versions of one text. Any two versions are about 0.67 alike."""
+    words, texts = prose(0, 200).split(), []
+    for family in range(count):
+        start = 10 + 30 * family
+        version = " ".join([*words[:start], prose(1 + family, 15), *words[start + 15 :]])
+        texts += [edited(version, 1 + n % 2, 10_000 * family + n) for n in range(size)]
+    return texts
+
+
+def components_of_one_hood(spark, monkeypatch, texts, block_sets):
+    """Each text's component, and how many sets were sent to tiles to find them."""
+    sets = corpus(spark, texts).select("doc_id", shingle_set(5)).toDF("member", "shingles")
+    sets, sent = materialize(sets), spark.sparkContext.accumulator(0)
+
+    def counted(tile, min_percent):
+        sent.add(len(tile))
+        return compare_tile(tile, min_percent)
+
+    monkeypatch.setattr(confirm, "compare_tile", counted)
+    hoods = sets.selectExpr("0L AS hood", "member", "length(shingles) DIV 8 AS n_shingles")
+    links = confirm.confirmed_links(hoods, sets, 75, block_sets)
+    found = tuples(with_component(sets.select("member"), "member", links))
+    return [component for _, component in found], sent.value
+
+
 def test_components_equal_brute_force_on_chains_ties_and_odd_texts(spark):
     chain = [prose(1, 200)]
     for step in range(12):
@@ -111,6 +139,29 @@ def test_a_tight_crowd_is_settled_by_its_pivots_alone(spark):
     assert 299 <= links.count() < 3 * 300
 
 
+@pytest.mark.parametrize("count", [2, 5])
+def test_the_sets_sent_to_tiles_double_when_similar_families_double(spark, monkeypatch, count):
+    sent = {}
+    for size in (300, 600):
+        found, sent[size] = components_of_one_hood(spark, monkeypatch, families(count, size), 60)
+        assert found == [family * size for family in range(count) for _ in range(size)]
+    assert sent[600] < 2.6 * sent[300]
+    assert sent[600] < 2.5 * count * 600
+
+
+def test_single_links_between_families_and_from_the_rim_are_found(spark, monkeypatch):
+    texts = families(5, 60)
+    for n, (one, other) in enumerate([(0, 70), (130, 200), (250, 20)]):
+        # Only a long passage that both members add brings two families within the threshold.
+        added = prose(100 + n, 180).split()
+        for length in (50, 110, 180):
+            texts += [f"{texts[member]} {' '.join(added[:length])}" for member in (one, other)]
+    texts += [f"{texts[n]} {prose(n, length)}" for n in range(5, 300, 40) for length in (45, 100)]
+    expected = [component for _, _, component, _ in by_brute_force(texts)]
+    assert set(expected) == {0, 120}
+    assert components_of_one_hood(spark, monkeypatch, texts, 6)[0] == expected
+
+
 def test_pages_of_one_template_are_ruled_out_but_for_those_that_can_link(spark):
     template = prose(0, 124)
     pages = [f"{template} {prose(number, 30)}" for number in range(1, 121)]
@@ -122,7 +173,7 @@ def test_pages_of_one_template_are_ruled_out_but_for_those_that_can_link(spark):
     sets = materialize(sets)
     hoods = sets.selectExpr("0L AS hood", "member", "length(shingles) DIV 8 AS n_shingles")
 
-    left = confirm.linkable(hoods, confirm.own_shingles(hoods, sets), 75)
+    left = link_bounds.linkable(hoods, link_bounds.own_shingles(hoods, sets), 75)
     assert tuples(left, "member") == [(0,), (120,), (121,), (122,)]
     links = confirm.confirmed_links(hoods, sets, 75, block_sets=4)
     assert tuples(links.distinct()) == [(0, 122), (120, 121)]
