@@ -20,22 +20,27 @@ SLICE_BYTES = 2 * 2**20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Set a session up for corpus jobs: unless it chose a batch size, give it one of a slice.
+
+    Spark's default batch holds tens of megabytes of text several times over outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES * 15 // 16)
+
+
 def per_text(make_kernel: Callable[[], Kernel], result: StructType) -> Column:
     """A struct computed from each row's ``text``. Each task makes its kernel once.
 
-    Only the text goes to Python. A task's memory follows the slice size and its longest text.
-    Spark's default batch holds tens of megabytes of text several times over outside the heap, so a
-    session that has not chosen a batch size is given one of about a slice.
+    Only the text goes to Python. A task's memory follows its longest text and the session's batch
+    size, which :func:`limit_arrow_batches` keeps small.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, SLICE_BYTES * 15 // 16)
     fields = list(to_arrow_schema(result))
 
     def results(kernel: Kernel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in _slices(batch.fill_null("")):
-                columns = zip(kernel(texts), fields, strict=True)
+            for start, end in slice_bounds(texts := batch.fill_null("")):
+                columns = zip(kernel(texts[start:end]), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
@@ -62,11 +67,10 @@ def _memory_handed_back() -> Iterator[None]:
         shared.release_unused()
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where the slices of about ``SLICE_BYTES`` of whole texts start and end."""
     numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    for start, end in pairwise([*starts, len(texts)]):
-        yield texts[start:end]
+    return pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(texts)])
 
 
 class Words(NamedTuple):

@@ -6,6 +6,9 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from boutbook.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 4096
+# Pieces are cut to fill gaps only in a group that would have more padding than this share.
+MAX_PADDING = 0.005
 # With their ids, this many groups of full-length pieces are half a gigabyte.
 GROUPS_PER_TASK = 16
 # A rough figure, used only to choose the number of groups before anything is tokenized.
@@ -38,6 +43,7 @@ ID_TYPE = np.dtype("<u4")
 # A task remembers the ids of the words that it has seen until they add up to this many.
 MEMO_IDS = 4_000_000
 WORDS_PER_CALL = 500
+PIECES_PER_BATCH = 1_000
 
 
 def cut_pieces(
@@ -46,7 +52,8 @@ def cut_pieces(
     """Tokenize each whole text, add ``end_id``, and cut only where ``capacity`` forces it.
 
     Gives ``doc_id, start, length, doc_tokens, ids``. A null or empty text is one piece of the end
-    id alone. Repeated rows and rows without an id are cut like any other; no other column is read.
+    id alone. Repeated rows and rows without an id are cut like any other, an empty table gives no
+    piece, and no other column is read.
     """
     definition = broadcast_definition(docs.sparkSession, tokenizer_path)
     cut = per_text(
@@ -146,6 +153,36 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+class Fragments(NamedTuple):
+    """Stretches of pieces, each after so many ``skipped`` ids, and where in which bin they lie."""
+
+    pieces: np.ndarray
+    skipped: np.ndarray
+    lengths: np.ndarray
+    bins: np.ndarray
+    offsets: np.ndarray
+
+
+def fill_gaps(
+    lengths: np.ndarray, bins: np.ndarray, capacity: int, max_padding: float
+) -> Fragments:
+    """Pour the emptiest bins into the others' gaps, widest first, until padding is small enough.
+
+    That ends at a share of ``max_padding``, or when not one whole bin is to spare. The poured
+    pieces are laid end to end beside the gaps, and cut wherever either ends.
+    """
+    fills, needed = np.bincount(bins, lengths).astype(np.int64), lengths.sum() / capacity
+    affordable = max(math.ceil(needed), math.floor(needed / (1 - max_padding)))
+    kept = np.argsort(-fills, kind="stable")[:affordable][::-1]
+    poured = np.flatnonzero(~np.isin(bins, kept))
+    piece_bounds, gap_bounds = bounds_of(lengths[poured]), bounds_of(capacity - fills[kept])
+    cuts = np.union1d(piece_bounds, gap_bounds[gap_bounds < piece_bounds[-1]])
+    starts = cuts[:-1]
+    piece, gap = (bounds.searchsorted(starts, "right") - 1 for bounds in (piece_bounds, gap_bounds))
+    offsets = fills[kept[gap]] + starts - gap_bounds[gap]
+    return Fragments(poured[piece], starts - piece_bounds[piece], np.diff(cuts), kept[gap], offsets)
+
+
 def groups_for(docs: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
     """How many groups give each about ``GROUP_PIECES`` of the documents' pieces."""
     pieces = 1 + F.floor(F.octet_length(text_or_empty()) / (BYTES_PER_TOKEN * capacity))
@@ -153,16 +190,25 @@ def groups_for(docs: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
 
 
 def pack_pieces(
-    pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH, seed: int = 0
+    pieces: DataFrame,
+    groups: int,
+    capacity: int = SEQUENCE_LENGTH,
+    seed: int = 0,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` by first-fit decreasing; other columns travel along.
 
     The pieces are dealt into ``groups`` by a seeded hash of all their columns, and each group is
-    packed on its own, equal lengths in the order of that hash. So the packing depends on the pieces
-    and the seed alone. Sequence ids are unique but not consecutive. A group that is far too large,
-    such as one with very many repeats of a row, is packed a part at a time. Pieces that carry
-    ``ids`` get more tasks than the session's shuffles have, if their groups need them.
+    packed on its own, equal lengths in the order of that hash. A group that is far too large, such
+    as one with very many repeats of a row, is split into groups of consecutive hashes. So the
+    packing depends on the pieces and the seed alone. Sequence ids are unique but not consecutive.
+
+    Where that leaves more than ``max_padding``, as pieces of one awkward length do, some are cut
+    to :func:`fill_gaps`; their ``start``, ``length`` and ``ids`` follow. Pieces without a ``start``
+    stay whole. Those with ``ids`` get more tasks than the session's shuffles have, if need be.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be a share from 0 to below 1")
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), *map(quoted, pieces.columns))
     # Until they are packed, the two new columns hold each piece's group and its draw.
@@ -170,29 +216,59 @@ def pack_pieces(
     tasks = math.ceil(groups / GROUPS_PER_TASK)
     if "ids" in pieces.columns and tasks > shuffle_partitions(pieces.sparkSession):
         dealt = dealt.repartition(tasks, "sequence_id")
+    else:
+        dealt = dealt.repartition("sequence_id")
+
+    def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (group, before), runs in groupby(_runs(batches, 2 * GROUP_PIECES), itemgetter(0)):
+            packed = _packed(pa.Table.from_batches(run for _, run in runs), capacity, max_padding)
+            sequences = (packed["sequence_id"].to_numpy() + before) * groups + group
+            yield from _with_columns(packed, sequence_id=sequences).to_batches(PIECES_PER_BATCH)
 
-    def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = 0
-        for part in _parts(batches, 2 * GROUP_PIECES):
-            part = part.sort_by([("length", "descending"), ("offset", "ascending")])
-            bins, offsets = first_fit(part["length"].to_pylist(), capacity)
-            sequences = (np.array(bins) + used) * groups + part["sequence_id"].to_numpy()
-            used += max(bins) + 1
-            columns = [*part.columns[:-2], sequences, offsets]
-            yield from pa.table(columns, part.column_names).to_batches()
+    ordered = dealt.sortWithinPartitions("sequence_id", "offset")
+    return ordered.mapInArrow(pack_groups, dealt.schema.toNullable())
 
-    return dealt.groupBy("sequence_id").applyInArrow(pack_group, dealt.schema.toNullable())
 
+def _runs(
+    batches: Iterator[pa.RecordBatch], most: int
+) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Cut batches where a group ends or has had ``most`` more rows.
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held = []
+    Each run comes with its group, and with the rows of that group before the last such cut.
+    """
+    group, seen = None, 0
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+        numbers, start = batch["sequence_id"].to_numpy(), 0
+        while start < len(batch):
+            if numbers[start] != group:
+                group, seen = int(numbers[start]), 0
+            end = min(int(numbers.searchsorted(group, "right")), start + most - seen % most)
+            yield (group, seen - seen % most), batch[start:end]
+            seen, start = seen + end - start, end
+
+
+def _packed(pieces: pa.Table, capacity: int, max_padding: float) -> pa.Table:
+    """One group's pieces, with their bins as ``sequence_id``."""
+    pieces = pieces.sort_by([("length", "descending"), ("offset", "ascending")])
+    lengths = pieces["length"].to_numpy()
+    bins, offsets = map(np.array, first_fit(lengths.tolist(), capacity))
+    pieces = _with_columns(pieces, sequence_id=bins, offset=offsets)
+    cut = fill_gaps(lengths, bins, capacity, max_padding)
+    if "start" not in pieces.column_names or not len(cut.pieces):
+        return pieces
+    moved = pieces.take(cut.pieces)
+    changes = {"start": moved["start"].to_numpy() + cut.skipped, "length": cut.lengths}
+    if "ids" in pieces.column_names:
+        whole = (np.frombuffer(ids, ID_TYPE) for ids in moved["ids"].to_pylist())
+        spans = zip(whole, cut.skipped, cut.lengths)
+        changes["ids"] = [ids[skipped:][:length].tobytes() for ids, skipped, length in spans]
+    moved = _with_columns(moved, sequence_id=cut.bins, offset=cut.offsets, **changes)
+    return pa.concat_tables([pieces.take(np.delete(np.arange(len(pieces)), cut.pieces)), moved])
+
+
+def _with_columns(table: pa.Table, **values: Sequence) -> pa.Table:
+    columns = [values.get(name, table[name]) for name in table.column_names]
+    return pa.table(columns, schema=table.schema)
 
 
 def build_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

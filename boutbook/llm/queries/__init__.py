@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.llm import pii, secret_scan
+from boutbook.llm.batches import limit_arrow_batches
 from boutbook.llm.decontamination import find_contamination
 from boutbook.llm.exact_dedup import mark_exact_copies
 from boutbook.llm.filter_audit import audit_filter_orders
@@ -118,10 +119,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed(docs: DataFrame, with_ids: bool) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum of its ids and, if asked, the ids."""
-    pieces = cut_pieces(docs, END_ID).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
-    )
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), groups_for(docs))
+    placed = pack_pieces(cut_pieces(docs, END_ID), groups_for(docs))
+    piece = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    placed = placed.select(*piece, "ids", "sequence_id", "offset")
+    return placed if with_ids else placed.drop("ids")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +160,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a job on the folder's documents."""
+    limit_arrow_batches(spark)
     return Inputs(spark, data_dir).table("documents")
 
 
