@@ -3,35 +3,36 @@
 Words are runs of ASCII letters and digits and of any other non-ASCII characters, with A-Z
 lower-cased. The patterns are each item's windows of consecutive words; an item that is shorter than
 a window, but has a word, is one pattern.
+
+The corpus is searched once, whatever the benchmark's size. That scan has only Wu-Manber's shift
+tables, and passes on the passages where they stop. Each distinct passage's windows then go to their
+suffix buckets, which are spread over the cluster, and are compared with the patterns word for word.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boutbook.llm.batches import Words, per_text, ranges, split_words
-from boutbook.llm.rows import free_name, text_or_empty, with_fields
-from boutbook.llm.wu_manber import compile_patterns, find_all
+from boutbook.llm import wu_manber
+from boutbook.llm.batches import per_text
+from boutbook.llm.rows import free_name, with_fields
+from boutbook.llm.stored_rows import StoredRows
+from boutbook.llm.word_windows import WordWindows, over_windows, window_rows
+from boutbook.scale.joins import lookup
 from boutbook.schemas import BINARY, LONG, TEXT, record
-from boutbook.sources.scratch import materialize, materialize_measured
-from boutbook.sources.tables import local_table, union_all
+from boutbook.sources.scratch import materialize
 
-FOUND = record(n_words=LONG, hit_words=T.ArrayType(LONG), item_ids=T.ArrayType(TEXT))
-PART_CHARS = 8_000_000
-BLOCK_ITEMS = 2**16
-# Maps each byte of UTF-8 to itself in lower case, or to a space if it separates words.
-WORD_BYTES = np.frombuffer(
-    bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower(),
-    np.uint8,
-)
+FOUND = ("n_words", "hit_words", "item_ids", "contaminated")
+SEARCHED = record(n_words=LONG, passages=T.ArrayType(record(start=LONG, text=TEXT)))
+TABLE_BYTES = 2**27
+# The tasks' tables are merged in stripes of this size.
+STRIPE_BYTES = 2**20
 
 
 def find_contamination(
@@ -39,148 +40,117 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     min_percent: int = 5,
-    part_chars: int = PART_CHARS,
+    table_bytes: int = TABLE_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words``, ``item_ids`` and ``contaminated``.
 
-    ``hit_words`` numbers, from 0, the words inside any occurrence of a window, and ``item_ids``
-    lists the items of those windows once each, as sorted strings. A document is contaminated if it
-    has hits and they are at least ``min_percent`` of its words. A null text has no words. An item
-    without an id still hits words, but isn't listed. Other columns and repeated rows pass through.
+    ``hit_words`` numbers, from 0, the words inside any occurrence of a window of the benchmark
+    (``item_id, text``), and ``item_ids`` lists the items of those windows once each, as sorted
+    strings. A document is contaminated if it has hits and they are at least ``min_percent`` of its
+    words. A null text has no words, and any other is searched whole. An item without an id still
+    hits words, but isn't listed. Repeated rows and other columns pass through, unless a result has
+    their name. No documents give no rows, and no items give no hits.
 
-    The benchmark (``item_id, text``) is cut into parts of ``part_chars`` characters, plus the rest
-    of the last item. A task compiles each part, and its finished tables are broadcast. With one
-    part no document is shuffled. Each further part costs a scan, and their hits are joined in.
+    The broadcast tables grow with the benchmark up to ``table_bytes``. Beyond that they stop at
+    more passages in vain, which costs time but changes no result.
     """
-    spark, parts = docs.sparkSession, _parts(benchmark, part_chars)
-    found = with_fields(docs, _search(spark, next(parts), window), FOUND.names)
-    if later := [_stored_hits(docs, _search(spark, part, window)) for part in parts]:
-        found = _with_later_hits(found, union_all(*later))
-    hits = F.size("hit_words").cast("long")
-    enough = (hits > 0) & (100 * hits >= min_percent * F.col("n_words"))
-    return found.withColumn("contaminated", enough)
+    stored, found = StoredRows.of(docs), free_name(docs, "_found")
+    judged = _judged(stored, benchmark, window, min_percent, table_bytes)
+    marked = stored.with_mark(judged, F.struct(*FOUND), found)
+    return with_fields(marked, F.col(found), FOUND).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    min_percent: int = 5,
+    table_bytes: int = TABLE_BYTES,
+) -> DataFrame:
     """The documents that :func:`find_contamination` clears, with their columns as they are."""
-    wrapped = docs.select("text", F.struct("*").alias("document"))
-    judged = find_contamination(wrapped, benchmark, **settings)
-    return judged.where("NOT contaminated").select("document.*")
-
-
-def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[DataFrame]:
-    """The items, laid end to end, by the stretch in which they start. There is always a part."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    items = items.where("text <> ''").withColumn("row", F.monotonically_increasing_id())
-    chars = F.length("text") + F.coalesce(F.length("item_id"), F.lit(0))
-    items, total = materialize_measured(items, chars=F.sum(chars))
-    if (total["chars"] or 0) <= part_chars:
-        yield items
-        return
-    items = items.withColumn("block", F.expr(f"row DIV {BLOCK_ITEMS}"))
-    blocks, sizes = zip(*sorted(items.groupBy("block").agg(F.sum(chars)).collect()))
-    starts = zip(blocks, accumulate(sizes, initial=0))
-    starts = local_table(items.sparkSession, starts, record(block=LONG, start=LONG))
-    start = F.col("start") + F.sum(chars).over(Window.partitionBy("block").orderBy("row")) - chars
-    placed = items.join(F.broadcast(starts), "block")
-    placed = materialize(placed.withColumn("part", F.floor(start / part_chars)))
-    for (part,) in sorted(placed.select("part").distinct().collect()):
-        yield placed.where(F.col("part") == part)
-
-
-def _search(spark: SparkSession, items: DataFrame, window: int) -> Column:
-    def compile_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            compiled = _WindowSearch(*batch["items"].flatten().flatten(), window)
-            # A plain pickle would give the class by name, which executors may not have.
-            yield pa.record_batch({"tables": [cloudpickle.dumps(compiled)]})
-
-    together = items.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    [(tables,)] = together.mapInArrow(compile_part, record(tables=BINARY)).collect()
-    search = spark.sparkContext.broadcast(tables)
-    return per_text(lambda: cloudpickle.loads(search.value), FOUND)
-
-
-def _content() -> Column:
-    return F.sha2(text_or_empty(), 256)
-
-
-def _stored_hits(docs: DataFrame, search: Column) -> DataFrame:
-    found = with_fields(docs.select("text"), search, FOUND.names).where("size(hit_words) > 0")
-    return materialize(found.select(_content().alias("content"), *FOUND.names[1:]).distinct())
-
-
-def _with_later_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
-    lists, later = FOUND.names[1:], free_name(found, "_later")
-    merged = hits.groupBy("content").agg(
-        *(F.flatten(F.collect_list(name)).alias(name) for name in lists)
+    stored = StoredRows.of(docs)
+    judged = _judged(stored, benchmark, window, min_percent, table_bytes)
+    return stored.without(judged.where("contaminated"))
+
+
+def _judged(
+    docs: StoredRows, benchmark: DataFrame, window: int, min_percent: int, table_bytes: int
+) -> DataFrame:
+    """Each document's ``place`` with what was ``FOUND`` in it."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    tables = items.sparkSession.sparkContext.broadcast(search_tables(items, window, table_bytes))
+    search = per_text(lambda: partial(_search, tables.value), SEARCHED).alias("search")
+    searched = materialize(docs.rows.select(docs.place, search).select("place", "search.*"))
+    stops = searched.select("place", F.inline("passages"))
+    stops = stops.withColumn("passage", F.unhex(F.sha2("text", 256)))
+    confirmed = materialize(_confirmed(stops.select("passage", "text"), items, window, tables))
+    tables.destroy()
+
+    located = lookup(stops.drop("text"), confirmed, ["passage"], "inner")
+    located = located.withColumn("hit_words", F.expr("transform(hit_words, n -> start + n)"))
+    lists = ("hit_words", "item_ids")
+    hits = located.groupBy("place").agg(
+        *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in lists)
+    )
+    judged = lookup(searched.select("place", "n_words"), hits, ["place"])
+    judged = judged.withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in lists})
+    n_hit = F.size("hit_words").cast("long")
+    enough = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
+    return judged.withColumn("contaminated", enough)
+
+
+def search_tables(items: DataFrame, window: int, table_bytes: int) -> wu_manber.Tables:
+    """The tables of the items' windows. Tasks compile and merge them, in stripes."""
+
+    def count_words(texts: pa.Array) -> list:
+        return [np.diff(WordWindows(texts).bounds)]
+
+    counted = items.select(per_text(lambda: count_words, record(n=LONG))["n"].alias("n"))
+    words = counted.groupBy(F.least("n", F.lit(window))).sum("n").collect()
+    sizes = wu_manber.table_sizes({length: n for length, n in words if length}, table_bytes)
+
+    def compile_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = wu_manber.empty_tables(sizes)
+        for _, texts in over_windows(batches):
+            for starts, length in texts.patterns(window):
+                wu_manber.add_patterns(tables, texts.hashes, starts, length)
+        for name, table in tables.items():
+            for start in range(0, len(table), STRIPE_BYTES):
+                yield _stripe(name, start, table[start : start + STRIPE_BYTES])
+
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        name, start = (part.as_py() for part in key)
+        parts = (np.frombuffer(b.as_py(), np.uint8) for batch in batches for b in batch["bytes"])
+        yield _stripe(name, start, reduce(partial(wu_manber.merged, name), parts))
+
+    stripe, tables = record(name=LONG, start=LONG, bytes=BINARY), wu_manber.empty_tables(sizes)
+    stripes = items.mapInArrow(compile_items, stripe).groupBy("name", "start")
+    for name, start, content in stripes.applyInArrow(merge, stripe).collect():
+        tables[name][start : start + len(content)] = np.frombuffer(content, np.uint8)
+    return tables
+
+
+def _stripe(name: int, start: int, content: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"name": [name], "start": [start], "bytes": [content.tobytes()]})
+
+
+def _search(tables: wu_manber.Tables, texts: pa.Array) -> list:
+    split = WordWindows(texts)
+    return [np.diff(split.bounds), split.passages(split.candidates(tables))]
+
+
+def _confirmed(passages: DataFrame, items: DataFrame, window: int, tables: Broadcast) -> DataFrame:
+    """Each ``passage`` in which windows occur, with its ``hit_words`` and their ``item_ids``."""
+    patterns = window_rows(items, lambda texts: texts.patterns(window))
+    patterns = patterns.select("bucket", "words", "item_id").distinct()
+    tested = window_rows(passages.distinct(), lambda texts: texts.candidates(tables.value))
+    # Spark's size estimate overlooks that each item has many windows, so it must not broadcast.
+    occurring = lookup(tested, patterns.hint("merge"), ["bucket", "words"], "inner")
+    spans = F.collect_set(F.struct("offset", "length"))
+    words = F.transform(spans, lambda s: F.sequence(s["offset"], s["offset"] + s["length"] - 1))
+    return occurring.groupBy("passage").agg(
+        F.array_distinct(F.flatten(words)).alias("hit_words"),
+        F.collect_set("item_id").alias("item_ids"),
     )
-    merged = merged.select(F.struct("*").alias(later))
-    joined = found.join(merged, _content().eqNullSafe(F.col(later)["content"]), "left")
-    both = {
-        name: F.sort_array(F.array_union(name, F.coalesce(F.col(later)[name], F.array())))
-        for name in lists
-    }
-    return joined.withColumns(both).drop(later)
-
-
-def _words(texts: pa.Array) -> Words:
-    # Concatenating copies a slice out of the larger buffer that it shares.
-    _, offsets, data = pa.concat_arrays([texts]).buffers()
-    spaced = pa.py_buffer(WORD_BYTES[np.frombuffer(data, np.uint8)])
-    return split_words(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, spaced]))
-
-
-class _WindowSearch:
-    """Some items' distinct windows as search tables, one for each length, and who holds them."""
-
-    def __init__(self, ids: pa.Array, texts: pa.Array, window: int) -> None:
-        self._vocabulary, codes, bounds = _words(texts)
-        self._item_ids = ids.drop_null().unique().sort()
-        numbers = pc.index_in(ids, self._item_ids).fill_null(-1).to_numpy()
-        sizes = np.diff(bounds)
-        lengths = np.minimum(sizes, window)
-        self._patterns, holders = [], [np.zeros((2, 0), np.int64)]
-        # A short item in one table with the full windows would shorten every shift.
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            chosen = np.flatnonzero(lengths == length)
-            starts = ranges(bounds[chosen], sizes[chosen] - length + 1)
-            windows = np.lib.stride_tricks.sliding_window_view(codes, length)[starts]
-            whole = windows.view(f"V{windows.itemsize * length}").ravel()
-            _, first, same = np.unique(whole, return_index=True, return_inverse=True)
-            self._patterns.append(compile_patterns(codes, starts[first], length))
-            owners = np.repeat(numbers[chosen], sizes[chosen] - length + 1)
-            holders.append(np.stack([starts[first][same], owners])[:, owners >= 0])
-        self._windows, self._holders = _distinct_pairs(*np.concatenate(holders, axis=1))
-
-    def __call__(self, texts: pa.Array) -> list:
-        vocabulary, codes, bounds = _words(texts)
-        text = pc.index_in(vocabulary, self._vocabulary).fill_null(-1).to_numpy()[codes]
-        covering = np.zeros(len(text) + 1, np.int32)
-        occurrences = [np.zeros((2, 0), np.int64)]
-        for patterns in self._patterns:
-            places, windows = find_all(patterns, text)
-            owners = bounds.searchsorted(places, "right") - 1
-            inside = places + patterns.length <= bounds[owners + 1]
-            covering[places[inside]] += 1
-            covering[places[inside] + patterns.length] -= 1
-            occurrences.append(np.stack([owners, windows])[:, inside])
-        hits = np.flatnonzero(covering.cumsum())
-        cuts = hits.searchsorted(bounds)
-        hit_words = pa.ListArray.from_arrays(cuts, hits - np.repeat(bounds[:-1], np.diff(cuts)))
-        items = self._items(len(texts), *_distinct_pairs(*np.concatenate(occurrences, axis=1)))
-        return [np.diff(bounds), hit_words, items]
-
-    def _items(self, texts: int, owners: np.ndarray, windows: np.ndarray) -> list[list[str]]:
-        first, last = map(partial(self._windows.searchsorted, windows), ("left", "right"))
-        items: list[list[str]] = [[]] * texts
-        for owner, start, count in zip(*np.unique(owners, return_index=True, return_counts=True)):
-            own = slice(start, start + count)
-            holders = self._holders[ranges(first[own], last[own] - first[own])]
-            items[owner] = self._item_ids.take(np.unique(holders)).to_pylist()
-        return items
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of 31-bit numbers, in order."""
-    return np.divmod(np.unique(left * 2**31 + right), 2**31)

@@ -1,71 +1,87 @@
-"""Wu and Manber's multi-pattern search (1994), over sequences of word numbers."""
+"""Wu and Manber's multi-pattern search (1994), over sequences of 64-bit word hashes.
 
-from typing import NamedTuple
+The tables here are all that a scan needs, and their size is the caller's choice however many
+patterns there are. They give the places where a pattern may start, with its bucket. The patterns
+themselves stay in their buckets, to be compared there.
+"""
+
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
 from boutbook.llm.batches import scramble
 
+# Under each pattern length, a shift table: for the hash of the block of words that ends at the
+# cursor, how far the cursor can move without passing the end of a match. Short patterns in one
+# table with long ones would shorten every shift. Under BUCKETS, a Bloom filter of buckets in use.
+Tables = dict[int, np.ndarray]
+BUCKETS = 0
+PROBES = 4
+SLOTS_PER_WORD = 16
 # A text is cut into lanes of this many positions, whose cursors all advance in one array step.
 LANE = 256
 PREFIX_BITS = np.uint64(32)
 
 
-class Patterns(NamedTuple):
-    """Search tables for patterns of one ``length``, each a stretch of ``words`` from a start.
+def table_sizes(words_by_length: Mapping[int, int], max_bytes: int) -> dict[int, int]:
+    """Each table's bytes, given how many words the patterns of each length are taken from.
 
-    ``shifts`` says, for the hash of the block of words that ends at the cursor, how far the cursor
-    can move without passing the end of a match. ``keys`` holds each pattern's suffix hash and then
-    its prefix hash, sorted, so that the patterns of one suffix bucket lie together.
+    The filter gets at most half of ``max_bytes``, and the shift tables share the other half.
     """
+    total = max(sum(words_by_length.values()), 1)
+    per_word = min(2 * SLOTS_PER_WORD, max_bytes / 2 / total)
+    words = {BUCKETS: total, **words_by_length}
+    return {name: 1 << (int(count * per_word) // 2).bit_length() for name, count in words.items()}
+
+
+def empty_tables(sizes: Mapping[int, int]) -> Tables:
+    """Tables without a pattern."""
+    return {
+        name: np.full(size, 0 if name == BUCKETS else _longest_shift(name), np.uint8)
+        for name, size in sizes.items()
+    }
+
+
+def add_patterns(tables: Tables, words: np.ndarray, starts: np.ndarray, length: int) -> None:
+    """Enter the patterns ``words[start:start + length]``."""
+    shifts = tables[length]
+    for distance in range(_longest_shift(length)):
+        slots = _block_hashes(words, starts + length - 1 - distance, length) & (len(shifts) - 1)
+        shifts[slots] = np.minimum(shifts[slots], distance)
+    for places, bits in _probes(buckets(words, starts, length), tables[BUCKETS]):
+        np.bitwise_or.at(tables[BUCKETS], places, bits)
+
+
+def merged(name: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A stretch of the table for two sets of patterns, from that stretch of each one's table."""
+    return one | other if name == BUCKETS else np.minimum(one, other)
 
-    words: np.ndarray
-    length: int
-    shifts: np.ndarray
-    keys: np.ndarray
-    starts: np.ndarray
-
-
-def compile_patterns(words: np.ndarray, starts: np.ndarray, length: int) -> Patterns:
-    """The tables for the patterns ``words[start:start + length]``."""
-    block = _block(length)
-    ends_before_last = range(length - block, -1, -1)
-    blocks = min(len(words), len(starts) * len(ends_before_last))
-    shifts = np.full(16 << blocks.bit_length(), length - block + 1, np.min_scalar_type(length))
-    last = starts + length - 1
-    for distance in ends_before_last:
-        shifts[_block_hashes(words, last - distance, block, len(shifts))] = distance
-    keys = _keys(words, starts, length, len(shifts))
-    order = np.argsort(keys)
-    return Patterns(words, length, shifts, keys[order], starts[order])
-
-
-def find_all(patterns: Patterns, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence, overlapping ones too, as its start in the text and its pattern's start."""
-    places = _stops(patterns, text) - patterns.length + 1
-    keys = _keys(text, places, patterns.length, len(patterns.shifts))
-    entry, end = (patterns.keys.searchsorted(keys, side) for side in ("left", "right"))
-    found = [np.zeros((2, 0), np.int64)]
-    while (waiting := entry < end).any():
-        places, entry, end = places[waiting], entry[waiting], end[waiting]
-        pairs = np.stack([places, patterns.starts[entry]])
-        for step in range(patterns.length):
-            pairs = pairs[:, text[pairs[0] + step] == patterns.words[pairs[1] + step]]
-        found.append(pairs)
-        entry += 1
-    return tuple(np.concatenate(found, axis=1))
-
-
-def _stops(patterns: Patterns, text: np.ndarray) -> np.ndarray:
+
+def candidates(tables: Tables, text: np.ndarray, length: int) -> np.ndarray:
+    """The starts of all occurrences of patterns of this length, and a few false ones."""
+    starts = _stops(tables[length], text, length) - length + 1
+    in_use = np.ones(len(starts), bool)
+    for places, bits in _probes(buckets(text, starts, length), tables[BUCKETS]):
+        in_use &= tables[BUCKETS][places] & bits > 0
+    return starts[in_use]
+
+
+def buckets(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Each window's suffix hash, followed by its prefix hash, which divides a common suffix."""
+    suffixes = _block_hashes(words, starts + length - 1, length)
+    prefixes = _block_hashes(words, starts + _block(length) - 1, length)
+    return suffixes << PREFIX_BITS | prefixes >> PREFIX_BITS
+
+
+def _stops(shifts: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """The positions that the shift table can't skip: a pattern may end at each."""
-    cursors = np.arange(patterns.length - 1, len(text), LANE)
+    cursors = np.arange(length - 1, len(text), LANE)
     limits = np.minimum(cursors + LANE, len(text))
     stops = [cursors[:0]]
     while len(cursors):
-        hashes = _block_hashes(text, cursors, _block(patterns.length), len(patterns.shifts))
-        shifts = patterns.shifts[hashes]
-        stops.append(cursors[shifts == 0])
-        cursors = cursors + np.maximum(shifts, 1)
+        steps = shifts[_block_hashes(text, cursors, length) & (len(shifts) - 1)]
+        stops.append(cursors[steps == 0])
+        cursors = cursors + np.maximum(steps, 1)
         cursors, limits = cursors[cursors < limits], limits[cursors < limits]
     return np.concatenate(stops)
 
@@ -75,15 +91,19 @@ def _block(length: int) -> int:
     return min(3, (length + 1) // 2)
 
 
-def _block_hashes(words: np.ndarray, ends: np.ndarray, block: int, size: int) -> np.ndarray:
-    hashes = np.zeros(len(ends), np.uint64)
-    for back in range(block):
-        hashes = hashes * np.uint64(0x100000001B3) + words[ends - back].astype(np.uint64)
-    return scramble(hashes) & np.uint64(size - 1)
+def _longest_shift(length: int) -> int:
+    return min(length - _block(length) + 1, np.iinfo(np.uint8).max)
+
+
+def _block_hashes(words: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.full(len(ends), length, np.uint64)
+    for back in range(_block(length)):
+        hashes = hashes * np.uint64(0x100000001B3) + words[ends - back]
+    return scramble(hashes)
 
 
-def _keys(words: np.ndarray, starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    block = _block(length)
-    suffixes = _block_hashes(words, starts + length - 1, block, size)
-    prefixes = _block_hashes(words, starts + block - 1, block, 1 << int(PREFIX_BITS))
-    return suffixes << PREFIX_BITS | prefixes
+def _probes(keys: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each probe of the filter, the keys' bytes and their bits in those."""
+    for _ in range(PROBES):
+        keys = scramble(keys)
+        yield (keys >> 3) & (len(table) - 1), np.uint8(1) << (keys & 7).astype(np.uint8)
