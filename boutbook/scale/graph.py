@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boutbook.functions.ids import complete_fingerprint
 from boutbook.scale.joins import lookup
-from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.scratch import materialize, materialize_measured, release
 
 
 def edges_by_shared_keys(
@@ -52,11 +52,12 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         merged = lookup(hopped, _lowest_hubs(hopped), ["node"]).selectExpr(
             "if(hub = lowest, node, hub) AS node", "lowest AS hub", "moved OR hub > lowest AS moved"
         )
-        stars, measured = materialize_measured(
+        merged, measured = materialize_measured(
             merged.groupBy("node", "hub").agg(F.max("moved").alias("moved")),
             moved=F.count_if("moved"),
         )
-        moved = measured["moved"]
+        release(stars)
+        stars, moved = merged, measured["moved"]
     labelled = lookup(nodes, stars.selectExpr("node", "hub AS component"), {node: "node"})
     return labelled.withColumn("component", F.coalesce("component", node))
 
@@ -78,12 +79,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
         "if(successor IS NULL, 0L, 1L) AS hops",
         "successor IS NULL AS finished",
     )
-    open_before = None
+    earlier, open_before = walks, None
     while True:
         walks, measured = materialize_measured(walks, open=F.count_if(~F.col("finished")))
+        release(earlier)
         if measured["open"] in (0, open_before):
             break
-        open_before = measured["open"]
+        earlier, open_before = walks, measured["open"]
         onward = walks.select("node", F.struct("reached", "hops", "finished").alias("onward"))
         extended = lookup(walks.where("NOT finished"), onward, {"reached": "node"}).selectExpr(
             "node", "onward.reached", "hops + onward.hops AS hops", "onward.finished"

@@ -7,9 +7,12 @@ any executor, and lets later steps prune columns and choose joins by measured si
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,10 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.boutbook.outputDir"
 
+# The subfolder of the innermost working_space() block, and where materialize() put each table.
+_subfolder: ContextVar[str] = ContextVar("subfolder", default="")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which a cluster must name.
@@ -47,7 +54,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def temporary_path(spark: SparkSession) -> str:
     """A path in the shared folder for data that is removed when the application ends."""
-    return f"{_temporary_root(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+    return f"{_subfolder.get() or _temporary_root(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary data that this thread writes inside the block when the block ends."""
+    folder = temporary_path(spark)
+    outer = _subfolder.set(folder)
+    try:
+        yield
+    finally:
+        _subfolder.reset(outer)
+        Folder(spark, folder).remove()
 
 
 @cache
@@ -57,7 +76,15 @@ def _temporary_root(spark: SparkSession, root: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a stored table."""
-    return write_table(rows, temporary_path(rows.sparkSession))
+    stored = write_table(rows, path := temporary_path(rows.sparkSession))
+    _paths[stored] = path
+    return stored
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned and nothing reads any more; no other."""
+    if path := _paths.pop(table, None):
+        Folder(table.sparkSession, path).remove()
 
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
