@@ -1,43 +1,73 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what the one before it kept. The four filters return the rows that stay with their
-columns as they are; a null or empty text passes all but the exact deduplication, which keeps one.
+Each stage takes what the one before it kept, and can also be run as a job of its own. The four
+filters return the rows that stay with their columns as they are, whatever those are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boutbook.llm.batches import limit_arrow_batches
 from boutbook.llm.decontamination import drop_contaminated
 from boutbook.llm.exact_dedup import drop_exact_copies
 from boutbook.llm.near_dedup import drop_near_copies
 from boutbook.llm.queries import TOXIC_SCORE, learned_lexicon, packed
 from boutbook.llm.toxicity import drop_toxic
 from boutbook.queries.inputs import Inputs
-from boutbook.sources.scratch import new_folder
+from boutbook.sources.scratch import new_folder, working_space
 from boutbook.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the folder's labels rejects."""
+    """Drop the documents that a lexicon learned from the folder's labels rejects.
+
+    A score on the threshold is rejected. Null and empty texts stay, a very long one is scored
+    whole, and repeated rows stay or go together. An empty table stays empty, and no extra column is
+    read or changed. Labels that teach no term drop nothing, with a warning.
+    """
+    limit_arrow_batches(spark)
     return drop_toxic(docs, learned_lexicon(spark, sf_dir), TOXIC_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of each group of texts that are equal but for white space."""
+    """Keep the longest of each group of texts that are equal but for white space.
+
+    A tie goes to the smallest id, null last, and of repeated rows one stays. Null, empty and blank
+    texts are one group, and a very long text is compared whole. An empty table stays empty, and no
+    extra column is read or changed.
+    """
+    limit_arrow_batches(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id, null last, of each group of near duplicates.
+
+    Of rows that tie or repeat, one stays. Texts without words, null among them, all stay, and a
+    very long one is compared whole. An empty table stays empty, and no extra column is read or
+    changed.
+    """
+    limit_arrow_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the folder's benchmark."""
+    """Drop the documents of which a twentieth or more repeats the folder's benchmark.
+
+    Null and empty texts stay, a very long one is searched whole, and repeated rows stay or go
+    together. An empty table stays empty, and no extra column is read or changed.
+    """
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, Inputs(spark, sf_dir).table("benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids, each with its place in a training sequence."""
+    """Cut the documents into pieces of token ids, each with its place in a training sequence.
+
+    A null or empty text is its end id alone, and a very long one spans many sequences. Repeated
+    rows are each packed, and equal lengths go by a seeded hash. An empty table gives no piece, and
+    extra columns are left out.
+    """
+    limit_arrow_batches(spark)
     return packed(docs, with_ids=True)
 
 
@@ -55,5 +85,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "corpus")
     docs = Inputs(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with working_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
