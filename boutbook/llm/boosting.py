@@ -7,8 +7,6 @@ import numpy as np
 
 from boutbook.llm.calibration import sigmoid
 
-# Features are whole numbers from 0 up to, but not including, this.
-FEATURE_LEVELS = 64
 L2_PENALTY = 1.0
 MIN_GAIN = 2.0
 
@@ -28,8 +26,10 @@ Tree = Split | float
 def fit_trees(
     features: np.ndarray, labels: np.ndarray, count: int = 40, depth: int = 6, rate: float = 0.4
 ) -> list[Tree]:
-    """Trees whose sum is the log-odds of a label; each takes a Newton step on the log loss."""
-    cells = features + FEATURE_LEVELS * np.arange(features.shape[1])
+    """Trees over whole numbers whose sum is a label's log-odds; each takes one Newton step."""
+    levels, ranks = zip(*(np.unique(column, return_inverse=True) for column in features.T))
+    width, most_levels = len(levels), max(map(len, levels))
+    cells = np.stack(ranks, axis=1) + most_levels * np.arange(width)
 
     def grow(rows: np.ndarray, levels_left: int) -> Tree:
         slope, curve = slopes[rows].sum(), curves[rows].sum()
@@ -37,16 +37,16 @@ def fit_trees(
             low_slope, low_curve = (up_to_each_level(rows, part) for part in (slopes, curves))
             gains = _gain(low_slope, low_curve) + _gain(slope - low_slope, curve - low_curve)
             if gains.max() - _gain(slope, curve) >= MIN_GAIN:
-                feature, level = divmod(int(gains.argmax()), FEATURE_LEVELS)
+                feature, rank = divmod(int(gains.argmax()), most_levels)
+                level = int(levels[feature][rank])
                 low = features[rows, feature] <= level
                 sides = (grow(rows[side], levels_left - 1) for side in (low, ~low))
                 return Split(feature, level, *sides)
         return round(float(-rate * slope / (curve + L2_PENALTY)), 4)
 
     def up_to_each_level(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        width = features.shape[1]
-        sums = np.bincount(cells[rows].ravel(), values[rows].repeat(width), width * FEATURE_LEVELS)
-        return sums.reshape(width, FEATURE_LEVELS).cumsum(axis=1)
+        sums = np.bincount(cells[rows].ravel(), values[rows].repeat(width), width * most_levels)
+        return sums.reshape(width, most_levels).cumsum(axis=1)
 
     trees, total = [], np.zeros(len(labels))
     for _ in range(count):

@@ -23,8 +23,10 @@ UNDETERMINED = "und"
 BUCKET_BITS = 18
 DIMENSIONS = 16
 LONGEST_SUBWORD = 5
-# Each sampled document gives one training passage of each of these lengths, in characters.
+# A sampled text is learned whole, and once more through a passage of each of these lengths in
+# characters, so that short texts get honest scores too.
 PASSAGE_CHARS = (16, 32, 64, 128, 256, 512)
+TEXTS_PER_STEP = 200
 PREDICTION = record(lang_pred=TEXT, score=DOUBLE, rejected=BOOLEAN)
 
 
@@ -73,9 +75,8 @@ class LanguageModel:
         return means if narrow else means @ self.weights, subwords, seen
 
     def log_chances(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-        """Calibrated log-probabilities. No text counts as surer than the longest passage."""
-        counted = np.minimum(subwords, LONGEST_SUBWORD * max(PASSAGE_CHARS))
-        scaled = logits * (self.sharpness * counted**self.growth)[:, None]
+        """Calibrated log-probabilities."""
+        scaled = logits * (self.sharpness * subwords**self.growth)[:, None]
         return scaled - np.logaddexp.reduce(scaled, axis=1, keepdims=True)
 
 
@@ -99,7 +100,7 @@ def _subwords(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_language_model(
     labelled: DataFrame, sample_rows: int = 3_000, precision: float = 0.98, epochs: int = 4
 ) -> LanguageModel:
-    """Fit a model to passages of at most ``sample_rows`` documents, equally many per ``lang``.
+    """Fit a model to the whole texts of at most ``sample_rows`` rows, equally many per ``lang``.
 
     Rows without a language or a letter are not learned from; with no other rows, the model finds
     every text undetermined. A fifth of the documents calibrate the scores, and set the threshold
@@ -108,7 +109,9 @@ def train_language_model(
     sample = training_sample(labelled.select("doc_id", "text", "lang"), sample_rows, F.col("lang"))
     starts = F.greatest(F.length("text") - F.col("chars") + 1, F.lit(1))
     passage = F.substr("text", F.pmod(F.hash("doc_id", "chars"), starts) + 1, "chars")
-    passages = sample.withColumn("chars", F.explode(F.lit(list(PASSAGE_CHARS)))).select(
+    lengths = F.array_append(F.lit(list(PASSAGE_CHARS)), F.length("text"))
+    words = sample.withColumn("text", F.regexp_replace("text", r"[^\p{L}\p{M}]+", " "))
+    passages = words.withColumn("chars", F.explode(lengths)).select(
         F.xxhash64("doc_id").alias("draw"), F.col("lang").cast("string"), passage.alias("text")
     )
     rows = sorted(passages.where(F.col("text").rlike(r"\p{L}")).collect())
@@ -125,8 +128,8 @@ def train_language_model(
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets and their shares of its subwords."""
-    for first in range(0, len(texts), 1_000):
-        buckets, bounds = _subwords(texts[first : first + 1_000])
+    for first in range(0, len(texts), TEXTS_PER_STEP):
+        buckets, bounds = _subwords(texts[first : first + TEXTS_PER_STEP])
         for start, end in pairwise(bounds):
             own = buckets[:, start:end]
             distinct, counts = np.unique(own[own > 0], return_counts=True)
@@ -174,6 +177,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A prediction is rejected if its score is under the model's threshold, or if too few of the
     text's subwords were seen in training, as in an unknown script. A text that is null or has no
-    letter is ``und``, scores 0 and is rejected. Other columns and repeated rows pass through.
+    letter is ``und``, scores 0 and is rejected; any other counts whole. Of languages that tie, the
+    first by code point wins. An empty table stays empty. Repeated rows and columns of other names
+    pass through.
     """
     return with_fields(docs, per_text(lambda: model, PREDICTION), PREDICTION.names)

@@ -1,5 +1,6 @@
 """Learn a toxicity lexicon from labelled documents, in whatever languages they are written."""
 
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -12,11 +13,17 @@ from boutbook.llm.calibration import sigmoid
 from boutbook.llm.chosen_path import ChosenPath, first_connected
 from boutbook.llm.rows import training_sample
 from boutbook.llm.shingles import sketch, token_matrix
-from boutbook.llm.toxicity import Lexicon, folded_text, score_toxicity
+from boutbook.llm.toxicity import UNSPACED, Lexicon, folded_text, score_toxicity
 from boutbook.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 SHINGLE_WORDS = 5
 STEM_LETTERS = (4, 8)
+# In a script without spaces, runs of up to this many characters are tried as terms.
+UNSPACED_CHARS = 5
+# The terms of toxic documents are sent to the clean ones if they take up no more than this.
+BROADCAST_BYTES = 32 * 2**20
 # A term is a candidate if it is this many times as common in toxic documents as in others, and
 # the log-likelihood ratio of that difference (Dunning's G) is at least this.
 MIN_LIFT = 4
@@ -35,8 +42,15 @@ def train_lexicon(
     At most ``sample_rows`` labels are drawn, up to half for each class, and every term with enough
     evidence in them is tried. Exact and near copies with one label count as one document. Null
     labels and ids are skipped; an id with both labels counts as toxic. Without examples of both
-    classes the result is ``start``.
+    classes the result is ``start``. A result without any term rejects nothing, and logs a warning.
     """
+    lexicon = _learned(docs, labels, start, sample_rows)
+    if not lexicon.weights:
+        log.warning("The labels teach no toxic term, so every document will pass as clean")
+    return lexicon
+
+
+def _learned(docs: DataFrame, labels: DataFrame, start: Lexicon, sample_rows: int) -> Lexicon:
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = F.broadcast(training_sample(known, sample_rows, F.col("toxic")))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id")
@@ -84,35 +98,51 @@ def _stems(word: Column) -> Column:
     return F.transform(lengths, lambda n: F.concat(F.left(word, n), F.lit("*")))
 
 
+def _terms(sample: DataFrame) -> DataFrame:
+    """``copy_group, term``: the texts' words, their stems, and runs of unspaced characters."""
+    words = F.array_distinct(F.split("text", " "))
+    spaced = F.flatten(F.transform(words, lambda word: F.array_append(_stems(word), word)))
+    patterns = (f"(?=({UNSPACED}(?: {UNSPACED}){{{more}}}))" for more in range(1, UNSPACED_CHARS))
+    runs = F.concat(*(F.regexp_extract_all("text", F.lit(pattern)) for pattern in patterns))
+    runs = F.when(F.col("text").rlike(UNSPACED), F.array_distinct(runs)).otherwise(F.array())
+    terms = F.explode(F.concat(spaced, runs)).alias("term")
+    return sample.where("text <> ''").select("copy_group", terms)
+
+
 def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Words and stems with their ``evidence``, and how many groups of copies hold them."""
+    """Terms with their ``evidence``, and how many groups of copies hold them.
 
-    def with_stems(word: Column) -> Column:
-        return F.array_append(_stems(word), word)
+    Only those that would pass if no clean document held them are counted in the clean ones.
+    """
 
     def surprise(count: str, share: float) -> Column:
         expected = (F.col("in_toxic") + F.col("in_clean")) * share
         return 2 * F.col(count) * F.log(F.greatest(count, F.lit(1)) / expected)
 
-    terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems))
-    counts = (
-        sample.where("text <> ''")
-        .select("toxic", "copy_group", F.explode(terms).alias("term"))
-        .distinct()
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-    )
-    share = toxic / (toxic + clean)
-    return (
-        counts.where(f"in_toxic > 1 AND in_toxic / {toxic} >= {MIN_LIFT} * in_clean / {clean}")
-        .withColumn("evidence", surprise("in_toxic", share) + surprise("in_clean", 1 - share))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+    def passing(counts: DataFrame) -> DataFrame:
+        share = toxic / (toxic + clean)
+        return (
+            counts.where(f"in_toxic > 1 AND in_toxic / {toxic} >= {MIN_LIFT} * in_clean / {clean}")
+            .withColumn("evidence", surprise("in_toxic", share) + surprise("in_clean", 1 - share))
+            .where(F.col("evidence") >= MIN_EVIDENCE)
+        )
+
+    def holders(terms: DataFrame, name: str) -> DataFrame:
+        return terms.groupBy("term").agg(F.count_distinct("copy_group").alias(name))
+
+    hopeful = holders(_terms(sample.where("toxic")), "in_toxic").withColumn("in_clean", F.lit(0))
+    hopeful, size = materialize_measured(
+        passing(hopeful).select("term", "in_toxic"), bytes=F.sum(F.octet_length("term") + 32)
     )
+    sought = F.broadcast(hopeful) if (size["bytes"] or 0) <= BROADCAST_BYTES else hopeful
+    found = holders(_terms(sample.where("NOT toxic")).join(sought, "term", "left_semi"), "in_clean")
+    return passing(hopeful.join(found, "term", "left").fillna(0, ["in_clean"]))
 
 
 def _without_needless_stems(terms: DataFrame) -> DataFrame:
-    """The terms, best first, but for stems that found no more documents than a longer term did."""
-    shorter = _stems(F.regexp_replace("term", r".\*$", ""))
+    """The terms, best first, but for stems and runs in no more documents than a longer term."""
+    inner_runs = F.array(*(F.regexp_extract("term", part, 1) for part in ("^. (.+)", "(.+) .$")))
+    shorter = F.concat(_stems(F.regexp_replace("term", r".\*$", "")), inner_runs)
     needless = terms.select(F.explode(shorter).alias("term"), "in_toxic")
     kept = terms.join(needless, ["term", "in_toxic"], "left_anti")
     return kept.orderBy(F.desc("evidence"), "term")

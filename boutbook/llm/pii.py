@@ -2,7 +2,8 @@
 
 Fixed rules catch well-formed e-mail and IP addresses, card numbers and international phone numbers.
 Loose patterns then propose overlapping candidates, boosted trees score each by its format and the
-words around it, and a calibrated threshold for each kind decides which are redacted too.
+learned cue words on either side, and a calibrated threshold for each kind selects the redactions.
+The items of a list share the words around that list.
 """
 
 from collections.abc import Mapping
@@ -12,10 +13,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.llm.boosting import FEATURE_LEVELS, Tree, fit_trees, margin_sql, margins
+from boutbook.llm.boosting import Tree, fit_trees, margin_sql, margins
 from boutbook.llm.calibration import platt_scaling, precision_threshold, sigmoid
+from boutbook.llm.cues import HARMLESS, announced, learn_cues, stems_after, stems_before
 from boutbook.llm.rows import text_or_empty
-from boutbook.llm.spans import let, matches, merge_spans, redact, rule_spans, span
+from boutbook.llm.spans import (
+    chunked,
+    let,
+    matches,
+    merge_spans,
+    redact,
+    rule_spans,
+    running,
+    span,
+    stretch,
+)
+from boutbook.sources.scratch import materialize
 
 # Possessive quantifiers and look-behinds keep these linear, and off the stack, on very long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -32,23 +45,20 @@ IPV6 = r"(?<![\w:])\p{XDigit}{1,4}(?::\p{XDigit}{0,4}){2,7}(?![\w:])"
 NUMBERS = {
     "card_like": r"(?<!\d)\d(?:[ .-]?\d){11,18}(?!\d)",
     "local_phone": r"(?<!\d)\(?\d(?:\)?[ ./-]?\(?\d){6,13}(?!\d)",
-    "national_id": r"(?<!\d)\d{3}[ -]?\d\d[ -]?\d{4}(?!\d)",
+    "national_id": r"(?<!\w)[A-Z]{0,2}\d(?:[ -]?\d){5,14}[A-Z]?(?!\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
-    "birth_date": r"(?<!\d)\d{1,4}[./-]\d{1,2}[./-]\d{1,4}(?!\d)",
+    "birth_date": (
+        r"(?<!\w)(?:\d{1,4}[./-]\d{1,2}[./-]\d{1,4}|[A-Z][a-z]{2,8}+\.? \d\d?[a-z]{0,2}, \d{4}"
+        r"|\d\d?[.a-z]{0,2} (?:de |of )?\p{L}{3,10}+,? (?:de )?\d{4})(?!\d)"
+    ),
 }
 MODEL_KINDS = ("spelled_email", "ipv6", *NUMBERS)
 
-# Words that announce each kind of value, and under None those that announce a harmless number.
-CUES = {
-    "spelled_email": ("email", "e-mail", "mail", "write to", "contact", "courriel", "correo"),
-    "ipv6": ("ip", "ipv6", "client", "logged in from"),
-    "card_like": ("card", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
-    "local_phone": ("phone", "call", "tel", "mobile", "cell", "fax", "telefon", "téléphone"),
-    "national_id": ("ssn", "social security", "tax id", "passport", "national id"),
-    "iban": ("iban", "bank", "konto", "compte", "cuenta"),
-    "birth_date": ("born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"),
-    None: ("order", "invoice", "version", "isbn", "serial", "ticket", "tracking", "total", "part"),
-}
+# What may stand between two items of a list.
+LIST_GAP = r"^[\s,;/|*•-]*+(?:(?:and|or|und|oder|et|ou|y|o)\s++)?\z"
+CONTEXT_CHARS = 60
+# So many trees tell what the format alone suggests, against which cue words are measured.
+FORMAT_TREES = 15
 COUNTED_CHARS = (r"\d", "[a-z]", "[A-Z]", " ", "-", r"\.", "/", ":", r"[()\[\]]")
 VALUE_TESTS = ("^0", "^[3-6]", "::", r"(?i)\bdot\b")
 # Whether the candidate is only a part of a longer word or number.
@@ -58,8 +68,13 @@ AFTER_TESTS = (r"^\w", r"^[ .,:/-]\d", "^[/@]")
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Boosted trees, the line that calibrates their sum, and each kind's least probability."""
+    """Boosted trees, the line that calibrates their sum, and each kind's least probability.
+
+    ``cues`` says what a word's stem announces within ``context_chars`` of a candidate or its list.
+    """
 
+    cues: Mapping[str, str]
+    context_chars: int
     trees: list[Tree]
     slope: float
     intercept: float
@@ -76,23 +91,37 @@ class SpanModel:
 
 
 def train_span_model(
-    labelled: DataFrame, sample_candidates: int = 50_000, precision: float = 0.95
+    labelled: DataFrame,
+    sample_candidates: int = 50_000,
+    precision: float = 0.95,
+    context_chars: int = CONTEXT_CHARS,
 ) -> SpanModel:
-    """Fit a model to texts whose ``spans`` (``kind, start, end``) are known.
+    """Learn cue words and trees from texts whose ``spans`` (``kind, start, end``) are known.
 
     At most ``sample_candidates`` candidates are drawn. Those of a quarter of the texts are held out
-    to calibrate the scores and to find the threshold, 0.5 at least, that gives ``precision``.
+    to calibrate the scores and to find the threshold, 0.5 at least, that gives ``precision``. Texts
+    with one ``template``, if they have that column, are held out together, so that the thresholds
+    are set on wordings that the model has never seen.
     """
-    found = labelled.select(
-        "spans", F.xxhash64("text").alias("draw"), F.inline(_candidates(text_or_empty()))
-    )
-    is_known = F.expr("exists(spans, s -> s.kind = kind AND s.start = start AND s.end = end)")
-    rows = found.select("kind", "features", "draw", F.coalesce(is_known, F.lit(False)), "start")
-    rows = rows.orderBy("draw", "kind", "start").limit(sample_candidates).collect()
+    draw = F.xxhash64("template" if "template" in labelled.columns else "text").alias("draw")
+    found = materialize(labelled.select("text", "spans", draw))
+    found = found.withColumn("one", F.explode(candidates(text_or_empty(), context_chars)))
+    is_known = "exists(spans, s -> s.kind = one.kind AND s.start = one.start AND s.end = one.end)"
+    found = materialize(found.selectExpr("one", "draw", f"{is_known} IS TRUE AS label"))
+    sample = found.orderBy(F.xxhash64("one", "draw", "label")).limit(sample_candidates)
+    is_held_out = F.col("draw") % 4 == 0
+
+    stems = F.concat("one.before", "one.after")
+    rows = sample.where(~is_held_out).select(stems, "one.kind", "one.format", "label").collect()
     if not rows:
         raise ValueError("the labelled texts hold no candidate to learn from")
-    kinds, features, draws, labels, _ = map(np.array, zip(*rows))
-    held_out = draws % 4 == 0
+    contexts, *columns = zip(*rows)
+    kinds, formats, labels = map(np.array, columns)
+    by_format = sigmoid(margins(fit_trees(formats, labels, FORMAT_TREES), formats))
+    cues = learn_cues(contexts, kinds, labels, by_format)
+
+    rows = sample.select("one.kind", _features(F.col("one"), cues), is_held_out, "label").collect()
+    kinds, features, held_out, labels = map(np.array, zip(*rows))
     trees = fit_trees(features[~held_out], labels[~held_out])
     raw, kinds, labels = margins(trees, features[held_out]), kinds[held_out], labels[held_out]
     slope, intercept = platt_scaling(raw, labels)
@@ -101,19 +130,24 @@ def train_span_model(
         kind: max(0.5, precision_threshold(scores[kinds == kind], labels[kinds == kind], precision))
         for kind in MODEL_KINDS
     }
-    return SpanModel(trees, slope, intercept, thresholds)
+    return SpanModel(cues, context_chars, trees, slope, intercept, thresholds)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``spans`` (``kind, start, end, score``) by start, and the ``redacted`` text.
 
     The rules' spans all stay, overlapping or not, and have no score. A null or empty text has no
-    spans and stays as it is. Other columns and repeated rows pass through; nothing is shuffled.
+    spans and stays as it is, any other is scanned whole, and an empty table stays empty. Repeated
+    rows and columns of other names pass through; nothing is shuffled.
     """
+
+    def with_cues(one: Column) -> Column:
+        return one.withField("features", _features(one, model.cues))
+
     text = text_or_empty()
     scored = F.zip_with("spans", model.scores("spans"), lambda one, p: span(one["kind"], one, p))
     return (
-        docs.withColumn("spans", _candidates(text))
+        docs.withColumn("spans", F.transform(candidates(text, model.context_chars), with_cues))
         .withColumn("spans", merge_spans(_rule_spans(text), F.filter(scored, model.accepts)))
         .withColumn("redacted", redact(F.col("text"), F.col("spans")))
     )
@@ -153,12 +187,19 @@ def _passes_luhn(value: Column) -> Column:
     return (F.aggregate(worths, F.lit(0), lambda total, one: total + one) % 10).eqNullSafe(0)
 
 
-def _candidates(text: Column) -> Column:
-    """Every generator's matches, as ``kind, start, end, features``."""
+def candidates(text: Column, context_chars: int) -> Column:
+    """Every generator's matches, as ``kind, start, end``, and what the model needs to know.
+
+    ``format`` describes the match itself. ``before`` and ``after`` are the stems of the words
+    around it, nearest first; for the items of a list, those around the whole list.
+    """
 
     def propose(kind: str, pattern: str, hint: Column | None) -> Column:
-        found = matches(text, pattern, hint)
-        return F.transform(found, lambda match: match.withField("kind", F.lit(kind)))
+        def proposal(match: Column, at: Column) -> Column:
+            follows = (at > 0) & match["gap"].rlike(LIST_GAP)
+            return match.withField("kind", F.lit(kind)).withField("follows", follows)
+
+        return F.transform(matches(text, pattern, hint), proposal)
 
     def proposals(has_digit: Column) -> Column:
         return F.concat(
@@ -167,17 +208,46 @@ def _candidates(text: Column) -> Column:
             *(propose(kind, pattern, has_digit) for kind, pattern in NUMBERS.items()),
         )
 
-    def described(one: Column) -> Column:
-        place = (one[name].alias(name) for name in ("kind", "start", "end"))
-        return F.struct(*place, _features(one).alias("features"))
+    def described(found: Column, chunks: Column) -> Column:
+        def up_to(end: Column) -> Column:
+            return stretch(chunks, F.greatest(end - context_chars, F.lit(0)), end)
+
+        def on_from(start: Column) -> Column:
+            return stretch(chunks, start, start + context_chars)
+
+        def describe(one: Column, whole_list: Column) -> Column:
+            around = F.array(up_to(one["start"]), on_from(one["end"]))
+            return F.struct(
+                *(one[name].alias(name) for name in ("kind", "start", "end")),
+                let(around, lambda sides: _format(one, sides[0], sides[1])).alias("format"),
+                stems_before(up_to(whole_list[0])).alias("before"),
+                stems_after(on_from(whole_list[1])).alias("after"),
+            )
+
+        return F.zip_with(found, _list_bounds(found), describe)
 
-    return F.transform(let(text.rlike("[0-9]"), proposals), described)
+    def in_context(found: Column) -> Column:
+        located = let(chunked(text), lambda chunks: described(found, chunks))
+        return F.when(F.size(found) > 0, located).otherwise(F.array())
 
+    return let(let(text.rlike("[0-9]"), proposals), in_context)
 
-def _features(candidate: Column) -> Column:
-    value, before, after = (candidate[name] for name in ("value", "before", "after"))
+
+def _list_bounds(found: Column) -> Column:
+    """For each match, where the list starts and ends in which one item ``follows`` another."""
+
+    def own_if_last(_: Column, at: Column) -> Column:
+        return F.when(~F.get(found, at + 1)["follows"].eqNullSafe(True), at)
+
+    firsts = running(F.transform(found, lambda one, at: F.when(~one["follows"], at)), F.greatest)
+    lasts = F.reverse(running(F.reverse(F.transform(found, own_if_last)), F.least))
+    return F.zip_with(firsts, lasts, lambda a, z: F.array(found[a]["start"], found[z]["end"]))
+
+
+def _format(match: Column, before: Column, after: Column) -> Column:
+    value = match["value"]
     features = [
-        *(candidate["kind"] == kind for kind in MODEL_KINDS),
+        *(match["kind"] == kind for kind in MODEL_KINDS),
         F.length(value),
         *(F.regexp_count(value, F.lit(chars)) for chars in COUNTED_CHARS),
         *(F.length(F.regexp_extract(value, group, 0)) for group in (r"\w+", r"\w+$")),
@@ -185,7 +255,29 @@ def _features(candidate: Column) -> Column:
         *(value.rlike(test) for test in VALUE_TESTS),
         *(before.rlike(test) for test in BEFORE_TESTS),
         *(after.rlike(test) for test in AFTER_TESTS),
-        *(before.rlike(rf"(?iU)\b(?:{'|'.join(words)})\b") for words in CUES.values()),
     ]
-    numbers = F.array(*(feature.cast("int") for feature in features))
-    return F.transform(numbers, lambda number: F.least(number, F.lit(FEATURE_LEVELS - 1)))
+    return F.array(*(feature.cast("int") for feature in features))
+
+
+def _features(candidate: Column, cues: Mapping[str, str]) -> Column:
+    """The format, and for the words before, after and on both sides: what their cues announce.
+
+    The nearest cue is for another kind (1), a harmless value (2) or the candidate's kind (4), or
+    there is none (3). It stands so many words away, and the first for its kind so many.
+    """
+
+    def rank(kind: Column) -> Column:
+        ranked = F.when(kind == candidate["kind"], 4).when(kind == HARMLESS, 2)
+        return ranked.when(kind.isNotNull(), 1)
+
+    def measured(ranks: Column) -> Column:
+        nearest = F.coalesce(F.get(F.array_compact(ranks), 0), F.lit(3))
+        distances = (F.array_position(ranks, sought).cast("int") for sought in (nearest, 4))
+        return F.array(nearest, *distances)
+
+    def each_side(sides: Column) -> Column:
+        return F.flatten(F.transform(F.array_append(sides, F.flatten(sides)), measured))
+
+    stems = F.array(candidate["before"], candidate["after"])
+    sides = F.transform(stems, lambda side: F.transform(announced(side, cues), rank))
+    return F.concat(candidate["format"], let(sides, each_side))

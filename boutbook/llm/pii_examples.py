@@ -1,12 +1,15 @@
-"""Made-up labelled sentences, to train the personal-data model where none are labelled by hand."""
+"""Made-up labelled sentences, to train the personal-data model where none are labelled by hand.
+
+They are in English, German, French and Spanish. The model knows none of the lists below: it learns
+its cue words from whatever sentences it is given.
+"""
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutbook.llm.pii import CUES
+from boutbook.llm.rows import pick
 
 # What the marks in a form stand for. Any other character stands for itself.
 FILLERS = {
@@ -15,81 +18,158 @@ FILLERS = {
     "~": string.ascii_lowercase,
     "^": string.ascii_uppercase,
 }
-# Forms that are personal unless a word like "invoice" comes before them.
-TELLING_FORMS = {
+# Forms that are personal wherever they stand.
+UNMISTAKABLE_FORMS = {
     "spelled_email": (
-        "~~~~ [at] ~~~~~~ [dot] com",
-        "~~~.~~~~~(at)~~~~~.org",
-        "~~~~~## at ~~~~ dot net",
-        "~~~~~~~ AT ~~~~~ DOT ~~ DOT ~~",
+        *("~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~~(at)~~~~~.org", "~~~~~## at ~~~~ dot net"),
+        *("~~~~~~~ AT ~~~~~ DOT ~~ DOT ~~", "~.~~~~~~ (at) ~~~-~~~~ (dot) de", "~~~[at]~~~.fr"),
     ),
     "ipv6": ("2&&&" + ":&&&&" * 7, "2&&&:&&&::&&&&:&&&:&&&&", "2&&&:&&&:&::&&"),
+    "local_phone": ("(###) ###-####",),
+    "iban": (
+        *("^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^" + "#" * 20),
+        *("^^##" + " ####" * 5, "^^##" + " ####" * 5 + " ###", "^^##^^^^" + "#" * 10),
+    ),
+}
+# Forms that are personal unless a word like "invoice" announces them.
+TELLING_FORMS = {
     "card_like": ("4### #### #### ####", "5###-####-####-####", "3### ###### #####"),
     "local_phone": (
-        "(###) ###-####",
-        "###-###-####",
-        "1-###-###-####",
-        "###.###.####",
-        "0## #### ####",
-        "0# ## ## ## ##",
-        "0###/#######",
+        *("###-###-####", "1-###-###-####", "###.###.####", "0## #### ####", "0###/#######"),
+        *("0# ## ## ## ##", "0#.##.##.##.##", "(0##) #######"),
     ),
     "national_id": ("###-##-####",),
-    "iban": ("^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^" + "#" * 20),
 }
-# Forms that are personal only after a word that announces their kind.
+# Forms that are personal only near a word that announces their kind.
 AMBIGUOUS_FORMS = {
-    "spelled_email": ("~~~~~ at ~~~~~~.com", "~~ at ~~~.~~~~~~"),
-    "card_like": ("#" * 13, "#" * 15, "#" * 16, "4" + "#" * 15, "#" * 19),
-    "local_phone": ("#" * 10, "0" + "#" * 10, "###-####", "### ### ####", "### ### ###"),
-    "national_id": ("#" * 9, "### ## ####"),
-    "birth_date": ("19##-0#-1#", "200#-1#-2#", "2#.0#.19##", "#/1#/19##", "0#/2#/##"),
+    "spelled_email": ("~~~~~ at ~~~~~~.com", "~~ at ~~~.~~~~~~", "~~~~~~~~ at ~~~~~~~.org"),
+    "card_like": ("#" * 13, "#" * 15, "#" * 16, "4" + "#" * 15, "#" * 19, "####.####.####.####"),
+    "local_phone": (
+        *("#" * 8, "#" * 9, "#" * 10, "0" + "#" * 9, "0" + "#" * 10, "0" + "#" * 11, "###-####"),
+        *("### ### ####", "### ### ###", "### ## ## ##", "0### #######", "0#### ######"),
+        *("0## ########", "0##-#######", "## ### ## ##"),
+    ),
+    "national_id": (
+        *("#" * 9, "### ## ####", "#" * 11, "## ### ### ###", "########^", "^#######^"),
+        *("^########", "^^######^", "# ## ## ## ### ### ##", "#" * 15, "### ### ###"),
+    ),
+    "birth_date": (
+        *("19##-0#-1#", "200#-1#-2#", "2#.0#.19##", "0#.1#.200#", "#/1#/19##", "0#/2#/##"),
+        *("1#/0#/19##", "^~~~~ 1#, 19##", "^~~ #, 200#", "# ~~~~~~ 19##", "1#. ^~~~ 19##"),
+        *("2# de ~~~~~ de 19##", "1# ^~~~~~~ 19##"),
+    ),
 }
 # Forms that are never personal: versions, times, sums, book numbers, coordinates and hashes.
 HARMLESS_FORMS = (
     *("#.#.#", "#.##.###", "##.#.#####.###", "###.###.###.###", "###.##.###.##", "##.###.#.###"),
-    *("1#:3#:5#", "20##-0#-1# 1#:3#:5#", "19##-20##", "# ### ###.##", "#######.##", "#" * 8),
+    *("1#:3#:5#", "20##-0#-1# 1#:3#:5#", "19##-20##", "# ### ###.##", "#######.##", "#" * 6),
     *("978-#-###-#####-#", "##.#######", "0." + "#" * 14, "## ## # ### ## # ##", "#### #### ####"),
     *("###-#### ##.###.##.###", "###.## ###.## ###.##", "#### ###.###.#.## ##", "##-## ##-##"),
     *("&" * 40, "&&&a#########f&&&", "c#############e&&", "^^##^^^^^#^^", "&&:&&:&&:&&:&&:&&"),
 )
-OPENINGS = ("", "As we said, ", "Thanks.\n", "It was ", "Siehe auch ", "Row 12: ", "- ", '"')
-LINKS = (" ", ": ", " is ", " number ", " no. ", "=", " me on ")
+# What people call each kind of value, and under the empty kind what they call harmless numbers.
+NAMES = {
+    "spelled_email": """email, e-mail, mail, mailbox, write, inbox, courriel, écrivez, correo,
+        escribe, schreib""",
+    "card_like": """card, credit card, debit card, visa, mastercard, amex, cardholder, cc,
+        Kreditkarte, Karte, Kartennummer, carte, carte bancaire, tarjeta, tarjeta de crédito""",
+    "local_phone": """phone, phones, phoned, telephone, tel, call, called, calling, dial, ring,
+        reach, text, contact, mobile, cell, cellphone, landline, fax, voicemail, WhatsApp, SMS,
+        Telefon, Handy, Handynummer, Mobil, Rufnummer, ruf, rufen, anrufen, erreichbar, Festnetz,
+        téléphone, tél, portable, appelez, appeler, joindre, joignable, teléfono, tfno, móvil,
+        celular, llame, llamar, llámame""",
+    "national_id": """SSN, SSNs, social security, taxpayer, tax id, TIN, passport, national id,
+        national insurance, identity, driver's licence, Steuer-ID, Ausweis, Personalausweis,
+        Reisepass, Sozialversicherung, sécurité sociale, passeport, NIR, DNI, NIE, NIF, pasaporte,
+        cédula""",
+    "birth_date": """born, birth, birthday, DOB, geboren, geb., Geburtsdatum, né, née, naissance,
+        nacimiento, nació, nacido, nacida""",
+    "": """order, orders, invoice, invoices, receipt, version, build, release, ISBN, serial, ticket,
+        tracking, total, part, model, item, product, SKU, barcode, batch, lot, reference, ref, case,
+        transaction, confirmation, booking, patent, count, amount, sum, price, cost, costs, revenue,
+        sales, sold, budget, population, views, downloads, bytes, rows, records, units, points,
+        score, timestamp, seed, error, code, job, process, issue, published, updated, created,
+        expires, due, deadline, dollars, euros, km, seconds, Bestellung, Auftrag, Rechnung, Artikel,
+        Seriennummer, Sendung, Betrag, Summe, Preis, Umsatz, Anzahl, Einwohner, Euro, Fehler,
+        commande, facture, référence, colis, série, montant, prix, habitants, erreur, pedido,
+        factura, envío, serie, importe, precio, código, cantidad""",
+}
+# Where the name (N) and the values (V) stand. O is the name of some other thing, further away.
+FRAMES = (
+    *("N V", "N: V", "N:\nV", "N=V", "N - V", "N #V", '"N": "V"', "N no. V", "N number V"),
+    *("N is V", "My N is V", "Her N number is V", "The N was V", "His N numbers are V", "N on V"),
+    *("N me on V", "Please N us at V", "You can N him at V", "The N that she gave us is V"),
+    *("Our new N, as of today, is V", "N in the north on V", "Date of N: V", "They were N by V"),
+    *("V is my N", "V is her N number", "V was the N", "V (N)", "V N", "Use V as your N"),
+    *("V, his N", "N ID V", "Note V as their N"),
+    *("Die N lautet V", "N-Nr. V", "N Sie uns unter V", "Meine N ist V", "N am V", "N mich an: V"),
+    *("V ist meine N", "Sie wurde am V in Ulm N", "Mon N est le V", "N au V", "Numéro de N : V"),
+    *("N le V", "V est son N", "Mi N es V", "Número de N: V", "N al V", "N el V", "V es su N"),
+    *("O N V", "The O N was V", "For the O, N V", "About your O: the N is V", "O: none, N: V"),
+    *("N V for the O", "N V about your O", "N: V, O: none", "Zur O: N V", "Pour la O, N V"),
+    *("Para el O, N V", "Thanks for the O. The N is V", "N V. The O follows", "V is the N of my O"),
+)
+OPENINGS = ("", "", "As we said, ", "Thanks.\n", "Well, ", "Siehe auch ", "Row 12: ", "- ", '"')
+SEPARATORS = (", ", "; ", " or ", " and ", " / ", " oder ", " ou ", " y ", "\n")
 ENDINGS = ("", ".", " and so on.", ", thanks", "\nNext line", '"', "!!", " | ", " (see above)")
 
 
-def labelled_sentences(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
-    """``text`` and ``spans``: one value each, after its own kind's cue, a harmless one, or none."""
-    any_cue = [words[0] for words in CUES.values()]
-    cases = [("", form, cues) for form in HARMLESS_FORMS for cues in (CUES[None], [""], any_cue)]
-    for forms, telling in ((TELLING_FORMS, True), (AMBIGUOUS_FORMS, False)):
-        for kind, form in ((kind, form) for kind in forms for form in forms[kind]):
-            bare = (kind if telling else "", form, [""])
-            cases += [(kind, form, CUES[kind]), ("", form, CUES[None]), bare]
+def labelled_sentences(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
+    """``text``, its ``spans`` and its ``template``: one value or a list, with or without a name."""
 
-    def draw(options: Column, *salt: Column) -> Column:
-        return options[F.pmod(F.xxhash64(F.lit(seed), "id", *salt), F.size(options))]
+    def fill(mark: Column, at: Column, item: Column) -> Column:
+        fillers = F.create_map(*(F.lit(part) for pair in FILLERS.items() for part in pair))
+        return pick(F.split(F.coalesce(fillers[mark], mark), ""), at, item)
 
-    def choose(options: Sequence[str]) -> Column:
-        joined = F.lit("\0".join(options))
-        return draw(F.split(joined, "\0"), F.xxhash64(joined))
+    def value(item: Column) -> Column:
+        return F.array_join(F.transform(F.split("form", ""), lambda m, at: fill(m, at, item)), "")
 
-    def fill(mark: Column, at: Column) -> Column:
-        fillers = F.create_map(*(F.lit(part) for pair in FILLERS.items() for part in pair))
-        return draw(F.split(F.coalesce(fillers[mark], mark), ""), at)
-
-    case = F.split(choose(["\t".join([kind, form, *cues]) for kind, form, cues in cases]), "\t")
-    cue = draw(F.slice("case", 3, F.size("case")))
-    lead = F.concat(choose(OPENINGS), cue, F.when(cue == "", "").otherwise(choose(LINKS)))
-    parts = spark.range(count).withColumn("case", case)
-    parts = parts.select(
-        F.col("case")[0].alias("kind"),
-        lead.alias("lead"),
-        F.array_join(F.transform(F.split(F.col("case")[1], ""), fill), "").alias("value"),
-        choose(ENDINGS).alias("ending"),
+    def worded(half: int) -> Column:
+        frame = F.regexp_replace(F.split("template", "V")[half], r"\bO\b", F.col("other"))
+        return F.regexp_replace(frame, r"\bN\b", F.col("name"))
+
+    kind, forms, names = (F.col("case")[part] for part in range(3))
+    drawn = spark.range(seed * count, (seed + 1) * count)
+    drawn = drawn.withColumn("case", F.split(pick(_cases(), "case"), "\t")).withColumns(
+        {
+            "form": pick(F.split(forms, "\v"), "form"),
+            "name": pick(F.split(names, "\v"), "name"),
+            "template": pick(FRAMES, "frame"),
+            "separator": pick(SEPARATORS, "separator"),
+            "items": F.sequence(F.lit(0), pick("00000012", "items").cast("int")),
+        }
     )
-    return parts.selectExpr(
-        "lead || value || ending AS text",
-        "filter(array(struct(kind, length(lead) AS start, length(lead || value) AS end)),"
-        " span -> span.kind <> '') AS spans",
+    other = F.when(F.col("name") == "", "").otherwise(pick(_names(*NAMES), "other"))
+    drawn = drawn.withColumn("other", other)
+    drawn = drawn.withColumn("lead", F.concat(pick(OPENINGS, "opening"), worded(0)))
+
+    def span_of(item: Column) -> Column:
+        start = F.length("lead") + item * F.length(F.concat("form", "separator"))
+        end = start + F.length("form")
+        return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
+
+    values = F.call_function("array_join", F.transform("items", value), F.col("separator"))
+    return drawn.select(
+        F.concat("lead", values, worded(1), pick(ENDINGS, "ending")).alias("text"),
+        F.when(kind != "", F.transform("items", span_of)).otherwise(F.array()).alias("spans"),
+        "template",
     )
+
+
+def _names(*kinds: str) -> list[str]:
+    return [name.strip() for kind in kinds for name in NAMES[kind].split(",")]
+
+
+def _cases() -> list[str]:
+    """Equally likely cases, each a kind (empty if harmless) with the forms and names to draw."""
+    harmless, any_name = _names(""), _names(*NAMES)
+    cases = [("", HARMLESS_FORMS, names) for names in ([""], any_name) * 4]
+    for kind, forms in UNMISTAKABLE_FORMS.items():
+        cases += [(kind, forms, [""]), (kind, forms, any_name)]
+    for kind, forms in TELLING_FORMS.items():
+        cases += [(kind, forms, [""]), (kind, forms, _names(kind)), ("", forms, harmless)]
+    for kind, forms in AMBIGUOUS_FORMS.items():
+        shares = 1 + len(_names(kind)) // 6
+        cases += [(kind, forms, _names(kind)), ("", forms, harmless)] * shares
+        cases += [("", forms, [""])] * 2
+    return ["\t".join([kind, "\v".join(forms), "\v".join(names)]) for kind, forms, names in cases]

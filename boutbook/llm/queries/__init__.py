@@ -21,6 +21,7 @@ from boutbook.llm.near_dedup import mark_near_copies
 from boutbook.llm.packing import SEQUENCE_LENGTH, cut_pieces, groups_for, pack_pieces
 from boutbook.llm.pii_examples import labelled_sentences
 from boutbook.llm.rows import text_or_empty
+from boutbook.llm.secret_examples import labelled_tokens
 from boutbook.llm.sharding import assign_shards, shard_names, write_shards
 from boutbook.llm.spans import sort_by
 from boutbook.llm.text_facts import text_facts
@@ -57,7 +58,7 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the rules' spans, and all spans by start."""
     docs = _documents(spark, data_dir)
-    model = secret_scan.train_randomness(secret_scan.labelled_tokens(docs))
+    model = secret_scan.train_randomness(labelled_tokens(docs))
     kinds = (*secret_scan.RULE_KINDS, secret_scan.MODEL_KIND)
     spans = sort_by(F.col("spans"), lambda one: [one["start"], _place_of_kind(one, kinds)])
     return _span_report(secret_scan.find_secrets(docs, model), spans, secret_scan.RULE_KINDS)

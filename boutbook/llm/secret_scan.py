@@ -8,14 +8,15 @@ of ordinary identifiers, and is a secret if the first is far likelier.
 import math
 import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.llm.rows import text_or_empty, training_sample
+from boutbook.llm.rows import text_or_empty
 from boutbook.llm.spans import let, matches, merge_spans, rule_spans, span
+from boutbook.sources.scratch import materialize
 
 RULE_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
@@ -34,25 +35,16 @@ STATES = len(ALPHABET) + 1
 # A state's own counts outweigh the overall character frequencies once it was seen this often.
 SMOOTHING = 20
 
-# Words that program identifiers are commonly made of, whatever the corpus is about.
-IDENTIFIER_WORDS = """
-    abstract account add address api application array async auth base buffer build cache callback
-    class client column config connection content context controller count create current data date
-    default delete description display document download element error event exception factory field
-    file filter format function get group handler header http image import index input instance item
-    java json key label layout length library list load local manager max message method model name
-    node number object option output page parse password path product project property query read
-    remove request resource response result search server service session set size source start
-    state static string system table test text thread time token type update url user util value
-    version view window with work write
-""".split()
-
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each step from state to state, log P(step | random) less log P(step | ordinary)."""
+    """For each step from state to state, log P(step | random) less log P(step | ordinary).
+
+    A token whose steps add up to more than ``threshold`` is taken for a secret.
+    """
 
     steps: tuple[float, ...]
+    threshold: float = 0.0
 
     def log_ratio(self, token: Column) -> Column:
         """The natural logarithm of how much likelier the token is to be random than ordinary."""
@@ -70,15 +62,25 @@ def _steps(token: Column) -> Column:
     return let(F.transform(F.split(token, ""), lambda char: F.instr(F.lit(ALPHABET), char)), pairs)
 
 
-def train_randomness(samples: DataFrame) -> RandomnessModel:
-    """Count both chains' steps in all ``samples`` (``token, random``); nulls are left out."""
-    usable = samples.where("random IS NOT NULL AND token <> ''")
-    steps = usable.select("random", F.explode(_steps(F.col("token"))).alias("step"))
+def train_randomness(samples: DataFrame, false_alarms: float = 0.001) -> RandomnessModel:
+    """Count both chains' steps in the ``samples`` (``token, random``); nulls are left out.
+
+    A quarter of the ordinary tokens that are long enough to be scanned are held out. The threshold
+    is the score that a share of ``false_alarms`` of those exceed, and 0 at least.
+    """
+    usable = materialize(samples.where("random IS NOT NULL AND token <> ''"))
+    held_out = ~F.col("random") & F.col("token").rlike(TOKEN) & (F.xxhash64("token") % 4 == 0)
+    steps = usable.where(~held_out).select("random", F.explode(_steps(F.col("token"))))
     counts = {True: Counter(), False: Counter()}
-    for random, step, count in steps.groupBy("random", "step").count().collect():
+    for random, step, count in steps.groupBy(steps.columns).count().collect():
         counts[random][divmod(step, STATES)] = count
     chances = zip(_step_chances(counts[True]), _step_chances(counts[False]))
-    return RandomnessModel(tuple(math.log(random / ordinary) for random, ordinary in chances))
+    model = RandomnessModel(tuple(math.log(random / ordinary) for random, ordinary in chances))
+
+    score = F.round(model.log_ratio(F.col("token")), 1).alias("score")
+    scores = usable.where(held_out).select(score).groupBy("score").count()
+    threshold = scores.agg(F.percentile("score", 1 - false_alarms, F.col("count"))).first()[0]
+    return replace(model, threshold=max(threshold or 0.0, 0.0))
 
 
 def _step_chances(counts: Counter) -> list[float]:
@@ -94,56 +96,13 @@ def _step_chances(counts: Counter) -> list[float]:
     ]
 
 
-def labelled_tokens(docs: DataFrame, sample_rows: int = 400, drawn: int = 4_000) -> DataFrame:
-    """Samples for :func:`train_randomness`, for a corpus that has none labelled by hand.
-
-    Ordinary ones are identifiers in the usual styles, from the words of at most ``sample_rows``
-    documents and from ``drawn`` mixes of program words. Random ones are ``drawn`` hashes in each of
-    the usual key encodings.
-    """
-    numbers = docs.sparkSession.range(drawn)
-    hexadecimal = F.sha2(F.col("id").cast("string"), 256)
-    base64 = F.base64(F.unhex(hexadecimal))
-    base62 = F.translate(base64, "+/=", "")
-    keys = [hexadecimal, F.upper(hexadecimal), base64, F.translate(base64, "+/=", "-_")]
-    keys += [base62, F.upper(base62), F.lower(base62)]
-
-    three_words = F.lit("[a-z]++(?:[^a-z]++[a-z]++){0,2}")
-    prose = training_sample(docs.select("doc_id", "text"), sample_rows).repartition("doc_id")
-    prose = prose.select(F.explode(F.regexp_extract_all(F.lower("text"), three_words, 0)))
-    choices = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(len(IDENTIFIER_WORDS))) for n in range(3))
-    known = F.split(F.lit(" ".join(IDENTIFIER_WORDS)), " ")
-    phrases = prose.select(F.split("col", "[^a-z]+").alias("words")).union(
-        numbers.select(F.array(*(known[choice] for choice in choices)))
-    )
-    ordinary = phrases.select(_identifier(F.col("words")), F.lit(False))
-    return ordinary.union(numbers.select(F.explode(F.array(*keys)), F.lit(True))).toDF(
-        "token", "random"
-    )
-
-
-def _identifier(words: Column) -> Column:
-    number = F.pmod(F.xxhash64(words, F.lit("number")), F.lit(10**12)).cast("string")
-    capitalised = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
-    styles = [
-        *(F.array_join(words, joint) for joint in ("", "_", "-", "/")),
-        *(F.upper(F.array_join(words, joint)) for joint in ("", "_")),
-        capitalised,
-        F.concat(F.element_at(words, -1), capitalised, F.left(number, F.lit(1))),
-        F.concat_ws("_", words, F.left(number, F.lit(4))),
-        F.concat_ws("-", F.left(number, F.lit(4)), F.right(number, F.lit(2)), words),
-        F.concat(F.lit("----"), words[0], F.lit("____")),
-        number,
-    ]
-    return F.array(*styles)[F.pmod(F.xxhash64(words), F.lit(len(styles)))]
-
-
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add ``spans`` (``kind, start, end, score``) by start, for :func:`spans.redact` to blank out.
 
     The rules' spans all stay, overlapping or not. The model adds those of kind ``random``, scored
-    by their log-likelihood ratio; UUIDs are not secrets. A null or empty text has no spans. Other
-    columns and repeated rows pass through, and nothing is shuffled.
+    by their log-likelihood ratio; UUIDs are not secrets. A null or empty text has no spans, any
+    other is scanned whole, and an empty table stays empty. Repeated rows and columns other than
+    ``spans`` pass through, and nothing is shuffled.
     """
     text = text_or_empty()
 
@@ -159,6 +118,6 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
         rule_spans("assign", assignments, long_enough),
         rule_spans("access", matches(text, ACCESS_KEY, hint=text.contains("AKIA"))),
         rule_spans("hex", matches(text, HEX_KEY)),
-        F.filter(F.transform(tokens, scored), lambda one: one["score"] >= min_log_ratio),
+        F.filter(F.transform(tokens, scored), lambda one: one["score"] > model.threshold),
     )
     return docs.withColumn("spans", found)

@@ -5,12 +5,12 @@ with k spans costs O(k log k) on top of its length.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 40
 CHUNK_CHARS = 256
 
 
@@ -36,10 +36,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str, hint: Column | None = None) -> Column:
-    """The leftmost non-overlapping matches, as ``start, end, value, before, after``.
+    """The leftmost non-overlapping matches, as ``start, end, value`` and the ``gap`` before each.
 
-    The last two hold the nearby text up to the next match. A text for which the cheap test ``hint``
-    is false must have no match, and is not searched.
+    A text for which the cheap test ``hint`` is false must have no match, and is not searched.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -50,8 +49,7 @@ def matches(text: Column, pattern: str, hint: Column | None = None) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
-                F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                gaps[at].alias("gap"),
             ),
         )
 
@@ -102,15 +100,21 @@ def sort_by(items: Column, key: Callable[[Column], Sequence[Column]]) -> Column:
     return F.sort_array(F.transform(items, keyed))["item"]
 
 
+def chunked(text: Column) -> Column:
+    """The text in short chunks: finding a code point in UTF-8 walks a string from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), 0)
+
+
+def stretch(chunks: Column, start: Column, end: Column) -> Column:
+    """A :func:`chunked` text from ``start`` to before ``end``, at a cost of just that length."""
+    first, length = F.floor(start / CHUNK_CHARS), F.greatest(end - start, F.lit(0))
+    near = F.slice(chunks, first + 1, F.ceil(length / CHUNK_CHARS) + 1)
+    return F.substr(F.array_join(near, ""), start % CHUNK_CHARS + 1, length)
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` for each stretch that :func:`merge_spans`' spans cover."""
 
-    def stretch(chunks: Column, start: Column, end: Column) -> Column:
-        # Finding a code point in UTF-8 walks the string from its start, so go by short chunks.
-        first, length = F.floor(start / CHUNK_CHARS), F.greatest(end - start, F.lit(0))
-        near = F.slice(chunks, first + 1, F.ceil(length / CHUNK_CHARS) + 1)
-        return F.substr(F.array_join(near, ""), start % CHUNK_CHARS + 1, length)
-
     def rebuild(chunks: Column, reach: Column) -> Column:
         def up_to(one: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
@@ -120,8 +124,7 @@ def redact(text: Column, spans: Column) -> Column:
         rest = F.substr(text, F.array_max(reach) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), 0)
-    rebuilt = let(chunked, lambda chunks: let(_reach(spans), lambda reach: rebuild(chunks, reach)))
+    rebuilt = let(chunked(text), lambda chunks: let(_reach(spans), partial(rebuild, chunks)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 

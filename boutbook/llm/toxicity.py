@@ -17,11 +17,17 @@ from boutbook.llm.calibration import sigmoid
 from boutbook.llm.rows import with_fields
 from boutbook.schemas import DOUBLE, LONG, TEXT, record
 
-# Cyrillic, Greek and Latin letters that pass for the plain letter at the same place below.
-HOMOGLYPHS = "авекмнорстухіјѕԁαβεικνορτυχıɡ"
-PLAIN_LETTERS = "abekmhopctyxijsdabeikvoptuxig"
+# Cyrillic, Greek and Latin letters that, or whose capitals, pass for the plain letter below them.
+HOMOGLYPHS = "авекмнорстухіјѕԁαβεζηικμνορτυχıɡ"
+PLAIN_LETTERS = "abekmhopctyxijsdabezhikmvoptuxig"
 # Digits and signs that stand in for letters, and those letters.
-STAND_INS = str.maketrans("0134578@$", "oieastbas")
+STAND_INS = str.maketrans("034578@$", "oeastbas")
+# Characters that pass for two letters: the digit one, and Greek capitals unlike their small forms.
+TWO_READINGS = {"1": "il", "Ν": "vn", "Υ": "uy"}
+AMBIGUOUS_CAPITAL = re.compile("([ΝΥ])")
+# Scripts without spaces, whose every character counts as a word: Thai, Lao, Tibetan, Myanmar,
+# Khmer, kana and Han.
+UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U000323af]"
 STAND_IN_RUN = re.compile("[0-9@$]+")
 # Everyday phrases in which an insult is none.
 EXCEPTIONS = (
@@ -63,13 +69,38 @@ class Folding(dict):
         char, category = chr(point), unicodedata.category(chr(point))
         if char in HOMOGLYPHS:
             char = PLAIN_LETTERS[HOMOGLYPHS.index(char)]
-        self[point] = char if category[0] in "LM" else "" if category == "Cf" else " "
+        if char in TWO_READINGS or category[0] in "LM":
+            self[point] = f" {char} " if re.match(UNSPACED, char) else char
+        else:
+            self[point] = "" if category == "Cf" else " "
         return self[point]
 
+    def spelling(self, text: str) -> str:
+        """The words in plain lower-case letters, but for those with ``TWO_READINGS``.
+
+        One space stands between them. Accents stay: they change meanings.
+        """
+        parts = AMBIGUOUS_CAPITAL.split(unicodedata.normalize("NFKC", text))
+        parts[::2] = map(str.casefold, parts[::2])
+        return " ".join(STAND_IN_RUN.sub(_as_letters, "".join(parts)).translate(self).split())
+
     def words(self, text: str) -> list[str]:
-        """The words of a text in plain lower-case letters. Accents stay: they change meanings."""
-        plain = unicodedata.normalize("NFKC", text).casefold()
-        return STAND_IN_RUN.sub(_as_letters, plain).translate(self).split()
+        """The words of the :meth:`spelling`, with the first reading of each character."""
+        spelling = self.spelling(text)
+        for char, (first, _) in TWO_READINGS.items():
+            spelling = spelling.replace(char, first)
+        return spelling.split()
+
+
+def _outline(spelling: str) -> str:
+    """The spelling with both readings of a character made one, so that either is found."""
+    for char, (first, second) in TWO_READINGS.items():
+        spelling = spelling.replace(char, first).replace(second, first)
+    return spelling
+
+
+def _reads_as(spelling: str, pattern: str) -> bool:
+    return all(wanted in TWO_READINGS.get(char, char) for char, wanted in zip(spelling, pattern))
 
 
 def _as_letters(run: re.Match) -> str:
@@ -103,16 +134,14 @@ class _Scorer:
     def _add(self, term: str, counts_as: str | None) -> None:
         if folded := " ".join(self._folding.words(term)):
             pattern = f" {folded}" if term.endswith("*") else f" {folded} "
-            # A "1" is folded to "i", but may have stood for an "l".
-            for spelling in {pattern, pattern.replace("l", "i")}:
-                if spelling == pattern or spelling not in self._automaton:
-                    self._automaton.add_word(spelling, (counts_as, len(pattern), len(folded)))
+            alike = self._automaton.get(_outline(pattern), {})
+            self._automaton.add_word(_outline(pattern), alike | {pattern: counts_as})
 
     def __call__(self, texts: pa.Array) -> list:
         sizes, hits = [], []
-        for words in map(self._folding.words, texts.to_pylist()):
-            sizes.append(len(words))
-            hits.append(Counter(self._hits(f" {' '.join(words)} ")))
+        for spelling in map(self._folding.spelling, texts.to_pylist()):
+            sizes.append(spelling.count(" ") + bool(spelling))
+            hits.append(Counter(self._hits(f" {spelling} ")))
         weights, pivot = self._lexicon.weights, self._lexicon.pivot_words
         totals = [sum(weights[term] * count for term, count in found.items()) for found in hits]
         scores = sigmoid(self._lexicon.bias + np.array(totals) * pivot / (pivot + np.array(sizes)))
@@ -120,20 +149,25 @@ class _Scorer:
 
     def _hits(self, text: str) -> Iterable[str]:
         found, excused = [], set()
-        for last, (term, length, letters) in self._automaton.iter(text) if self._automaton else ():
-            places = range(last - length + 2, last - length + 2 + letters)
-            if term is None:
-                excused.update(places)
-            else:
-                found.append((term, places))
+        for last, alike in self._automaton.iter(_outline(text)) if self._automaton else ():
+            for pattern, term in alike.items():
+                start = last + 1 - len(pattern)
+                if not _reads_as(text[start : last + 1], pattern):
+                    continue
+                places = range(start + 1, start + len(pattern.rstrip()))
+                if term is None:
+                    excused.update(places)
+                else:
+                    found.append((term, places))
         return (term for term, places in found if not excused.issuperset(places))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score`` from 0 to 1, ``n_words``, and the count of each term in ``hits``.
 
-    Only the text is read. One without hits, such as a null or empty one, gets the lexicon's lowest
-    score. Other columns and repeated rows pass through, and nothing is shuffled.
+    Only the text is read, to its end. One without hits, such as a null or empty one, gets the
+    lexicon's lowest score. An empty table stays empty. Repeated rows and columns of other names
+    pass through, and nothing is shuffled.
     """
     return with_fields(docs, per_text(lambda: _Scorer(lexicon), SCORED), SCORED.names)
 

@@ -1,8 +1,12 @@
+import re
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from boutbook.llm import queries
-from boutbook.llm.language import identify_language, train_language_model
+from boutbook.llm.language import BUCKET_BITS, identify_language, train_language_model
 from tests.llm.support import corpus, documents, in_id_order, prose, with_clashing_columns
 from tests.support.compare import tuples
 
@@ -37,6 +41,47 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert in_id_order(identify_language(corpus(spark, [text]), model), "lang_pred") == ["south"]
 
 
+def test_a_language_is_learned_from_words_at_the_end_of_long_texts(spark):
+    table, latin, cyrillic = "12 345 | " * 2_000, LETTERS["north"], "абвгдежзик"
+    rows = [(prose(n, 300, latin), "en") for n in range(40)]
+    rows += [(table + prose(n, 30, cyrillic), "ru") for n in range(10)]
+    rows += [(f"{prose(n, 3_000, latin)} ωψφ", "en") for n in range(5)]
+    texts, names = zip(*rows)
+    docs = corpus(spark, texts).withColumn("lang", F.lit(list(names))[F.col("doc_id")])
+    learned = train_language_model(docs)
+    assert in_id_order(identify_language(docs, learned), "lang_pred") == list(names)
+    assert learned.seen[subword_buckets("ωψφ")].all()
+
+
+def subword_buckets(text):
+    buckets = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        edged = f" {word} "
+        runs = (edged[at : at + n] for n in range(1, 6) for at in range(len(edged) - n + 1))
+        for run in filter(str.strip, runs):
+            mixed = 0
+            for char in run:
+                mixed = (mixed ^ mixed >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+            buckets.append(max(mixed >> 32 - BUCKET_BITS, 1))
+    return buckets
+
+
+def test_predictions_equal_a_plain_mean_of_subword_embeddings(spark, model):
+    texts = [f"{prose(n, 1 + n % 3, 'aeioklmnprst')}, É-7" for n in range(60)]
+    found = tuples(identify_language(corpus(spark, texts), model), "doc_id", "lang_pred", "score")
+    for (_, language, score), buckets in zip(found, map(subword_buckets, texts), strict=True):
+        logits = model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights
+        odds = np.exp(logits * model.sharpness * len(buckets) ** model.growth)
+        assert language == model.languages[odds.argmax()]
+        assert score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+
+def test_the_first_of_tied_languages_wins(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    found = identify_language(corpus(spark, ["some words"]), undecided)
+    assert tuples(found, "lang_pred", "score") == [("north", pytest.approx(0.5))]
+
+
 def test_an_unknown_script_is_rejected(spark, model):
     texts = [prose(999, 80, "абвгдежзик"), prose(999, 80, LETTERS["north"]).upper()]
     assert in_id_order(identify_language(corpus(spark, texts), model), "rejected") == [True, False]

@@ -5,15 +5,17 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from boutbook.llm import queries
+from boutbook.llm import pii, queries
 from boutbook.llm.boosting import fit_trees, margin_sql, margins
 from boutbook.llm.calibration import platt_scaling, precision_threshold, sigmoid
 from boutbook.llm.pii import find_personal_data, train_span_model
 from boutbook.llm.pii_examples import labelled_sentences
 from boutbook.schemas import INT, record
 from boutbook.sources.tables import local_table
+from tests.llm.personal_sentences import SENTENCES
 from tests.llm.support import corpus, documents, in_id_order, shuffled_texts, with_clashing_columns
 from tests.support.compare import plan_of, tuples
 
@@ -80,6 +82,45 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert in_id_order(found, "redacted") == [*redacted.values(), *harmless]
 
 
+def test_hand_written_sentences_reach_a_precision_and_recall_of_nine_in_ten(spark, model):
+    texts = [re.sub("[«»]", "", sentence) for sentence in SENTENCES]
+    marked = {(n, value) for n, one in enumerate(SENTENCES) for value in re.findall("«(.*?)»", one)}
+    spans = in_id_order(find_personal_data(corpus(spark, texts), model), "spans")
+    found = {(n, texts[n][span.start : span.end]) for n, own in enumerate(spans) for span in own}
+    wrong = [(texts[n], value) for n, value in sorted(found ^ marked)]
+    assert len(found & marked) >= 0.9 * max(len(found), len(marked)), wrong
+
+
+def test_every_item_of_a_long_list_shares_its_cue(spark, model):
+    numbers = ", ".join(str(2025550100 + n) for n in range(40))
+    texts = [f"Phone: {numbers}", f"{numbers} are their phones", f"Invoices: {numbers}"]
+    found = in_id_order(find_personal_data(corpus(spark, texts), model), "spans")
+    assert list(map(len, found)) == [40, 40, 0]
+
+
+def test_cue_words_are_learned_from_the_labelled_texts_alone(spark):
+    # Both words are made up. Only the first announces a phone number, and it follows that number.
+    sentences = spark.range(400).selectExpr(
+        "concat(2025550000 + id, if(id % 2 = 0, ' zorbel', ' quuxum')) AS text",
+        "if(id % 2 = 0, array(struct('local_phone' AS kind, 0 AS start, 10 AS end)), NULL) spans",
+    )
+    learned = train_span_model(sentences)
+    assert learned.cues == {"zorbel": "local_phone", "quuxum": "harmless"}
+
+
+def test_candidates_and_their_formats_equal_a_plain_search(spark):
+    pieces = ["202", "5550143", "-", " ", ".", "/", "(", ") ", "DE89", " 3704", "é😀 ", "Z", "19"]
+    texts = shuffled_texts(pieces, 200, 25)
+    proposed = corpus(spark, texts).withColumn("found", pii.candidates(F.col("text"), 60))
+    for text, found in zip(texts, in_id_order(proposed, "found")):
+        expected = [
+            (kind, *match.span(), len(match[0]), sum(map(str.isdigit, match[0])))
+            for kind, pattern in pii.NUMBERS.items()
+            for match in re.finditer(pattern.replace(r"\p{L}", "[A-Zé]"), text, re.ASCII)
+        ]
+        assert [(*one[:3], *one.format[len(pii.MODEL_KINDS) :][:2]) for one in found] == expected
+
+
 def test_held_out_sentences_are_judged_well(spark, model):
     unseen = labelled_sentences(spark, 1_000, seed=1).withColumnRenamed("spans", "known")
     judged = find_personal_data(unseen, model).selectExpr(
