@@ -1,23 +1,30 @@
 """Upserts into plain Parquet, for clusters without a table format that has MERGE."""
 
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from boutbook.functions.ids import row_hash
 from boutbook.scale.joins import having_key, lookup
+from boutbook.scale.seeks import MAX_VALUES, seek_filter
 from boutbook.sources.files import Folder, Journal
-from boutbook.sources.tables import counting, local_table, write_table
+from boutbook.sources.tables import counting
 
 # The oldest part is rewritten only once the later ones hold this share of its rows.
 REWRITE_SHARE = 0.25
-# A part of n rows has about sqrt(n / this) buckets, so that files and their size grow alike.
-BUCKET_SETTING = "spark.boutbook.bucketedRows"
-DEFAULT_BUCKETED_ROWS = 2_000
+# The rows in a Parquet page, which is the least that is read for one key.
+PAGE_SETTING = "spark.boutbook.pageRows"
+DEFAULT_PAGE_ROWS = 256
+# Fewer pages than this are read sooner than sought.
+MIN_SOUGHT_PAGES = 64
+# Whoever reads one page also reads its column's dictionary, so those are kept small.
+DICTIONARY_OPTIONS = {
+    "parquet.dictionary.page.size": 64 * 1024,
+    "parquet.enable.dictionary#_order": False,
+}
 
 
 class _Part(NamedTuple):
@@ -26,20 +33,19 @@ class _Part(NamedTuple):
     first: int
     last: int
     rows: int
-    buckets: int = 1
 
     @property
     def name(self) -> str:
-        return f"{self.first:08d}-{self.last:08d}" + "-bucketed" * (self.buckets > 1)
+        return f"{self.first:08d}-{self.last:08d}"
 
 
 class KeyedTable:
     """A table in which each numbered version replaces all rows of the keys that it holds.
 
     A version writes only its own rows and counts once the journal lists it. So a crash leaves the
-    table as it was, and repeating a version does nothing. Large parts are laid out by a hash of the
-    key, so a delivery reads only the buckets of its own keys. Beyond ``max_parts`` the changes are
-    merged. There is one writer at a time.
+    table as it was, and repeating a version does nothing. Parts are sorted by key, so a delivery
+    reads only the pages that hold its own keys. Beyond ``max_parts`` the changes are merged. There
+    is one writer at a time.
     """
 
     def __init__(
@@ -62,14 +68,14 @@ class KeyedTable:
         parts, schema = self._committed()
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self._root}")
-        return self._net_rows(parts, schema, keys).drop("_version")
+        return self._net_rows(parts, schema, keys).drop("_version", "_order")
 
-    def upsert(self, version: int, rows: DataFrame) -> bool:
-        """Commit ``rows`` as ``version``; tell False if the table had reached it already."""
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Commit ``rows`` as ``version``, unless the table has reached it already."""
         parts, _ = self._committed()
         if parts and parts[-1].last >= version:
-            return False
-        rows = rows.withColumn("_version", F.lit(version).cast("long"))
+            return
+        rows = rows.select("*", F.lit(version).cast("long").alias("_version"), self._order(rows))
         if len(parts) >= self._max_parts:
             # What the merge before this one replaced has by now outlived its readers.
             self.expire()
@@ -80,7 +86,6 @@ class KeyedTable:
             merged = self._net_rows(parts[start:], rows.schema)
             parts[start:] = [self._write(parts[start].first, version, merged)]
         self._journal.append({"parts": parts, "schema": rows.schema.jsonValue()})
-        return True
 
     def retired(self) -> list[str]:
         """The folders of the parts that the table no longer reads, which can be removed."""
@@ -102,55 +107,51 @@ class KeyedTable:
     def _net_rows(
         self, parts: Sequence[_Part], schema: StructType, keys: DataFrame | None = None
     ) -> DataFrame:
-        wanted, finest = None, max(part.buckets for part in parts)
+        page_rows, sought = self._page_rows(), F.lit(True)
+
+        def pages(some: Sequence[_Part]) -> int:
+            return sum(part.rows for part in some) // page_rows
+
         if keys is not None:
             keys = keys.select(*(F.col(key).cast(schema[key].dataType) for key in self._keys))
-            if finest > 1:
-                wanted = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()]
+            if pages(parts) >= MIN_SOUGHT_PAGES:
+                sought = seek_filter(keys.select(self._order(keys)), min(pages(parts), MAX_VALUES))
 
-        def scan(folders: Sequence[list[str]]) -> DataFrame:
-            if not (paths := [path for part in folders for path in part]):
-                return local_table(self._spark, [], schema)
-            found = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        def scan(some: Sequence[_Part]) -> DataFrame:
+            found = self._spark.read.schema(schema).parquet(*map(self._path, some))
+            if pages(some) >= MIN_SOUGHT_PAGES:
+                found = found.where(sought)
             return found if keys is None else having_key(found, keys, self._keys)
 
-        folders = [self._folders(part, wanted) for part in parts]
         if len(parts) == 1:
-            return scan(folders)
+            return scan(parts)
         # Were this join partitioned on the bare keys, a caller's next join on them would share its
         # stage, and Spark could split a hot key in neither.
         key = F.struct(*self._keys).alias("_key")
-        latest = scan(folders[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
-        dated = lookup(scan(folders).select("*", key), latest, ["_key"])
+        latest = scan(parts[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
+        dated = lookup(scan(parts).select("*", key), latest, ["_key"])
         return dated.where("_latest IS NULL OR _latest = _version").drop("_key", "_latest")
 
-    def _folders(self, part: _Part, wanted: Collection[int] | None) -> list[str]:
-        """Where a part has the ``wanted`` buckets. Counts are powers of two, so buckets nest."""
-        names = sorted({f"key_bucket={bucket % part.buckets}" for bucket in wanted or ()})
-        if wanted is None or len(names) == part.buckets:
-            return [self._path(part)]
-        folder = Folder(self._spark, self._path(part))
-        return [f"{self._path(part)}/{name}" for name in names if folder.count(name)]
+    def _order(self, rows: DataFrame) -> Column:
+        """What parts are sorted by. A whole number stays itself, so recent ids lie together."""
+        first, *others = self._keys
+        if others or not isinstance(rows.schema[first].dataType, IntegralType):
+            return row_hash(self._keys).alias("_order")
+        return F.coalesce(F.col(first).cast("long"), F.lit(-(2**63))).alias("_order")
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(row_hash(self._keys), F.lit(buckets))
+    def _page_rows(self) -> int:
+        return int(self._spark.conf.get(PAGE_SETTING, str(DEFAULT_PAGE_ROWS)))
 
     def _write(self, first: int, last: int, rows: DataFrame) -> _Part:
-        """Write the rows as they come, and if they turn out to be many, once more by bucket."""
-        rows, written = counting(rows)
-        plain = self._path(_Part(first, last, 0))
-        stored = write_table(rows, plain)
-        self._written.add(plain)
-        least = int(self._spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKETED_ROWS)))
-        buckets = 1 << math.isqrt(written() // least).bit_length()
-        part = _Part(first, last, written(), buckets if buckets > 4 else 1)
-        if part.buckets > 1:
-            dealt = stored.withColumn("key_bucket", self._bucket(buckets))
-            writer = dealt.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
-            writer.parquet(self._path(part), mode="overwrite")
-            self._written.add(self._path(part))
-            self._remove(plain)
-        return part
+        # Ranges may end inside a key, so a hot key stays spread over as many tasks as it was.
+        ranged = rows.withColumn("_origin", F.spark_partition_id())
+        ranged = ranged.repartitionByRange("_order", "_origin").drop("_origin")
+        ranged, written = counting(ranged)
+        options = DICTIONARY_OPTIONS | {"parquet.page.row.count.limit": self._page_rows()}
+        path = self._path(_Part(first, last, 0))
+        ranged.sortWithinPartitions("_order").write.options(**options).parquet(path, "overwrite")
+        self._written.add(path)
+        return _Part(first, last, written())
 
     def _remove(self, path: str) -> None:
         self._written.remove(path)

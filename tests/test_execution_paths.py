@@ -6,7 +6,8 @@ from boutbook.operators import model as model_operators
 from boutbook.queries import analytics, brackets, merges, model, participants, quality, runs, sheet
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import ordering
-from boutbook.sources.keyed_table import BUCKET_SETTING
+from boutbook.sources import keyed_table
+from boutbook.sources.keyed_table import PAGE_SETTING
 from tests.support.compare import assert_same_rows, run_sql
 
 
@@ -21,8 +22,9 @@ def test_with_sliced_windows(spark, odd_dir, configure, monkeypatch, query):
 
 
 @pytest.mark.parametrize("query", [merges.upsert_matches, merges.incremental_participants])
-def test_with_bucketed_stores(spark, odd_dir, configure, query):
-    configure({BUCKET_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_with_stores_that_are_read_page_by_page(spark, odd_dir, configure, monkeypatch, query):
+    configure({PAGE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keyed_table, "MIN_SOUGHT_PAGES", 0)
     assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, equivalent_sql(query)))
 
 
