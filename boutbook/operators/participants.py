@@ -1,15 +1,19 @@
 """Derive who took part from a named sheet, and link each match to its two participants."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boutbook.functions.ids import stable_uuid
 from boutbook.functions.text import quoted
-from boutbook.scale.joins import lookup
+from boutbook.scale.fanout import lookup_in_tiles
+from boutbook.scale.joins import flag_key, lookup
 from boutbook.schemas import PARTICIPANT_KEY, SIDES, VARIANT_KEY
-from boutbook.sources.scratch import materialize
+from boutbook.sources.scratch import materialize, materialize_measured
+
+# A key with more variants than this multiplies its rows too much for the tasks that hold them.
+CROWDED_VARIANTS = 16
 
 
 def appearances(sheet: DataFrame) -> DataFrame:
@@ -70,17 +74,37 @@ def keyed_participants(sheet: DataFrame) -> DataFrame:
     )
 
 
-def link_side(sheet: DataFrame, participants: DataFrame, side: str) -> DataFrame:
-    """Add one side's participant id. A row comes once per participant that has the side's key."""
-    ids = participants.select(
-        *PARTICIPANT_KEY, F.col("participant_id").alias(f"{side}_participant_id")
-    )
-    return lookup(sheet, ids, side_key(side))
-
+def link_observed(
+    sheet: DataFrame, participants: DataFrame, sides: Sequence[str] = SIDES
+) -> DataFrame:
+    """Add the participant ids of ``sides``. A match comes once per combination of their variants.
 
-def link_observed(sheet: DataFrame, participants: DataFrame) -> DataFrame:
-    """Link both sides. A match comes once per pair of its winner's and its loser's variants."""
-    return link_side(link_side(sheet, participants, "w"), participants, "l")
+    The matches of keys with many variants are spread over the cluster before they multiply.
+    """
+    counts = participants.groupBy(*PARTICIPANT_KEY).count()
+    return _link(sheet, participants, sides, counts.agg(F.max("count")).first()[0])
+
+
+def _link(
+    sheet: DataFrame, participants: DataFrame, sides: Sequence[str], most_variants: int | None
+) -> DataFrame:
+    def linked(rows: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        for side in sides:
+            own_id = F.col("participant_id").alias(f"{side}_participant_id")
+            rows = join(rows, participants.select(*PARTICIPANT_KEY, own_id), side_key(side))
+        return rows
+
+    if (most_variants or 0) <= CROWDED_VARIANTS:
+        return linked(sheet, lookup)
+    participants = materialize(participants)
+    counts = participants.groupBy(*PARTICIPANT_KEY).count()
+    crowded = materialize(counts.where(F.col("count") > CROWDED_VARIANTS))
+    flags = [f"_{side}_crowded" for side in sides]
+    for side, flag in zip(sides, flags):
+        sheet = flag_key(sheet, crowded, side_key(side), flag)
+    multiplies = F.expr(" OR ".join(flags))
+    spread = linked(sheet.where(multiplies).drop(*flags), lookup_in_tiles)
+    return linked(sheet.where(~multiplies).drop(*flags), lookup).union(spread)
 
 
 def link_variants(sheet: DataFrame, participants: DataFrame) -> DataFrame:
@@ -90,8 +114,9 @@ def link_variants(sheet: DataFrame, participants: DataFrame) -> DataFrame:
     variants are joined, which usually spares the wide sheet its two shuffles.
     """
     several = participants.groupBy(*PARTICIPANT_KEY).count().where("count > 1")
-    contested = materialize(lookup(participants, several, PARTICIPANT_KEY, "left_semi"))
-    linked = link_observed(sheet, contested)
+    contested = lookup(participants, several, PARTICIPANT_KEY, "inner")
+    contested, most = materialize_measured(contested, variants=F.max("count"))
+    linked = _link(sheet, contested, SIDES, most["variants"])
     for side in SIDES:
         # Adding zero turns -0.0 into 0.0, as grouping did for the participants.
         numbers = {f"_{part}": F.col(f"{side}_{part}") + 0 for part in ("seed", "wrestler_id")}

@@ -46,13 +46,13 @@ def participants_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_winner_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncorrected sheet with the ids of its observed winners."""
     sheet = Inputs(spark, data_dir).named()
-    return participants.link_side(sheet, participants.observed_participants(sheet), "w")
+    return participants.link_observed(sheet, participants.observed_participants(sheet), ["w"])
 
 
 def attach_loser_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncorrected sheet with the ids of its observed losers."""
     sheet = Inputs(spark, data_dir).named()
-    return participants.link_side(sheet, participants.observed_participants(sheet), "l")
+    return participants.link_observed(sheet, participants.observed_participants(sheet), ["l"])
 
 
 def link_participants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def link_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_corrected_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of a whole run as one lazy plan, with nothing written."""
+    """The result of a whole run as one plan, without snapshots or outputs."""
     sheet = Inputs(spark, data_dir).corrected()
     return participants.link_observed(sheet, participants.observed_participants(sheet))
 

@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from boutbook.operators import participants
 from boutbook.operators.identity import resolve_participants
 from boutbook.plans.linking import write_keyed_link
 from boutbook.quality import participants as checks
 from boutbook.queries.participants import approx_participant_counts
+from boutbook.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, select, tuples
 from tests.support.rows import bout, named_sheet
 
@@ -34,6 +36,28 @@ def test_conflicting_variants_multiply_their_matches(sheet):
     assert tuples(checks.link_fanout(sheet), "match_id", "linked_rows") == [(1, 2), (2, 2), (3, 4)]
 
 
+@pytest.mark.parametrize("link", [participants.link_observed, participants.link_variants])
+def test_a_key_with_hundreds_of_variants_is_spread_over_all_tasks(spark, monkeypatch, link):
+    nameless = [bout(n, l_first=None, l_wrestler_id=float(n % 300)) for n in range(400)]
+    nameless += [bout(400, l_first=None)] * 400
+    seeded = [bout(1000 + n, "Cy Diaz West", w_seed=float(n)) for n in range(20)]
+    seeded[0] |= {"l_first": None}
+    rows = materialize(named_sheet(spark, *nameless, *seeded, bout(2000), bout(2001, l_seed=1.0)))
+    observed = materialize(participants.observed_participants(rows))
+
+    def by_task(linked):
+        pair = F.xxhash64("match_id", "w_participant_id", "l_participant_id").cast("decimal(38)")
+        tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(pair)).collect()
+        return [task[1] for task in tasks], sum(task[2] for task in tasks)
+
+    sizes, checksum = by_task(link(rows, observed))
+    monkeypatch.setattr(participants, "CROWDED_VARIANTS", 1000)
+    plain_sizes, plain_checksum = by_task(link(rows, observed))
+    assert (sum(sizes), checksum) == (sum(plain_sizes), plain_checksum)
+    assert sum(sizes) == (800 + 20) * 301 + (19 * 20 + 2) * 2
+    assert sum(size > 1000 for size in sizes) >= 7 and max(sizes) < sum(sizes) / 3
+
+
 def test_the_keyed_link_keeps_rows_and_agrees_with_its_participants(sheet, tmp_path):
     written = write_keyed_link(sheet, str(tmp_path))
     carried = participants.appearances(written["matches"]).select(
