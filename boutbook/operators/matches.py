@@ -43,11 +43,14 @@ def without_repeated(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def unsound_rows(sheet: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The rows that belong to no sound match, whole, each with its ``reason``."""
-    judged = lookup(sheet, repeated.where("NOT agreed"), ["match_id"])
+    """The rows that belong to no sound match, whole, each with its ``reason``.
+
+    Spark moves a semi join below the cleaning, so only these few rows are cleaned for it.
+    """
+    no_id = sheet.sparkSession.sql("SELECT bigint(NULL) AS match_id")
+    ids = repeated.where("NOT agreed").select("match_id").union(no_id)
     reason = F.expr("if(match_id IS NULL, 'null_match_id', 'conflicting_match_id')")
-    unsound = judged.where("match_id IS NULL OR NOT agreed")
-    return unsound.drop("agreed").withColumn("reason", reason)
+    return lookup(sheet, ids, ["match_id"], "left_semi").withColumn("reason", reason)
 
 
 def _agreed() -> Column:
