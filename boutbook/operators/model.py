@@ -44,15 +44,19 @@ def tournament_id() -> Column:
 
 def participants(sheet: DataFrame) -> DataFrame:
     """One row per participant, with its person's key and the name parts that it goes by."""
+    return participants_of(appearances(sheet).withColumn("appearances", F.lit(1)))
+
+
+def participants_of(sightings: DataFrame) -> DataFrame:
+    """The :func:`participants` of sides of rows, each standing for a number of ``appearances``."""
     entries = (
-        appearances(sheet)
-        .groupBy(*PARTICIPANT_KEY)
+        sightings.groupBy(*PARTICIPANT_KEY)
         .agg(
             F.min(whole_int(F.col("seed"))).alias("seed"),
             # Adding zero turns -0.0 into 0.0: equal numbers must print alike to share an id.
             (F.min("wrestler_id") + 0.0).alias("wrestler_id"),
             F.min(F.struct("first", "last")).alias("name_parts"),
-            F.count("*").alias("appearances"),
+            F.sum("appearances").alias("appearances"),
         )
         .selectExpr(
             "*",

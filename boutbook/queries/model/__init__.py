@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutbook.functions.time import iso_duration
 from boutbook.operators import model
-from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.matches import fall_seconds, sound_matches
-from boutbook.operators.updates import updated_sheet
+from boutbook.operators.updates import prepare_updates
 from boutbook.plans.model_load import build_model, build_model_of_persons
 from boutbook.plans.model_store import ModelStore
 from boutbook.queries.inputs import Inputs
@@ -29,10 +28,9 @@ def build_resolved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sheet's model and bring it up to date with the feed; per table, what changed."""
     inputs, store = Inputs(spark, data_dir), ModelStore(spark, new_folder(spark, "model_store"))
-    orders = inputs.table("round_orders")
-    store.refresh(inputs.corrected(), orders)
-    current = updated_sheet(inputs.raw(), inputs.table("match_updates"))
-    return store.refresh(prepare_sheet(current, inputs.table("corrections")), orders)
+    store.load(inputs.corrected(), inputs.table("round_orders"))
+    updates = prepare_updates(inputs.table("match_updates"), inputs.table("corrections"))
+    return store.refresh_and_prove(updates)
 
 
 def model_person_role(spark: SparkSession, data_dir: str) -> DataFrame:
