@@ -21,16 +21,26 @@ FACTS = {
 }
 
 
+def cleaned_sheet_rows(raw_sheet: DataFrame) -> DataFrame:
+    """Rows with the sheet's columns, cleaned and in the terms that all sources share."""
+    own = {"tournament": F.expr("sex || ' ' || div"), "weight": F.col("wt")}
+    return _without_blanks(raw_sheet).withColumns(own | {"fall_time": fall_seconds()})
+
+
+def cleaned_app_rows(flattened: DataFrame) -> DataFrame:
+    """The app's flattened model, cleaned and in the terms that all sources share."""
+    names = {"tournament_name": "tournament", "weight_class": "weight", "result_type": "type"}
+    return _without_blanks(flattened).withColumnsRenamed(names)
+
+
 def bouts_of_sheet(raw_sheet: DataFrame) -> DataFrame:
     """The bouts that rows with the sheet's columns record."""
-    own = {"tournament": F.expr("sex || ' ' || div"), "weight": F.col("wt")}
-    return _bouts(_without_blanks(raw_sheet).withColumns(own | {"fall_time": fall_seconds()}))
+    return _bouts(cleaned_sheet_rows(raw_sheet))
 
 
 def bouts_of_app(flattened: DataFrame) -> DataFrame:
     """The bouts that the app's flattened model records."""
-    names = {"tournament_name": "tournament", "weight_class": "weight", "result_type": "type"}
-    return _bouts(_without_blanks(flattened).withColumnsRenamed(names))
+    return _bouts(cleaned_app_rows(flattened))
 
 
 def reconcile(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,8 +79,11 @@ def _without_blanks(rows: DataFrame) -> DataFrame:
     return normalize_values(rows).withColumns({name: F.nullif(name, F.lit("")) for name in texts})
 
 
-def _bouts(rows: DataFrame) -> DataFrame:
-    """Put each bout's wrestlers in order of name, so that its key doesn't depend on who won."""
+def in_name_order(rows: DataFrame, *also: str) -> DataFrame:
+    """Put each bout's wrestlers in order of name, so that its key doesn't depend on who won.
+
+    Returns the key, the facts, and the SQL expressions in ``also``.
+    """
     names = {f"{side}_name": F.expr(f"{side}_first || '|' || {side}_last") for side in "wl"}
     per_wrestler = (
         f"if(w_name {order} l_name, w_{part}, l_{part}) AS {part}_{wrestler}"
@@ -78,7 +91,11 @@ def _bouts(rows: DataFrame) -> DataFrame:
         for wrestler, order in (("a", "<"), ("b", ">"))
     )
     facts = (*BOUT_KEY[:4], *per_wrestler, "w_name < l_name AS a_won", "type", "fall_time")
+    return rows.withColumns(names).selectExpr(*facts, *also)
+
+
+def _bouts(rows: DataFrame) -> DataFrame:
     complete = " AND ".join(f"{name} IS NOT NULL" for name in BOUT_KEY)
     # As a filter, this test would be pushed below the cleaning and repeat it for every use.
     bout = f"inline(if({complete} AND name_a <> name_b, array(struct(*)), NULL))"
-    return rows.withColumns(names).selectExpr(*facts).selectExpr(bout)
+    return in_name_order(rows).selectExpr(bout)

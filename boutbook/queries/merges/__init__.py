@@ -1,19 +1,22 @@
 """Merging new results into stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boutbook.functions.numbers import without_nan
-from boutbook.operators.cleaning import clean_sheet
+from boutbook.operators.cleaning import clean_and_name, clean_sheet
 from boutbook.operators.registered import registered_persons
-from boutbook.operators.updates import match_history
+from boutbook.operators.updates import match_history, updated_sheet
 from boutbook.plans import model_load
+from boutbook.plans.master_bouts import write_master_bouts
 from boutbook.plans.match_store import MatchStore
+from boutbook.plans.person_register import PersonRegister
 from boutbook.plans.registry import ParticipantRegistry
 from boutbook.queries.inputs import Inputs, with_app_names
 from boutbook.schemas import SHEET
 from boutbook.sources.deliveries import by_time
 from boutbook.sources.scratch import new_folder
-from boutbook.sources.tables import write_table
+from boutbook.sources.tables import union_all, write_table
 
 
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,26 @@ def incremental_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.read()
 
 
+def carry_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's person id before and after the feed, which merges and splits persons."""
+    inputs = Inputs(spark, data_dir)
+    register = PersonRegister(spark, new_folder(spark, "person_register"))
+    register.load(inputs.named())
+    later = updated_sheet(inputs.raw(), inputs.table("match_updates"))
+    return register.refresh(clean_and_name(later))
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bout of the sheet, the workbooks and the app once, with the facts that most hold."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "master_bouts")
+    uploads = (
+        inputs.uploads(table).withColumn("upload_table", F.lit(table))
+        for table in ("workbooks", "host_workbooks")
+    )
+    files = union_all(*uploads)
+    return write_master_bouts(inputs.supplemented(), files, inputs.app_model(), folder)
+
+
 def load_ready_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app table, how many rows can be loaded under its keys and how many are quarantined."""
     staged = Inputs(spark, data_dir).app_model()

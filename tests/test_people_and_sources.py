@@ -1,25 +1,20 @@
-"""Jobs that tie the sheet to real people, to other sources and to an earlier load."""
+"""Jobs that tie the sheet to real people and to other sources."""
 
 from collections import defaultdict
-from importlib import resources
 from itertools import combinations
 from math import nan
+from statistics import multimode
 
 import pytest
 
-from boutbook.plans.model_load import build_model
-from boutbook.plans.model_store import ModelStore
 from boutbook.quality.keys import key_report
 from boutbook.queries import brackets, merges, model, quality
-from boutbook.queries.catalog import equivalent_sql, with_shared_sql
 from boutbook.queries.inputs import Inputs
 from boutbook.schemas import MODEL
-from boutbook.sources.files import Journal
 from boutbook.sources.scratch import OUTPUT_SETTING
 from boutbook.sources.workbooks import DecodedWorkbooks
-from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.faults import crashing
-from tests.support.rows import MIDNIGHT, bout, named_sheet, round_orders, update
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.rows import MIDNIGHT, bout
 from tests.support.workbooks import workbook
 
 
@@ -75,11 +70,13 @@ def test_a_wrestler_gets_the_best_fitting_person_of_their_school_and_time(ask):
     assert {(" ".join(row[:3]).title(), row.year): row[5:] for row in found.collect()} == expected
 
 
-def test_only_rows_of_different_sources_dispute_a_fact(ask):
-    def hosted(*rows):
-        header = list({name: None for row in rows for name in row})
-        return [(1, "", MIDNIGHT, workbook([header, *(list(map(r.get, header)) for r in rows)]))]
+def hosted(*rows):
+    """A table of uploads with one workbook of these rows."""
+    header = list({name: None for row in rows for name in row})
+    return [(1, "", MIDNIGHT, workbook([header, *(list(map(r.get, header)) for r in rows)]))]
+
 
+def test_only_rows_of_different_sources_dispute_a_fact(ask):
     pin = {"round": "Final", "type": "Fall", "min": 1, "sec": 5}
     found = ask(
         quality.reconcile_sources,
@@ -127,7 +124,9 @@ def stated_facts(row: dict) -> tuple[tuple, dict] | None:
     return ((*key, *sorted(names.values())), facts) if names["w"] != names["l"] else None
 
 
-def test_the_standard_sources_reconcile_as_when_compared_pair_by_pair(spark, medium_dir, compiled):
+@pytest.fixture(scope="module")
+def bouts(spark, medium_dir):
+    """Each bout of the standard tables, with the source and the facts of each of its rows."""
     inputs = Inputs(spark, medium_dir)
     files = inputs.uploads().union(inputs.uploads("host_workbooks")).select("content")
     sources = {
@@ -139,6 +138,12 @@ def test_the_standard_sources_reconcile_as_when_compared_pair_by_pair(spark, med
     for source, rows in sources.items():
         for key, facts in filter(None, map(stated_facts, rows.toArrow().to_pylist())):
             bouts[key].append((source, facts))
+    return bouts
+
+
+def test_the_standard_sources_reconcile_as_when_compared_pair_by_pair(
+    spark, medium_dir, compiled, bouts
+):
     expected = []
     for key, records in bouts.items():
         pairs = [(a, b) for (one, a), (other, b) in combinations(records, 2) if one != other]
@@ -150,59 +155,48 @@ def test_the_standard_sources_reconcile_as_when_compared_pair_by_pair(spark, med
     assert tuples(quality.reconcile_sources(spark, medium_dir)) == sorted(expected)
 
 
-def test_a_refresh_of_odd_rows_is_the_difference_of_two_models(spark, odd_dir):
-    def model_rows(**replaced):
-        sql = with_shared_sql(resources.read_text(model, "model_rows_by_identity.sql"))
-        tables = defaultdict(dict)
-        for row in run_sql(odd_dir, sql, **replaced).to_pylist():
-            tables[row["table_name"]][row["identity"]] = row["content"]
-        return tables
+def test_the_standard_sources_consolidate_as_when_votes_are_counted_by_hand(
+    spark, medium_dir, compiled, bouts
+):
+    expected = []
+    for key, records in bouts.items():
+        columns = {fact: (fact, "") for fact in ("winner", "type", "fall_time")}
+        for wrestler, name in zip("ab", key[-2:]):
+            columns |= {f"{fact}_{wrestler}": (fact, name) for fact in ("school", "seed", "score")}
+        leaders = {}
+        for column, fact in columns.items():
+            held = {(source, facts[fact]) for source, facts in records if facts[fact] is not None}
+            leaders[column] = multimode(value for _, value in held)
+        values = (lead[0] if len(lead) == 1 else None for lead in leaders.values())
+        tied = sorted(column for column, lead in leaders.items() if len(lead) > 1)
+        expected.append((*key, *values, ",".join(dict(records)), ",".join(tied)))
 
-    merged = f"SELECT *, 1 AS mat, '' AS source_ref FROM ({equivalent_sql(merges.upsert_matches)})"
-    before, after = model_rows(), model_rows(raw_matches=run_sql(odd_dir, merged))
-    for name, *counts in tuples(model.refresh_model(spark, odd_dir)):
-        old, new = before[name], after[name]
-        updated = sum(old[key] != new[key] for key in old.keys() & new)
-        assert counts == [len(old), len(new.keys() - old), updated, len(old.keys() - new), len(new)]
+    assert len({row[-1] for row in expected}) > 5
+    assert tuples(merges.consolidate_sources(spark, medium_dir)) == sorted(expected)
 
 
-def test_a_refresh_counts_net_changes_and_keeps_stored_names(ask):
-    ids = {"w_wrestler_id": 1, "l_wrestler_id": 2}
+def test_ties_ignored_rows_and_rejected_files_are_set_aside(spark, ask, configure, tmp_path):
+    configure({OUTPUT_SETTING: f"{tmp_path}/out"})
     found = ask(
-        model.refresh_model,
-        bout(1, **ids),
-        bout(2, loser="Cy Diaz West", round="SF", w_wrestler_id=1),
-        bout(3, loser="Di Fox East", round="Final", w_wrestler_id=1),
-        match_updates=[
-            update(1, 1, bout(1, loser="Bob Kim South", **ids)),
-            update(2, 1, {"match_id": 2}, deleted=True),
-            update(3, 1, bout(9, year=2001)),
-            update(4, 2, {"match_id": 9}, deleted=True),
-        ],
-        corrections=[(1, "by hand", 1, "l_school", "fixed")],
+        merges.consolidate_sources,
+        *[bout(1, w_seed=1, w_score=9, l_score=-0.0)] * 3,
+        bout(2, type="MAJ", l_score=nan, l_school=" "),
+        bout(3, l_last=None),
+        bout(4, loser="Ann Lee South"),
+        workbooks=hosted(bout(5, w_seed=2, l_seed=4, l_score=0)),
+        host_workbooks=[(1, "cut off", MIDNIGHT, b"PK")],
     )
-    assert tuples(found) == [
-        ("match", 3, 0, 1, 1, 2),
-        ("participant", 4, 1, 0, 2, 3),
-        ("participant_match", 6, 1, 1, 3, 4),
-        ("person", 4, 0, 0, 1, 3),
-        ("role", 4, 0, 0, 1, 3),
-        ("school", 4, 0, 0, 1, 3),
-        ("tournament", 1, 0, 0, 0, 1),
-    ]
+    key = ("w d1", 2000, "125", "qf", "ann|lee", "bo|kim")
+    facts = ("ann|lee", "dec", None, "north", None, 7, "south", 4, 0)
+    assert tuples(found) == [(*key, *facts, "sheet,workbooks", "seed_a")]
 
+    def written(name, *columns):
+        return tuples(spark.read.parquet(f"{tmp_path}/out/*/{name}").selectExpr(*columns))
 
-@pytest.mark.parametrize("before_it_is_recorded", [True, False])
-def test_a_stopped_refresh_loses_and_doubles_nothing(spark, tmp_path, before_it_is_recorded):
-    store, orders = ModelStore(spark, f"{tmp_path}/store"), round_orders(spark)
-    store.refresh(named_sheet(spark, bout(1), bout(2, loser="Cy Diaz West")), orders)
-    later = named_sheet(spark, bout(1, w_score=9), bout(3, year=2001), bout(None))
-    with crashing(Journal, "append", before=before_it_is_recorded):
-        store.refresh(later, orders)
-    ModelStore(spark, f"{tmp_path}/store").refresh(later, orders)
-
-    build_model(later, orders, f"{tmp_path}/rebuilt")
-    for name, rows in store.read().items():
-        assert_same_rows(rows, spark.read.parquet(f"{tmp_path}/rebuilt/{name}"))
-    handed_over = spark.read.parquet(f"{tmp_path}/store/refreshes/[23]/match")
-    assert tuples(handed_over, "action") == [("deleted",), ("inserted",)]
+    assert written("review", "fact", "value", "sources") == [
+        ("seed_a", "1.0", "sheet"),
+        ("seed_a", "2.0", "workbooks"),
+    ]
+    ignored = written("ignored_rows", "get_json_object(cells, '$.match_id')", "reason")
+    assert ignored == [("3", "incomplete_bout"), ("4", "same_name")]
+    assert written("rejected_files", "upload_table", "status") == [("host_workbooks", "unreadable")]
