@@ -51,7 +51,8 @@ def assign_shards(docs: DataFrame, shards: Iterable[str], slots: int = DEFAULT_S
     """Add each document's ``slot`` and ``shard``, with one hash and one lookup and no shuffle.
 
     The slot follows from ``doc_id``, so a large source or group of copies is spread like the rest,
-    and repeated rows land together. A row without an id is placed by its text.
+    and repeated rows land together. A row without an id is placed by its whole text, null as empty.
+    An empty table stays empty, and other columns pass through unless a result has their name.
     """
     names = (free_name(docs, "_slot"), free_name(docs, "_shard"))
     owners = enumerate(lookup_table(shards, slots))

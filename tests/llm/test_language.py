@@ -71,7 +71,7 @@ def test_predictions_equal_a_plain_mean_of_subword_embeddings(spark, model):
     found = tuples(identify_language(corpus(spark, texts), model), "doc_id", "lang_pred", "score")
     for (_, language, score), buckets in zip(found, map(subword_buckets, texts), strict=True):
         logits = model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights
-        odds = np.exp(logits * model.sharpness * len(buckets) ** model.growth)
+        odds = np.exp((logits - logits.max()) * model.sharpness * len(buckets) ** model.growth)
         assert language == model.languages[odds.argmax()]
         assert score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
 

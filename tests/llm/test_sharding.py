@@ -1,6 +1,8 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 
 from boutbook.llm import queries
@@ -27,6 +29,25 @@ def test_impossible_tables_are_refused(shards, slots):
         lookup_table(shard_names(shards), slots)
 
 
+def test_placements_equal_a_table_filled_from_whole_preference_lists(spark):
+    names, slots = shard_names(7), 101
+    wishes, owners = [], [None] * slots
+    for name in names:
+        digest = sha256(name.encode()).hexdigest()
+        first, stride = int(digest[:16], 16), int(digest[16:32], 16) % (slots - 1) + 1
+        wishes.append([(first + turn * stride) % slots for turn in range(slots)])
+        assert sorted(wishes[-1]) == list(range(slots))
+    for turn in range(slots):
+        free = [slot for slot in wishes[turn % 7] if owners[slot] is None]
+        owners[free[0]] = names[turn % 7]
+
+    placed = assign_shards(corpus(spark, ["text"] * 300), names, slots).collect()
+    for row in placed:
+        key = int.from_bytes(xxhash.xxh64_digest(str(row.doc_id).encode(), seed=42), signed=True)
+        assert (row.slot, row.shard) == (key % slots, owners[key % slots])
+    assert len(placed) == 300
+
+
 def test_documents_go_to_their_slots_owner_evenly_and_without_a_shuffle(spark):
     placed = assign_shards(corpus(spark, ["all alike"] * 4_000), shard_names(4), slots=101)
     table, rows = lookup_table(shard_names(4), 101), placed.collect()
