@@ -46,10 +46,14 @@ class RandomnessModel:
     steps: tuple[float, ...]
     threshold: float = 0.0
 
-    def log_ratio(self, token: Column) -> Column:
+    def step_table(self) -> Column:
+        """The ``steps`` as an array."""
+        listed = F.lit(",".join(f"{step:.3f}" for step in self.steps))
+        return F.split(listed, ",").cast("array<double>")
+
+    def log_ratio(self, token: Column, table: Column | None = None) -> Column:
         """The natural logarithm of how much likelier the token is to be random than ordinary."""
-        table = F.split(F.lit(",".join(f"{step:.3f}" for step in self.steps)), ",")
-        table = table.cast("array<double>")
+        table = self.step_table() if table is None else table
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
@@ -109,15 +113,19 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     def long_enough(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
 
-    def scored(token: Column) -> Column:
-        return span(F.lit(MODEL_KIND), token, model.log_ratio(token["value"]))
+    def scored(table: Column) -> Column:
+        tokens = F.filter(matches(text, TOKEN), lambda token: ~token["value"].rlike(UUID))
+        return F.transform(
+            tokens, lambda one: span(F.lit(MODEL_KIND), one, model.log_ratio(one["value"], table))
+        )
 
-    tokens = F.filter(matches(text, TOKEN), lambda token: ~token["value"].rlike(UUID))
+    # On rows held in memory Spark folds no constants, and would parse the table for every step.
+    candidates = let(model.step_table(), scored)
     assignments = matches(text, ASSIGNMENT, hint=text.contains(":") | text.contains("="))
     found = merge_spans(
         rule_spans("assign", assignments, long_enough),
         rule_spans("access", matches(text, ACCESS_KEY, hint=text.contains("AKIA"))),
         rule_spans("hex", matches(text, HEX_KEY)),
-        F.filter(F.transform(tokens, scored), lambda one: one["score"] > model.threshold),
+        F.filter(candidates, lambda one: one["score"] > model.threshold),
     )
     return docs.withColumn("spans", found)
