@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from boutbook.functions.ids import row_hash
 from boutbook.scale.joins import having_key, lookup
-from boutbook.scale.seeks import MAX_VALUES, seek_filter
+from boutbook.scale.seeks import MAX_VALUES, Seek, seek_filters
+from boutbook.schemas import LONG, TEXT, record
 from boutbook.sources.files import Folder, Journal
 from boutbook.sources.tables import counting
 
@@ -25,6 +26,13 @@ DICTIONARY_OPTIONS = {
     "parquet.dictionary.page.size": 64 * 1024,
     "parquet.enable.dictionary#_order": False,
 }
+# A part of this many files also stores the span of keys in each, so that most needn't be opened.
+MIN_SPANNED_FILES = 32
+SPANS = record(file=TEXT, low=LONG, high=LONG)
+# Spark leaves a folder whose name begins with an underscore out of a table.
+SPANS_FOLDER = "_files/spans"
+# A read names at most this many files of a part. Beyond that it takes the part's whole folder.
+MAX_NAMED_FILES = 10_000
 
 
 class _Part(NamedTuple):
@@ -33,6 +41,7 @@ class _Part(NamedTuple):
     first: int
     last: int
     rows: int
+    spanned_files: int = 0
 
     @property
     def name(self) -> str:
@@ -44,8 +53,8 @@ class KeyedTable:
 
     A version writes only its own rows and counts once the journal lists it. So a crash leaves the
     table as it was, and repeating a version does nothing. Parts are sorted by key, so a delivery
-    reads only the pages that hold its own keys. Beyond ``max_parts`` the changes are merged. There
-    is one writer at a time.
+    reads only the files and pages that hold its own keys. Beyond ``max_parts`` the changes are
+    merged. There is one writer at a time.
     """
 
     def __init__(
@@ -107,7 +116,7 @@ class KeyedTable:
     def _net_rows(
         self, parts: Sequence[_Part], schema: StructType, keys: DataFrame | None = None
     ) -> DataFrame:
-        page_rows, sought = self._page_rows(), F.lit(True)
+        page_rows, seek = self._page_rows(), None
 
         def pages(some: Sequence[_Part]) -> int:
             return sum(part.rows for part in some) // page_rows
@@ -115,12 +124,14 @@ class KeyedTable:
         if keys is not None:
             keys = keys.select(*(F.col(key).cast(schema[key].dataType) for key in self._keys))
             if pages(parts) >= MIN_SOUGHT_PAGES:
-                sought = seek_filter(keys.select(self._order(keys)), min(pages(parts), MAX_VALUES))
+                seek = seek_filters(keys.select(self._order(keys)), min(pages(parts), MAX_VALUES))
+        sources = {part: self._sources(part, seek) for part in parts}
 
         def scan(some: Sequence[_Part]) -> DataFrame:
-            found = self._spark.read.schema(schema).parquet(*map(self._path, some))
-            if pages(some) >= MIN_SOUGHT_PAGES:
-                found = found.where(sought)
+            paths = (path for part in some for path in sources[part])
+            found = self._spark.read.schema(schema).parquet(*paths)
+            if seek and pages(some) >= MIN_SOUGHT_PAGES:
+                found = found.where(seek.rows)
             return found if keys is None else having_key(found, keys, self._keys)
 
         if len(parts) == 1:
@@ -132,6 +143,15 @@ class KeyedTable:
         dated = lookup(scan(parts).select("*", key), latest, ["_key"])
         return dated.where("_latest IS NULL OR _latest = _version").drop("_key", "_latest")
 
+    def _sources(self, part: _Part, seek: Seek | None) -> list[str]:
+        """The part's files that may hold a sought key, or its folder if that spares under half."""
+        path, most = self._path(part), min(part.spanned_files // 2, MAX_NAMED_FILES)
+        if not (seek and most):
+            return [path]
+        spans = self._spark.read.schema(SPANS).parquet(f"{path}/{SPANS_FOLDER}")
+        named = spans.where(seek.spans).take(most + 1)
+        return [path] if len(named) > most else [f"{path}/{span.file}" for span in named]
+
     def _order(self, rows: DataFrame) -> Column:
         """What parts are sorted by. A whole number stays itself, so recent ids lie together."""
         first, *others = self._keys
@@ -151,7 +171,17 @@ class KeyedTable:
         path = self._path(_Part(first, last, 0))
         ranged.sortWithinPartitions("_order").write.options(**options).parquet(path, "overwrite")
         self._written.add(path)
-        return _Part(first, last, written())
+        return _Part(first, last, written(), self._write_spans(path))
+
+    def _write_spans(self, path: str) -> int:
+        """Store the spans of a part's files if it has many, and return how many were stored."""
+        files = Folder(self._spark, path).count("*.parquet")
+        if files < MIN_SPANNED_FILES:
+            return 0
+        stored = self._spark.read.schema(record(_order=LONG)).parquet(path)
+        spans = stored.groupBy("_metadata.file_name").agg(F.min("_order"), F.max("_order"))
+        spans.toDF(*SPANS.names).write.parquet(f"{path}/{SPANS_FOLDER}")
+        return files
 
     def _remove(self, path: str) -> None:
         self._written.remove(path)
