@@ -5,6 +5,7 @@ sends its totals forward to the time of its parent's visit, through a priority q
 """
 
 import heapq
+import math
 import pickle
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,7 +15,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from boutbook.llm.shared_folder import arrow_location
+from boutbook.llm.shared_folder import arrow_location, arrow_reaches
 from boutbook.sources.scratch import temporary_path
 
 QUEUE_ITEMS = 200_000
@@ -26,7 +27,8 @@ MAX_RUNS = 64
 class SpillingQueue:
     """A priority queue of tuples, which moves them to a sorted file whenever it holds too many.
 
-    The files lie in ``folder`` under names of their own, and each is removed once it is read.
+    The files lie in ``folder`` under names of their own, and each is removed once it is read. If
+    Arrow can't open that folder, the queue holds all of its items: at most one per node of a shard.
     """
 
     def __init__(self, folder: str, capacity: int = QUEUE_ITEMS) -> None:
@@ -39,6 +41,9 @@ class SpillingQueue:
         heapq.heappush(self._held, item)
         if len(self._held) < self._capacity:
             return
+        if not arrow_reaches(self._folder):
+            self._capacity = math.inf
+            return
         items, self._held = sorted(self._held), []
         if len(self._runs) >= MAX_RUNS:
             heads, _, rests = zip(*self._runs)

@@ -62,6 +62,13 @@ def test_the_queue_gives_items_in_order_whatever_it_spills(tmp_path, monkeypatch
     assert not waiting and not list(tmp_path.glob("*/*"))
 
 
+def test_the_queue_holds_its_items_if_it_cannot_reach_the_shared_folder():
+    queue = SpillingQueue("unheard://store/shared", capacity=2)
+    for time in reversed(range(10)):
+        queue.push((time, -time))
+    assert [list(queue.pop_all((time,))) for time in range(10)] == [[(n, -n)] for n in range(10)]
+
+
 def test_hot_openings_copies_and_one_long_conversation_are_split_and_equal_brute_force(
     spark, configure, monkeypatch
 ):
