@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boutbook.functions.numbers import PLAIN_DECIMAL
 from boutbook.operators.cleaning import clean_sheet, with_name_keys
-from boutbook.scale.joins import lookup
+from boutbook.scale.sieve import lookup_few
 from boutbook.schemas import SIDES
 
 TEXT_CELLS = tuple(f"{side}_{part}" for side in SIDES for part in ("first", "last", "school"))
@@ -55,7 +55,7 @@ def correct_cells(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
     Values go in verbatim and null clears the cell. Every row with the match id changes; unusable
     corrections and unknown matches change nothing.
     """
-    patched = lookup(sheet, match_patches(corrections), ["match_id"])
+    patched = lookup_few(sheet, match_patches(corrections), ["match_id"])
     return write_patches(patched).drop(*PATCH_COLUMNS)
 
 

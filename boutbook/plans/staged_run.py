@@ -24,10 +24,11 @@ from boutbook.plans.intake import (
     report_unusable_corrections,
 )
 from boutbook.schemas import SHEET
+from boutbook.session import sparing_disk
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import read_csv, write_csv
 from boutbook.sources.files import Journal
-from boutbook.sources.scratch import materialize
+from boutbook.sources.scratch import materialize, working_space
 from boutbook.sources.tables import counting, read_spread, side_by_side, write_table
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,7 @@ class RunSettings:
     with_archive_corrections: bool = False
     extra_columns: str | None = None
     with_optional_columns: bool = True
+    csv_compression: Literal["none", "gzip"] = "none"
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,9 @@ class StagedRun:
         """Run the unfinished steps up to ``through``, and return that step's snapshot."""
         last = self.record.last_completed_step
         steps = STEPS[STEPS.index(last) + 1 if last else 0 : STEPS.index(through) + 1]
-        if steps:
+        if not steps:
+            return self.snapshot(through)
+        with sparing_disk(self._spark), working_space(self._spark):
             sheet, finishing = self._resume_from(last) if last else self._read_input(), None
             finish = inheritable_thread_target(self._spark)(self._finish)
             with ThreadPoolExecutor(len(steps)) as pool:
@@ -184,7 +188,8 @@ class StagedRun:
         return materialize(correct_cells(sheet, corrections))
 
     def _save(self, name: str, rows: DataFrame) -> dict:
-        write = write_csv if self._settings.snapshot_format == "csv" else write_table
+        as_csv = partial(write_csv, compression=self._settings.csv_compression)
+        write = as_csv if self._settings.snapshot_format == "csv" else write_table
         rows, written = counting(rows)
         schema = write(rows, self._path(name)).schema
         log.info("Saved %d rows to %s", written(), self._path(name))

@@ -71,6 +71,7 @@ def _sheet_run(spark: SparkSession, data_dir: str, snapshot_format: str) -> RunS
         corrections_path=inputs.path("corrections"),
         input_format="parquet",
         snapshot_format=snapshot_format,
+        csv_compression="gzip",
     )
 
 

@@ -1,9 +1,10 @@
 """A Spark session set up for these jobs. Any other session gives the same results."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +19,12 @@ SETTINGS = {
     # The JVM never compiles a longer method, so a very wide sheet runs faster in smaller pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+DISK_SETTINGS = {
+    # Snappy stores the text of a UUID in full, where zstd halves it.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Spark otherwise keeps a finished action's shuffle files until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def build_session(
@@ -44,6 +51,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, tables are compressed harder and shuffle files end with their action."""
+    lacking = {name: on for name, on in DISK_SETTINGS.items() if spark.conf.get(name) != on}
+    return overridden(spark, lacking)
+
+
+def spares_disk(job: Callable) -> Callable:
+    """Run a function of a session or a table under :func:`sparing_disk`."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        given = (*arguments, *options.values())
+        first = next(value for value in given if isinstance(value, (SparkSession, DataFrame)))
+        with sparing_disk(first.sparkSession if isinstance(first, DataFrame) else first):
+            return job(*arguments, **options)
+
+    return run
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from boutbook.functions.numbers import without_nan
 from boutbook.functions.text import quoted
+from boutbook.sources.tables import text_compression
 
 # Spark's own defaults would trim cells and escape quotes with a backslash.
 DIALECT = {
@@ -19,7 +20,9 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = True) -> DataFrame:
+def write_csv(
+    rows: DataFrame, path: str, *, keep_empty_text: bool = True, compression: str = "none"
+) -> DataFrame:
     """Write the rows as CSV in place of earlier output, and return them as read back.
 
     Null and NaN are empty fields. Empty text is a quoted empty field, which other tools read as
@@ -28,6 +31,7 @@ def write_csv(rows: DataFrame, path: str, *, keep_empty_text: bool = True) -> Da
     doubles = {name: _number_field(name) for name, kind in rows.dtypes if kind == "double"}
     fields = without_nan(rows).withColumns(doubles)
     writer = fields.write.mode("overwrite").options(lineSep="\n", **DIALECT)
+    writer = writer.options(**text_compression(compression))
     writer.option("emptyValue", '""' if keep_empty_text else "").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 

@@ -54,6 +54,11 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return side_by_side(spark, writes)
 
 
+def text_compression(codec: str) -> dict[str, str]:
+    """Writer options for CSV or JSON. Gzip's fastest level saves nearly as much as its default."""
+    return {"compression": codec, "zlib.compress.level": "BEST_SPEED"}
+
+
 def require_apart(inputs: Iterable[DataFrame], output_dir: str) -> None:
     """Refuse an output folder that holds an input: Spark would delete it before reading it."""
     for table in inputs:
