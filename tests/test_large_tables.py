@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from boutbook.operators.corrections import prepare_sheet
-from boutbook.queries import runs
+from boutbook.queries import merges, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import sieve
 from boutbook.scale.joins import lookup
+from boutbook.session import DISK_SETTINGS
 from boutbook.sources.scratch import OUTPUT_SETTING, shared_root
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import bout, corrections, raw_sheet
@@ -74,3 +76,15 @@ def test_a_continued_run_leaves_only_compressed_snapshots(spark, odd_dir, output
     assert_equals_sql(spark, odd_dir, runs.continue_from_snapshot)
     assert {path.suffix for path in outputs.glob("*/*_results/part-*")} == {".gz"}
     assert scratch_files(spark) == before
+
+
+def codecs(folder: Path) -> set[str]:
+    files = (pq.read_metadata(path) for path in folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_a_merge_writes_compact_tables_and_restores_the_session(spark, odd_dir, outputs):
+    before = [spark.conf.get(name) for name in DISK_SETTINGS]
+    assert_equals_sql(spark, odd_dir, merges.merge_sheet_into_model)
+    assert codecs(outputs) == {"ZSTD"}
+    assert [spark.conf.get(name) for name in DISK_SETTINGS] == before
