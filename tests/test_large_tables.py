@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from boutbook.operators.corrections import prepare_sheet
-from boutbook.queries import merges, runs
+from boutbook.queries import brackets, merges, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import sieve
 from boutbook.scale.joins import lookup
 from boutbook.session import DISK_SETTINGS
 from boutbook.sources.scratch import OUTPUT_SETTING, shared_root
-from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
 from tests.support.rows import bout, corrections, raw_sheet
 
 
@@ -88,3 +88,13 @@ def test_a_merge_writes_compact_tables_and_restores_the_session(spark, odd_dir,
     assert_equals_sql(spark, odd_dir, merges.merge_sheet_into_model)
     assert codecs(outputs) == {"ZSTD"}
     assert [spark.conf.get(name) for name in DISK_SETTINGS] == before
+
+
+def test_results_are_gathered_in_the_shuffle_that_ties_them_to_their_match(spark, odd_dir):
+    plan = plan_of(brackets.participants_array(spark, odd_dir))
+    assert "Exchange" not in plan[: plan.index("partial_collect_list")]
+
+
+def test_a_sheet_is_published_as_compressed_documents(spark, odd_dir, outputs):
+    assert_equals_sql(spark, odd_dir, brackets.sheet_to_brackets)
+    assert {path.suffix for path in outputs.glob("*/documents/part-*")} == {".gz"}
