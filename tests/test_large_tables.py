@@ -11,6 +11,7 @@ from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import sieve
 from boutbook.scale.joins import lookup
 from boutbook.session import DISK_SETTINGS
+from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.scratch import OUTPUT_SETTING, shared_root
 from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
 from tests.support.rows import bout, corrections, raw_sheet
@@ -105,3 +106,11 @@ def test_a_resolved_model_is_compact_and_places_the_nameless_by_their_id(ask, ou
     described = ask(model.build_resolved_model, *rows).where("school = 'north'")
     assert tuples(described, "first_name", "participants", "wins") == [("ann", 2, 2)] * 2
     assert codecs(outputs) == {"ZSTD"}
+
+
+def test_reading_a_stored_table_shuffles_only_its_changed_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
+    table.upsert(0, spark.range(1000).selectExpr("id", "'old' AS state"))
+    table.upsert(1, spark.range(3).selectExpr("id", "'new' AS state"))
+    assert shuffled_rows(table.read()) < 50
+    assert tuples(table.read().groupBy("state").count()) == [("new", 3), ("old", 997)]
