@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.functions.ids import stable_uuid
+from boutbook.functions.ids import row_hash, stable_uuid
 from boutbook.functions.text import quoted
 from boutbook.scale.fanout import lookup_in_tiles
 from boutbook.scale.joins import flag_key, lookup
+from boutbook.scale.sieve import lookup_few, sieve
 from boutbook.schemas import PARTICIPANT_KEY, SIDES, VARIANT_KEY
 from boutbook.sources.scratch import materialize, materialize_measured
+from boutbook.sources.tables import union_all
 
 # A key with more variants than this multiplies its rows too much for the tasks that hold them.
 CROWDED_VARIANTS = 16
@@ -111,12 +113,18 @@ def link_variants(sheet: DataFrame, participants: DataFrame) -> DataFrame:
     """The rows of :func:`link_observed`, where ``participants`` are the sheet's own, as stored.
 
     A side's own variant, and so its id, follows from its row. Only the few keys that have further
-    variants are joined, which usually spares the wide sheet its two shuffles.
+    variants are joined, and only their rows of the wide sheet are ever shuffled.
     """
-    several = participants.groupBy(*PARTICIPANT_KEY).count().where("count > 1")
-    contested = lookup(participants, several, PARTICIPANT_KEY, "inner")
+    # Keys that share a hash by chance are merely joined too.
+    hashed = participants.withColumn("_hash", row_hash(PARTICIPANT_KEY))
+    several = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+    contested = lookup_few(hashed, several, ["_hash"], "inner").drop("_hash")
     contested, most = materialize_measured(contested, variants=F.max("count"))
-    linked = _link(sheet, contested, SIDES, most["variants"])
+    likely = sieve(sheet, contested, *map(side_key, SIDES))
+    joined = sheet if likely is None else sheet.where(likely)
+    linked = _link(joined, contested, SIDES, most["variants"])
+    if likely is not None:
+        linked = union_all(linked, sheet.where(~likely))
     for side in SIDES:
         # Adding zero turns -0.0 into 0.0, as grouping did for the participants.
         numbers = {f"_{part}": F.col(f"{side}_{part}") + 0 for part in ("seed", "wrestler_id")}

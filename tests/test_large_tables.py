@@ -6,15 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from boutbook.operators.corrections import prepare_sheet
+from boutbook.operators.participants import link_variants, observed_participants
 from boutbook.queries import brackets, merges, model, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import sieve
 from boutbook.scale.joins import lookup
 from boutbook.session import DISK_SETTINGS
 from boutbook.sources.keyed_table import KeyedTable
-from boutbook.sources.scratch import OUTPUT_SETTING, shared_root
+from boutbook.sources.scratch import OUTPUT_SETTING, materialize, shared_root
 from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
-from tests.support.rows import bout, corrections, raw_sheet
+from tests.support.rows import bout, corrections, named_sheet, raw_sheet
 
 
 @pytest.fixture(autouse=True)
@@ -114,3 +115,15 @@ def test_reading_a_stored_table_shuffles_only_its_changed_keys(spark, tmp_path):
     table.upsert(1, spark.range(3).selectExpr("id", "'new' AS state"))
     assert shuffled_rows(table.read()) < 50
     assert tuples(table.read().groupBy("state").count()) == [("new", 3), ("old", 997)]
+
+
+def sheet_with_one_conflict(spark):
+    rows = (bout(n, f"Ann Lee{n} North", f"Bo Kim{n} South") for n in range(400))
+    return named_sheet(spark, *rows, bout(400, "Ann Lee0 North", w_seed=2.0))
+
+
+def test_the_link_by_variant_shuffles_only_the_rows_of_contested_keys(spark):
+    rows = sheet_with_one_conflict(spark)
+    linked = link_variants(rows, materialize(observed_participants(rows)))
+    assert shuffled_rows(linked) < 50
+    assert linked.dropna(subset=["w_participant_id", "l_participant_id"]).count() == 403
