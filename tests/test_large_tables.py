@@ -7,6 +7,7 @@ import pytest
 
 from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.participants import link_variants, observed_participants
+from boutbook.operators.updates import updated_sheet
 from boutbook.queries import brackets, merges, model, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import sieve
@@ -15,7 +16,7 @@ from boutbook.session import DISK_SETTINGS
 from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.scratch import OUTPUT_SETTING, materialize, shared_root
 from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
-from tests.support.rows import bout, corrections, named_sheet, raw_sheet
+from tests.support.rows import bout, corrections, feed, named_sheet, raw_sheet, update
 
 
 @pytest.fixture(autouse=True)
@@ -127,3 +128,10 @@ def test_the_link_by_variant_shuffles_only_the_rows_of_contested_keys(spark):
     linked = link_variants(rows, materialize(observed_participants(rows)))
     assert shuffled_rows(linked) < 50
     assert linked.dropna(subset=["w_participant_id", "l_participant_id"]).count() == 403
+
+
+def test_only_updated_rows_are_shuffled(spark):
+    updates = feed(spark, update(1, 0, bout(3), deleted=True))
+    later = updated_sheet(raw_sheet(spark, *map(bout, range(500))), updates)
+    assert shuffled_rows(later) < 20
+    assert later.count() == 499
