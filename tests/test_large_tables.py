@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from boutbook.learning import persons
 from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.participants import link_variants, observed_participants
 from boutbook.operators.updates import updated_sheet
@@ -135,3 +136,15 @@ def test_only_updated_rows_are_shuffled(spark):
     later = updated_sheet(raw_sheet(spark, *map(bout, range(500))), updates)
     assert shuffled_rows(later) < 20
     assert later.count() == 499
+
+
+def test_consistent_careers_stay_in_place_while_others_are_split(spark):
+    records = spark.range(400).selectExpr(
+        *("id AS node", "2000 + 20 * int(id = 1) AS year", "2 AS appearances", "'ann' AS stem"),
+        *("'north' AS school", "'125' AS weight", "'d1' AS div", "double(NULL) AS wrestler_id"),
+    )
+    clues = (f"{name == 'seasons_apart'} AS {name}" for name in ("same_id", *persons.CLUES))
+    links = spark.range(1).selectExpr("0L AS a", "1L AS b", *clues)
+    members = persons._consistent_groups(records, links)
+    assert shuffled_rows(members) < 20
+    assert tuples(members, "node", "component") == [(n, n) for n in range(400)]
