@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boutbook.functions.ids import row_hash, stable_uuid
+from boutbook.functions.ids import fingerprint, row_hash, stable_uuid
 from boutbook.functions.text import quoted
 from boutbook.scale.fanout import lookup_in_tiles
 from boutbook.scale.joins import flag_key, lookup
-from boutbook.scale.sieve import lookup_few, sieve
+from boutbook.scale.sieve import fits_broadcast, lookup_few, sieve
 from boutbook.schemas import PARTICIPANT_KEY, SIDES, VARIANT_KEY
+from boutbook.session import spares_disk
 from boutbook.sources.scratch import materialize, materialize_measured
 from boutbook.sources.tables import union_all
 
@@ -76,17 +77,43 @@ def keyed_participants(sheet: DataFrame) -> DataFrame:
     )
 
 
+@spares_disk
 def link_observed(
     sheet: DataFrame, participants: DataFrame, sides: Sequence[str] = SIDES
 ) -> DataFrame:
     """Add the participant ids of ``sides``. A match comes once per combination of their variants.
 
-    The matches of keys with many variants are spread over the cluster before they multiply.
+    The matches of keys with many variants are spread over the cluster before they multiply. Where
+    the participants are too many to broadcast, a check of fingerprints first tells whether they
+    hold all of the sheet's own variants. If so, only the keys with several are joined.
     """
+    participants = materialize(participants)
+    if not fits_broadcast(participants):
+        sheet = materialize(sheet)
+        if _holds_own_variants(participants, sheet, sides):
+            return link_variants(sheet, participants, sides)
     counts = participants.groupBy(*PARTICIPANT_KEY).count()
     return _link(sheet, participants, sides, counts.agg(F.max("count")).first()[0])
 
 
+def _holds_own_variants(participants: DataFrame, sheet: DataFrame, sides: Sequence[str]) -> bool:
+    """Whether each variant on these sides is a participant, with the id that follows from it."""
+    keys = [(*side_key(side), f"{side}_seed", f"{side}_wrestler_id") for side in sides]
+    kinds = list(map(dict(participants.dtypes).get, VARIANT_KEY))
+    alike = all(list(map(dict(sheet.dtypes).get, key)) == kinds for key in keys)
+    if not (keys and alike and kinds[-2:] == ["double", "double"]):
+        return False
+    numbers = {part: F.col(part) + 0 for part in ("seed", "wrestler_id")}
+    derived = F.col("participant_id").cast("string") == stable_uuid("variant", VARIANT_KEY)
+    held = participants.withColumns(numbers).where(derived)
+    mentions = union_all(
+        sheet.select(F.inline(F.array(*map(fingerprint, keys)))),
+        held.select(F.inline(F.array(fingerprint(VARIANT_KEY))), F.lit(True).alias("held")),
+    )
+    found = mentions.groupBy("high", "low").agg(F.max("held").alias("held"))
+    return found.where("held IS NULL").isEmpty()
+
+
 def _link(
     sheet: DataFrame, participants: DataFrame, sides: Sequence[str], most_variants: int | None
 ) -> DataFrame:
@@ -98,7 +125,6 @@ def _link(
 
     if (most_variants or 0) <= CROWDED_VARIANTS:
         return linked(sheet, lookup)
-    participants = materialize(participants)
     counts = participants.groupBy(*PARTICIPANT_KEY).count()
     crowded = materialize(counts.where(F.col("count") > CROWDED_VARIANTS))
     flags = [f"_{side}_crowded" for side in sides]
@@ -109,7 +135,9 @@ def _link(
     return linked(sheet.where(~multiplies).drop(*flags), lookup).union(spread)
 
 
-def link_variants(sheet: DataFrame, participants: DataFrame) -> DataFrame:
+def link_variants(
+    sheet: DataFrame, participants: DataFrame, sides: Sequence[str] = SIDES
+) -> DataFrame:
     """The rows of :func:`link_observed`, where ``participants`` are the sheet's own, as stored.
 
     A side's own variant, and so its id, follows from its row. Only the few keys that have further
@@ -120,12 +148,12 @@ def link_variants(sheet: DataFrame, participants: DataFrame) -> DataFrame:
     several = materialize(hashed.groupBy("_hash").count().where("count > 1"))
     contested = lookup_few(hashed, several, ["_hash"], "inner").drop("_hash")
     contested, most = materialize_measured(contested, variants=F.max("count"))
-    likely = sieve(sheet, contested, *map(side_key, SIDES))
+    likely = sieve(sheet, contested, *map(side_key, sides))
     joined = sheet if likely is None else sheet.where(likely)
-    linked = _link(joined, contested, SIDES, most["variants"])
+    linked = _link(joined, contested, sides, most["variants"])
     if likely is not None:
         linked = union_all(linked, sheet.where(~likely))
-    for side in SIDES:
+    for side in sides:
         # Adding zero turns -0.0 into 0.0, as grouping did for the participants.
         numbers = {f"_{part}": F.col(f"{side}_{part}") + 0 for part in ("seed", "wrestler_id")}
         column, own = f"{side}_participant_id", stable_uuid("variant", [*side_key(side), *numbers])

@@ -7,9 +7,9 @@ import pytest
 
 from boutbook.learning import persons
 from boutbook.operators.corrections import prepare_sheet
-from boutbook.operators.participants import link_variants, observed_participants
+from boutbook.operators.participants import link_observed, link_variants, observed_participants
 from boutbook.operators.updates import updated_sheet
-from boutbook.queries import brackets, merges, model, runs
+from boutbook.queries import brackets, merges, model, participants, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import sieve
 from boutbook.scale.joins import lookup
@@ -148,3 +148,18 @@ def test_consistent_careers_stay_in_place_while_others_are_split(spark):
     members = persons._consistent_groups(records, links)
     assert shuffled_rows(members) < 20
     assert tuples(members, "node", "component") == [(n, n) for n in range(400)]
+
+
+def test_the_observed_link_shuffles_few_rows_and_still_honours_any_participants(spark):
+    rows = sheet_with_one_conflict(spark)
+    observed = observed_participants(rows)
+    assert shuffled_rows(link_observed(rows, observed)) < 50
+
+    lacking = link_observed(rows, observed.where("name <> 'bo|kim7'"))
+    assert tuples(lacking.where("l_participant_id IS NULL"), "match_id") == [(7,)]
+    renamed = link_observed(rows, observed.withColumn("participant_id", observed["name"]))
+    assert renamed.where("w_participant_id = w_name").count() == 403
+
+
+def test_the_corrected_sheet_is_linked_as_by_a_join(spark, odd_dir):
+    assert_equals_sql(spark, odd_dir, participants.link_corrected_sheet)
