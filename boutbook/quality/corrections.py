@@ -18,7 +18,9 @@ from boutbook.operators.matches import sound_matches
 from boutbook.operators.participants import appearances
 from boutbook.scale.joins import having_key, lacking_key, lookup
 from boutbook.scale.ordering import in_sequence
+from boutbook.scale.sieve import few_having_key, lookup_few
 from boutbook.schemas import BRACKET_KEY, PARTICIPANT_KEY, VARIANT_KEY
+from boutbook.session import spares_disk
 from boutbook.sources.scratch import materialize
 
 
@@ -119,7 +121,9 @@ def _certain_renamings(sheet: DataFrame) -> DataFrame:
     """
     entry = (*BRACKET_KEY, "school", "wrestler_id", "usual")
     entered = appearances(sheet).withColumn("usual", F.struct("first", "last"))
-    beside = having_key(_stray_names(sheet), entered, entry)
+    strays = materialize(_stray_names(sheet))
+    entered = materialize(few_having_key(entered.select(*entry, "round"), strays, entry))
+    beside = having_key(strays, entered, entry)
     return _renamings(lacking_key(beside, entered, (*entry, "round")))
 
 
@@ -166,6 +170,7 @@ def seed_and_id_suggestions(sheet: DataFrame) -> DataFrame:
     )
 
 
+@spares_disk
 def draft_corrections(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
     """The suggestions for a corrected sheet, as rows to append to its ``corrections``.
 
@@ -184,7 +189,9 @@ def draft_corrections(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
         .union(numbers.select(*cell, decimal_text(F.col("value"))))
     )
     untouched = lacking_key(suggested, corrections.where(correction_fault().isNull()), cell)
-    drafts = materialize(having_key(untouched, sound_matches(sheet), ["match_id"]))
+    untouched = materialize(untouched)
+    sound = sound_matches(few_having_key(sheet, untouched, ["match_id"]))
+    drafts = materialize(having_key(untouched, sound, ["match_id"]))
 
     last_seq = corrections.agg(F.max("seq")).first()[0] or 0
     cell_number = F.array_position(F.lit(list(CORRECTABLE_CELLS)), F.col("column_name"))
@@ -213,4 +220,4 @@ def _against_majority(rows: DataFrame, keys: Sequence[str], values: Sequence[str
         .drop("total")
     )
     agrees = " AND ".join(f"{name} <=> usual.{name}" for name in values)
-    return lookup(rows, majorities, keys, "inner").where(f"NOT ({agrees})")
+    return lookup_few(rows, materialize(majorities), keys, "inner").where(f"NOT ({agrees})")
