@@ -12,6 +12,7 @@ from boutbook.operators.participants import (
     link_variants,
     observed_participants,
 )
+from boutbook.session import spares_disk
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import write_csv
 from boutbook.sources.scratch import materialize
@@ -28,16 +29,23 @@ class LinkedSheet(NamedTuple):
     participant_count: int
 
 
-def export_participants(participants: DataFrame, path: str) -> tuple[DataFrame, int]:
+def export_participants(
+    participants: DataFrame, path: str, compression: str = "none"
+) -> tuple[DataFrame, int]:
     """Write participants as CSV; return them and their number."""
     participants, written = counting(participants)
-    exported = write_csv(participants, path)
+    exported = write_csv(participants, path, compression=compression)
     log.info("Wrote %d participants to %s", written(), path)
     return exported, written()
 
 
+@spares_disk
 def link_sheet(
-    spark: SparkSession, sheet_path: str, corrections_path: str | None, output_dir: str
+    spark: SparkSession,
+    sheet_path: str,
+    corrections_path: str | None,
+    output_dir: str,
+    compression: str = "none",
 ) -> LinkedSheet:
     """Clean, correct and link a Parquet sheet into the CSV folders ``matches``, ``participants``.
 
@@ -47,9 +55,12 @@ def link_sheet(
     sheet = prepare_sheet(read_spread(spark, sheet_path), read_corrections(spark, corrections_path))
     sheet = materialize(sheet)
     observed = materialize(observed_participants(sheet))
+    matches, people = f"{output_dir}/matches", f"{output_dir}/participants"
     writes = {
-        "matches": lambda: write_csv(link_variants(sheet, observed), f"{output_dir}/matches"),
-        "participants": lambda: export_participants(observed, f"{output_dir}/participants"),
+        "matches": lambda: write_csv(
+            link_variants(sheet, observed), matches, compression=compression
+        ),
+        "participants": lambda: export_participants(observed, people, compression),
     }
     written = side_by_side(spark, writes)
     return LinkedSheet(written["matches"], *written["participants"])

@@ -31,8 +31,8 @@ def run_match_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked matches of the results sheet, written as CSV together with the participants."""
     inputs = Inputs(spark, data_dir)
     output_dir = new_folder(spark, "sheet_run")
-    linked = link_sheet(spark, inputs.path("raw_matches"), inputs.path("corrections"), output_dir)
-    return linked.matches
+    sheet, corrections = inputs.path("raw_matches"), inputs.path("corrections")
+    return link_sheet(spark, sheet, corrections, output_dir, compression="gzip").matches
 
 
 def resume_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,3 +172,9 @@ def test_unanimous_entries_are_not_shuffled_to_meet_a_majority(spark):
     suggested = seed_and_id_suggestions(named_sheet(spark, *seeded, *others))
     assert shuffled_rows(suggested) < 50
     assert tuples(suggested, "match_id", "column_name", "value") == [(2, "w_seed", 1.0)]
+
+
+def test_a_whole_run_compresses_both_of_its_outputs(spark, odd_dir, outputs):
+    assert_equals_sql(spark, odd_dir, runs.run_match_sheet)
+    written = {(path.parent.name, path.suffix) for path in outputs.rglob("part-*")}
+    assert written == {("matches", ".gz"), ("participants", ".gz")}
