@@ -12,7 +12,7 @@ from boutbook.operators.updates import updated_sheet
 from boutbook.quality.corrections import seed_and_id_suggestions
 from boutbook.queries import brackets, merges, model, participants, runs
 from boutbook.queries.catalog import equivalent_sql
-from boutbook.scale import sieve
+from boutbook.scale import pairs, sieve
 from boutbook.scale.joins import lookup
 from boutbook.session import DISK_SETTINGS
 from boutbook.sources.keyed_table import KeyedTable
@@ -178,3 +178,16 @@ def test_a_whole_run_compresses_both_of_its_outputs(spark, odd_dir, outputs):
     assert_equals_sql(spark, odd_dir, runs.run_match_sheet)
     written = {(path.parent.name, path.suffix) for path in outputs.rglob("part-*")}
     assert written == {("matches", ".gz"), ("participants", ".gz")}
+
+
+def test_lone_signatures_are_shuffled_only_to_be_counted(spark, monkeypatch):
+    moved = []
+
+    def measured(rows):
+        moved.append(shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(pairs, "materialize", measured)
+    records = spark.range(1000).selectExpr("id", "greatest(id, 1) AS signature")
+    assert tuples(pairs.pairs_sharing(records, ["signature"], ["id"])) == [(1, 0, 1)]
+    assert sum(moved) < 1100
