@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from boutbook.functions.text import clean_text, one_edit_keys
 from boutbook.operators.brackets import entities, entrants
 from boutbook.operators.participants import appearances
-from boutbook.scale.joins import having_key, lookup
+from boutbook.scale.joins import lacking_key, lookup
+from boutbook.scale.sieve import few_having_key, lookup_few
 from boutbook.schemas import Model
-from boutbook.sources.scratch import materialize_all
+from boutbook.session import spares_disk
+from boutbook.sources.scratch import materialize, materialize_all
 
-WRESTLER = ("first", "last", "school", "year")
+SQUAD = ("school", "year")
+WRESTLER = ("first", "last", *SQUAD)
 
 
+@spares_disk
 def registered_persons(sheet: DataFrame, model: Model) -> DataFrame:
     """Each fully named entry of a cleaned sheet, with the registered person who fits it best.
 
@@ -24,27 +28,30 @@ def registered_persons(sheet: DataFrame, model: Model) -> DataFrame:
     entries = entries.where("'' NOT IN (first, last, school, weight)").distinct()
     entries, known = materialize_all({"entries": entries, "known": _enrolments(model)}).values()
 
-    squad = ["school", "year"]
-    asking = having_key(entries, known, squad).select(*WRESTLER).distinct()
-    offered = known.select(*squad, F.struct("first", "last", "person_id").alias("p"), _signatures())
-    met = lookup(asking.select("*", _signatures()), offered, [*squad, "signature"], "inner")
+    # Signatures multiply the rows, so only those get any that could still have a near fit as best.
+    asking = materialize(_sharing_a_name(entries.select(*WRESTLER), known))
+    exact = materialize(lookup(asking, known, WRESTLER, "inner"))
+    asking = materialize(lacking_key(asking, exact, WRESTLER))
+    person = F.struct("first", "last", "person_id").alias("p")
+    offered = _sharing_a_name(known, asking).select(*SQUAD, person, _signatures())
+    met = lookup(asking.select("*", _signatures()), offered, [*SQUAD, "signature"], "inner")
     near_first = (
         "levenshtein(first, p.first, 1) = 1 OR startswith(first, p.first)"
         " OR startswith(p.first, first)"
     )
-    fit = f"""CASE WHEN first = p.first AND last = p.last THEN 'exact'
-                   WHEN first = p.first AND levenshtein(last, p.last, 1) = 1 THEN 'near'
+    fit = f"""CASE WHEN first = p.first AND levenshtein(last, p.last, 1) = 1 THEN 'near'
                    WHEN last = p.last AND ({near_first}) THEN 'near' END AS fit"""
     best = (
         met.selectExpr(*WRESTLER, "p.person_id", fit)
         .where("fit IS NOT NULL")
+        .union(exact.selectExpr(*WRESTLER, "person_id", "'exact'"))
         .distinct()
         .groupBy(*WRESTLER, "fit")
         .agg(F.count("*").alias("candidates"), F.min("person_id").alias("person_id"))
         .groupBy(*WRESTLER)
         .agg(F.expr("min(struct(fit, candidates, person_id)) AS best"))
     )
-    return lookup(entries, best, WRESTLER).selectExpr(
+    return lookup_few(entries, materialize(best), WRESTLER).selectExpr(
         *entries.columns,
         "coalesce(best.fit, 'none') AS fit",
         "zeroifnull(best.candidates) AS candidates",
@@ -52,6 +59,12 @@ def registered_persons(sheet: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _sharing_a_name(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows whose first or last name one of the ``others`` has in their squad."""
+    first, last = (few_having_key(rows, others, (*SQUAD, part)) for part in ("first", "last"))
+    return first.union(last).distinct()
+
+
 def _enrolments(model: Model) -> DataFrame:
     """Each fully named person with their schools, in every year that is at most one away."""
     schools = entities(model, "school", "name")

@@ -8,6 +8,7 @@ import pytest
 from boutbook.learning import persons
 from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.participants import link_observed, link_variants, observed_participants
+from boutbook.operators.registered import registered_persons
 from boutbook.operators.updates import updated_sheet
 from boutbook.quality.corrections import seed_and_id_suggestions
 from boutbook.queries import brackets, merges, model, participants, runs
@@ -18,7 +19,7 @@ from boutbook.session import DISK_SETTINGS
 from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.scratch import OUTPUT_SETTING, materialize, shared_root
 from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
-from tests.support.rows import bout, corrections, feed, named_sheet, raw_sheet, update
+from tests.support.rows import app_model, bout, corrections, feed, named_sheet, raw_sheet, update
 
 
 @pytest.fixture(autouse=True)
@@ -191,3 +192,17 @@ def test_lone_signatures_are_shuffled_only_to_be_counted(spark, monkeypatch):
     records = spark.range(1000).selectExpr("id", "greatest(id, 1) AS signature")
     assert tuples(pairs.pairs_sharing(records, ["signature"], ["id"])) == [(1, 0, 1)]
     assert sum(moved) < 1100
+
+
+def test_squad_mates_who_share_no_name_with_a_registered_person_stay_in_place(spark):
+    app = app_model(
+        spark,
+        person=[("p", "Ann", "Lee")],
+        role=[("r", "p")],
+        school=[("s", "North")],
+        participant=[("e", "r", "s", 2000)],
+    )
+    others = (bout(n, f"Cy Fox{n} North") for n in range(1, 300))
+    found = registered_persons(named_sheet(spark, bout(0, loser="Anna Lee North"), *others), app)
+    assert shuffled_rows(found) < 50
+    assert tuples(found.dropna(), "first", "fit") == [("ann", "exact"), ("anna", "near")]
