@@ -7,6 +7,7 @@ import pytest
 
 from boutbook.learning import persons
 from boutbook.operators.corrections import prepare_sheet
+from boutbook.operators.matches import repeated_ids, with_content_hash, without_repeated
 from boutbook.operators.participants import link_observed, link_variants, observed_participants
 from boutbook.operators.registered import registered_persons
 from boutbook.operators.updates import updated_sheet
@@ -206,3 +207,11 @@ def test_squad_mates_who_share_no_name_with_a_registered_person_stay_in_place(sp
     found = registered_persons(named_sheet(spark, bout(0, loser="Anna Lee North"), *others), app)
     assert shuffled_rows(found) < 50
     assert tuples(found.dropna(), "first", "fit") == [("ann", "exact"), ("anna", "near")]
+
+
+def test_only_repeated_match_ids_are_shuffled_to_find_the_sound_matches(spark):
+    rows = named_sheet(spark, *map(bout, range(500)), bout(1), bout(2, w_score=9.0))
+    hashed = with_content_hash(rows)
+    sound = without_repeated(hashed, materialize(repeated_ids(hashed)))
+    assert shuffled_rows(sound) < 50
+    assert tuples(sound, "match_id") == [(n,) for n in range(500) if n != 2]
