@@ -14,8 +14,9 @@ from boutbook.operators.brackets import (
 )
 from boutbook.scale.joins import having_key, lookup
 from boutbook.schemas import MODEL, Model
+from boutbook.session import spares_disk, sparing_disk
 from boutbook.sources.keyed_table import KeyedTable
-from boutbook.sources.scratch import temporary_path
+from boutbook.sources.scratch import materialize, temporary_path, working_space
 from boutbook.streaming.job import StreamJob, version_of
 
 RESULT_COLUMNS = MODEL["participant_match"].schema.names
@@ -44,13 +45,20 @@ class BracketFeed(StreamJob):
         return self._documents.read()
 
     def _render(self, arrived: DataFrame, batch_id: int) -> None:
-        matches = self._matches.read(arrived)
+        with sparing_disk(self.spark), working_space(self.spark):
+            self._store(arrived, batch_id)
+
+    @spares_disk
+    def _store(self, arrived: DataFrame, batch_id: int) -> None:
+        """Render a batch, which has a session of its own beside that of the stored tables."""
+        matches = materialize(self._matches.read(arrived))
         results = having_key(arrived, matches, ["match_id"])
         if self._results.version() is not None:
             results = results.union(self._results.read(arrived))
-        self._results.upsert(version_of(batch_id), results.distinct())
+        # These are all results of the batch's matches, also if the batch is being repeated.
+        results = materialize(results.distinct())
+        self._results.upsert(version_of(batch_id), results)
 
-        results = self._results.read(arrived)
         rendered = (
             with_slots(lookup(results, matches, ["match_id"], "inner"), self._names.read(results))
             .groupBy("match_id", "round")

@@ -19,6 +19,7 @@ from boutbook.scale.joins import lookup
 from boutbook.session import DISK_SETTINGS
 from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.scratch import OUTPUT_SETTING, materialize, shared_root
+from boutbook.streaming.brackets import BracketFeed
 from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
 from tests.support.rows import app_model, bout, corrections, feed, named_sheet, raw_sheet, update
 
@@ -215,3 +216,10 @@ def test_only_repeated_match_ids_are_shuffled_to_find_the_sound_matches(spark):
     sound = without_repeated(hashed, materialize(repeated_ids(hashed)))
     assert shuffled_rows(sound) < 50
     assert tuples(sound, "match_id") == [(n,) for n in range(500) if n != 2]
+
+
+def test_a_batch_of_results_is_rendered_without_reading_it_back(spark, tmp_path, monkeypatch):
+    app = app_model(spark, match=[("m", "qf")], participant_match=[("m", "e", True)])
+    job = BracketFeed(spark, str(tmp_path / "feed"), app)
+    monkeypatch.setattr(job._results, "read", None)
+    assert tuples(job.backfill([app["participant_match"]]), "match_id") == [("m",)]
