@@ -223,3 +223,8 @@ def test_a_batch_of_results_is_rendered_without_reading_it_back(spark, tmp_path,
     job = BracketFeed(spark, str(tmp_path / "feed"), app)
     monkeypatch.setattr(job._results, "read", None)
     assert tuples(job.backfill([app["participant_match"]]), "match_id") == [("m",)]
+
+
+def test_a_resumed_run_keeps_compact_snapshots(spark, odd_dir, outputs):
+    assert_equals_sql(spark, odd_dir, runs.resume_run)
+    assert codecs(outputs) == {"ZSTD"}
