@@ -228,3 +228,10 @@ def test_a_batch_of_results_is_rendered_without_reading_it_back(spark, tmp_path,
 def test_a_resumed_run_keeps_compact_snapshots(spark, odd_dir, outputs):
     assert_equals_sql(spark, odd_dir, runs.resume_run)
     assert codecs(outputs) == {"ZSTD"}
+
+
+def test_the_uncorrected_sheet_is_linked_without_shuffling_it(ask):
+    rows = (bout(n, f"Ann Lee{n} North", f"Bo Kim{n} South") for n in range(300))
+    linked = ask(participants.link_participants, *rows)
+    assert shuffled_rows(linked) < 20
+    assert linked.dropna(subset=["w_participant_id", "l_participant_id"]).count() == 300
