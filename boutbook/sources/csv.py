@@ -18,6 +18,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Cells may hold line breaks, so one task reads a file whole. Further rows go to further files.
+FILE_ROWS = 250_000
 
 
 def write_csv(
@@ -31,7 +33,7 @@ def write_csv(
     doubles = {name: _number_field(name) for name, kind in rows.dtypes if kind == "double"}
     fields = without_nan(rows).withColumns(doubles)
     writer = fields.write.mode("overwrite").options(lineSep="\n", **DIALECT)
-    writer = writer.options(**text_compression(compression))
+    writer = writer.options(maxRecordsPerFile=FILE_ROWS, **text_compression(compression))
     writer.option("emptyValue", '""' if keep_empty_text else "").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 

@@ -68,3 +68,8 @@ def test_a_wrong_header_or_cell_fails_the_read(spark, tmp_path, content):
     (tmp_path / "part.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+def test_a_large_partition_is_written_as_several_files(spark, tmp_path):
+    assert write_csv(spark.range(0, 250_001, 1, 1), str(tmp_path)).count() == 250_001
+    assert len(list(tmp_path.glob("*.csv"))) == 2
