@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boutbook.quality.reconciliation import BOUT_KEY, in_name_order
 from boutbook.scale.joins import lookup
+from boutbook.scale.sieve import lookup_few
 from boutbook.sources.scratch import materialize
 from boutbook.sources.tables import union_all
 
@@ -90,7 +91,7 @@ def _claims(records: DataFrame, contested: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{name}', string({name})" for name in FACTS)
     holders = F.collect_set("source")
     return (
-        lookup(records, contested.select(*BOUT_KEY, "disputed"), BOUT_KEY, "inner")
+        lookup_few(records, contested.select(*BOUT_KEY, "disputed"), BOUT_KEY, "inner")
         .selectExpr("*", f"stack({len(FACTS)}, {pairs}) AS (fact, value)")
         .where("value IS NOT NULL AND array_contains(disputed, fact)")
         .groupBy(*BOUT_KEY, "fact", "value")
@@ -107,7 +108,7 @@ def _with_verdicts(bouts: DataFrame, verdicts: DataFrame) -> DataFrame:
         for name, kind in FACTS.items()
     )
     tied = F.filter("disputed", lambda fact: F.col("voted")[fact].isNull())
-    voted = lookup(bouts, verdicts.groupBy(*BOUT_KEY).agg(by_fact), BOUT_KEY)
+    voted = lookup_few(bouts, materialize(verdicts.groupBy(*BOUT_KEY).agg(by_fact)), BOUT_KEY)
     return voted.select(*BOUT_KEY, *facts, "sources", _listed(tied).alias("undecided"))
 
 

@@ -6,11 +6,13 @@ from boutbook.operators.brackets import flatten_model
 from boutbook.operators.consolidation import consolidate, source_records
 from boutbook.quality.reconciliation import cleaned_app_rows, cleaned_sheet_rows
 from boutbook.schemas import Model
+from boutbook.session import spares_disk
 from boutbook.sources.scratch import materialize, working_space
 from boutbook.sources.tables import cached, require_apart, write_table, write_tables
 from boutbook.sources.workbooks import DecodedWorkbooks
 
 
+@spares_disk
 def write_master_bouts(
     raw_sheet: DataFrame, files: DataFrame, model: Model, output_dir: str
 ) -> DataFrame:

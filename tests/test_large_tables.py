@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from boutbook.learning import persons
+from boutbook.operators.consolidation import FACTS, consolidate
 from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.matches import repeated_ids, with_content_hash, without_repeated
 from boutbook.operators.participants import link_observed, link_variants, observed_participants
 from boutbook.operators.registered import registered_persons
 from boutbook.operators.updates import updated_sheet
 from boutbook.quality.corrections import seed_and_id_suggestions
+from boutbook.quality.reconciliation import BOUT_KEY
 from boutbook.queries import brackets, merges, model, participants, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import pairs, sieve
@@ -235,3 +237,14 @@ def test_the_uncorrected_sheet_is_linked_without_shuffling_it(ask):
     linked = ask(participants.link_participants, *rows)
     assert shuffled_rows(linked) < 20
     assert linked.dropna(subset=["w_participant_id", "l_participant_id"]).count() == 300
+
+
+def test_only_disputed_bouts_are_shuffled_to_meet_their_verdicts(spark):
+    records = spark.range(402).selectExpr(
+        *(f"string(greatest(id, 2)) AS {name}" for name in BOUT_KEY),
+        *(f"CAST(int(id = 0) AS {kind}) AS {name}" for name, kind in FACTS.items()),
+        *("string(id) AS source", "string(NULL) AS reason"),
+    )
+    bouts = consolidate(records).bouts
+    assert shuffled_rows(bouts) < 50
+    assert tuples(bouts, "fall_time") == [(0,)] * 400
