@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boutbook.learning import persons
+from boutbook.operators import identity
 from boutbook.operators.consolidation import FACTS, consolidate
 from boutbook.operators.corrections import prepare_sheet
 from boutbook.operators.matches import repeated_ids, with_content_hash, without_repeated
@@ -248,3 +249,17 @@ def test_only_disputed_bouts_are_shuffled_to_meet_their_verdicts(spark):
     bouts = consolidate(records).bouts
     assert shuffled_rows(bouts) < 50
     assert tuples(bouts, "fall_time") == [(0,)] * 400
+
+
+def test_a_participant_is_a_link_of_its_own_only_without_a_school_or_year(spark, monkeypatch):
+    keyed, find_edges = [], identity.edges_by_shared_keys
+
+    def recorded(members, *arguments):
+        keyed.extend(tuples(members.where("participant IS NOT NULL"), "name"))
+        return find_edges(members, *arguments)
+
+    monkeypatch.setattr(identity, "edges_by_shared_keys", recorded)
+    rows = (bout(n, w_school=None, w_wrestler_id=n + 0.0, l_wrestler_id=n + 5.0) for n in (1, 2))
+    people = identity.resolve_participants(named_sheet(spark, *rows))
+    assert tuples(people, "name", "participants") == [("ann|lee", 1), ("bo|kim", 1)]
+    assert keyed == [("ann|lee",)] * 2
