@@ -1,4 +1,4 @@
-"""Profile all columns of a raw sheet in one scan."""
+"""Profile all columns of a raw sheet while reading each of them once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from boutbook.functions.numbers import without_nan
 from boutbook.functions.text import clean_text, quoted
 from boutbook.schemas import INT, TEXT, record
-from boutbook.sources.tables import local_table
+from boutbook.sources.tables import local_table, union_all
 
-# A stacked cell fills one of these typed slots, so that numbers are never printed to be compared.
-SLOT_TYPES = {"text": "string", "real": "double", "whole": "bigint", "other": "string"}
-SLOT_BY_TYPE = {"string": "text", "double": "real", "int": "whole", "bigint": "whole"}
+# Columns are stacked by type, so that numbers are never printed to be compared. Other types are.
+STACKED_AS = {"string": "string", "double": "double", "int": "bigint", "bigint": "bigint"}
 
 # Each count, as an aggregate over a column's distinct cleaned values.
 COUNTS = {
@@ -25,22 +24,12 @@ COUNTS = {
 def column_profile(raw_sheet: DataFrame) -> DataFrame:
     """Per column: missing and blank cells, exact distinct counts, and what cleaning changes.
 
-    Equal cells are counted first, so each spelling is cleaned only once.
+    Equal cells are counted first, so each spelling is cleaned only once. Each type is counted by
+    tasks of its own, which hold fewer distinct values, and narrower ones.
     """
-    value = ("cleaned", "real", "whole", "other")
+    kinds = dict.fromkeys(STACKED_AS.get(kind) for _, kind in raw_sheet.dtypes)
     profile = (
-        _stacked_cells(raw_sheet)
-        .groupBy("place", *SLOT_TYPES)
-        .count()
-        .withColumn("cleaned", clean_text("text"))
-        .groupBy("place", *value)
-        .agg(
-            F.expr(" AND ".join(f"{slot} IS NULL" for slot in value)).alias("is_missing"),
-            F.sum("count").alias("cells"),
-            F.expr("sum(count) FILTER (WHERE cleaned <> text) AS changed"),
-            F.count("*").alias("spellings"),
-            F.max(F.length("text")).alias("max_length"),
-        )
+        union_all(*(_cleaned_values(raw_sheet, kind) for kind in kinds))
         .groupBy("place")
         .agg(
             *(F.expr(count).alias(name) for name, count in COUNTS.items()),
@@ -53,13 +42,33 @@ def column_profile(raw_sheet: DataFrame) -> DataFrame:
     return names.join(profile, "place", "left").fillna(0, list(COUNTS)).drop("place")
 
 
-def _stacked_cells(sheet: DataFrame) -> DataFrame:
-    """One row per cell, with its column's ``place`` and its value in the slot for its type."""
-    arguments = []
-    for place, (name, kind) in enumerate(sheet.dtypes):
-        own_slot = SLOT_BY_TYPE.get(kind, "other")
-        arguments.append(str(place))
-        for slot, slot_type in SLOT_TYPES.items():
-            arguments.append(f"CAST({quoted(name) if slot == own_slot else 'NULL'} AS {slot_type})")
-    stack = f"stack({len(sheet.columns)}, {', '.join(arguments)})"
-    return without_nan(sheet).selectExpr(stack).toDF("place", *SLOT_TYPES)
+def _cleaned_values(sheet: DataFrame, kind: str | None) -> DataFrame:
+    """One row per distinct cleaned value of each column that is stacked as ``kind``."""
+    counted = _stacked_cells(sheet, kind).groupBy("place", "value").count()
+    if kind != "string":
+        return counted.selectExpr(
+            *("place", "string(NULL) AS cleaned", "value IS NULL AS is_missing", "count AS cells"),
+            *("0L AS changed", "1L AS spellings", "int(NULL) AS max_length"),
+        )
+    return (
+        counted.withColumn("cleaned", clean_text("value"))
+        .groupBy("place", "cleaned")
+        .agg(
+            F.expr("cleaned IS NULL AS is_missing"),
+            F.sum("count").alias("cells"),
+            F.expr("sum(count) FILTER (WHERE cleaned <> value) AS changed"),
+            F.count("*").alias("spellings"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+    )
+
+
+def _stacked_cells(sheet: DataFrame, kind: str | None) -> DataFrame:
+    """The ``value`` of each cell that is stacked as ``kind``, with its column's ``place``."""
+    cells = [
+        f"{place}, CAST({quoted(name)} AS {kind or 'string'})"
+        for place, (name, own_kind) in enumerate(sheet.dtypes)
+        if STACKED_AS.get(own_kind) == kind
+    ]
+    stack = f"stack({len(cells)}, {', '.join(cells)})"
+    return without_nan(sheet).selectExpr(stack).toDF("place", "value")

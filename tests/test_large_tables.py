@@ -1,5 +1,6 @@
 """What jobs shuffle and leave on disk when no table is small enough to broadcast."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from boutbook.operators.registered import registered_persons
 from boutbook.operators.updates import updated_sheet
 from boutbook.quality.corrections import seed_and_id_suggestions
 from boutbook.quality.reconciliation import BOUT_KEY
-from boutbook.queries import brackets, merges, model, participants, runs
+from boutbook.queries import brackets, merges, model, participants, quality, runs
 from boutbook.queries.catalog import equivalent_sql
 from boutbook.scale import pairs, sieve
 from boutbook.scale.joins import lookup
@@ -263,3 +264,11 @@ def test_a_participant_is_a_link_of_its_own_only_without_a_school_or_year(spark,
     people = identity.resolve_participants(named_sheet(spark, *rows))
     assert tuples(people, "name", "participants") == [("ann|lee", 1), ("bo|kim", 1)]
     assert keyed == [("ann|lee",)] * 2
+
+
+def test_the_profile_counts_each_type_apart_and_reads_each_column_once(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(quality.sheet_column_profile(spark, odd_dir))
+    scans = [re.findall(r":(\w+)", read) for read in re.findall("ReadSchema: struct<(.*)>", plan)]
+    assert [set(kinds) for kinds in scans] == [{"bigint", "int"}, {"string"}, {"double"}]
+    assert sum(map(len, scans)) == 26
