@@ -9,7 +9,7 @@ from boutbook.functions.ids import fingerprint, row_hash, stable_uuid
 from boutbook.functions.text import quoted
 from boutbook.scale.fanout import lookup_in_tiles
 from boutbook.scale.joins import flag_key, lookup
-from boutbook.scale.sieve import fits_broadcast, lookup_few, sieve
+from boutbook.scale.sieve import fits_broadcast, lookup_few, sieves
 from boutbook.schemas import PARTICIPANT_KEY, SIDES, VARIANT_KEY
 from boutbook.session import spares_disk
 from boutbook.sources.scratch import materialize, materialize_measured
@@ -135,6 +135,27 @@ def _link(
     return linked(sheet.where(~multiplies).drop(*flags), lookup).union(spread)
 
 
+def _link_few(
+    sheet: DataFrame, participants: DataFrame, sides: Sequence[str], most_variants: int | None
+) -> DataFrame:
+    """The rows of :func:`_link`, each joined only on those sides that may be among participants.
+
+    That is seldom both, so few matches are shuffled twice, or after they have multiplied.
+    """
+    likely = sieves(sheet, participants, *map(side_key, sides))
+    if not likely:
+        return _link(sheet, participants, sides, most_variants)
+    # Each side has one bit, which is set if the side is to be joined.
+    joins = sum(test.cast("int") * 2**bit for bit, test in enumerate(likely))
+    moving = materialize(sheet.withColumn("_joins", joins).where("_joins > 0"))
+    parts = []
+    for bits in range(1, 2 ** len(sides)):
+        rows = moving.where(F.col("_joins") == bits).drop("_joins")
+        joined = [side for bit, side in enumerate(sides) if bits >> bit & 1]
+        parts.append(_link(rows, participants, joined, most_variants))
+    return union_all(*parts, sheet.where(joins == 0))
+
+
 def link_variants(
     sheet: DataFrame, participants: DataFrame, sides: Sequence[str] = SIDES
 ) -> DataFrame:
@@ -148,11 +169,7 @@ def link_variants(
     several = materialize(hashed.groupBy("_hash").count().where("count > 1"))
     contested = lookup_few(hashed, several, ["_hash"], "inner").drop("_hash")
     contested, most = materialize_measured(contested, variants=F.max("count"))
-    likely = sieve(sheet, contested, *map(side_key, sides))
-    joined = sheet if likely is None else sheet.where(likely)
-    linked = _link(joined, contested, sides, most["variants"])
-    if likely is not None:
-        linked = union_all(linked, sheet.where(~likely))
+    linked = _link_few(sheet, contested, sides, most["variants"])
     for side in sides:
         # Adding zero turns -0.0 into 0.0, as grouping did for the participants.
         numbers = {f"_{part}": F.col(f"{side}_{part}") + 0 for part in ("seed", "wrestler_id")}

@@ -3,6 +3,7 @@
 A step is recorded only after its snapshot is complete, and an error stops the run. A resumed run
 starts from the last snapshot. CSV with line breaks in its cells can't be split, so it is parsed
 only then. Within a run each step is fed from Parquet, and starts while earlier ones are saved.
+Snapshots that are Parquet serve for that themselves, so no table is written twice.
 """
 
 import logging
@@ -101,6 +102,8 @@ class StagedRun:
         self._spark = spark
         self._settings = settings
         self._journal = RunJournal(spark, settings.output_dir)
+        # Outputs that are complete on disk while their step still waits to be recorded.
+        self._saved_early: dict[str, dict] = {}
         recorded = self._journal.current()
         if recorded is None:
             recorded = RunRecord(settings)
@@ -123,6 +126,7 @@ class StagedRun:
         steps = STEPS[STEPS.index(last) + 1 if last else 0 : STEPS.index(through) + 1]
         if not steps:
             return self.snapshot(through)
+        self._saved_early.clear()
         with sparing_disk(self._spark), working_space(self._spark):
             sheet, finishing = self._resume_from(last) if last else self._read_input(), None
             finish = inheritable_thread_target(self._spark)(self._finish)
@@ -156,7 +160,7 @@ class StagedRun:
         if step == STEPS[0]:
             return {step: sheet}
         if step == STEPS[-1]:
-            participants = materialize(observed_participants(sheet))
+            participants = self._store(PARTICIPANTS, observed_participants(sheet))
             return {PARTICIPANTS: participants, step: link_variants(sheet, participants)}
         transforms = {
             "prep": normalize_sheet,
@@ -185,9 +189,18 @@ class StagedRun:
         )
         report_unusable_corrections(corrections, settings.output_dir)
         # The steps before are projections of the input; this join is stored so that it runs once.
-        return materialize(correct_cells(sheet, corrections))
+        return self._store("manual_edits", correct_cells(sheet, corrections))
+
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute an output now, into Parquet that the rest of the run reads."""
+        if self._settings.snapshot_format == "csv":
+            return materialize(rows)
+        self._saved_early[name] = self._save(name, rows)
+        return self._read(name, self._saved_early[name])
 
     def _save(self, name: str, rows: DataFrame) -> dict:
+        if name in self._saved_early:
+            return self._saved_early[name]
         as_csv = partial(write_csv, compression=self._settings.csv_compression)
         write = as_csv if self._settings.snapshot_format == "csv" else write_table
         rows, written = counting(rows)

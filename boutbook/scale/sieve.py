@@ -48,8 +48,14 @@ def sieve(rows: DataFrame, table: DataFrame, *keys: JoinKeys) -> Column | None:
 
     None if Spark broadcasts the table anyway, or if the rows are a stream, which outlives a filter.
     """
+    tests = sieves(rows, table, *keys)
+    return reduce(or_, tests) if tests else None
+
+
+def sieves(rows: DataFrame, table: DataFrame, *keys: JoinKeys) -> list[Column]:
+    """The test of :func:`sieve` for each key on its own, from one filter; none if it has none."""
     if rows.isStreaming or fits_broadcast(table):
-        return None
+        return []
     pairs = [_pairs(on) for on in keys]
     theirs, *ours = (list(map(quoted, names)) for names in (pairs[0].values(), *pairs))
     # Equal values hash alike only if they have one type.
@@ -66,7 +72,7 @@ def sieve(rows: DataFrame, table: DataFrame, *keys: JoinKeys) -> Column | None:
         word = F.get(shared, _word(key, len(words)))
         return reduce(and_, (F.bit_get(word, bit) == 1 for bit in _bits(key)))
 
-    return reduce(or_, (passes(hashed(names)) for names in ours))
+    return [passes(hashed(names)) for names in ours]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
