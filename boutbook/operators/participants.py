@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from boutbook.functions.ids import fingerprint, row_hash, stable_uuid
@@ -98,22 +98,32 @@ def link_observed(
 
 def _holds_own_variants(participants: DataFrame, sheet: DataFrame, sides: Sequence[str]) -> bool:
     """Whether each variant on these sides is a participant, with the id that follows from it."""
-    keys = [(*side_key(side), f"{side}_seed", f"{side}_wrestler_id") for side in sides]
+    keys = {side: (*side_key(side), f"{side}_seed", f"{side}_wrestler_id") for side in SIDES}
     kinds = list(map(dict(participants.dtypes).get, VARIANT_KEY))
-    alike = all(list(map(dict(sheet.dtypes).get, key)) == kinds for key in keys)
-    if not (keys and alike and kinds[-2:] == ["double", "double"]):
+    alike = [side for side in SIDES if list(map(dict(sheet.dtypes).get, keys[side])) == kinds]
+    if not (sides and set(sides) <= set(alike) and kinds[-2:] == ["double", "double"]):
         return False
+
+    def seen_on(some: Sequence[str]) -> DataFrame:
+        return sheet.select(F.inline(F.array(*(fingerprint(keys[side]) for side in some))))
+
     numbers = {part: F.col(part) + 0 for part in ("seed", "wrestler_id")}
     derived = F.col("participant_id").cast("string") == stable_uuid("variant", VARIANT_KEY)
     held = participants.withColumns(numbers).where(derived)
-    mentions = union_all(
-        sheet.select(F.inline(F.array(*map(fingerprint, keys)))),
-        held.select(F.inline(F.array(fingerprint(VARIANT_KEY))), F.lit(True).alias("held")),
-    )
+    held = held.select(F.inline(F.array(fingerprint(VARIANT_KEY))))
+    # Participants that are just the sheet's own are recognised without being shuffled.
+    if _checksum(held) == _checksum(seen_on(alike).distinct()):
+        return True
+    mentions = union_all(seen_on(sides), held.withColumn("held", F.lit(True)))
     found = mentions.groupBy("high", "low").agg(F.max("held").alias("held"))
     return found.where("held IS NULL").isEmpty()
 
 
+def _checksum(fingerprints: DataFrame) -> Row:
+    """One 128-bit fingerprint for a set of them, whatever their order."""
+    return fingerprints.agg(F.bit_xor("high"), F.bit_xor("low")).first()
+
+
 def _link(
     sheet: DataFrame, participants: DataFrame, sides: Sequence[str], most_variants: int | None
 ) -> DataFrame:

@@ -290,6 +290,20 @@ def test_the_uncorrected_sheet_is_linked_without_shuffling_it(ask):
     assert linked.dropna(subset=["w_participant_id", "l_participant_id"]).count() == 300
 
 
+@pytest.mark.parametrize("sides", [["w", "l"], ["w"]])
+def test_a_sheets_own_participants_are_recognised_without_shuffling_them(spark, monkeypatch, sides):
+    rows, moved = sheet_with_one_conflict(spark), []
+
+    def measured(action):
+        return lambda table: moved.append(shuffled_rows(table)) or action(table)
+
+    for name in ("first", "isEmpty"):
+        monkeypatch.setattr(type(rows), name, measured(getattr(type(rows), name)))
+    assert link_observed(rows, observed_participants(rows), sides).count() == 403
+    # The sheet has 802 variants, and there are as many participants.
+    assert 802 <= sum(moved) < 900
+
+
 def test_only_disputed_bouts_are_shuffled_to_meet_their_verdicts(spark):
     records = spark.range(402).selectExpr(
         *(f"string(greatest(id, 2)) AS {name}" for name in BOUT_KEY),
