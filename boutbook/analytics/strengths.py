@@ -2,68 +2,147 @@
 
 The log-strengths minimise the bouts' log loss plus half their own sum of squares. There is one
 unknown per wrestler, too many for MLlib, which holds the coefficients on one machine. So they stay
-a table, each pass is two joins and an aggregate, and only a few sums leave the cluster: those that
-limited-memory BFGS needs to choose the next step (Chen, Wang and Zhou, 2014).
+a table, and only a few sums leave the cluster: those that limited-memory BFGS needs to choose the
+next step (Chen, Wang and Zhou, 2014).
+
+Pairs and wrestlers are packed into blocks, one row of arrays each, that stay in their partitions.
+A pass shuffles a wrestler's strength once to each block of pairs that needs it, and the sums back.
 """
 
+from contextlib import ExitStack
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from boutbook.analytics import strength_blocks as blocks
 from boutbook.operators.matches import distinct_bouts
-from boutbook.scale.joins import lookup
-from boutbook.sources.scratch import materialize, materialize_measured
-from boutbook.sources.tables import union_all
+from boutbook.schemas import DOUBLE, INT, LONG, record
+from boutbook.session import spares_disk
+from boutbook.sources.scratch import materialize, materialize_measured, release
+from boutbook.sources.tables import cached
+
+# Tasks get the blocks' code with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(blocks)
 
 # How many earlier steps, and the changes of gradient that they caused, shape the next step.
 MEMORY = 2
 MAX_PASSES = 500
 # The relative noise of a sum whose terms are added in no fixed order.
 LOSS_NOISE = 1e-11
+# There are enough blocks for each to hold at most about this many pairs.
+BLOCK_PAIRS = 500_000
+
+INTS, LONGS, DOUBLES = map(T.ArrayType, (INT, LONG, DOUBLE))
 
 
-class _Fit(NamedTuple):
-    """Each wrestler's log-strength ``x`` with the loss's slope there, and sums over them all."""
+class _Point(NamedTuple):
+    """The log-strengths ``x`` with the loss's slope there, by block, and sums over them all."""
 
-    wrestlers: DataFrame
+    stored: DataFrame
     sums: dict[str, float]
-    remembered: int
 
 
+class _Layout(ExitStack):
+    """Gives a block one partition in all tables, so that they join without a shuffle."""
+
+    def __init__(self, partitions: int) -> None:
+        super().__init__()
+        self._partitions = partitions
+
+    def hold(self, table: DataFrame) -> DataFrame:
+        """Keep a stored table in its partitions until the layout is closed."""
+        held = self.enter_context(cached(table.repartition(self._partitions, "block")))
+        # Spark plans with a cached table's partitioning only once that is filled.
+        held.count()
+        return held
+
+    def deliver(self, messages: DataFrame, held: DataFrame) -> PandasCogroupedOps:
+        """Each held block together with the messages to it."""
+        delivered = messages.repartition(self._partitions, "block")
+        # The messages may stem from the held table; the projection keeps the two uses apart.
+        return held.toDF(*held.columns).groupBy("block").cogroup(delivered.groupBy("block"))
+
+
+@spares_disk
 def fit_strengths(sheet: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """Each wrestler id's wins, losses and strength.
 
     No log-strength is further from its optimum than the largest gradient, because the Hessian is
     the identity plus a graph Laplacian. So ``tolerance`` bounds every strength's relative error.
     """
-    pairs = materialize(distinct_bouts(sheet).groupBy("winner", "loser").count())
-    records = (
-        pairs.selectExpr("stack(2, winner, count, 0L, loser, 0L, count) AS (id, wins, losses)")
-        .groupBy("id")
-        .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    counted = distinct_bouts(sheet).groupBy("winner", "loser").count()
+    counted, found = materialize_measured(counted, pairs=F.count("*"))
+    cores = sheet.sparkSession.sparkContext.defaultParallelism
+    block_count = max(cores, found["pairs"] // BLOCK_PAIRS + 1)
+    pairs, wrestlers = _pack(counted, block_count)
+    release(counted)
+    with _Layout(block_count) as layout:
+        held = [layout.hold(table.drop("ids")) for table in (pairs, wrestlers)]
+        best = _minimize(layout, *held, tolerance)
+    release(pairs)
+    return (
+        wrestlers.join(best.stored, "block")
+        .select(F.inline(F.arrays_zip("ids", "wins", "losses", "x")))
+        .selectExpr("ids AS wrestler_id", "wins", "losses", "exp(x) AS strength")
+    )
+
+
+def _pack(counted: DataFrame, block_count: int) -> tuple[DataFrame, DataFrame]:
+    """The stored blocks of pairs and of wrestlers.
+
+    Pairs are cut into ranges of equal size, so a wrestler with very many of them fills several.
+    """
+    ids = T.ArrayType(counted.schema["winner"].dataType)
+    block = partial(record, block=LONG, ids=ids, peers=LONGS)
+    homes = {f"{side}_home": F.pmod(F.xxhash64(side), block_count) for side in ("winner", "loser")}
+    pairs = materialize(
+        counted.repartitionByRange(block_count, "winner", "loser")
+        .withColumns({"block": F.spark_partition_id().cast("long"), **homes})
+        .mapInArrow(blocks.pack_pairs, block(winners=INTS, losers=INTS, counts=LONGS))
     )
-    # One Newton step away from all wrestlers being equal.
-    start = records.selectExpr("id", "2D * (wins - losses) / (4 + wins + losses) AS x")
-    fit = _evaluate(pairs, start, remembered=0)
-    length = 1.0
+    wrestlers = materialize(
+        pairs.mapInArrow(blocks.send_records, _message(ids=ids, wins=LONGS, losses=LONGS))
+        .repartition(block_count, "block")
+        .groupBy("block")
+        .applyInArrow(blocks.pack_wrestlers, block(places=INTS, wins=LONGS, losses=LONGS))
+    )
+    return pairs, wrestlers
+
+
+def _minimize(layout: _Layout, pairs: DataFrame, wrestlers: DataFrame, tolerance: float) -> _Point:
+    fit, length = _evaluate(layout, pairs, wrestlers, [], None), 1.0
+    # The last points that were accepted, newest first: as stored, and as held in the layout.
+    stored, history = [], []
     for _ in range(MAX_PASSES):
         if (fit.sums["steepest"] or 0) <= tolerance:
-            return records.join(fit.wrestlers, "id").selectExpr(
-                "id AS wrestler_id", "wins", "losses", "exp(x) AS strength"
-            )
-        trial = _take_step(pairs, fit, _direction(fit) * length)
+            for table in stored:
+                release(table)
+            return fit
+        if not stored or stored[0] is not fit.stored:
+            stored.insert(0, fit.stored)
+            history.insert(0, layout.hold(fit.stored.select("block", "x", "gradient", "curvature")))
+            if len(history) > MEMORY + 1:
+                history.pop().unpersist()
+                release(stored.pop())
+        move = blocks.Move(*_direction(fit.sums, len(history) - 1), length)
+        trial = _evaluate(layout, pairs, wrestlers, history, move)
         if trial.sums["loss"] <= fit.sums["loss"] * (1 + LOSS_NOISE):
             fit, length = trial, 1.0
         else:
+            release(trial.stored)
             length /= 2
     raise RuntimeError(f"the strengths did not settle in {MAX_PASSES} passes")
 
 
-def _direction(fit: _Fit) -> Column:
+def _direction(sums: dict[str, float], remembered: int) -> tuple[dict, dict]:
     """The two-loop recursion, worked on the stored dot products instead of on the vectors."""
-    sums, ages = fit.sums, range(fit.remembered)
+    ages = range(remembered)
     of_change, of_step = {}, {}
     for i in ages:
         rest = sums[f"step{i}_gradient"] - sum(
@@ -75,49 +154,37 @@ def _direction(fit: _Fit) -> Column:
         reached -= sum(weight * sums[f"change{i}_change{j}"] for j, weight in of_change.items())
         reached += sum(weight * sums[f"step{j}_change{i}"] for j, weight in of_step.items())
         of_step[i] = of_change[i] - reached / sums[f"step{i}_change{i}"]
-    residual = F.col("gradient") - sum(F.col(f"change{i}") * of_change[i] for i in ages)
-    return -residual / F.col("curvature") - sum(F.col(f"step{i}") * of_step[i] for i in ages)
-
-
-def _take_step(pairs: DataFrame, fit: _Fit, step: Column) -> _Fit:
-    remembered = min(fit.remembered + 1, MEMORY)
-    moved = fit.wrestlers.withColumn("step", step).selectExpr(
-        "id",
-        "x + step AS x",
-        "step AS step0",
-        "-gradient AS change0",
-        *(f"step{age - 1} AS step{age}" for age in range(1, remembered)),
-        *(f"change{age - 1} AS change{age}" for age in range(1, remembered)),
-    )
-    return _evaluate(pairs, moved, remembered)
-
-
-def _evaluate(pairs: DataFrame, wrestlers: DataFrame, remembered: int) -> _Fit:
-    """Add the loss, gradient and curvature at ``x``; the gradient also completes ``change0``."""
-    for side in ("winner", "loser"):
-        pairs = lookup(pairs, wrestlers.selectExpr("id", f"x AS {side}_x"), {side: "id"}, "inner")
-    from_bouts = (
-        pairs.withColumn("lead", F.expr("winner_x - loser_x"))
-        .withColumn("upset", F.expr("1 / (1 + exp(lead))"))
-        .selectExpr(
-            "stack(2, winner, -count * upset, loser, count * upset) AS (id, gradient)",
-            "count * upset * (1 - upset) AS curvature",
-            "count * (greatest(-lead, 0) + log1p(exp(-abs(lead)))) / 2 AS loss",
-        )
+    return of_change, of_step
+
+
+def _evaluate(
+    layout: _Layout,
+    pairs: DataFrame,
+    wrestlers: DataFrame,
+    history: list[DataFrame],
+    move: blocks.Move | None,
+) -> _Point:
+    """The point that a move from the newest one in ``history`` reaches; without one, the first."""
+    for age, point in enumerate(history):
+        names = ["x", "gradient"] if age else ["x", "gradient", "curvature"]
+        aged = point.selectExpr("block", *(f"{name} AS {name}{age}" for name in names))
+        wrestlers = wrestlers.join(aged.hint("merge"), "block")
+    ages = range(min(len(history), MEMORY))
+    others = ["gradient", *(f"change{i}" for i in ages)]
+    products = [f"{own}{i}_{other}" for own, i, other in product(("step", "change"), ages, others)]
+
+    strengths = wrestlers.mapInArrow(partial(blocks.send_strengths, move), _message(x=DOUBLES))
+    shares = layout.deliver(strengths, pairs).applyInArrow(
+        blocks.score_pairs, _message(gradient=DOUBLES, curvature=DOUBLES, loss=DOUBLE)
     )
-    from_prior = wrestlers.selectExpr("*", "x AS gradient", "1D AS curvature", "x * x / 2 AS loss")
-    totals = (
-        union_all(from_prior, from_bouts)
-        .groupBy("id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in from_prior.columns[1:]))
+    measures = {"steepest": F.max("steepest")} | {name: F.sum(name) for name in ["loss", *products]}
+    sums = dict.fromkeys(measures, DOUBLE)
+    totals = layout.deliver(shares, wrestlers).applyInArrow(
+        lambda block, messages: blocks.add_up(move, products, block, messages),
+        record(block=LONG, x=DOUBLES, gradient=DOUBLES, curvature=DOUBLES, **sums),
     )
-    if remembered:
-        totals = totals.withColumn("change0", F.expr("change0 + gradient"))
-
-    sums = {"loss": "sum(loss)", "steepest": "max(abs(gradient))"}
-    others = ["gradient", *(f"change{i}" for i in range(remembered))]
-    for i, other in product(range(remembered), others):
-        sums[f"step{i}_{other}"] = f"sum(step{i} * {other})"
-        sums[f"change{i}_{other}"] = f"sum(change{i} * {other} / curvature)"
-    measures = {name: F.expr(total) for name, total in sums.items()}
-    return _Fit(*materialize_measured(totals, **measures), remembered)
+    return _Point(*materialize_measured(totals, **measures))
+
+
+def _message(**contents: T.DataType) -> T.StructType:
+    return record(block=LONG, sender=LONG, **contents)

@@ -4,10 +4,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from boutbook.analytics import strengths
 from boutbook.analytics.strengths import fit_strengths
 from boutbook.queries import analytics
+from boutbook.sources.scratch import materialize, materialize_measured
 from tests.support.compare import select, tuples
 from tests.support.rows import bout, named_sheet
+from tests.test_large_tables import shuffled_rows
 
 BOUTS = """SELECT DISTINCT match_id, w_wrestler_id, l_wrestler_id {} FROM normalized
     WHERE match_id IS NOT NULL AND w_wrestler_id <> l_wrestler_id"""
@@ -44,6 +47,43 @@ def test_strengths_settle_with_an_unbeaten_star_a_long_rivalry_and_separate_grou
     assert_optimal(fit_strengths(named_sheet(spark, *rows)), [(w + 0.5, l + 0.5) for w, l in bouts])
 
 
+def test_a_pass_shuffles_messages_between_bounded_blocks_and_no_pairs(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    moved, block_sizes = [], []
+
+    def measured(rows, **measures):
+        if "loss" in measures and len(moved) < 4:
+            moved.append(shuffled_rows(rows))
+        return materialize_measured(rows, **measures)
+
+    def sized(rows):
+        stored = materialize(rows)
+        if "winners" in stored.columns:
+            block_sizes.extend(len(block.winners) for block in stored.collect())
+        return stored
+
+    monkeypatch.setattr(strengths, "materialize_measured", measured)
+    monkeypatch.setattr(strengths, "materialize", sized)
+    monkeypatch.setattr(strengths, "BLOCK_PAIRS", 100, raising=False)
+    bouts = [(0.0, n + 1.0) for n in range(200)] + [(n + 1.0, 0.0) for n in range(190)]
+    rows = (bout(n, w_wrestler_id=w, l_wrestler_id=l) for n, (w, l) in enumerate(bouts))
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    assert_optimal(fit_strengths(named_sheet(spark, *rows)), bouts)
+    # Four blocks of wrestlers and four of pairs send each other one message.
+    assert max(moved) <= 2 * 4 * 4
+    assert sum(block_sizes) == 390 and max(block_sizes) < 150
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_a_sheet_without_bouts_has_no_strengths(spark):
+    rated = fit_strengths(named_sheet(spark, bout(1, w_wrestler_id=5.0, l_wrestler_id=5.0)))
+    assert rated.columns == ["wrestler_id", "wins", "losses", "strength"]
+    assert rated.isEmpty()
+
+
 def test_elo_ratings_equal_a_year_by_year_loop(spark, odd_dir):
     games = defaultdict(lambda: defaultdict(list))
     for _, winner, loser, year in select(odd_dir, BOUTS.format(", year") + " AND year IS NOT NULL"):
