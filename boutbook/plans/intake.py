@@ -12,10 +12,16 @@ from boutbook.quality.sheet import with_problems
 from boutbook.quality.workbooks import inspect_uploads, intake_report
 from boutbook.scale.joins import lookup
 from boutbook.schemas import OPTIONAL, SHEET
+from boutbook.session import overridden
 from boutbook.sources.csv import write_csv
 from boutbook.sources.scratch import materialize
 from boutbook.sources.tables import cached, counting, union_all, write_table, write_tables
-from boutbook.sources.workbooks import DecodedWorkbooks, empty_files, read_files
+from boutbook.sources.workbooks import (
+    DecodedWorkbooks,
+    empty_files,
+    read_files,
+    workbook_scan_settings,
+)
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +63,7 @@ def _decode(
     }
     if with_headers:
         tables["headers"] = workbooks.loaded_headers()
-    with cached(workbooks.records):
+    with overridden(spark, workbook_scan_settings(spark)), cached(workbooks.records):
         return write_tables(tables, output_dir)
 
 

@@ -15,6 +15,7 @@ from boutbook.operators.corrections import (
 from boutbook.operators.participants import link_keyed
 from boutbook.scale.joins import lookup
 from boutbook.schemas import BINARY, TEXT, record
+from boutbook.session import overridden
 from boutbook.sources.batch_log import BatchLog, FirstSightings
 from boutbook.sources.keyed_table import KeyedTable
 from boutbook.sources.tables import cached, local_table, union_all
@@ -24,6 +25,7 @@ from boutbook.sources.workbooks import (
     read_files,
     save_uploads,
     stream_files,
+    workbook_scan_settings,
 )
 from boutbook.streaming.job import StreamJob, version_of
 
@@ -47,6 +49,11 @@ class WorkbookIntake(StreamJob):
         save_uploads(delivery, self._inbox)
         return self.arrivals()
 
+    def catch_up(self, arrivals: DataFrame) -> None:
+        # A file source follows the session that made it, not the query's copy of its settings.
+        with overridden(self.spark, workbook_scan_settings(self.spark)):
+            super().catch_up(arrivals)
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._load)
 
