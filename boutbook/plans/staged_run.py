Measure stage_snapshots' outputs while the next step reads them

Symptom: stage_snapshots scanned the raw sheet five times, cleaned it three times and rebuilt the name keys in every later pass, then parsed all seven CSV outputs only to count them.
Evidence: on 2.0 million sheet rows it read 39,469,839 rows in 30 scans and 42 stages, with 26 exchanges and 5,749 CPU s a GB; on a one-file sheet of 0.2 million rows it shuffled 127 MB.
Fix: a run given on_read feeds each step from the snapshot before it, and the report observes its counts in that pass, so the sheet is read once and each CSV is parsed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4036 -> 3403 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 10.51 GB, longest task 62 -> 38 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 21861 -> 14318 s, shuffle 11.05 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 75.74 -> 63.00 GB, longest task 185 -> 52 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 4321 -> 3477 s, shuffle 2.02 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 10.97 GB, longest task 63 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,9 +4,13 @@ A step is recorded only after its snapshot is complete, and an error stops the r
 starts from the last snapshot. CSV with line breaks in its cells can't be split, so it is parsed
 only then. Within a run each step is fed from Parquet, and starts while earlier ones are saved.
 Snapshots that are Parquet serve for that themselves, so no table is written twice.
+
+A run whose snapshots are to be read back anyway is chained: each step reads the snapshot of the
+one before it. The input is then read once, and no step is computed again for a later one.
 """
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -29,7 +33,7 @@ from boutbook.session import sparing_disk
 from boutbook.sources.corrections import read_corrections
 from boutbook.sources.csv import read_csv, write_csv
 from boutbook.sources.files import Journal
-from boutbook.sources.scratch import materialize, working_space
+from boutbook.sources.scratch import materialize, release, working_space
 from boutbook.sources.tables import counting, read_spread, side_by_side, write_table
 
 log = logging.getLogger(__name__)
@@ -45,6 +49,8 @@ STEPS = (
 )
 # The last step's second output.
 PARTICIPANTS = "participant_id_df"
+# The outputs that feed a join, which scans them more than once.
+JOINED = ("drop_cols", "create_name", PARTICIPANTS)
 
 
 @dataclass(frozen=True)
@@ -97,10 +103,21 @@ class RunJournal:
 class StagedRun:
     """A run that can stop after any step and go on from there."""
 
-    def __init__(self, spark: SparkSession, settings: RunSettings) -> None:
-        """Begin a run, or take up the one with the same settings in its output folder."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: RunSettings,
+        on_read: Callable[[str, DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Begin a run, or take up the one with the same settings in its output folder.
+
+        With ``on_read``, every output that the run goes on from is read back from its snapshot
+        and passed through that function, with its name. It can observe the rows at no extra scan.
+        """
         self._spark = spark
         self._settings = settings
+        self._on_read = on_read
+        self._chained = on_read is not None
         self._journal = RunJournal(spark, settings.output_dir)
         # Outputs that are complete on disk while their step still waits to be recorded.
         self._saved_early: dict[str, dict] = {}
@@ -132,6 +149,10 @@ class StagedRun:
             finish = inheritable_thread_target(self._spark)(self._finish)
             with ThreadPoolExecutor(len(steps)) as pool:
                 for step in steps:
+                    if self._chained and finishing:
+                        finishing.result()
+                        release(sheet)
+                        sheet = self._resume_from(self.record.last_completed_step)
                     tables = self._run(step, sheet)
                     sheet, finishing = tables[step], pool.submit(finish, step, tables, finishing)
             finishing.result()
@@ -142,8 +163,13 @@ class StagedRun:
         return self._read(name, self.record.outputs[name])
 
     def _resume_from(self, step: str) -> DataFrame:
-        sheet = self.snapshot(step)
-        return materialize(sheet) if self._settings.snapshot_format == "csv" else sheet
+        return self._as_input(step, self.snapshot(step))
+
+    def _as_input(self, name: str, snapshot: DataFrame) -> DataFrame:
+        """A snapshot for the run to go on from. CSV is parsed once, however often it is scanned."""
+        rows = self._on_read(name, snapshot) if self._on_read else snapshot
+        rescanned = name in JOINED or not self._chained
+        return materialize(rows) if rescanned and self._settings.snapshot_format == "csv" else rows
 
     def _finish(self, step: str, tables: dict[str, DataFrame], earlier: Future | None) -> None:
         """Write a step's outputs, and record the step once the one before it is recorded."""
@@ -188,15 +214,16 @@ class StagedRun:
             self._spark, settings.corrections_path, with_archive=settings.with_archive_corrections
         )
         report_unusable_corrections(corrections, settings.output_dir)
-        # The steps before are projections of the input; this join is stored so that it runs once.
-        return self._store("manual_edits", correct_cells(sheet, corrections))
+        corrected = correct_cells(sheet, corrections)
+        # Unless the next step reads its snapshot, this join is stored so that it runs once.
+        return corrected if self._chained else self._store("manual_edits", corrected)
 
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an output now, into Parquet that the rest of the run reads."""
-        if self._settings.snapshot_format == "csv":
+        if self._settings.snapshot_format == "csv" and not self._chained:
             return materialize(rows)
         self._saved_early[name] = self._save(name, rows)
-        return self._read(name, self._saved_early[name])
+        return self._as_input(name, self._read(name, self._saved_early[name]))
 
     def _save(self, name: str, rows: DataFrame) -> dict:
         if name in self._saved_early:

@@ -1,6 +1,6 @@
 """The whole run, from raw results to linked matches and participants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boutbook.functions.text import quoted
@@ -9,7 +9,7 @@ from boutbook.plans.linking import export_participants, link_sheet
 from boutbook.plans.staged_run import PARTICIPANTS, STEPS, RunSettings, StagedRun
 from boutbook.queries.inputs import Inputs
 from boutbook.sources.scratch import new_folder
-from boutbook.sources.tables import union_all
+from boutbook.sources.tables import local_table, union_all
 from boutbook.sources.workbooks import save_uploads
 
 
@@ -50,10 +50,20 @@ def continue_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header, records and empty fields of a run's seven CSV outputs, as read back."""
-    run = StagedRun(spark, _sheet_run(spark, data_dir, "csv"))
+    """The header, records and empty fields of a run's seven CSV outputs, as read back.
+
+    An output that the run goes on from is measured while the next step reads it.
+    """
+    seen: dict[str, Observation] = {}
+
+    def observed(stage: str, snapshot: DataFrame) -> DataFrame:
+        seen[stage] = Observation()
+        return snapshot.observe(seen[stage], *_counts(snapshot))
+
+    run = StagedRun(spark, _sheet_run(spark, data_dir, "csv"), on_read=observed)
     run.advance()
-    return union_all(*(_measured(name, run.snapshot(name)) for name in (*STEPS, PARTICIPANTS)))
+    outputs = (*STEPS, PARTICIPANTS)
+    return union_all(*(_measured(name, run.snapshot(name), seen.get(name)) for name in outputs))
 
 
 def participant_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +85,20 @@ def _sheet_run(spark: SparkSession, data_dir: str, snapshot_format: str) -> RunS
     )
 
 
-def _measured(stage: str, snapshot: DataFrame) -> DataFrame:
+def _measured(stage: str, snapshot: DataFrame, seen: Observation | None) -> DataFrame:
+    """A snapshot's line of the report. It is scanned only if its counts were not yet ``seen``."""
+    counts = snapshot.agg(*_counts(snapshot))
+    if seen is not None:
+        values = tuple(seen.get[name] for name in counts.columns)
+        counts = local_table(snapshot.sparkSession, [values], counts.schema)
+    header = ",".join(snapshot.columns)
+    return counts.select(F.lit(stage).alias("stage"), F.lit(header).alias("header"), "*")
+
+
+def _counts(snapshot: DataFrame) -> list[Column]:
     is_empty = (
-        f"nullif({quoted(name)}, '') IS NULL" if kind == "string" else f"{quoted(name)} IS NULL"
+        f"coalesce({quoted(name)}, '') = ''" if kind == "string" else f"{quoted(name)} IS NULL"
         for name, kind in snapshot.dtypes
     )
     per_row = " + ".join(f"int({test})" for test in is_empty)
-    return snapshot.agg(
-        F.lit(stage).alias("stage"),
-        F.lit(",".join(snapshot.columns)).alias("header"),
-        F.count("*").alias("row_count"),
-        F.expr(f"zeroifnull(sum({per_row})) AS empty_cells"),
-    )
+    return [F.count("*").alias("row_count"), F.expr(f"coalesce(sum({per_row}), 0) AS empty_cells")]

@@ -1,9 +1,12 @@
 import json
+import re
 import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boutbook import cli
@@ -12,9 +15,9 @@ from boutbook.plans import staged_run
 from boutbook.plans.linking import link_sheet
 from boutbook.plans.staged_run import PARTICIPANTS, STEPS, RunJournal, RunSettings, StagedRun
 from boutbook.queries.catalog import equivalent_sql
-from boutbook.queries.runs import run_match_sheet, run_workbooks
+from boutbook.queries.runs import run_match_sheet, run_workbooks, stage_snapshots
 from boutbook.queries.sheet import read_workbooks
-from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
 from tests.support.rows import bout, corrections, raw_sheet
 from tests.support.workbooks import workbook
 
@@ -28,6 +31,43 @@ def settings(spark, tmp_path):
     return RunSettings(sheet, str(tmp_path / "out"), fixes, input_format="parquet")
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch):
+    """The folder name and the plan of each table that is written, with no join broadcast."""
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    )
+    plans = {}
+
+    def recorded(write):
+        def record(writer, path):
+            plans[Path(path).name] = plan_of(writer._df)
+            write(writer, path)
+
+        return record
+
+    for kind in ("csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, kind, recorded(getattr(DataFrameWriter, kind)))
+    return plans
+
+
+def scans(*plans: str) -> Counter:
+    """How often the plans scan each file or folder, by its name."""
+    paths = re.findall(r"InMemoryFileIndex\(1 paths\)\[(.*?)\]", "".join(plans))
+    return Counter(Path(path).name for path in paths)
+
+
+def odd_bouts() -> list[dict]:
+    # Made-up surnames that CSV could confuse with each other, with null or with its own syntax.
+    names = (None, "", " ", '""', 'a"b', "a,b", "a\\", "a\nb", "a\rb", "a\r\nb", "a\0b", "\ufeffa")
+    numbers = (float("nan"), float("inf"), -0.0, 0.0, 0.1, 1e22)
+    return [
+        *(bout(n, w_last=name) for n, name in enumerate(names)),
+        *(bout(None, loser="Cy Fox East", l_seed=number) for number in numbers),
+        *(bout(50), bout(50), bout(50, w_school=None), {}),
+    ]
+
+
 def files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -56,6 +96,29 @@ def test_a_run_restarted_after_every_step_equals_a_direct_one(
     assert files(settings.output_dir) == finished
 
 
+def test_the_report_of_a_run_reads_the_sheet_and_each_snapshot_once(ask, written_plans):
+    report = ask(stage_snapshots, bout(1), bout(2, w_seed=1.0))
+    read = scans(*written_plans.values(), plan_of(report))
+    tables = ["raw_matches.parquet", *(f"{name}_results" for name in (*STEPS, PARTICIPANTS))]
+    assert {name: read[name] for name in tables} == dict.fromkeys(tables, 1)
+
+
+@pytest.mark.parametrize("rows", [[], odd_bouts()], ids=["empty", "odd"])
+def test_the_report_of_an_empty_or_odd_sheet_equals_the_sql(ask, tmp_path, rows):
+    report = ask(stage_snapshots, *rows, corrections=[(1, "by hand", 50, "l_last", "")])
+    assert_same_rows(report, run_sql(str(tmp_path), equivalent_sql(stage_snapshots)))
+
+
+def test_reading_the_snapshots_back_on_the_way_changes_none_of_them(spark, settings, tmp_path):
+    raw_sheet(spark, *odd_bouts()).write.mode("overwrite").parquet(settings.input_path)
+    apart = replace(settings, output_dir=str(tmp_path / "chained"))
+    runs = StagedRun(spark, apart, on_read=lambda name, rows: rows), StagedRun(spark, settings)
+    for run in runs:
+        run.advance()
+    for name in (*STEPS, PARTICIPANTS):
+        assert_same_rows(*(run.snapshot(name) for run in runs))
+
+
 def test_a_step_that_fails_while_writing_is_not_recorded(spark, settings, monkeypatch):
     with monkeypatch.context() as broken:
         crash = F.raise_error(F.lit("lost disk")).cast("string")
