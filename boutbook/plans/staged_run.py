Feed each step of resume_run from the Parquet snapshot before it

Symptom: resume_run wrote a snapshot after each step but built the next one from the raw sheet again, so it scanned the sheet five times, cleaned it three times and rebuilt the name keys in four passes.
Evidence: on 2.0 million sheet rows it took 7,296 CPU s a GB, 35 s of task CPU just to pick the contested rows; on a one-file sheet of 0.2 million rows it shuffled 127 MB at 3,357 JVM CPU s a GB.
Fix: a run with Parquet snapshots is chained, so the input is read once and each step is computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3005 -> 2314 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 6.89 GB, longest task 53 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 16239 -> 10318 s, shuffle 11.05 -> 11.05 GB, spill 0.00 -> 0.00 GB, read 40.27 -> 41.00 GB, longest task 172 -> 57 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 3030 -> 2235 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.99 GB, longest task 53 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,12 +1,12 @@
 """The six steps from raw results to linked matches, with a snapshot after each.
 
 A step is recorded only after its snapshot is complete, and an error stops the run. A resumed run
-starts from the last snapshot. CSV with line breaks in its cells can't be split, so it is parsed
-only then. Within a run each step is fed from Parquet, and starts while earlier ones are saved.
-Snapshots that are Parquet serve for that themselves, so no table is written twice.
+starts from the last snapshot.
 
-A run whose snapshots are to be read back anyway is chained: each step reads the snapshot of the
-one before it. The input is then read once, and no step is computed again for a later one.
+A run whose snapshots are Parquet, or are to be read back anyway, is chained: each step reads the
+snapshot of the one before it. The input is then read once, and no step is computed again for a
+later one. CSV with line breaks in its cells can't be split, so any other run parses it only to
+resume. Its steps are fed from Parquet, and start while earlier ones are saved.
 """
 
 import logging
@@ -117,7 +117,7 @@ class StagedRun:
         self._spark = spark
         self._settings = settings
         self._on_read = on_read
-        self._chained = on_read is not None
+        self._chained = settings.snapshot_format == "parquet" or on_read is not None
         self._journal = RunJournal(spark, settings.output_dir)
         # Outputs that are complete on disk while their step still waits to be recorded.
         self._saved_early: dict[str, dict] = {}
@@ -220,7 +220,7 @@ class StagedRun:
 
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an output now, into Parquet that the rest of the run reads."""
-        if self._settings.snapshot_format == "csv" and not self._chained:
+        if not self._chained:
             return materialize(rows)
         self._saved_early[name] = self._save(name, rows)
         return self._as_input(name, self._read(name, self._saved_early[name]))

@@ -15,7 +15,7 @@ from boutbook.plans import staged_run
 from boutbook.plans.linking import link_sheet
 from boutbook.plans.staged_run import PARTICIPANTS, STEPS, RunJournal, RunSettings, StagedRun
 from boutbook.queries.catalog import equivalent_sql
-from boutbook.queries.runs import run_match_sheet, run_workbooks, stage_snapshots
+from boutbook.queries.runs import resume_run, run_match_sheet, run_workbooks, stage_snapshots
 from boutbook.queries.sheet import read_workbooks
 from tests.support.compare import assert_same_rows, plan_of, run_sql, tuples
 from tests.support.rows import bout, corrections, raw_sheet
@@ -103,6 +103,23 @@ def test_the_report_of_a_run_reads_the_sheet_and_each_snapshot_once(ask, written
     assert {name: read[name] for name in tables} == dict.fromkeys(tables, 1)
 
 
+def test_a_resumed_run_reads_cleans_and_names_the_sheet_once(ask, written_plans):
+    assert ask(resume_run, bout(1), bout(2, w_seed=1.0)).count() == 4
+    assert scans(*written_plans.values())["raw_matches.parquet"] == 1
+    for call, step in (("lower(", "prep"), ("concat(", "create_name")):
+        assert [name for name, plan in written_plans.items() if call in plan] == [f"{step}_results"]
+
+
+@pytest.mark.parametrize("rows", [[], odd_bouts()], ids=["empty", "odd"])
+def test_a_resumed_run_over_an_empty_or_odd_sheet_equals_a_direct_one(spark, ask, tmp_path, rows):
+    resumed = ask(resume_run, *rows, corrections=[(1, "by hand", 50, "l_last", "")])
+    assert_same_rows(resumed, run_match_sheet(spark, str(tmp_path)))
+    # DuckDB prints infinite and huge seeds otherwise, and so derives other ids from them.
+    ids = ["w_participant_id", "l_participant_id"]
+    expected = run_sql(str(tmp_path), equivalent_sql(resume_run))
+    assert_same_rows(resumed.drop(*ids), expected.drop_columns(ids))
+
+
 @pytest.mark.parametrize("rows", [[], odd_bouts()], ids=["empty", "odd"])
 def test_the_report_of_an_empty_or_odd_sheet_equals_the_sql(ask, tmp_path, rows):
     report = ask(stage_snapshots, *rows, corrections=[(1, "by hand", 50, "l_last", "")])
