@@ -5,7 +5,7 @@ from boutbook.plans import model_load
 from boutbook.quality.keys import BrokenKeysError, key_report, require_sound_keys
 from boutbook.schemas import MODEL
 from boutbook.sources.tables import write_table
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, plan_of, tuples
 from tests.support.rows import app_model, bout, named_sheet, round_orders
 
 
@@ -75,6 +75,28 @@ def test_broken_keys_are_counted_and_stop_a_job(spark):
         require_sound_keys(report)
 
 
+@pytest.mark.parametrize("with_parents", [False, True])
+def test_every_link_counts_its_orphans_for_its_own_table(spark, with_parents):
+    def filled(*ids):
+        rows = {
+            name: [[key if c.endswith("_id") else None for c in table.schema.names] for key in ids]
+            for name, table in MODEL.items()
+        }
+        return app_model(spark, **rows)
+
+    whole, parents = filled("a", "a", "b", None), filled("a") if with_parents else None
+    for name, table in MODEL.items():
+        report = key_report(filled("b") | {name: whole[name]}, parents)
+        orphans = len(table.foreign_keys) * (1 if with_parents else 2)
+        assert by_table(report, "row_count", "bad_keys", "orphans")[name] == (4, 3, orphans)
+
+
+def test_the_key_check_holds_two_counts_for_a_key(spark):
+    plan = plan_of(key_report(app_model(spark, person=[("p",)], role=[("r", "p")])))
+    (per_key,) = (line for line in plan.splitlines() if "low#" in line and "partial_" in line)
+    assert per_key.count("partial_") == 2
+
+
 def test_rejections_cascade_and_only_next_match_links_are_cleared(spark, tmp_path):
     result = (True, 1, "DEC", None)
     staged = app_model(
