@@ -1,8 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from boutbook.operators.brackets import flatten_model
 from boutbook.plans import model_load
 from boutbook.quality.keys import BrokenKeysError, key_report, require_sound_keys
+from boutbook.scale.tasks import SPARK_LIMITS, TASK_BYTES_SETTING, bounded_tasks
 from boutbook.schemas import MODEL
 from boutbook.sources.tables import write_table
 from tests.support.compare import assert_same_rows, plan_of, tuples
@@ -62,6 +65,39 @@ def test_the_written_model_holds_the_sheet_and_quarantines_the_rest(spark, sheet
     ]
 
 
+def test_a_larger_sheet_is_built_in_more_tasks_not_larger_ones(spark, configure, tmp_path):
+    configure({TASK_BYTES_SETTING: "16k", "spark.sql.shuffle.partitions": "1"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rows = (bout(n, f"Ann Lee{n} North", f"Bo Kim{n} South") for n in range(1000))
+    stored = write_table(named_sheet(spark, *rows), str(tmp_path / "sheet"))
+    model_load.build_model(stored, round_orders(spark), str(tmp_path))
+
+    files = (tmp_path / "participant_match").glob("*.parquet")
+    by_task = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(by_task) == 2000 and max(by_task) < 1000
+
+
+@pytest.mark.parametrize("kept", ["true", "false"], ids=["odd", "empty"])
+def test_the_size_of_tasks_changes_no_table(spark, sheet, configure, tmp_path, kept):
+    stored = write_table(sheet.where(kept), str(tmp_path / "sheet"))
+    staged = model_load.stage_model(stored, round_orders(spark))
+    configure({TASK_BYTES_SETTING: "4k"})
+    model_load.build_model(stored, round_orders(spark), str(tmp_path))
+    for name, expected in (staged.tables | {"quarantine": staged.quarantine}).items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
+
+
+def test_a_large_file_written_for_bounded_tasks_is_read_by_many(spark, configure, tmp_path):
+    configure({TASK_BYTES_SETTING: "64k"})
+    names = (*SPARK_LIMITS, "parquet.block.size", "spark.sql.shuffle.partitions")
+    before = [spark.conf.get(name, None) for name in names]
+    with bounded_tasks(spark, 2**20):
+        rows = spark.range(20_000, numPartitions=1).selectExpr("sha1(string(id)) AS id")
+        by_task = write_table(rows, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+        assert max(tuples(by_task, "count")) < (5000,)
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_broken_keys_are_counted_and_stop_a_job(spark):
     model = app_model(
         spark,
